@@ -1,0 +1,32 @@
+"""Fitting MLlib models on counted cells instead of on trips.
+
+With categorical features, all trips that share them are one weighted training row. One aggregation
+thus uses every trip, while the solver's many passes see only a small table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import DataFrame
+
+from farehouse.scratch import checkpoint
+from farehouse.session import local_frame
+
+FEATURE_SLOTS = 2**14
+
+
+def fit_on_cells(estimator: Estimator, cells: DataFrame, features: Sequence[str], priors: Sequence[float]) -> PipelineModel:
+    """Fit ``estimator`` to ``cells``, which hold categorical ``features``, a ``label`` and a ``weight``.
+
+    Features are hashed, so a null or unseen value simply has no effect. Each of the ``priors`` is a
+    label that counts as one more trip, which keeps the model defined when there is little to learn from.
+    """
+    hasher = FeatureHasher(
+        inputCols=list(features), categoricalCols=list(features), numFeatures=FEATURE_SLOTS, outputCol="features"
+    )
+    assumed = local_frame(cells.sparkSession, [(label, 1) for label in priors], "label double, weight bigint")
+    training = checkpoint(cells.unionByName(assumed, allowMissingColumns=True))
+    return PipelineModel([hasher, estimator.setWeightCol("weight").fit(hasher.transform(training))])
