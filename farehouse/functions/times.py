@@ -41,7 +41,11 @@ def file_month_number() -> Column:
     return F.expr("file_year * 12 + file_month - 1")
 
 
-def month_partition(*columns: str) -> Column:
-    """``trip_month``, the folder of a stored row: yyyymm of its first known time, or 0."""
-    time = f"coalesce({', '.join(columns)})"
+def month_partition(time: str) -> Column:
+    """``trip_month``, the folder of a stored row: the month of ``time`` as yyyymm, or 0 if it is null."""
     return F.expr(f"coalesce(year({time}) * 100 + month({time}), 0) AS trip_month")
+
+
+def trip_partition() -> Column:
+    """The ``trip_month`` of a trip. The key skips nulls, so a lone drop-off time counts like a pickup."""
+    return month_partition("coalesce(pickup_datetime, dropoff_datetime)")

@@ -5,71 +5,73 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import MINUTE, duration
-from farehouse.functions.trips import ROUTE, is_ordinary_ride
-from farehouse.models.cells import fit_on_cells
+from farehouse.functions.trips import is_ordinary_ride
 from farehouse.operators.keyed import join_per_key
 from farehouse.scratch import materialize
 
-FEATURES = ("taxi_type", "distance_band", "traffic_hour")
 ASSUMED_MINUTES_PER_MILE = 5.0
-# A zone's effect is shrunk as if it had this many more trips that showed none.
-ZONE_PRIOR_TRIPS = 10
+# The factors of the model, in the order they are learned. Those of one line share a pass over the trips.
+PASSES = (
+    (("distance_band",), ("taxi_type", "traffic_hour")),
+    (("pickup_location_id",), ("dropoff_location_id",)),
+)
+# An effect is shrunk as if this many more trips had shown none.
+PRIOR_TRIPS = 3
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Log minutes per mile as a regression on service, distance and hour, plus an effect of each zone."""
+    """Log minutes per mile as a sum of effects: of the distance, of the hour and of each zone.
 
-    pace: PipelineModel
-    zone_effects: dict[str, DataFrame]
+    An effect is the mean of what the earlier ones left unexplained. The model is a few small
+    tables, learned by aggregating and applied by joining.
+    """
+
+    effects: dict[tuple[str, ...], DataFrame]
 
     @classmethod
     def fit(cls, rides: DataFrame) -> DurationModel:
-        """Learn from fact rows with a positive distance and duration, in two passes over them."""
-        labelled = _with_features(rides).withColumn("label", F.ln(duration() / MINUTE) - F.ln("trip_distance"))
-        cells = materialize(labelled.groupBy(*FEATURES).agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
-        regression = LinearRegression(solver="l-bfgs", regParam=1e-4, maxIter=30, tol=1e-5)
-        pace = fit_on_cells(regression, cells, FEATURES, [math.log(ASSUMED_MINUTES_PER_MILE)])
-
-        expected = materialize(pace.transform(cells).select(*FEATURES, "prediction"))
-        errors = join_per_key(labelled, expected, FEATURES).groupBy(*ROUTE)
-        routes = materialize(errors.agg(F.expr("sum(label - prediction) AS error"), F.count("*").alias("rides")))
+        """Learn from fact rows that have a positive distance and duration."""
+        error = F.ln(duration() / MINUTE) - F.ln("trip_distance") - F.col("log_pace")
+        shrunk = F.expr(f"sum(error) / (sum(rides) + {PRIOR_TRIPS}) AS effect")
         effects = {}
-        for zone in ROUTE:
-            shrunk = F.expr(f"sum(error) / (sum(rides) + {ZONE_PRIOR_TRIPS}) AS effect")
-            effects[zone] = materialize(routes.groupBy(zone).agg(shrunk))
-            routes = join_per_key(routes, effects[zone], [zone])
-            routes = routes.selectExpr(*ROUTE, "rides", "error - effect * rides AS error")
-        return cls(pace, effects)
+        for factors in PASSES:
+            groups = cls(effects).with_log_pace(rides).groupBy(*chain(*factors))
+            cells = materialize(groups.agg(F.sum(error).alias("error"), F.count("*").alias("rides")))
+            for factor in factors:
+                effects[factor] = materialize(cells.groupBy(*factor).agg(shrunk))
+                explained = join_per_key(cells, effects[factor], factor)
+                cells = explained.withColumn("error", F.expr("error - effect * rides")).drop("effect")
+        return cls(effects)
 
-    def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``predicted_minutes``, from 1 to 180, also for null or unseen inputs."""
-        scored = self.pace.transform(_with_features(trips))
-        for zone, effects in self.zone_effects.items():
-            scored = join_per_key(scored, effects, [zone], "left")
-            scored = scored.withColumn("prediction", F.expr("prediction + coalesce(effect, 0)")).drop("effect")
-        minutes = "least(greatest(exp(prediction) * trip_distance, 1), 180) AS predicted_minutes"
-        return scored.selectExpr(*trips.columns, minutes)
+    def with_log_pace(self, trips: DataFrame) -> DataFrame:
+        """Add the factors and the ``log_pace`` they predict. A value that was never seen has no effect."""
+        rows = trips.selectExpr(
+            "*",
+            "floor(8 * ln(least(greatest(trip_distance, 0.05), 40))) AS distance_band",
+            "hour(pickup_datetime) + IF(weekday(pickup_datetime) >= 5, 24, 0) AS traffic_hour",
+            f"{math.log(ASSUMED_MINUTES_PER_MILE)}D AS log_pace",
+        )
+        for factor, effects in self.effects.items():
+            known = join_per_key(rows, effects, factor, "left")
+            rows = known.withColumn("log_pace", F.expr("log_pace + coalesce(effect, 0)")).drop("effect")
+        return rows
 
-
-def _with_features(trips: DataFrame) -> DataFrame:
-    return trips.selectExpr(
-        "*",
-        "floor(8 * ln(least(greatest(trip_distance, 0.05), 40))) AS distance_band",
-        "hour(pickup_datetime) + IF(weekday(pickup_datetime) >= 5, 24, 0) AS traffic_hour",
-    )
+    def predict(self, trips: DataFrame) -> DataFrame:
+        """Add ``predicted_minutes``, which lies between 1 and 180 whatever the input."""
+        minutes = "least(greatest(exp(log_pace) * trip_distance, 1), 180) AS predicted_minutes"
+        return self.with_log_pace(trips).selectExpr(*trips.columns, minutes)
 
 
 def backtest_durations(trips: DataFrame, cutoff: date = date(2022, 10, 1)) -> DataFrame:
     """Learn from ordinary rides picked up before ``cutoff`` and predict all the others."""
     rides = trips.where(is_ordinary_ride())
-    is_earlier = F.expr(f"(pickup_datetime < DATE '{cutoff}') IS TRUE")
+    is_earlier = F.col("pickup_datetime") < cutoff
     scored = DurationModel.fit(rides.where(is_earlier)).predict(rides.where(~is_earlier))
     return scored.select("code_trip", (duration() / MINUTE).alias("actual_minutes"), "predicted_minutes")

@@ -10,6 +10,7 @@ from farehouse.functions.trips import is_ordinary_ride
 from farehouse.services import FILE_COLUMNS
 
 METERED = 1
+MAX_FARE = 500
 MIN_TRIPS = 10
 # Miles and minutes count as inseparable when 1 - correlation^2 is down to rounding error.
 COLLINEAR = 1e-12
@@ -21,8 +22,10 @@ def fit_tariffs(staged: DataFrame) -> DataFrame:
     All files are fitted in one aggregation, from their means and covariances. A file with too few
     trips, or in which miles and minutes cannot be told apart, gets nulls.
     """
-    metered = staged.where(is_ordinary_ride()).where(f"ratecodeid = {METERED} AND fare_amount > 0 AND fare_amount <= 500")
+    rides = staged.where(is_ordinary_ride())
+    metered = rides.where(f"ratecodeid = {METERED} AND fare_amount > 0 AND fare_amount <= {MAX_FARE}")
     file = ["taxi_type", *FILE_COLUMNS]
+    # d is the distance, t the time and f the fare; two letters name their covariance.
     points = metered.withColumns({"d": F.col("trip_distance"), "t": duration() / MINUTE, "f": F.col("fare_amount")})
     moments = points.groupBy(*file).agg(
         F.count("*").alias("trips"),

@@ -7,13 +7,16 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.money import cents
-from farehouse.models.cells import fit_on_cells
+from farehouse.operators.conform import union_all
 from farehouse.operators.zones import with_zone
+from farehouse.scratch import checkpoint
+from farehouse.session import local_frame
 
 CARD = 1
 FEATURES = ("taxi_type", "vendor_id", "day_part", "fare_band", "borough", "service_zone")
@@ -28,10 +31,19 @@ class TipModel:
 
     @classmethod
     def fit(cls, trips: DataFrame, zones: DataFrame) -> TipModel:
-        """Learn from fact rows that are marked as ``generous`` or not, in one pass over them."""
-        cells = _with_features(trips, zones).groupBy(*FEATURES, F.expr("double(generous) AS label"))
-        regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
-        return cls(fit_on_cells(regression, cells.agg(F.count("*").alias("weight")), FEATURES, [0.0, 1.0]), zones)
+        """Learn from fact rows that are marked as ``generous`` or not.
+
+        All trips with the same features are one weighted training row, so one pass uses every
+        trip while the solver's many passes see only a small table. Features are hashed, so a null
+        or unseen value simply has no effect.
+        """
+        groups = _with_features(trips, zones).groupBy(*FEATURES, F.expr("double(generous) AS label"))
+        # One assumed trip of each kind keeps the model defined when there is little to learn from.
+        assumed = local_frame(trips.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
+        cells = checkpoint(union_all([groups.count(), assumed]))
+        hasher = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=2**13, outputCol="features")
+        regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-3)
+        return cls(PipelineModel([hasher, regression.fit(hasher.transform(cells))]), zones)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add the ``probability`` of a generous tip."""

@@ -98,7 +98,8 @@ def chain_heads(links: DataFrame) -> DataFrame:
     pointers = materialize(links.selectExpr("node", "before AS head", "false AS settled"))
     while not pointers.where("NOT settled").isEmpty():
         further = pointers.selectExpr("node AS head", "head AS next_head", "settled AS next_settled")
-        jumped = pointers.where("NOT settled").join(further, "head", "left")
-        jumped = jumped.selectExpr("node", "coalesce(next_head, head) AS head", "coalesce(next_settled, true) AS settled")
+        jumped = pointers.where("NOT settled").join(further, "head", "left").selectExpr(
+            "node", "coalesce(next_head, head) AS head", "coalesce(next_settled, true) AS settled"
+        )
         pointers = materialize(pointers.where("settled").unionByName(jumped).hint("rebalance"))
     return pointers.drop("settled")

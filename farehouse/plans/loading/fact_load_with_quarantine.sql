@@ -3,7 +3,8 @@ SELECT taxi_type,
        CASE WHEN seconds IS NULL THEN 'missing_time'
             WHEN seconds < 0 OR seconds > 86400 THEN 'bad_duration'
             WHEN p.locationid IS NULL OR d.locationid IS NULL THEN 'unknown_zone'
-            WHEN trip_distance IS NULL OR isnan(trip_distance) OR trip_distance NOT BETWEEN 0 AND 500 THEN 'bad_distance'
+            WHEN trip_distance IS NULL OR isnan(trip_distance) OR trip_distance NOT BETWEEN 0
+                AND 500 THEN 'bad_distance'
             WHEN fare IS NULL OR total IS NULL THEN 'missing_amount'
             ELSE 'accepted' END AS outcome,
        count(*) AS row_count, coalesce(sum(total), 0)::DECIMAL(28, 2) AS revenue

@@ -1,6 +1,7 @@
 -- Each request with the rows it stages, and those whose key no earlier request brought.
 WITH parsed AS (
-    SELECT request_id, lower(trim(coalesce(service_arg, 'green'), ' ')) AS name, trim(coalesce(year_arg, '2022'), ' ') AS digits,
+    SELECT request_id, lower(trim(coalesce(service_arg, 'green'), ' ')) AS name,
+           trim(coalesce(year_arg, '2022'), ' ') AS digits,
            name IN ('green', 'yellow') AND regexp_full_match(digits, '[0-9]{4}') AS is_valid
     FROM load_requests
 ),

@@ -8,7 +8,8 @@ WITH alike AS (
       AND NOT isnan(trip_distance)
 ),
 marked AS (
-    SELECT *, pickup_datetime > lag(pickup_datetime) OVER (PARTITION BY shared ORDER BY pickup_datetime) + INTERVAL 60 SECONDS AS opens
+    SELECT *, pickup_datetime > lag(pickup_datetime) OVER (PARTITION BY shared ORDER BY pickup_datetime)
+               + INTERVAL 60 SECONDS AS opens
     FROM alike
 ),
 numbered AS (

@@ -10,4 +10,5 @@ SELECT file_year, file_month, code_trip,
        coalesce(sum(if(revision IS NULL, -total, total)), 0)::DECIMAL(28, 2) AS revenue_change
 FROM versions
 GROUP BY file_year, file_month, code_trip
-HAVING list(fact ORDER BY fact) FILTER (revision IS NULL) IS DISTINCT FROM list(fact ORDER BY fact) FILTER (revision IS NOT NULL)
+HAVING list(fact ORDER BY fact) FILTER (revision IS NULL)
+    IS DISTINCT FROM list(fact ORDER BY fact) FILTER (revision IS NOT NULL)

@@ -7,6 +7,8 @@ WITH flows AS (
     LEFT JOIN zone_lookup d ON d.locationid = dropoff_location_id
     GROUP BY ALL
 )
-SELECT f.*, f.trips / sum(f.trips) OVER (PARTITION BY f.pickup_borough) AS share_of_origin, coalesce(r.trips, 0) AS return_trips
+SELECT f.*, f.trips / sum(f.trips) OVER (PARTITION BY f.pickup_borough) AS share_of_origin,
+       coalesce(r.trips, 0) AS return_trips
 FROM flows f
-LEFT JOIN flows r ON r.pickup_borough IS NOT DISTINCT FROM f.dropoff_borough AND r.dropoff_borough IS NOT DISTINCT FROM f.pickup_borough
+LEFT JOIN flows r ON r.pickup_borough IS NOT DISTINCT FROM f.dropoff_borough
+    AND r.dropoff_borough IS NOT DISTINCT FROM f.pickup_borough

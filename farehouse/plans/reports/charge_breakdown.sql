@@ -3,7 +3,8 @@ WITH charges AS (
     SELECT taxi_type, pickup_month, charge, try_cast(billed::VARCHAR AS DECIMAL(18, 2)) AS amount
     FROM (
         FROM trips UNPIVOT INCLUDE NULLS (billed FOR charge IN (
-            fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee))
+            fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge,
+            airport_fee))
     )
 )
 SELECT taxi_type, pickup_month, charge, count(*) FILTER (amount > 0) AS charged_trips,

@@ -6,7 +6,8 @@ WITH months AS (
     FROM trips
     GROUP BY taxi_type, pickup_month
 )
-SELECT m.*, m.revenue::DOUBLE / p.revenue::DOUBLE - 1 AS growth_on_month, m.revenue::DOUBLE / y.revenue::DOUBLE - 1 AS growth_on_year
+SELECT m.*, m.revenue::DOUBLE / p.revenue::DOUBLE - 1 AS growth_on_month,
+       m.revenue::DOUBLE / y.revenue::DOUBLE - 1 AS growth_on_year
 FROM months m
 LEFT JOIN months p ON p.taxi_type = m.taxi_type AND p.pickup_month = m.pickup_month - INTERVAL 1 MONTH AND p.revenue > 0
 LEFT JOIN months y ON y.taxi_type = m.taxi_type AND y.pickup_month = m.pickup_month - INTERVAL 1 YEAR AND y.revenue > 0

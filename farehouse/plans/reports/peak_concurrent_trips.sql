@@ -1,6 +1,7 @@
 -- One sweep over each service's whole timeline, with a stop at the midnight before every drop-off.
 WITH rides AS (
-    SELECT DISTINCT taxi_type, code_trip, pickup_datetime, dropoff_datetime FROM trips WHERE seconds > 0 AND seconds <= 86400
+    SELECT DISTINCT taxi_type, code_trip, pickup_datetime,
+           dropoff_datetime FROM trips WHERE seconds > 0 AND seconds <= 86400
 ),
 steps AS (
     SELECT taxi_type, unnest([pickup_datetime, dropoff_datetime, dropoff_datetime::DATE::TIMESTAMP]) AS instant,

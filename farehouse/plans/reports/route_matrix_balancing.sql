@@ -5,7 +5,8 @@ WITH RECURSIVE routes AS (
            [sum(actual_trips) OVER (PARTITION BY pickup_location_id),
             sum(actual_trips) OVER (PARTITION BY dropoff_location_id)] AS targets
     FROM trips
-    WHERE pickup_location_id IN (SELECT locationid FROM zone_lookup) AND dropoff_location_id IN (SELECT locationid FROM zone_lookup)
+    WHERE pickup_location_id IN (SELECT locationid FROM zone_lookup)
+        AND dropoff_location_id IN (SELECT locationid FROM zone_lookup)
     GROUP BY pickup_location_id, dropoff_location_id
 ),
 sweeps AS (

@@ -7,7 +7,8 @@ WITH marked AS (
     WHERE taxi_type = 'Yellow' AND pickup_location_id IS NOT NULL AND pickup_datetime IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY pickup_location_id ORDER BY pickup_datetime) AS spell FROM marked
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY pickup_location_id ORDER BY pickup_datetime)
+               AS spell FROM marked
 )
 SELECT pickup_location_id, min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup, count(*) AS trips,
        coalesce(sum(total), 0)::DECIMAL(28, 2) AS revenue

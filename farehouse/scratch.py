@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty shared folder that lasts as long as the Spark application."""
-    return filesystem.make_temporary_folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    return filesystem.make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -32,15 +34,22 @@ def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     return len({system.makeQualified(target).toString() for system, target in places}) == 1
 
 
-def entries(spark: SparkSession, path: str) -> Iterator[Entry]:
-    """What a folder holds, without the names that Spark hides. A plain file lists itself."""
+def _visible(spark: SparkSession, path: str) -> Iterator[tuple]:
     system, target = _resolve(spark, path)
-    if not system.exists(target):
-        return
-    for status in system.listStatus(target):
+    for status in system.listStatus(target) if system.exists(target) else ():
         name = status.getPath().getName()
         if not name.startswith(("_", ".")):
-            yield Entry(name, status.getLen(), status.getModificationTime())
+            yield name, status
+
+
+def names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, without those that Spark hides. A plain file lists itself."""
+    return (name for name, _ in _visible(spark, path))
+
+
+def entries(spark: SparkSession, path: str) -> list[Entry]:
+    """Like :func:`names`, but sorted and with sizes and modification times."""
+    return sorted(Entry(name, status.getLen(), status.getModificationTime()) for name, status in _visible(spark, path))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -75,11 +84,25 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that did not exist and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name under ``parent``, and have it removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, target = _resolve(spark, path)
-    if system.exists(target):
-        raise FileExistsError(path)
     system.mkdirs(target)
     system.deleteOnExit(target)
     return path
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
+    """Create a hidden folder with a new name under ``parent``, and remove it when the block ends."""
+    path = f"{parent}/_work-{uuid.uuid4().hex}"
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+    finished = False
+    try:
+        yield path
+        finished = True
+    finally:
+        if finished or not keep_on_failure:
+            system.delete(target, True)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 import re
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -32,6 +31,7 @@ MONTHS = range(1, 13)
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _DAMAGE = re.compile(r"\[(FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|CANNOT_MERGE_SCHEMAS).*")
+_FILE_STAMP = "substring_index(substring_index(_metadata.file_path, '_tripdata_', -1), '.', 1)"
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
@@ -50,10 +50,17 @@ class MonthlyFile:
     fault: str | None = None
     detail: str | None = None
 
+    @property
+    def stamp(self) -> str:
+        return f"{self.year}-{self.month:02d}"
+
+    @property
+    def name(self) -> str:
+        return f"{self.service.name}_tripdata_{self.stamp}.parquet"
+
     @property
     def relative_path(self) -> str:
-        name = self.service.name
-        return f"{name}/{self.year}/{name}_tripdata_{self.year}-{self.month:02d}.parquet"
+        return f"{self.service.name}/{self.year}/{self.name}"
 
     @property
     def path(self) -> str:
@@ -73,10 +80,10 @@ def find_files(spark: SparkSession, root: str) -> list[MonthlyFile]:
     """Every monthly file under ``root``, by service, year and month."""
     found = []
     for service in SERVICES:
-        folders = [entry.name for entry in filesystem.entries(spark, f"{root}/{service.name}")]
+        folders = filesystem.names(spark, f"{root}/{service.name}")
         for year in sorted(int(name) for name in folders if re.fullmatch("[1-9][0-9]*", name)):
-            names = {entry.name for entry in filesystem.entries(spark, f"{root}/{service.name}/{year}")}
-            found += [file for file in year_files(root, service, year) if file.path.split("/")[-1] in names]
+            names = set(filesystem.names(spark, f"{root}/{service.name}/{year}"))
+            found += [file for file in year_files(root, service, year) if file.name in names]
     return found
 
 
@@ -100,6 +107,8 @@ def _damage(error: Exception) -> str:
 
 def open_file(spark: SparkSession, file: MonthlyFile) -> MonthlyFile:
     """Learn a file's schema from its footers, or why that is impossible."""
+    if file.schema is not None:
+        return file
     if not filesystem.exists(spark, file.path):
         return file.with_fault("missing", "no such file")
     if filesystem.exists(spark, f"{file.path}/_temporary"):
@@ -148,11 +157,10 @@ def check_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[Month
 
 def with_file_month(raw: DataFrame) -> DataFrame:
     """Set ``file_year`` and ``file_month`` from the name of the monthly file that a row is read from."""
-    stamp = "substring_index(_metadata.file_path, '_tripdata_', -1)"
     return raw.selectExpr(
         *[quoted(column) for column in raw.columns if column.lower() not in FILE_COLUMNS],
-        f"CAST(substring({stamp}, 1, 4) AS int) AS file_year",
-        f"CAST(substring({stamp}, 6, 2) AS int) AS file_month",
+        f"int(substring_index({_FILE_STAMP}, '-', 1)) AS file_year",
+        f"int(substring_index({_FILE_STAMP}, '-', -1)) AS file_month",
     )
 
 
@@ -186,19 +194,22 @@ def read_staged(spark: SparkSession, files: Iterable[MonthlyFile]) -> DataFrame:
 
 
 def load_usable(
-    spark: SparkSession, files: Sequence[MonthlyFile], load: Callable[[list[MonthlyFile]], object]
+    spark: SparkSession,
+    files: Sequence[MonthlyFile],
+    load: Callable[[list[MonthlyFile]], object],
+    choose: Callable[[Sequence[MonthlyFile]], list[MonthlyFile]] = usable,
 ) -> list[MonthlyFile]:
-    """Run ``load`` on all usable files at once, and return every file with its final state.
+    """Run ``load`` on the files that ``choose`` picks, all at once, and return every file's final state.
 
     Damaged data pages show only while reading. If one fails the load, the files are scanned one
     by one and the load, which must replace its own earlier output, runs again without the bad ones.
     """
 
     def attempt(candidates: Sequence[MonthlyFile]) -> list[MonthlyFile]:
-        if not usable(candidates):
-            faults = "; ".join(f"{file.relative_path} is {file.fault}" for file in candidates)
+        if not (chosen := choose(candidates)):
+            faults = "; ".join(f"{file.relative_path} is {file.fault}" for file in candidates if file.fault)
             raise NoFilesError(f"no monthly file can be loaded: {faults or 'there are none'}", candidates)
-        load(usable(candidates))
+        load(chosen)
         return list(candidates)
 
     try:
@@ -208,15 +219,40 @@ def load_usable(
     return attempt(in_parallel(spark, lambda file: scan_file(spark, file), files))
 
 
+def copy_files(spark: SparkSession, files: Sequence[MonthlyFile], root: str) -> None:
+    """Copy opened files, unchanged, to the same places under ``root``, replacing earlier copies.
+
+    Each layout is read once, in one job, into a work folder. No month appears under ``root``, and
+    no earlier copy is given up, until every file has been read to its end.
+    """
+    with filesystem.work_folder(spark, root) as work:
+        parts = []
+        for number, layout in enumerate(_by_layout(files)):
+            stamped = read_raw(spark, *layout).selectExpr("*", f"{_FILE_STAMP} AS file_stamp")
+            stamped.write.partitionBy("file_stamp").parquet(f"{work}/{number}")
+            parts += [(file, f"{work}/{number}/file_stamp={file.stamp}") for file in layout]
+
+        def put_in_place(file: MonthlyFile, part: str) -> None:
+            target = f"{root}/{file.relative_path}"
+            if not filesystem.exists(spark, part):
+                read_raw(spark, file).limit(0).write.mode("overwrite").parquet(target)
+            elif filesystem.exists(spark, target):
+                spark.read.schema(file.schema).parquet(part).write.mode("overwrite").parquet(target)
+            else:
+                filesystem.move(spark, part, target)
+
+        in_parallel(spark, lambda pair: put_in_place(*pair), parts)
+
+
 def publish(raw: DataFrame, service: Service, root: str) -> None:
     """Split raw rows by ``file_year`` and ``file_month`` into new monthly files, in one pass.
 
     Columns and types stay as they are. A month that ``root`` already has is an error.
     """
     spark = raw.sparkSession
-    holding = filesystem.make_temporary_folder(spark, f"{root}/_publishing-{uuid.uuid4().hex}")
     stamped = raw.where("file_month BETWEEN 1 AND 12").selectExpr("*", "file_year * 100 + file_month AS stamp")
-    stamped.hint("rebalance", "stamp").write.mode("append").partitionBy("stamp").parquet(holding)
-    for entry in filesystem.entries(spark, holding):
-        year, month = divmod(int(entry.name.removeprefix("stamp=")), 100)
-        filesystem.move(spark, f"{holding}/{entry.name}", MonthlyFile(root, service, year, month).path)
+    with filesystem.work_folder(spark, root) as work:
+        stamped.hint("rebalance", "stamp").write.mode("append").partitionBy("stamp").parquet(work)
+        for name in filesystem.names(spark, work):
+            year, month = divmod(int(name.removeprefix("stamp=")), 100)
+            filesystem.move(spark, f"{work}/{name}", MonthlyFile(root, service, year, month).path)

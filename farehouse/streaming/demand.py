@@ -1,105 +1,85 @@
 """Live demand: pickups per hour, revenue per sliding week, and unbroken spells of pickups.
 
-There are no watermarks. Trips are published months late and wrong clocks date some years ahead,
-so any watermark would drop real rows. State stays small all the same, because it grows with zones
-and hours, not with trips.
+No row is dropped for being late, and the results do not depend on how rows fall into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from farehouse.functions.money import cents, revenue, sum_cents, summed_trips_and_revenue, trips_and_revenue
+from farehouse.functions.money import summed_trips_and_revenue, trips_and_revenue
 from farehouse.functions.times import MINUTE, month_partition
-from farehouse.operators.conform import union_all
 from farehouse.operators.intervals import pickup_spans, unite_spans
-from farehouse.operators.keyed import best_per_key
 from farehouse.operators.zones import with_zone
-from farehouse.scratch import materialize
 from farehouse.streaming.feed import Feed
-from farehouse.streaming.live_table import BATCH, MONTH, Combine, LiveTable
+from farehouse.streaming.live_table import MONTH, LiveTable
 from farehouse.warehouse.dimensions import read_locations
-from farehouse.warehouse.layout import Warehouse
 
 ZONE = "pickup_location_id"
 
 
-def _dated_trips(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    return union_all(feed.trips(warehouse.spark) for feed in feeds).where("pickup_datetime IS NOT NULL")
-
+class _PickupSummary(LiveTable):
+    def select(self, feed: Feed) -> DataFrame:
+        dated = feed.trips(self.spark).where("pickup_datetime IS NOT NULL")
+        return dated.select(ZONE, "pickup_datetime", "passenger_count", "total_amount")
 
-def _newest(*key: str) -> Combine:
-    return lambda rows: best_per_key(rows, key, [F.desc(BATCH)])
 
-
-class HourlyDemand:
+class HourlyDemand(_PickupSummary):
     """Trips, riders and revenue per pickup zone and hour."""
 
-    def __init__(self, warehouse: Warehouse, name: str = "hourly_zone_demand"):
-        self.warehouse = warehouse
-        self.table = LiveTable(warehouse, name, _newest(ZONE, "hour_start"))
+    name = "hourly_zone_demand"
+    schema = f"{ZONE} int, hour_start timestamp, trips bigint, passengers bigint, revenue decimal(28, 2)"
 
-    def writer(self, feeds: Sequence[Feed]) -> DataStreamWriter:
-        hour = F.date_trunc("hour", "pickup_datetime").alias("hour_start")
-        hours = _dated_trips(self.warehouse, feeds).groupBy(ZONE, hour).agg(
-            F.count("*").alias("trips"), F.expr("coalesce(sum(passenger_count), 0) AS passengers"), revenue()
-        )
-        return self.table.writer(hours.select("*", month_partition("hour_start")))
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        hours = batch.groupBy(ZONE, F.date_trunc("hour", "pickup_datetime").alias("hour_start"))
+        totals = hours.agg(*trips_and_revenue(), F.expr("coalesce(sum(passenger_count), 0) AS passengers"))
+        return totals.select("*", month_partition("hour_start"))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def combine(self, rows: DataFrame) -> DataFrame:
+        hours = rows.groupBy(MONTH, ZONE, "hour_start")
+        return hours.agg(*summed_trips_and_revenue(), F.sum("passengers").alias("passengers"))
 
 
-class WeeklyRevenue:
+class WeeklyRevenue(_PickupSummary):
     """Trips and revenue per pickup borough for the seven days from every midnight.
 
-    Boroughs come from a copy of the location dimension that is taken when the stream starts, so
-    batch loads may rebuild the dimension while it runs.
+    A batch is added up by zone and day before it is labelled from the stored location dimension
+    and spread over the seven periods that hold each day.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "borough_weekly_revenue"):
-        self.warehouse = warehouse
-        self.table = LiveTable(warehouse, name, _newest("borough", "period_start"))
-
-    def writer(self, feeds: Sequence[Feed]) -> DataStreamWriter:
-        zones = materialize(read_locations(self.warehouse))
-        trips = with_zone(_dated_trips(self.warehouse, feeds), zones, ZONE, borough="borough")
-        periods = (
-            trips.withColumn("cents", cents("total_amount"))
-            .groupBy("borough", F.window("pickup_datetime", "7 days", "1 day"))
-            .agg(F.count("*").alias("trips"), sum_cents("cents").alias("revenue"))
-            .selectExpr("borough", "window.start AS period_start", "trips", "revenue")
-        )
-        return self.table.writer(periods.select("*", month_partition("period_start")))
+    name = "borough_weekly_revenue"
+    schema = "borough string, period_start timestamp, trips bigint, revenue decimal(28, 2)"
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        days = batch.groupBy(ZONE, F.date_trunc("day", "pickup_datetime").alias("day")).agg(*trips_and_revenue())
+        labelled = with_zone(days, read_locations(self.warehouse), ZONE, borough="borough")
+        periods = labelled.select("borough", F.window("day", "7 days", "1 day"), "trips", "revenue")
+        started = periods.withColumn("period_start", F.col("window.start")).drop("window")
+        return started.select("*", month_partition("period_start"))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(MONTH, "borough", "period_start").agg(*summed_trips_and_revenue())
 
 
-class BusySpells:
-    """Each zone's spells of pickups that follow one another within ``gap`` microseconds.
+class BusySpells(_PickupSummary):
+    """Each zone's spells of pickups that follow one another within half an hour.
 
     A batch's pickups extend and unite the stored spells of their month. Spells are stored cut at
     the ends of months, so that a late row rewrites one folder, and are joined up when read.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "zone_busy_spells", gap: int = 30 * MINUTE):
-        self.warehouse = warehouse
-        self.gap = gap
-        self.table = LiveTable(warehouse, name, lambda spans: self._unite(spans, [ZONE, MONTH]))
+    name = "zone_busy_spells"
+    schema = f"{ZONE} int, first_pickup timestamp, last_pickup timestamp, trips bigint, revenue decimal(28, 2)"
+    gap = 30 * MINUTE
 
-    def writer(self, feeds: Sequence[Feed]) -> DataStreamWriter:
-        pickups = _dated_trips(self.warehouse, feeds).where(f"{ZONE} IS NOT NULL")
-        pickups = pickups.select(ZONE, "pickup_datetime", "total_amount", month_partition("pickup_datetime"))
-        return self.table.writer(pickups, lambda batch: pickup_spans(batch, [ZONE, MONTH], self.gap, *trips_and_revenue()))
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        pickups = batch.where(f"{ZONE} IS NOT NULL").select("*", month_partition("pickup_datetime"))
+        return pickup_spans(pickups, [ZONE, MONTH], self.gap, *trips_and_revenue())
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return unite_spans(rows, [ZONE, MONTH], self.gap, *summed_trips_and_revenue())
 
     def read(self) -> DataFrame:
         """The spells of at least two rows."""
-        return self._unite(self.table.read(), [ZONE]).where("trips > 1")
-
-    def _unite(self, spans: DataFrame, group: Sequence[str]) -> DataFrame:
-        return unite_spans(spans, group, self.gap, *summed_trips_and_revenue())
+        return unite_spans(super().read(), [ZONE], self.gap, *summed_trips_and_revenue()).where("trips > 1")

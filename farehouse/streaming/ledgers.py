@@ -1,85 +1,71 @@
-"""Live accounts per trip: its current amount, and its charges matched with their refunds.
-
-A correction or refund may come at any time, so there is an entry for every trip for good. That is
-too much for a state store; the entries live in a stored table, into which each batch is merged.
-"""
+"""Live accounts per trip: its current amount, and its charges matched with their refunds."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.money import amount, cents, revenue, sum_amounts
-from farehouse.functions.times import file_month_number, month_partition
-from farehouse.operators.conform import union_all
+from farehouse.functions.times import file_month_number, trip_partition
 from farehouse.operators.keyed import best_per_key
 from farehouse.streaming.feed import Feed
 from farehouse.streaming.live_table import MONTH, LiveTable
-from farehouse.warehouse.layout import Warehouse
-
-
-def _staged(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    rows = union_all(feed.staged(warehouse.spark) for feed in feeds)
-    return rows.select("*", month_partition("pickup_datetime", "dropoff_datetime"))
 
 
-class CurrentAmounts:
+class CurrentAmounts(LiveTable):
     """Each trip key's rows and net total in the highest revision that has it, in any order of arrival.
 
     Files without a ``revision`` are the originals, which are older than every revision.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "current_amounts"):
-        self.warehouse = warehouse
-        self.table = LiveTable(warehouse, name, self._keep_newest, key=["code_trip"])
+    name = "current_amounts"
+    schema = "code_trip bigint, revision int, row_count bigint, net_total decimal(28, 2)"
+    roaming_key = ("code_trip",)
 
-    def writer(self, feeds: Sequence[Feed]) -> DataStreamWriter:
-        rows = _staged(self.warehouse, feeds)
-        revision = "revision" if "revision" in rows.columns else "int(NULL) AS revision"
-        return self.table.writer(rows.selectExpr("code_trip", revision, "total_amount", MONTH), self._count_versions)
+    def select(self, feed: Feed) -> DataFrame:
+        staged = feed.staged(self.spark)
+        revision = F.expr("revision" if "revision" in staged.columns else "int(NULL) AS revision")
+        return staged.select(trip_partition(), "code_trip", revision, "total_amount")
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    @staticmethod
-    def _count_versions(batch: DataFrame) -> DataFrame:
+    def summarise(self, batch: DataFrame) -> DataFrame:
         versions = batch.groupBy(MONTH, "code_trip", "revision")
         return versions.agg(F.count("*").alias("row_count"), revenue().alias("net_total"))
 
-    @staticmethod
-    def _keep_newest(parts: DataFrame) -> DataFrame:
-        # A key has one row per revision by now, so one shuffle on the key serves both steps.
-        versions = parts.repartition("code_trip").groupBy(MONTH, "code_trip", "revision")
+    def combine(self, rows: DataFrame) -> DataFrame:
+        # A key has at most two rows per revision by now, so one shuffle on it serves both steps.
+        versions = rows.repartition("code_trip").groupBy(MONTH, "code_trip", "revision")
         whole = versions.agg(F.sum("row_count").alias("row_count"), sum_amounts("net_total").alias("net_total"))
         return best_per_key(whole, ["code_trip"], [F.desc_nulls_last("revision")])
 
 
-class ReversalMatches:
+class ReversalMatches(LiveTable):
     """Charges and reversals counted per trip key and amount, whichever of the two comes first."""
 
-    def __init__(self, warehouse: Warehouse, name: str = "reversal_ledger"):
-        self.warehouse = warehouse
-        self.table = LiveTable(warehouse, name, self._add_up, key=["code_trip"])
+    name = "reversal_ledger"
+    schema = "code_trip bigint, cents bigint, charges bigint, reversals bigint, first_charged int, first_reversed int"
+    roaming_key = ("code_trip",)
 
-    def writer(self, feeds: Sequence[Feed]) -> DataStreamWriter:
-        billed = _staged(self.warehouse, feeds).withColumns({"cents": cents("total_amount"), "file": file_month_number()})
-        entries = billed.where("cents != 0").selectExpr(
-            MONTH,
-            "code_trip",
-            "abs(cents) AS cents",
-            "bigint(cents > 0) AS charges",
-            "bigint(cents < 0) AS reversals",
-            "IF(cents > 0, file, NULL) AS first_charged",
-            "IF(cents < 0, file, NULL) AS first_reversed",
+    def select(self, feed: Feed) -> DataFrame:
+        columns = [cents("total_amount").alias("billed"), file_month_number().alias("file")]
+        return feed.staged(self.spark).select(trip_partition(), "code_trip", *columns).where("billed != 0")
+
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(MONTH, "code_trip", F.abs("billed").alias("cents")).agg(
+            F.expr("count_if(billed > 0) AS charges"),
+            F.expr("count_if(billed < 0) AS reversals"),
+            F.expr("min(IF(billed > 0, file, NULL)) AS first_charged"),
+            F.expr("min(IF(billed < 0, file, NULL)) AS first_reversed"),
+        )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(MONTH, "code_trip", "cents").agg(
+            *[F.sum(name).alias(name) for name in ("charges", "reversals")],
+            *[F.min(name).alias(name) for name in ("first_charged", "first_reversed")],
         )
-        return self.table.writer(entries, self._add_up)
 
     def read(self) -> DataFrame:
         """The entries with both a charge and a reversal, and the months between their first files."""
-        matched = self.table.read().where("charges > 0 AND reversals > 0").withColumn("amount", amount("cents"))
+        matched = super().read().where("charges > 0 AND reversals > 0").withColumn("amount", amount("cents"))
         return matched.selectExpr(
             "code_trip",
             "amount",
@@ -88,10 +74,3 @@ class ReversalMatches:
             "least(charges, reversals) AS matched_pairs",
             "first_reversed - first_charged AS lag_months",
         )
-
-    @staticmethod
-    def _add_up(entries: DataFrame) -> DataFrame:
-        return entries.groupBy(MONTH, "code_trip", "cents").agg(
-            *[F.sum(name).alias(name) for name in ("charges", "reversals")],
-            *[F.min(name).alias(name) for name in ("first_charged", "first_reversed")],
-        )

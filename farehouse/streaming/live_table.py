@@ -1,84 +1,92 @@
-"""A stored table that a stream keeps current, exactly once."""
+"""A stored summary that a stream keeps current, counting every row exactly once.
+
+The table itself is the stream's state. Spark's state store would need a watermark to stay
+bounded, and none fits this data: trips are published months late, wrong clocks date some years
+ahead, and a refund may follow its charge at any time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from farehouse.operators.conform import union_all
 from farehouse.operators.keyed import join_per_key
-from farehouse.scratch import scratch_folder
+from farehouse.session import local_frame
+from farehouse.sources import filesystem
+from farehouse.streaming.feed import Feed
 from farehouse.warehouse.layout import Warehouse
+from farehouse.warehouse.rewrites import Rewrites
 
 MONTH = "trip_month"
-BATCH = "batch_id"
-
-Combine = Callable[[DataFrame], DataFrame]
 
 
-class LiveTable:
-    """Table ``name``, kept in a folder per ``trip_month``. A batch rewrites only the months it touches.
+class LiveTable(ABC):
+    """Summary rows with the given ``schema`` in table ``name``, a folder for each ``trip_month``.
 
-    ``combine`` gets those months' stored rows together with the batch's, each with its ``batch_id``,
-    and returns the months' new rows. They are stamped with the batch, so a batch that is replayed
-    after a stop passes over the months it has already reached.
-
-    If rows with the same ``key`` might come with different months, name it: a key then stays in the
-    month where it was first stored.
+    A batch rewrites only the months it touches, and a batch that is replayed after a stop
+    finishes its earlier rewrite instead of being added again.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, combine: Combine, key: Sequence[str] = ()):
+    name: str
+    schema: str
+    # Columns that identify a row but do not fix its month. The row stays in the month it first had.
+    roaming_key: tuple[str, ...] = ()
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.table = warehouse.table(name, {MONTH: "int"})
-        self.checkpoint = warehouse.stream_checkpoint(name)
-        self.combine = combine
-        self.key = list(key)
+        self.table = warehouse.table(self.name, {MONTH: "int"})
+
+    @abstractmethod
+    def select(self, feed: Feed) -> DataFrame:
+        """The streaming rows and columns that the summary needs, so that no others are read."""
+
+    @abstractmethod
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        """One batch of selected rows as summary rows with their ``trip_month``."""
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Merge the stored and the new summary rows of some months."""
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(MONTH, BATCH)
-
-    def writer(self, stream: DataFrame, summarise: Combine | None = None) -> DataStreamWriter:
-        """A writer that merges each batch of ``stream``, after ``summarise`` has shrunk it."""
-        held = f"{scratch_folder(self.spark, 'batch')}/changes"
-
-        def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            changes = summarise(batch) if summarise else batch
-            changes.write.mode("overwrite").parquet(held)
-            self.merge(self.spark.read.schema(changes.schema).parquet(held), batch_id)
-
-        writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch)
-        return writer.option("checkpointLocation", self.checkpoint)
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Fold one batch's ``changes`` into the table. Doing so again changes nothing."""
-        changes = changes.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        columns = dict(changes.dtypes)
-        exists = self.table.is_complete()
-        stored = self.table.read(columns) if exists else changes.limit(0)
-        if self.key:
-            changes = self._in_home_months(changes, stored)
-
-        reached = stored.where(F.col(BATCH) == batch_id)
-        months = [row[MONTH] for row in changes.select(MONTH).distinct().subtract(reached.select(MONTH)).collect()]
-        merged = self.combine(stored.unionByName(changes).where(F.col(MONTH).isin(months)))
-        merged = merged.withColumn(BATCH, F.lit(batch_id)).selectExpr(*[f"CAST({n} AS {t})" for n, t in columns.items()])
-        if not exists:
-            self.table.replace(self.table.clustered(merged))
-        elif months:
-            self.table.replace_partitions(merged)
+        return self._stored().drop(MONTH)
+
+    def writer(self, feeds: Sequence[Feed]) -> DataStreamWriter:
+        """A writer, yet to be started, that keeps the table current from ``feeds``."""
+        writer = union_all(map(self.select, feeds)).writeStream.foreachBatch(self.merge)
+        return writer.option("checkpointLocation", self.warehouse.stream_checkpoint(self.name))
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold one batch into the table. Doing so again changes nothing."""
+        rewrites, name = Rewrites(self.table), f"batch-{batch_id}"
+        if rewrites.finish(name):
+            return
+        stored, summary = self._stored(), self.summarise(batch).persist()
+        try:
+            changes = self._in_home_months(summary, stored) if self.roaming_key else summary
+            if months := [row[MONTH] for row in changes.select(MONTH).distinct().collect()]:
+                merged = self.combine(stored.where(F.col(MONTH).isin(months)).unionByName(changes))
+                rewrites.run(name, merged.to(stored.schema))
+        finally:
+            summary.unpersist()
+
+    def _stored(self) -> DataFrame:
+        schema = f"{self.schema}, {MONTH} int"
+        if not filesystem.exists(self.spark, self.table.path):
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.table.path)
 
     def _in_home_months(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        sightings = stored.selectExpr(*self.key, MONTH, f"{MONTH} AS stored_in").unionByName(
-            changes.select(*self.key, MONTH), allowMissingColumns=True
-        )
-        strays = (
-            sightings.groupBy(*self.key)
-            .agg(F.expr(f"IF(min({MONTH}) < max({MONTH}), coalesce(min(stored_in), min({MONTH})), NULL) AS home"))
-            .where("home IS NOT NULL")
-        )
+        key = self.roaming_key
+        sightings = union_all([stored.selectExpr(*key, MONTH, f"{MONTH} AS stored_in"), changes.select(*key, MONTH)])
+        home = f"IF(min({MONTH}) < max({MONTH}), coalesce(min(stored_in), min({MONTH})), NULL) AS home"
+        strays = sightings.groupBy(*key).agg(F.expr(home)).where("home IS NOT NULL")
         if strays.isEmpty():
             return changes
-        rehomed = join_per_key(changes, strays, self.key, "left")
-        return rehomed.withColumn(MONTH, F.coalesce("home", MONTH)).drop("home")
+        return join_per_key(changes, strays, key, "left").withColumn(MONTH, F.coalesce("home", MONTH)).drop("home")

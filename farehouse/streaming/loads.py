@@ -30,7 +30,8 @@ def staging_writer(warehouse: Warehouse, feed: Feed) -> DataStreamWriter:
     if table.is_complete() and not table.is_stream_fed():
         raise TableStateError(f"{table.path} is written by batch jobs, so a stream cannot append to it")
     writer = feed.staged(warehouse.spark).writeStream.format("parquet").partitionBy(*FILE_COLUMNS)
-    return writer.options(path=table.path, checkpointLocation=warehouse.stream_checkpoint(f"staging_{feed.service.name}"))
+    checkpoint = warehouse.stream_checkpoint(f"staging_{feed.service.name}")
+    return writer.options(path=table.path, checkpointLocation=checkpoint)
 
 
 def fact_writer(warehouse: Warehouse, feeds: Sequence[Feed], match: Match = Match.KEY) -> DataStreamWriter:
@@ -45,4 +46,5 @@ def fact_writer(warehouse: Warehouse, feeds: Sequence[Feed], match: Match = Matc
         fact.append(fact.new_rows(batch, match, arrival=file_month_number()))
 
     trips = union_all(feed.trips(warehouse.spark, keep=list(FILE_COLUMNS)) for feed in feeds)
-    return trips.writeStream.foreachBatch(append).option("checkpointLocation", warehouse.stream_checkpoint("fact_trips"))
+    writer = trips.writeStream.foreachBatch(append)
+    return writer.option("checkpointLocation", warehouse.stream_checkpoint("fact_trips"))

@@ -47,8 +47,8 @@ class DailySummary:
         changed = stored.where(is_replaced).unionByName(fresh)
         months = changed.select(month_partition("pickup_date")).distinct().collect()
         current = _add_up(stored.where(~is_replaced).unionByName(fresh))
-        self.summary.replace_partitions(current.where(one_of(["trip_month"], months)), months)
-        self.shares.replace_partitions(fresh)
+        self.summary.replace_partitions(self.summary.clustered(current.where(one_of(["trip_month"], months))), months)
+        self.shares.replace_partitions(self.shares.clustered(fresh))
 
 
 def _file_shares(trips: DataFrame) -> DataFrame:

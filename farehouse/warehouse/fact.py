@@ -8,6 +8,7 @@ restart would drop the other half for good.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from enum import Enum
 
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.keys import one_of
 from farehouse.functions.money import cents
-from farehouse.functions.times import month_partition
+from farehouse.functions.times import trip_partition
 from farehouse.operators.conform import FACT_COLUMNS, IDENTITY_COLUMNS
 from farehouse.operators.keyed import best_per_key, first_arrivals, join_per_key
 from farehouse.scratch import materialize
 from farehouse.session import ddl, local_frame
 from farehouse.sources import filesystem
+from farehouse.warehouse.rewrites import Rewrites
 from farehouse.warehouse.table import ParquetTable
 
 KEY = ["code_trip"]
@@ -56,13 +58,14 @@ class FactTable:
         self.spark = spark
         self.path = path
         self.columns = FACT_COLUMNS | dict(extra_columns or {})
+        self.rewrites = Rewrites(ParquetTable(spark, path, PARTITIONS))
 
     def load_folder(self, load_id: int) -> LoadFolder:
         return LoadFolder(self.spark, f"{self.path}/load_id={load_id}", LOAD_PARTITIONS)
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads, ascending."""
-        names = [entry.name for entry in filesystem.entries(self.spark, self.path)]
+        names = filesystem.names(self.spark, self.path)
         started = [int(name.removeprefix("load_id=")) for name in names if name.startswith("load_id=")]
         return sorted(load_id for load_id in started if self.load_folder(load_id).is_complete())
 
@@ -85,10 +88,11 @@ class FactTable:
         If the batch spans several deliveries, ``arrival`` orders them, and a trip is taken only
         from the first that has it.
         """
+        self.rewrites.finish_all()
         loads = self.loads()
         known = self.read_partitioned(loads) if loads else None
         if loads and match is not Match.KEY:
-            months = _with_month(batch).select(*LOAD_PARTITIONS).distinct().collect()
+            months = batch.select("taxi_type", trip_partition()).distinct().collect()
             known = known.where(one_of(list(LOAD_PARTITIONS), months))
         return first_arrivals(batch, IDENTITY_COLUMNS if match is Match.IDENTITY else KEY, known, arrival)
 
@@ -96,7 +100,7 @@ class FactTable:
         """Add all of ``rows`` or, on failure, none. Returns the number of the load."""
         load_id = max(self.loads(), default=0) + 1
         folder = self.load_folder(load_id)
-        folder.replace(folder.clustered(_with_month(rows.select(*self.columns))))
+        folder.replace(folder.clustered(rows.select(*self.columns, trip_partition())))
         return load_id
 
     def append_new(self, batch: DataFrame, match: Match = Match.KEY, deduplicate: bool = False) -> int:
@@ -112,12 +116,14 @@ class FactTable:
     def merge(self, batch: DataFrame) -> None:
         """Replace the rows of every key in ``batch`` with the batch's rows, and insert new keys.
 
-        Only folders that hold such a key are rewritten. A correction stays in the load of the
-        rows it replaces, so a merge that is repeated, after a failure or not, gives the same table.
+        The history's key column is searched, and only folders that hold such a key are rewritten.
+        A correction stays in the load of the rows it replaces, so a merge that is repeated, after a
+        failure or not, gives the same table.
         """
-        stored, batch = self.read_partitioned(), _with_month(batch.select(*self.columns))
+        self.rewrites.finish_all()
+        stored, batch = self.read_partitioned(), batch.select(*self.columns, trip_partition())
         arriving = batch.selectExpr("code_trip", "taxi_type AS new_type", "trip_month AS new_month").distinct()
-        matches = materialize(stored.select(*KEY, *PARTITIONS).distinct().join(arriving, KEY))
+        matches = materialize(stored.select(*KEY, *PARTITIONS).join(arriving, KEY).distinct())
         touched = set()
         for place in matches.drop(*KEY).distinct().collect():
             touched.add((place.load_id, place.taxi_type, place.trip_month))
@@ -125,8 +131,7 @@ class FactTable:
         homes = matches.groupBy(*KEY).agg(F.max("load_id").alias("load_id"))
         if touched:
             kept = join_per_key(stored.where(one_of(list(PARTITIONS), touched)), homes, KEY, "left_anti")
-            corrected = kept.unionByName(join_per_key(batch, homes, KEY))
-            ParquetTable(self.spark, self.path, PARTITIONS).replace_partitions(corrected, touched)
+            self.rewrites.run(f"merge-{uuid.uuid4().hex}", kept.unionByName(join_per_key(batch, homes, KEY)), touched)
         self.append(join_per_key(batch, homes, KEY, "left_anti"))
 
     def with_key_collisions(self, loads: Sequence[int]) -> DataFrame:
@@ -148,8 +153,3 @@ def one_row_per_trip(trips: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """
     ties = [F.asc_nulls_last(column) for column in FACT_COLUMNS if column not in keys]
     return best_per_key(trips, keys, [cents("total_amount").desc_nulls_last(), *ties])
-
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    # The key skips nulls, so a lone drop-off time has to share a folder with the same lone pickup time.
-    return rows.select("*", month_partition("pickup_datetime", "dropoff_datetime"))

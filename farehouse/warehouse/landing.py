@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.errors import NoFilesError
 from farehouse.services import Service, parse_service, parse_year
 from farehouse.session import in_parallel, local_frame
-from farehouse.sources import filesystem
-from farehouse.sources.monthly import MONTHS, MonthlyFile, open_file, read_raw, scan_file, year_files
+from farehouse.sources import filesystem, monthly
+from farehouse.sources.monthly import MONTHS, MonthlyFile
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +33,7 @@ class Landing:
 
     def report(self, spark: SparkSession) -> DataFrame:
         """Each month as ``landed``, ``failed`` or ``not_tried``, with its rows counted in the raw zone."""
-        counts = in_parallel(spark, lambda file: read_raw(spark, file).count(), self.files)
+        counts = in_parallel(spark, lambda file: monthly.read_raw(spark, file).count(), self.files)
         outcomes = [("landed", count, file.relative_path) for file, count in zip(self.files, counts)]
         outcomes += [("failed", 0, None)] + [("not_tried", 0, None)] * len(MONTHS)
         rows = [(self.service.name, self.year, month, *outcome) for month, outcome in zip(MONTHS, outcomes)]
@@ -47,37 +50,41 @@ def land_year(
 ) -> Landing:
     """Copy months 1 to 12 from ``source`` to ``raw_zone``, stopping at the first that is unavailable.
 
-    Every month keeps its own schema and replaces its earlier copy. Months are read through before
-    any is written, so a damaged file never destroys a good copy and no month lands after a gap.
-    With ``skip_unchanged``, a month is left alone if neither the source nor the copy has changed
-    since it was landed, which makes a restart cheap.
+    Every month keeps its own schema and replaces its earlier copy. A damaged file never destroys
+    a good copy, and no month lands after a gap. With ``skip_unchanged``, each copy gets a receipt,
+    and a month whose source and copy still match their receipt is left alone, so restarts are cheap.
     """
     service, year = parse_service(service), parse_year(year)
-    files = year_files(source, service, year)
-    offered = _before_first_fault(in_parallel(spark, lambda file: open_file(spark, file), files))
-    current = {file.month for file in offered if skip_unchanged and _is_current(spark, file, raw_zone)}
-    sound = _before_first_fault(
-        in_parallel(spark, lambda file: file if file.month in current else scan_file(spark, file), offered)
-    )
-    outdated = [file for file in sound if file.month not in current]
-    in_parallel(spark, lambda file: _copy(spark, file, raw_zone), outdated)
-    log.info("landed %d months of %s %d, copying %d", len(sound), service.name, year, len(outdated))
-    return Landing(service, year, [replace(file, root=raw_zone) for file in sound])
-
-
-def _before_first_fault(files: list[MonthlyFile]) -> list[MonthlyFile]:
+
+    def copy(files: list[MonthlyFile]) -> None:
+        if filesystem.is_same_path(spark, source, raw_zone):
+            return
+        if skip_unchanged:
+            current = in_parallel(spark, lambda file: _matches_receipt(spark, file, raw_zone), files)
+            files = [file for file, is_current in zip(files, current) if not is_current]
+        monthly.copy_files(spark, files, raw_zone)
+        if skip_unchanged:
+            in_parallel(spark, lambda file: _write_receipt(spark, file, raw_zone), files)
+
+    offered = in_parallel(spark, lambda file: monthly.open_file(spark, file), monthly.year_files(source, service, year))
+    try:
+        landed = _before_first_fault(monthly.load_usable(spark, offered, copy, choose=_before_first_fault))
+    except NoFilesError:
+        landed = []
+    log.info("landed %d months of %s %d", len(landed), service.name, year)
+    return Landing(service, year, [replace(file, root=raw_zone) for file in landed])
+
+
+def _before_first_fault(files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
     return list(takewhile(lambda file: file.fault is None, files))
 
 
-def _copy(spark: SparkSession, file: MonthlyFile, raw_zone: str) -> None:
+def _write_receipt(spark: SparkSession, file: MonthlyFile, raw_zone: str) -> None:
     target = f"{raw_zone}/{file.relative_path}"
-    if filesystem.is_same_path(spark, file.path, target):
-        return
-    read_raw(spark, file).write.mode("overwrite").parquet(target)
     filesystem.write_text(spark, f"{target}/{RECEIPT}", _fingerprint(spark, file.path, target))
 
 
-def _is_current(spark: SparkSession, file: MonthlyFile, raw_zone: str) -> bool:
+def _matches_receipt(spark: SparkSession, file: MonthlyFile, raw_zone: str) -> bool:
     target = f"{raw_zone}/{file.relative_path}"
     receipt = filesystem.read_text(spark, f"{target}/{RECEIPT}")
     return receipt is not None and receipt == _fingerprint(spark, file.path, target)
@@ -85,5 +92,5 @@ def _is_current(spark: SparkSession, file: MonthlyFile, raw_zone: str) -> bool:
 
 def _fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and modification times of the files at ``paths``."""
-    listings = [(path, sorted(map(tuple, filesystem.entries(spark, path)))) for path in paths]
-    return hashlib.sha256(repr(listings).encode()).hexdigest()
+    listings = [(path, filesystem.entries(spark, path)) for path in paths]
+    return hashlib.sha256(json.dumps(listings).encode()).hexdigest()

@@ -25,7 +25,7 @@ from farehouse.warehouse.dimensions import rebuild_dimensions
 from farehouse.warehouse.fact import Match
 from farehouse.warehouse.landing import land_year
 from farehouse.warehouse.layout import Warehouse
-from farehouse.warehouse.staging import stage_year
+from farehouse.warehouse.staging import stage_files
 
 log = logging.getLogger(__name__)
 
@@ -97,11 +97,9 @@ def load_year(
     spark, raw_zone = warehouse.spark, warehouse.raw_zone
     service, year = parse_service(service), parse_year(year)
     landed = retry.run("landing", lambda: land_year(spark, service, year, source, raw_zone, skip_unchanged=True))
-    months = [file.month for file in landed.files]
-    if not months:
+    if not landed.files:
         raise NoFilesError(f"{source} has no readable January file for {service.name} {year}")
-    table = warehouse.staging(service)
-    staged = retry.run("staging", lambda: stage_year(table, service, year, raw_zone, months))
+    staged = retry.run("staging", lambda: stage_files(warehouse.staging(service), landed.files))
     retry.run("rebuilding the dimensions", lambda: rebuild_dimensions(warehouse, zones))
     load_id = retry.run("loading the fact table", lambda: load_fact(warehouse, match))
     appended = retry.run("counting the new rows", lambda: warehouse.fact.read([load_id]).count())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from farehouse.functions.conversions import quoted
 from farehouse.services import FILE_COLUMNS, TAG_COLUMNS, Service, parse_service, parse_year
 from farehouse.session import ddl, local_frame
 from farehouse.sources import filesystem, monthly
-from farehouse.sources.monthly import MONTHS, MonthlyFile
+from farehouse.sources.monthly import MonthlyFile
 from farehouse.warehouse.table import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ class StagingTable(ParquetTable):
         self.require_complete()
         if self.is_stream_fed():
             raise TableStateError(f"{self.path} is written by a stream, so its months cannot be replaced")
-        self.replace_partitions(staged)
+        self.replace_partitions(self.clustered(staged))
 
     def replace_capped(self, staged: DataFrame, max_files: int = 10, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Replace the table, giving each month as few files as it needs and at most ``max_files``.
@@ -111,25 +111,29 @@ class StagedYear:
         return local_frame(spark, rows, REPORT_SCHEMA)
 
 
-def stage_year(
-    table: StagingTable, service: str | Service, year: str | int, raw_zone: str, months: Iterable[int] = MONTHS
-) -> StagedYear:
-    """Replace ``table`` with a year of the service's monthly files, in one write without a shuffle.
+def stage_year(table: StagingTable, service: str | Service, year: str | int, raw_zone: str) -> StagedYear:
+    """Replace ``table`` with the twelve months of a year. Any service but the table's is refused."""
+    service, year = parse_service(service), parse_year(year)
+    if service != table.service:
+        raise InvalidRequestError(f"{table.path} stages {table.service.name} trips, not {service.name}")
+    return stage_files(table, monthly.year_files(raw_zone, service, year))
+
+
+def stage_files(table: StagingTable, files: Sequence[MonthlyFile]) -> StagedYear:
+    """Replace ``table`` with some months of one year, in a single write without a shuffle.
 
     A month that is missing, unreadable or lacks a declared column is skipped and reported. If no
     month can be loaded, ``NoFilesError`` is raised and the table stays as it was.
     """
-    spark, service, year = table.spark, parse_service(service), parse_year(year)
-    if service != table.service:
-        raise InvalidRequestError(f"{table.path} stages {table.service.name} trips, not {service.name}")
-    files = monthly.check_files(spark, monthly.year_files(raw_zone, service, year, months))
+    spark = table.spark
+    files = monthly.check_files(spark, files)
     if table.is_complete():
         files = _scan_until_one_is_sound(spark, files)
     files = monthly.load_usable(spark, files, lambda good: table.replace(monthly.read_staged(spark, good)))
     outcome = StagedYear(files, dict(table.read(FILE_COLUMNS).groupBy("file_month").count().collect()))
     for file in monthly.usable(files):
         log.info("staged %d rows of %s", outcome.rows_by_month.get(file.month, 0), file.relative_path)
-    log.info("loaded %d files of %s %d", outcome.files_loaded, service.name, year)
+    log.info("loaded %d of %d files into %s", outcome.files_loaded, len(files), table.path)
     return outcome
 
 

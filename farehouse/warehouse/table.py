@@ -59,15 +59,14 @@ class ParquetTable:
     def replace_partitions(self, rows: DataFrame, outdated: Collection[tuple] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the ``outdated`` ones that get no rows.
 
-        Other partitions are not touched. ``rows`` may be computed from this table, because Spark
-        swaps the folders only after every task has finished.
+        Other partitions are not touched, and neither is any before every task has finished.
         """
         old_files = {}
         for values in outdated:
             folder = "/".join([self.path, *map("{}={}".format, self.partitions, values)])
-            if entry := next(filesystem.entries(self.spark, folder), None):
-                old_files[folder] = entry.name
-        writer = self._writer(self.clustered(rows), "overwrite").options(partitionOverwriteMode="dynamic")
+            if name := next(filesystem.names(self.spark, folder), None):
+                old_files[folder] = name
+        writer = self._writer(rows, "overwrite").options(partitionOverwriteMode="dynamic")
         writer.partitionBy(*self.partitions).parquet(self.path)
         for folder, name in old_files.items():
             if filesystem.exists(self.spark, f"{folder}/{name}"):
@@ -82,5 +81,5 @@ class ParquetTable:
 
     def _keep_readable(self, rows: DataFrame) -> None:
         # A partitioned write of no rows leaves no file, and with it no schema.
-        if not any(filesystem.entries(self.spark, self.path)):
+        if not any(filesystem.names(self.spark, self.path)):
             self._writer(rows.limit(0), "append").parquet(self.path)
