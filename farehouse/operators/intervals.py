@@ -21,6 +21,19 @@ def pickup_spans(trips: DataFrame, group: Sequence[str], gap: int, *measures: Co
     return slots.agg(*bounds, *measures).drop("_slot")
 
 
+def without_lone_instants(spans: DataFrame, group: Sequence[str], gap: int) -> DataFrame:
+    """Drop most spans that are a single instant with no other span of their group within ``gap``.
+
+    Sorting on one hash is much cheaper than on all of the group's columns. Groups that share a hash
+    merely keep a few more spans. ``spans`` must come from :func:`pickup_spans` with the same ``gap``.
+    """
+    timeline = Window.partitionBy(F.xxhash64(*group)).orderBy("first_pickup")
+    start = F.unix_micros("first_pickup")
+    nearest = F.least(start - F.lag(start).over(timeline), F.lead(start).over(timeline) - start)
+    marked = spans.withColumn("_nearest", nearest)
+    return marked.where(f"first_pickup < last_pickup OR _nearest <= {2 * gap}").drop("_nearest")
+
+
 def unite_spans(spans: DataFrame, group: Sequence[str], gap: int, *measures: Column) -> DataFrame:
     """Unite a group's spans that overlap or lie at most ``gap`` microseconds apart; links chain."""
     timeline = Window.partitionBy(*group).orderBy("first_pickup", "last_pickup")
@@ -52,9 +65,9 @@ def daily_peaks(intervals: DataFrame, group: Sequence[str], start: str, end: str
            ))""",
     )
     instants = steps.groupBy(*group, "_day", "at").agg(F.sum("step").alias("step"))
-    in_hour = Window.partitionBy(*group, "_day", "_hour").orderBy("at")
+    in_hour = Window.partitionBy("_hour", "_day", *group).orderBy("at")
     swept = instants.withColumn("_hour", slot("at", HOUR)).withColumn("rise", F.sum("step").over(in_hour))
-    hours = swept.groupBy(*group, "_day", "_hour").agg(
+    hours = swept.groupBy("_hour", "_day", *group).agg(
         F.sum("step").alias("step"), F.expr("min(struct(-rise AS depth, at)) AS best")
     )
     in_day = Window.partitionBy(*group, "_day").orderBy("_hour")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.operators.conform import union_all
+
 BEFORE_ALL = -(2**63)
 
 
@@ -27,28 +29,30 @@ def join_per_key(
 
 
 def first_arrivals(
-    rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None, arrival: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    known: DataFrame | None = None,
+    arrival: Column | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The rows whose key is not in ``known`` and did not come with an earlier ``arrival``.
 
     This equals loading the arrivals one after another, each adding only keys that are new, but
     takes one pass. Rows that arrive together under one key all stay.
 
-    Only the keys of ``known`` are read, and they are shuffled once. The whole rows meet just the
-    keys that arrived more than once, which are few when the data is new.
+    Only the keys of ``known`` are read, and they are not even shuffled if ``rows`` are few. The
+    whole rows meet just the keys that came more than once. If ``store`` materializes those keys,
+    Spark knows their size, and spares the rows their shuffle whenever the keys can be broadcast.
     """
     if known is None and arrival is None:
         return rows
-    arrival = (F.lit(0) if arrival is None else arrival).cast("bigint")
-    sightings = rows.select(*keys, arrival.alias("_arrival"))
+    order = (F.lit(0) if arrival is None else arrival).cast("bigint")
+    arrivals = rows.groupBy(*keys).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    claims = [] if arrival is None else [arrivals.where("_first < _last").drop("_last")]
     if known is not None:
-        sightings = sightings.unionByName(known.select(*keys, F.lit(BEFORE_ALL).alias("_arrival")))
-    contested = (
-        sightings.groupBy(*keys)
-        .agg(F.min("_arrival").alias("_first"), F.max("_arrival").alias("_last"))
-        .where("_first < _last")
-    )
-    return join_per_key(rows, contested, keys, "left_anti", also=arrival > F.col("_first"))
+        claims.append(join_per_key(known.select(*keys, F.lit(BEFORE_ALL).alias("_first")), arrivals, keys, "left_semi"))
+    contested = union_all(claims).groupBy(*keys).agg(F.min("_first").alias("_first"))
+    return join_per_key(rows, store(contested) if store else contested, keys, "left_anti", also=order > F.col("_first"))
 
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -35,7 +35,7 @@ def running_totals(
         *[F.sum(name).over(every).alias(f"{name}_total") for name in amounts],
     )
     so_far = (
-        Window.partitionBy(*group, "_band")
+        Window.partitionBy("_band", *group)
         .orderBy(F.desc("_is_carry"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

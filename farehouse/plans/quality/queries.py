@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from farehouse.operators.conform import fact_rows, union_all
 from farehouse.operators.keyed import BEFORE_ALL, first_arrivals
 from farehouse.quality import billing, columns, duplicates, feeds, files, reconciliation
-from farehouse.scratch import scratch_folder
+from farehouse.scratch import materialize, scratch_folder
 from farehouse.services import FILE_COLUMNS, GREEN, SERVICES, YELLOW
 from farehouse.sources import monthly
-from farehouse.sources.dataset import Dataset
+from farehouse.sources.dataset import LAYOUTS, Dataset
 from farehouse.sources.resends import in_months_of, latest_revisions
 from farehouse.warehouse.fact import KEY
 
@@ -30,8 +30,7 @@ def raw_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw layout differs from the declared schema, and what converting it would lose."""
     data = Dataset(spark, data_dir)
-    layouts = {"green_trips": GREEN, "yellow_trips": YELLOW, "yellow_trips_v2": YELLOW}
-    return union_all(files.schema_drift(data.table(name), service, name) for name, service in layouts.items())
+    return union_all(files.schema_drift(data.table(name), service, name) for name, service in LAYOUTS.items())
 
 
 def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +97,6 @@ def fact_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     original, resends = data.staged(YELLOW), data.staged_resends()
     revision = F.coalesce("revision", F.lit(BEFORE_ALL))
-    loaded = first_arrivals(union_all([original, resends]), KEY, arrival=revision)
+    loaded = first_arrivals(union_all([original, resends]), KEY, arrival=revision, store=materialize)
     published = union_all([original.where(~in_months_of(resends)), latest_revisions(resends)])
     return reconciliation.reconcile(fact_rows(loaded, YELLOW), fact_rows(published, YELLOW))

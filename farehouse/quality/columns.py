@@ -2,71 +2,80 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.conversions import finite
 from farehouse.functions.trips import ROUTE
-from farehouse.operators.conform import FACT_COLUMNS
+from farehouse.operators.conform import FACT_COLUMNS, union_all
 from farehouse.operators.keyed import join_per_key
 from farehouse.session import local_frame
 from farehouse.warehouse.dimensions import CODE_LISTS
 
-PROFILED = {name: kind for name, kind in FACT_COLUMNS.items() if name not in ("code_trip", "taxi_type")}
+# Columns with so few combinations of values that it pays to count those before splitting them up.
+CODES = ("vendor_id", "passenger_count", "ratecodeid", "store_and_fwd_flag", "payment_type", "trip_type")
+FEES = ("extra", "mta_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee")
+BUNDLES = (CODES + FEES, ROUTE)
+PROFILED = [name for name in FACT_COLUMNS if name not in ("code_trip", "taxi_type")]
 
-# Each type's values go into one of four slots, so that none is formatted as text or loses digits.
+# A value goes into the slot whole, real or text, so that none is formatted or loses digits.
 _SLOTS = {
-    "int": "bigint({}), NULL, NULL, NULL",
-    "bigint": "{}, NULL, NULL, NULL",
-    "double": "NULL, {}, NULL, NULL",
-    "timestamp": "NULL, NULL, {}, NULL",
-    "string": "NULL, NULL, NULL, {}",
+    "int": "bigint({}), NULL, NULL",
+    "bigint": "{}, NULL, NULL",
+    "timestamp": "unix_micros({}), NULL, NULL",
+    "double": "NULL, {}, NULL",
+    "string": "NULL, NULL, {}",
 }
 
 
 def column_profile(trips: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, extremes and negatives of each fact column, per service.
 
-    NaN and the infinities count as null. One scan counts the copies of each value; everything
-    else is derived from those counts.
+    NaN and the infinities count as null. Each column is read once, to count the copies of each of
+    its values; everything else is derived from those counts.
     """
-    cleaned = trips.withColumns({name: finite(name) for name, kind in PROFILED.items() if kind == "double"})
-    cells = ", ".join(f"{place}, {_SLOTS[kind].format(name)}" for place, (name, kind) in enumerate(PROFILED.items()))
-    values = cleaned.selectExpr("taxi_type", f"stack({len(PROFILED)}, {cells}) AS (place, whole, real, at, text)")
-    counts = values.groupBy(*values.columns).count()
-    described = counts.selectExpr(
-        "*", "coalesce(double(whole), real) AS number", "number IS NULL AND at IS NULL AND text IS NULL AS is_null"
+    unbundled = [name for name in PROFILED if not any(name in bundle for bundle in BUNDLES)]
+    parts = [_one_row_per_cell(trips.groupBy("taxi_type", *bundle).count(), bundle) for bundle in BUNDLES]
+    cells = union_all([*parts, _one_row_per_cell(trips.selectExpr("*", "1L AS count"), unbundled)])
+    values = cells.groupBy("taxi_type", "place", "whole", finite("real").alias("real"), "text")
+    counts = values.agg(F.expr("sum(count) AS copies")).selectExpr(
+        "*", "coalesce(double(whole), real) AS number", "number IS NULL AND text IS NULL AS is_null"
     )
-    profile = described.groupBy("taxi_type", "place").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(IF(is_null, count, 0)) AS null_count"),
+    profile = counts.groupBy("taxi_type", "place").agg(
+        F.expr("sum(copies) AS row_count"),
+        F.expr("sum(IF(is_null, copies, 0)) AS null_count"),
         F.expr("count_if(NOT is_null) AS distinct_count"),
         F.expr("min(number) AS min_value"),
         F.expr("max(number) AS max_value"),
-        F.expr("sum(IF(number < 0, count, 0)) AS negative_count"),
-    )
-    is_number = F.get(F.lit([kind not in ("timestamp", "string") for kind in PROFILED.values()]), "place")
-    named = profile.withColumns(
-        {"place": F.get(F.lit(list(PROFILED)), "place"), "negative_count": F.when(is_number, F.col("negative_count"))}
+        F.expr("sum(IF(number < 0, copies, 0)) AS negative_count"),
     )
+    is_number = F.get(F.lit([FACT_COLUMNS[name] not in ("timestamp", "string") for name in PROFILED]), "place")
+    for_numbers = {name: F.when(is_number, F.col(name)) for name in ("min_value", "max_value", "negative_count")}
+    named = profile.withColumns(for_numbers | {"place": F.get(F.lit(PROFILED), "place")})
     return named.withColumnRenamed("place", "column_name")
 
 
+def _one_row_per_cell(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split counted rows into their cells, each with the ``place`` of its column among the profiled ones."""
+    cells = ", ".join(f"{PROFILED.index(name)}, {_SLOTS[FACT_COLUMNS[name]].format(name)}" for name in columns)
+    return counted.selectExpr("taxi_type", "count", f"stack({len(columns)}, {cells}) AS (place, whole, real, text)")
+
+
 def orphan_codes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The codes, null included, that trips carry but no dimension lists, with their share of the service."""
-    columns = [*[codes.fact_column for codes in CODE_LISTS], *ROUTE]
-    used = trips.groupingSets([["taxi_type", column] for column in columns], "taxi_type", *columns).agg(
-        F.count("*").alias("trips"),
-        F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns]).alias("column_name"),
-    )
-    code = F.coalesce(*[F.col(column).cast("string") for column in columns])
-    counts = used.select("taxi_type", "column_name", code.alias("code"), "trips")
-    totals = counts.groupBy("taxi_type", "column_name").agg(F.sum("trips").alias("all_trips"))
+    parts = []
+    for bundle in ([codes.fact_column for codes in CODE_LISTS], list(ROUTE)):
+        counted = trips.groupBy("taxi_type", *bundle).count()
+        as_text = counted.selectExpr("taxi_type", "count", *[f"string({name}) AS {name}" for name in bundle])
+        parts.append(as_text.unpivot(["taxi_type", "count"], bundle, "column_name", "code"))
+    used = union_all(parts).groupBy("taxi_type", "column_name", "code").agg(F.sum("count").alias("trips"))
 
     fixed = [(codes.fact_column, str(code)) for codes in CODE_LISTS for code in codes.labels]
     listed = local_frame(trips.sparkSession, fixed, "column_name string, code string").union(
         zones.select(F.explode(F.lit(list(ROUTE))), F.col("locationid").cast("string"))
     )
-    orphans = counts.join(listed, ["column_name", "code"], "left_anti")
-    shares = join_per_key(orphans, totals, ["taxi_type", "column_name"])
-    return shares.selectExpr("taxi_type", "column_name", "code", "trips", "trips / all_trips AS trip_share")
+    orphans = used.join(listed, ["column_name", "code"], "left_anti")
+    shares = join_per_key(orphans, trips.groupBy("taxi_type").count(), ["taxi_type"])
+    return shares.selectExpr("taxi_type", "column_name", "code", "trips", "trips / count AS trip_share")

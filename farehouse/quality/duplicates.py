@@ -9,7 +9,7 @@ from farehouse.functions.money import amount, cents, revenue, sum_amounts
 from farehouse.functions.times import MINUTE, pickup_month
 from farehouse.functions.trips import ROUTE
 from farehouse.operators.conform import FACT_COLUMNS, IDENTITY_COLUMNS
-from farehouse.operators.intervals import pickup_spans, unite_spans
+from farehouse.operators.intervals import pickup_spans, unite_spans, without_lone_instants
 from farehouse.scratch import materialize
 
 ALIKE = ("taxi_type", "vendor_id", *ROUTE, "trip_distance", "total_amount")
@@ -65,5 +65,5 @@ def near_duplicates(trips: DataFrame, gap: int = MINUTE) -> DataFrame:
     priced = trips.withColumn("total_amount", cents("total_amount"))
     complete = priced.dropna(subset=[*ALIKE, "pickup_datetime"])
     spans = pickup_spans(complete, ALIKE, gap, F.count("*").alias("row_count"))
-    groups = unite_spans(spans, ALIKE, gap, F.sum("row_count").alias("row_count"))
+    groups = unite_spans(without_lone_instants(spans, ALIKE, gap), ALIKE, gap, F.sum("row_count").alias("row_count"))
     return groups.where("first_pickup < last_pickup").withColumn("total_amount", amount("total_amount"))

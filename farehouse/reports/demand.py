@@ -84,7 +84,7 @@ def waits_for_pickup(trips: DataFrame, longest_wait: int = HOUR) -> DataFrame:
     is_near_start = f"has_pickup AND pmod(unix_micros(at), {length}) < {longest_wait}"
     blocks = instants.withColumn("back", F.expr(f"explode(IF({is_near_start}, array(0, 1), array(0)))"))
     later = (
-        Window.partitionBy(*place, slot("at", length) - F.col("back"))
+        Window.partitionBy(slot("at", length) - F.col("back"), "location_id", "taxi_type")
         .orderBy(F.desc("at"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )

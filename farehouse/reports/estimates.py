@@ -42,11 +42,12 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 def fare_quantiles(trips: DataFrame) -> DataFrame:
     """Each pickup zone's median, 90th and 99th percentile fare, with a rank error of 0.1%."""
     priced = trips.where(finite("fare_amount").isNotNull())
-    zones = priced.groupBy("taxi_type", "pickup_location_id").agg(
+    zones = priced.groupBy("pickup_location_id", "taxi_type").agg(
         F.count("*").alias("fares"),
         F.percentile_approx("fare_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("picks"),
     )
-    return zones.selectExpr("*", "picks[0] AS p50", "picks[1] AS p90", "picks[2] AS p99").drop("picks")
+    picks = ["picks[0] AS p50", "picks[1] AS p90", "picks[2] AS p99"]
+    return zones.selectExpr("taxi_type", "pickup_location_id", "fares", *picks)
 
 
 def heavy_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:

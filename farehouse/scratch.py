@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.errors import FarehouseError
 from farehouse.sources import filesystem
+from farehouse.sources.parquet import standard_timestamps
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +45,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a measured size and can be read column by column, so later
     joins broadcast it when it is small and shuffle it when it is not.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose tables last only until the block ends."""
+    with filesystem.work_folder(spark, shared_folder(spark)) as folder:
+        yield partial(_store, folder)
+
+
+def _store(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    with standard_timestamps(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

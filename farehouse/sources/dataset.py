@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,12 @@ from farehouse.operators.conform import fact_rows, staged_rows, union_all
 from farehouse.services import GREEN, SERVICES, YELLOW, Service
 from farehouse.session import in_parallel, use_utc
 from farehouse.sources import monthly
+from farehouse.sources.parquet import with_utc_times
 from farehouse.sources.resends import in_months_of
 
+# The table of each file layout and its service, older layouts first.
+LAYOUTS = {"green_trips": GREEN, "yellow_trips": YELLOW, "yellow_trips_v2": YELLOW}
+
 
 class Dataset:
     """The tables ``{folder}/{name}.parquet``.
@@ -27,8 +31,11 @@ class Dataset:
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     def zones(self) -> DataFrame:
         return self.table("zone_lookup")
@@ -36,8 +43,11 @@ class Dataset:
     def raw(self, service: Service) -> DataFrame:
         return self.table(f"{service.name}_trips")
 
-    def staged(self, service: Service) -> DataFrame:
-        return staged_rows(self.raw(service), service)
+    def staged(self, service: Service, table: str | None = None) -> DataFrame:
+        """The staged rows of the service's main table, or of another ``table`` of that service."""
+        name = table or f"{service.name}_trips"
+        schema = with_utc_times(self.table(name).schema, service.columns)
+        return staged_rows(self.spark.read.schema(schema).parquet(self.path(name)), service)
 
     def trips(self, services: Sequence[Service] = SERVICES, keep: Sequence[str] = ()) -> DataFrame:
         """The services' fact rows, followed by the staged columns named in ``keep``."""
@@ -47,23 +57,25 @@ class Dataset:
 
     def staged_resends(self) -> DataFrame:
         """The re-sent yellow files as staged rows with their ``revision``."""
-        return staged_rows(self.table("yellow_resends"), YELLOW)
+        return self.staged(YELLOW, "yellow_resends")
 
     def resent_trips(self) -> DataFrame:
         """The re-sent yellow files as fact rows with their ``revision``."""
         return fact_rows(self.staged_resends(), YELLOW, keep=["revision"])
 
     def layouts(self) -> list[tuple[Service, DataFrame]]:
-        """The raw rows of every monthly file, by layout. The newer layout wins a month that both hold."""
-        green, older, newer = in_parallel(
-            self.spark, self.table, ["green_trips", "yellow_trips", "yellow_trips_v2"]
-        )
-        layouts = [(GREEN, green), (YELLOW, older.where(~in_months_of(newer))), (YELLOW, newer)]
-        return [(service, raw.where("file_month BETWEEN 1 AND 12")) for service, raw in layouts]
+        """The raw rows of every monthly file, by layout."""
+        return self._monthly_files(self.table)
 
     def staged_files(self) -> DataFrame:
         """The staged rows of every monthly file, of all services and layouts."""
-        return union_all(staged_rows(raw, service) for service, raw in self.layouts())
+        return union_all(rows for _, rows in self._monthly_files(lambda name: self.staged(LAYOUTS[name], name)))
+
+    def _monthly_files(self, read: Callable[[str], DataFrame]) -> list[tuple[Service, DataFrame]]:
+        """Each layout's table as given by ``read``. The newer yellow layout wins a month that both hold."""
+        green, older, newer = in_parallel(self.spark, read, LAYOUTS)
+        layouts = [(GREEN, green), (YELLOW, older.where(~in_months_of(newer))), (YELLOW, newer)]
+        return [(service, rows.where("file_month BETWEEN 1 AND 12")) for service, rows in layouts]
 
     def publish(
         self,

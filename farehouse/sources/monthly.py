@@ -24,6 +24,7 @@ from farehouse.operators.conform import staged_rows, union_all
 from farehouse.services import FILE_COLUMNS, SERVICES, Service
 from farehouse.session import in_parallel
 from farehouse.sources import filesystem
+from farehouse.sources.parquet import clustered_by, standard_timestamps, with_utc_times
 
 log = logging.getLogger(__name__)
 
@@ -91,9 +92,10 @@ def usable(files: Iterable[MonthlyFile]) -> list[MonthlyFile]:
     return [file for file in files if file.fault is None]
 
 
-def read_raw(spark: SparkSession, *files: MonthlyFile) -> DataFrame:
-    """The rows of opened files that share one schema, exactly as stored."""
-    return spark.read.options(**_STRICT).schema(files[0].schema).parquet(*[file.path for file in files])
+def read_raw(spark: SparkSession, *files: MonthlyFile, schema: StructType | None = None) -> DataFrame:
+    """The rows of opened files that share one schema, as stored unless another ``schema`` is given."""
+    reader = spark.read.options(**_STRICT).schema(schema or files[0].schema)
+    return reader.parquet(*[file.path for file in files])
 
 
 def _damage(error: Exception) -> str:
@@ -140,7 +142,7 @@ def _layout_fault(spark: SparkSession, file: MonthlyFile) -> tuple[str, str] | N
     if missing := file.service.missing_columns(file.schema.names):
         return "missing_column", f"no column {', '.join(missing)}"
     try:
-        staged_rows(read_raw(spark, file), file.service)
+        _staged_layout(spark, [file])
     except AnalysisException as error:
         return "unreadable", _damage(error)
     return None
@@ -164,18 +166,19 @@ def with_file_month(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_layouts(spark: SparkSession, files: Iterable[MonthlyFile]) -> list[tuple[Service, DataFrame]]:
-    """The raw rows of the usable files, as one scan for each service and schema."""
-    return [(layout[0].service, with_file_month(read_raw(spark, *layout))) for layout in _by_layout(files)]
+def _staged_layout(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
+    service = files[0].service
+    schema = with_utc_times(files[0].schema, service.columns)
+    return staged_rows(with_file_month(read_raw(spark, *files, schema=schema)), service)
 
 
 def read_staged(spark: SparkSession, files: Iterable[MonthlyFile]) -> DataFrame:
-    """The usable files of one service as staged rows with one schema.
+    """The usable files of one service as staged rows with one schema, in one scan per layout.
 
     An undeclared column is null for files without it. If files disagree on its type, numbers
     widen and anything else becomes text, so that one month cannot fail another.
     """
-    frames = [staged_rows(raw, service) for service, raw in read_layouts(spark, files)]
+    frames = [_staged_layout(spark, layout) for layout in _by_layout(files)]
     types = defaultdict(set)
     for frame in frames:
         for field in frame.schema:
@@ -225,7 +228,7 @@ def copy_files(spark: SparkSession, files: Sequence[MonthlyFile], root: str) ->
     Each layout is read once, in one job, into a work folder. No month appears under ``root``, and
     no earlier copy is given up, until every file has been read to its end.
     """
-    with filesystem.work_folder(spark, root) as work:
+    with standard_timestamps(spark), filesystem.work_folder(spark, root) as work:
         parts = []
         for number, layout in enumerate(_by_layout(files)):
             stamped = read_raw(spark, *layout).selectExpr("*", f"{_FILE_STAMP} AS file_stamp")
@@ -251,8 +254,8 @@ def publish(raw: DataFrame, service: Service, root: str) -> None:
     """
     spark = raw.sparkSession
     stamped = raw.where("file_month BETWEEN 1 AND 12").selectExpr("*", "file_year * 100 + file_month AS stamp")
-    with filesystem.work_folder(spark, root) as work:
-        stamped.hint("rebalance", "stamp").write.mode("append").partitionBy("stamp").parquet(work)
+    with standard_timestamps(spark), filesystem.work_folder(spark, root) as work:
+        clustered_by(stamped, ["stamp"]).write.mode("append").partitionBy("stamp").parquet(work)
         for name in filesystem.names(spark, work):
             year, month = divmod(int(name.removeprefix("stamp=")), 100)
             filesystem.move(spark, f"{work}/{name}", MonthlyFile(root, service, year, month).path)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from farehouse.operators.conform import fact_rows, staged_rows
 from farehouse.services import FILE_COLUMNS, Service
 from farehouse.sources.monthly import with_file_month
+from farehouse.sources.parquet import with_utc_times
 
 # Spark would otherwise ignore a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -30,7 +31,8 @@ class Feed:
 
     def staged(self, spark: SparkSession) -> DataFrame:
         """The arriving rows as a stream of staged rows."""
-        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        schema = with_utc_times(self.schema, self.service.columns)
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         raw = reader.parquet(self.folder)

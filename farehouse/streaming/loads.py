@@ -43,7 +43,7 @@ def fact_writer(warehouse: Warehouse, feeds: Sequence[Feed], match: Match = Matc
     fact = warehouse.fact
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        fact.append(fact.new_rows(batch, match, arrival=file_month_number()))
+        fact.append_new(batch, match, arrival=file_month_number())
 
     trips = union_all(feed.trips(warehouse.spark, keep=list(FILE_COLUMNS)) for feed in feeds)
     writer = trips.writeStream.foreachBatch(append)

@@ -13,6 +13,7 @@ from farehouse.scratch import scratch_folder
 from farehouse.services import Service
 from farehouse.session import in_parallel
 from farehouse.sources import filesystem
+from farehouse.sources.parquet import standard_timestamps
 from farehouse.streaming.feed import Feed
 
 
@@ -38,7 +39,8 @@ def replay(
                 filesystem.move(spark, parcel, inbox)
             elif delivery == 0:
                 raw.limit(0).write.parquet(inbox)
-        job(feeds).trigger(availableNow=True).start().awaitTermination()
+        with standard_timestamps(spark):
+            job(feeds).trigger(availableNow=True).start().awaitTermination()
 
 
 def _split(raw: DataFrame, folder: str, deliveries: int) -> None:

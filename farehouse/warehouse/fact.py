@@ -20,7 +20,7 @@ from farehouse.functions.money import cents
 from farehouse.functions.times import trip_partition
 from farehouse.operators.conform import FACT_COLUMNS, IDENTITY_COLUMNS
 from farehouse.operators.keyed import best_per_key, first_arrivals, join_per_key
-from farehouse.scratch import materialize
+from farehouse.scratch import temporary_tables
 from farehouse.session import ddl, local_frame
 from farehouse.sources import filesystem
 from farehouse.warehouse.rewrites import Rewrites
@@ -43,6 +43,10 @@ class Match(Enum):
     # services and months of the batch.
     IDENTITY = "identity"
 
+    @property
+    def columns(self) -> Sequence[str]:
+        return IDENTITY_COLUMNS if self is Match.IDENTITY else KEY
+
 
 class LoadFolder(ParquetTable):
     """The rows of one load."""
@@ -82,19 +86,9 @@ class FactTable:
         """The rows of ``loads``, by default all. A table that does not exist yet is empty."""
         return self.read_partitioned(loads).drop("load_id", "trip_month")
 
-    def new_rows(self, batch: DataFrame, match: Match = Match.KEY, arrival: Column | None = None) -> DataFrame:
-        """The rows of ``batch`` whose trip the table lacks, as often as they occur.
-
-        If the batch spans several deliveries, ``arrival`` orders them, and a trip is taken only
-        from the first that has it.
-        """
-        self.rewrites.finish_all()
-        loads = self.loads()
-        known = self.read_partitioned(loads) if loads else None
-        if loads and match is not Match.KEY:
-            months = batch.select("taxi_type", trip_partition()).distinct().collect()
-            known = known.where(one_of(list(LOAD_PARTITIONS), months))
-        return first_arrivals(batch, IDENTITY_COLUMNS if match is Match.IDENTITY else KEY, known, arrival)
+    def new_rows(self, batch: DataFrame, match: Match = Match.KEY) -> DataFrame:
+        """The rows of ``batch`` whose trip the table lacks, as often as they occur. Writes nothing."""
+        return first_arrivals(batch, match.columns, self._history(batch, match))
 
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` or, on failure, none. Returns the number of the load."""
@@ -103,15 +97,18 @@ class FactTable:
         folder.replace(folder.clustered(rows.select(*self.columns, trip_partition())))
         return load_id
 
-    def append_new(self, batch: DataFrame, match: Match = Match.KEY, deduplicate: bool = False) -> int:
+    def append_new(
+        self, batch: DataFrame, match: Match = Match.KEY, deduplicate: bool = False, arrival: Column | None = None
+    ) -> int:
         """Append the trips that the table lacks, so that loading a batch again adds nothing.
 
-        A new trip comes with its copies and reversals unless ``deduplicate`` is set.
+        A new trip comes with its copies and reversals unless ``deduplicate`` is set. If the batch
+        spans several deliveries, ``arrival`` orders them, and a trip is taken from the first that has it.
         """
-        rows = self.new_rows(batch, match)
-        if deduplicate:
-            rows = one_row_per_trip(rows, IDENTITY_COLUMNS if match is Match.IDENTITY else KEY)
-        return self.append(rows)
+        self.rewrites.finish_all()
+        with temporary_tables(self.spark) as store:
+            rows = first_arrivals(batch, match.columns, self._history(batch, match), arrival, store)
+            return self.append(one_row_per_trip(rows, match.columns) if deduplicate else rows)
 
     def merge(self, batch: DataFrame) -> None:
         """Replace the rows of every key in ``batch`` with the batch's rows, and insert new keys.
@@ -123,16 +120,18 @@ class FactTable:
         self.rewrites.finish_all()
         stored, batch = self.read_partitioned(), batch.select(*self.columns, trip_partition())
         arriving = batch.selectExpr("code_trip", "taxi_type AS new_type", "trip_month AS new_month").distinct()
-        matches = materialize(stored.select(*KEY, *PARTITIONS).join(arriving, KEY).distinct())
-        touched = set()
-        for place in matches.drop(*KEY).distinct().collect():
-            touched.add((place.load_id, place.taxi_type, place.trip_month))
-            touched.add((place.load_id, place.new_type, place.new_month))
-        homes = matches.groupBy(*KEY).agg(F.max("load_id").alias("load_id"))
-        if touched:
-            kept = join_per_key(stored.where(one_of(list(PARTITIONS), touched)), homes, KEY, "left_anti")
-            self.rewrites.run(f"merge-{uuid.uuid4().hex}", kept.unionByName(join_per_key(batch, homes, KEY)), touched)
-        self.append(join_per_key(batch, homes, KEY, "left_anti"))
+        with temporary_tables(self.spark) as store:
+            matches = store(stored.select(*KEY, *PARTITIONS).join(arriving, KEY).distinct())
+            touched = set()
+            for place in matches.drop(*KEY).distinct().collect():
+                touched.add((place.load_id, place.taxi_type, place.trip_month))
+                touched.add((place.load_id, place.new_type, place.new_month))
+            homes = matches.groupBy(*KEY).agg(F.max("load_id").alias("load_id"))
+            if touched:
+                kept = join_per_key(stored.where(one_of(list(PARTITIONS), touched)), homes, KEY, "left_anti")
+                corrected = kept.unionByName(join_per_key(batch, homes, KEY))
+                self.rewrites.run(f"merge-{uuid.uuid4().hex}", corrected, touched)
+            self.append(join_per_key(batch, homes, KEY, "left_anti"))
 
     def with_key_collisions(self, loads: Sequence[int]) -> DataFrame:
         """The rows of ``loads`` with their ``load_id``, and whether an earlier load had their key."""
@@ -145,6 +144,15 @@ class FactTable:
         rows = join_per_key(self.read_partitioned(loads), shared, KEY, "left")
         return rows.selectExpr(*self.columns, "load_id", "(first_load < load_id) IS TRUE AS key_collision")
 
+    def _history(self, batch: DataFrame, match: Match) -> DataFrame | None:
+        """The stored rows that ``batch`` is compared with, or ``None`` before the first load."""
+        if not (loads := self.loads()):
+            return None
+        if match is Match.KEY:
+            return self.read_partitioned(loads)
+        months = batch.select("taxi_type", trip_partition()).distinct().collect()
+        return self.read_partitioned(loads).where(one_of(list(LOAD_PARTITIONS), months))
+
 
 def one_row_per_trip(trips: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Keep each trip's row with the greatest total, so that a charge beats its reversal.

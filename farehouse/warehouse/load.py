@@ -114,14 +114,14 @@ def backfill(warehouse: Warehouse) -> list[MonthlyFile]:
     year that has it. All years go in as one load, without passing through staging. Gaps stop
     nothing, and a faulty file is skipped and returned with its fault.
     """
-    spark, fact = warehouse.spark, warehouse.fact
+    spark = warehouse.spark
 
     def append(files: list[MonthlyFile]) -> None:
         frames = []
         for service in SERVICES:
             if own := [file for file in files if file.service == service]:
                 frames.append(fact_rows(monthly.read_staged(spark, own), service, keep=["file_year"]))
-        fact.append(fact.new_rows(union_all(frames), arrival=F.col("file_year")))
+        warehouse.fact.append_new(union_all(frames), arrival=F.col("file_year"))
 
     found = monthly.check_files(spark, monthly.find_files(spark, warehouse.raw_zone))
     return monthly.load_usable(spark, found, append)

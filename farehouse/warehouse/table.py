@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.errors import TableStateError
 from farehouse.session import ddl
 from farehouse.sources import filesystem
+from farehouse.sources.parquet import clustered_by, standard_timestamps
 
 
 class ParquetTable:
@@ -42,18 +43,17 @@ class ParquetTable:
         return rows.withColumns({name: F.col(name).cast(kind) for name, kind in self.partitions.items()})
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by partition, so that files are few and large. A big partition is split."""
-        return rows.hint("rebalance", *self.partitions)
+        """Gather rows by partition before writing them. Rows that already lie that way can do without."""
+        return clustered_by(rows, self.partitions)
 
     def replace(self, rows: DataFrame, **options: str) -> None:
         """Make ``rows`` the whole table, creating it if it is absent."""
-        writer = self._writer(rows, "overwrite").options(partitionOverwriteMode="static", **options)
-        writer.partitionBy(*self.partitions).parquet(self.path)
+        self._write(rows, self.path, "overwrite", self.partitions, partitionOverwriteMode="static", **options)
         self._keep_readable(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, creating the table if it is absent."""
-        self._writer(rows, "append").partitionBy(*self.partitions).parquet(self.path)
+        self._write(rows, self.path, "append", self.partitions)
         self._keep_readable(rows)
 
     def replace_partitions(self, rows: DataFrame, outdated: Collection[tuple] = ()) -> None:
@@ -66,20 +66,21 @@ class ParquetTable:
             folder = "/".join([self.path, *map("{}={}".format, self.partitions, values)])
             if name := next(filesystem.names(self.spark, folder), None):
                 old_files[folder] = name
-        writer = self._writer(rows, "overwrite").options(partitionOverwriteMode="dynamic")
-        writer.partitionBy(*self.partitions).parquet(self.path)
+        self._write(rows, self.path, "overwrite", self.partitions, partitionOverwriteMode="dynamic")
         for folder, name in old_files.items():
             if filesystem.exists(self.spark, f"{folder}/{name}"):
-                self._writer(rows.drop(*self.partitions).limit(0), "overwrite").parquet(folder)
+                self._write(rows.drop(*self.partitions).limit(0), folder, "overwrite")
 
     def truncate(self) -> None:
         """Drop every row but keep the columns and their types."""
         self.replace(self.read().limit(0))
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    def _write(self, rows: DataFrame, path: str, mode: str, partitions: Collection[str] = (), **options: str) -> None:
+        writer = rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        with standard_timestamps(rows.sparkSession):
+            writer.options(**options).partitionBy(*partitions).parquet(path)
 
     def _keep_readable(self, rows: DataFrame) -> None:
         # A partitioned write of no rows leaves no file, and with it no schema.
         if not any(filesystem.names(self.spark, self.path)):
-            self._writer(rows.limit(0), "append").parquet(self.path)
+            self._write(rows.limit(0), self.path, "append")
