@@ -13,7 +13,7 @@ from farehouse.errors import FarehouseError
 from farehouse.models import anomalies, shifts, zone_profiles
 from farehouse.plans.catalog import RUNS
 from farehouse.quality import billing, columns, duplicates, feeds, files
-from farehouse.reports import cube, demand, estimates, geography, network, revenue
+from farehouse.reports import cube, demand, estimates, geography, growth, network, revenue
 from farehouse.services import parse_service, parse_year
 from farehouse.session import build_session
 from farehouse.sources import monthly
@@ -38,6 +38,7 @@ REPORTS = {
         revenue.charge_breakdown,
         revenue.distance_bands,
         revenue.revenue_deciles,
+        growth.revenue_bridge,
         cube.revenue_cube,
         geography.zone_rollup,
         geography.borough_flows,
@@ -174,6 +175,12 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     load.backfill(Warehouse(spark, args.warehouse))
 
 
+@command("history", "--warehouse", "--output")
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what each load brought into the fact table."""
+    return Warehouse(spark, args.warehouse).fact.load_history().orderBy("load_id", "taxi_type")
+
+
 @command("truncate", "table", "--warehouse")
 def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Empty a staging table and keep its schema."""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.conversions import finite
-from farehouse.functions.money import CHARGES, cents
+from farehouse.functions.money import CHARGES
 from farehouse.functions.times import MINUTE, duration
 from farehouse.functions.trips import ROUTE
 from farehouse.operators.keyed import join_per_key
@@ -18,9 +18,9 @@ from farehouse.session import in_parallel
 
 # Scores are robust standard deviations. From this score on, a trip is flagged.
 THRESHOLD = 5.0
-# The scores of a reading that no real trip gives, and of a bill that does not add up.
+# The scores of a reading that no real trip gives, and of a bill that exceeds its items.
 IMPOSSIBLE_SCORE = 10.0
-MISMATCH_SCORE = 5.0
+PADDED_SCORE = 5.0
 
 MIN_PEERS = 20
 # Logarithms are counted in steps of 1%, within limits that keep the number of steps bounded.
@@ -41,6 +41,10 @@ class Measure:
     too_high: str
     too_low: str
 
+    @property
+    def deviation(self) -> str:
+        return f"{self.name}_deviation"
+
 
 MEASURES = (
     Measure(
@@ -77,40 +81,53 @@ class AnomalyModel:
         """
         rows = _described(trips, self.zones)
         for measure in MEASURES:
-            deviation = f"{measure.name}_deviation"
-            rows = rows.withColumn(deviation, F.lit(None))
+            rows = rows.withColumn(measure.deviation, F.lit(None))
             for peers in measure.peers:
                 rows = join_per_key(rows, self.norms[measure, peers], peers, "left")
-                closest = F.expr(f"coalesce({deviation}, ({measure.value} - centre) / spread)")
-                rows = rows.withColumn(deviation, closest).drop("centre", "spread")
-        signs = [F.struct(F.coalesce(score, F.lit(0.0)).alias("score"), why.alias("why")) for score, why in _signs()]
-        return rows.withColumn("worst", F.greatest(*signs)).selectExpr(
+                closest = F.expr(f"coalesce({measure.deviation}, (log_{measure.name} - centre) / spread)")
+                rows = rows.withColumn(measure.deviation, closest).drop("centre", "spread")
+        deviations = [measure.deviation for measure in MEASURES]
+        reasons = [
+            f"WHEN {measure.deviation} THEN '{measure.too_high}' WHEN -{measure.deviation} THEN '{measure.too_low}'"
+            for measure in MEASURES
+        ]
+        return rows.selectExpr(
             *trips.columns,
-            *[f"{measure.name}_deviation" for measure in MEASURES],
-            "worst.score AS anomaly_score",
-            f"worst.score >= {THRESHOLD} AS is_anomaly",
-            "IF(is_anomaly, worst.why, NULL) AS reason",
+            *deviations,
+            f"greatest(fault_score, {', '.join(f'abs({name})' for name in deviations)}) AS anomaly_score",
+            f"anomaly_score >= {THRESHOLD} AS is_anomaly",
+            f"IF(is_anomaly, CASE anomaly_score {' '.join(reasons)} ELSE fault END, NULL) AS reason",
         )
 
 
 def _described(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    located = with_zone(trips, zones, "pickup_location_id", from_borough="borough")
-    located = with_zone(located, zones, "dropoff_location_id", to_borough="borough")
-    measured = located.withColumns(
+    """Add the measures, the columns that define peers, and any ``fault`` that needs no peers to be seen."""
+    measured = trips.withColumns(
         {"fare": F.abs(finite("fare_amount")), "miles": finite("trip_distance"), "minutes": duration() / MINUTE}
     )
-    return measured.selectExpr(
+    # Meters routinely leave the congestion surcharge out of the total or out of the items, so only a
+    # total above fully itemised charges is a fault.
+    items = " + ".join(name if name == "congestion_surcharge" else f"coalesce({name}, 0)" for name in CHARGES)
+    described = measured.selectExpr(
         "*",
+        *[f"{measure.value} AS log_{measure.name}" for measure in MEASURES],
         "year(pickup_datetime) AS year",
         "floor(4 * ln(miles)) AS distance_band",
         "floor(3 * ln(minutes)) AS duration_band",
+        f"""CASE WHEN (minutes > 0 AND minutes <= 24 * 60) IS NOT TRUE THEN 'clock_fault'
+                 WHEN (miles > 0 AND miles <= 500) IS NOT TRUE THEN 'odometer_fault'
+                 WHEN (fare > 0) IS NOT TRUE THEN 'no_fare'
+                 WHEN abs(total_amount) > abs({items}) + 0.015 THEN 'padded_total' END AS fault""",
+        f"IF(fault IS NULL, 0D, IF(fault = 'padded_total', {PADDED_SCORE}D, {IMPOSSIBLE_SCORE}D)) AS fault_score",
     )
+    located = with_zone(described, zones, "pickup_location_id", from_borough="borough")
+    return with_zone(located, zones, "dropoff_location_id", to_borough="borough")
 
 
 def _norms(described: DataFrame, measure: Measure, peers: tuple[str, ...]) -> DataFrame:
     """``centre`` and ``spread`` of the peer groups that are large enough, from their histograms."""
-    step = F.expr(f"rint(least(greatest({measure.value}, -{LOG_LIMIT}), {LOG_LIMIT}) * {STEPS}) / {STEPS} AS step")
-    counts = described.where(f"{measure.value} IS NOT NULL").groupBy(*peers, step).count()
+    step = F.expr(f"rint(least(greatest(log_{measure.name}, -{LOG_LIMIT}), {LOG_LIMIT}) * {STEPS}) / {STEPS} AS step")
+    counts = described.where(f"log_{measure.name} IS NOT NULL").groupBy(*peers, step).count()
     groups = counts.groupBy(*peers).agg(
         F.expr("sum(count) AS size"), F.expr("percentile(step, array(0.25, 0.5, 0.75), count) AS quartiles")
     )
@@ -118,22 +135,6 @@ def _norms(described: DataFrame, measure: Measure, peers: tuple[str, ...]) -> Da
     return groups.where(f"size >= {MIN_PEERS}").selectExpr(*peers, "quartiles[1] AS centre", spread)
 
 
-def _signs() -> list[tuple[Column, Column]]:
-    """Everything that can be wrong with a trip, as its score and its name."""
-    charged = sum(F.coalesce(cents(name), F.lit(0)) for name in CHARGES)
-    faults = {
-        "clock_fault": (F.expr("(minutes > 0 AND minutes <= 24 * 60) IS NOT TRUE"), IMPOSSIBLE_SCORE),
-        "odometer_fault": (F.expr("(miles > 0 AND miles <= 500) IS NOT TRUE"), IMPOSSIBLE_SCORE),
-        "no_fare": (F.expr("(fare > 0) IS NOT TRUE"), IMPOSSIBLE_SCORE),
-        "total_mismatch": (~cents("total_amount").between(charged - 1, charged + 1), MISMATCH_SCORE),
-    }
-    signs = [(F.when(is_faulty, score), F.lit(name)) for name, (is_faulty, score) in faults.items()]
-    for measure in MEASURES:
-        direction = F.expr(f"IF({measure.name}_deviation > 0, '{measure.too_high}', '{measure.too_low}')")
-        signs.append((F.abs(f"{measure.name}_deviation"), direction))
-    return signs
-
-
 def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Learn what is normal from all trips, then score each of them."""
     scored = AnomalyModel.fit(trips, zones).score(trips)

@@ -20,6 +20,8 @@ HALF_LIFE_WEEKS = 26
 # had shown nothing special.
 RHYTHM_PRIOR_TRIPS = 30
 SEASON_PRIOR_TRIPS = 300
+# No day counts as more than this multiple of the 90th percentile of its zone's days.
+FREAK_FACTOR = 3
 
 
 def forecast_demand(trips: DataFrame, zones: DataFrame, start: date = date(2022, 12, 1), days: int = 28) -> DataFrame:
@@ -34,7 +36,7 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, start: date = date(2022,
     daily = materialize(
         counted.groupBy(F.expr("bigint(pickup_location_id) AS locationid"), day).agg(F.count("*").alias("trips"))
     )
-    history = daily.where("day < 0")
+    history = _without_freak_days(daily.where("day < 0"))
     horizon = zones.selectExpr("locationid", f"explode(sequence(0, {days - 1})) AS day")
     expected = (
         _with_share_of_week(horizon.withColumn("weekday", F.expr("day % 7")), history)
@@ -49,6 +51,12 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, start: date = date(2022,
     )
 
 
+def _without_freak_days(history: DataFrame) -> DataFrame:
+    """Count a day that is far busier than its zone's other busy days, say from a flood of copies, as less."""
+    limits = history.groupBy("locationid").agg(F.expr(f"{FREAK_FACTOR} * percentile(trips, 0.9) AS limit"))
+    return history.join(limits, "locationid").selectExpr("locationid", "day", "least(trips, limit) AS trips")
+
+
 def _weekly_volume(history: DataFrame, days: int) -> DataFrame:
     """One value: the pickups per week that the whole city can expect."""
     span, year_ago = min(days, YEAR_DAYS), -YEAR_DAYS

@@ -6,12 +6,17 @@ most the current step.
 
 from __future__ import annotations
 
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.scratch import checkpoint, materialize
 
 STEPS_PER_CUT = 10
+# Extrapolation can stall in theory. After this many cuts only plain steps follow, which always converge.
+EXTRAPOLATED_CUTS = 8
 # A path is ranked by one number, cost * 2^20 + hops, which aggregates far faster than the pair.
 HOP_BITS = 20
 
@@ -19,34 +24,45 @@ HOP_BITS = 20
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each ``node``'s weighted PageRank ``score``; a node without edges shares its score among all.
 
-    What such nodes hand out is the same for everyone, just like the random jump, and so only scales
-    the solution. Both are therefore held in one constant between two cuts of the lineage, and no
-    step has to wait for a global sum. Iteration ends when a step moves less than ``tolerance`` in all.
+    What such nodes hand out is the same for everyone, like the random jump, and so only scales the
+    solution. It is left out and the scores are normalised at the end, so no step waits for a global
+    sum. Iteration ends when a further step would move less than ``tolerance`` of the total score.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = edges.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share")
-    # A link of no weight from each node to itself keeps the node, and its last score, in every step.
-    anchors = nodes.selectExpr("node AS source").join(outflow, "source", "left")
-    anchors = anchors.selectExpr("source", "source AS target", "0D AS share", "outflow IS NULL AS is_sink")
-    links = materialize(shares.unionByName(anchors, allowMissingColumns=True))
-
-    scores, jump = nodes.selectExpr("node AS source", "1D AS score"), 1 - damping
-    while True:
-        step = [
-            F.expr(f"{jump!r}D + {damping!r}D * sum(score * share) AS score"),
-            F.expr("max(IF(is_sink IS NULL, NULL, score)) AS previous"),
-            F.expr("max(is_sink) AS is_sink"),
-        ]
-        for _ in range(STEPS_PER_CUT):
-            passed = links.join(scores.select("source", "score"), "source")
-            scores = passed.groupBy(F.expr("target AS source")).agg(*step)
-        scores = materialize(scores)
-        count, total, sunk, change = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(IF(is_sink, score, 0))", "sum(abs(score - previous))"
-        ).first()
-        if count == 0 or change <= tolerance * total:
-            return scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
-        jump = ((1 - damping) * total + damping * sunk) / count
+    # A link of no weight from each node to itself keeps the node, and its earlier scores, in every step.
+    links = materialize(shares.union(nodes.selectExpr("node", "node", "0D")))
+
+    scores = nodes.selectExpr("node", "1D AS score")
+    for cut in count():
+        trail, kept = scores.selectExpr("node AS source", "score AS s0"), []
+        for step in range(STEPS_PER_CUT):
+            kept.append(F.expr(f"max(IF(share = 0, s{step}, NULL)) AS s{step}"))
+            received = F.expr(f"{1 - damping}D + {damping}D * sum(s{step} * share) AS s{step + 1}")
+            trail = links.join(trail, "source").groupBy(F.expr("target AS source")).agg(*kept, received)
+        scores = _blend_steps(materialize(trail), extrapolate=cut < EXTRAPOLATED_CUTS)
+        total, change = scores.selectExpr("sum(score)", "sum(abs(change))").first()
+        if total is None or change <= tolerance * total:
+            return scores.select("node", (F.col("score") / total).alias("score"))
+
+
+def _blend_steps(trail: DataFrame, extrapolate: bool) -> DataFrame:
+    """Each ``node``'s new ``score`` from its scores ``s0``, ``s1``, ..., and the ``change`` that led to it.
+
+    Reduced rank extrapolation blends the steps so that their changes cancel as far as possible,
+    which saves more than half of them. Without it, the last step counts alone.
+    """
+    changes = [f"(s{step + 1} - s{step})" for step in range(STEPS_PER_CUT)]
+    weights = np.eye(STEPS_PER_CUT)[-1]
+    if extrapolate:
+        sums = trail.selectExpr([f"coalesce(sum({a} * {b}), 0)" for a in changes for b in changes]).first()
+        products = np.reshape(sums, (STEPS_PER_CUT, STEPS_PER_CUT))
+        if products.diagonal().all():
+            weights = np.linalg.solve(products + 1e-14 * np.diag(products.diagonal()), np.ones(STEPS_PER_CUT))
+            weights /= weights.sum()
+    score = " + ".join(f"{weight}D * s{step + 1}" for step, weight in enumerate(weights))
+    change = " + ".join(f"{weight}D * {term}" for term, weight in zip(changes, weights))
+    return trail.selectExpr("source AS node", f"{score} AS score", f"{change} AS change")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

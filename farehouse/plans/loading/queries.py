@@ -195,6 +195,15 @@ def fact_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_outcomes(warehouse)
 
 
+def fact_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load brought into a fact table that took in the history and then each revision."""
+    data, fact = Dataset(spark, data_dir), new_warehouse(spark).fact
+    fact.append(data.trips())
+    for _, batch in revision_batches(data.resent_trips()):
+        fact.append_new(batch)
+    return fact.load_history()
+
+
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow daily zone summary, built from the original files and refreshed with the re-sent ones."""
     data, summary = Dataset(spark, data_dir), DailySummary(new_warehouse(spark))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from farehouse.operators.conform import fact_rows, union_all
 from farehouse.operators.keyed import BEFORE_ALL, first_arrivals
 from farehouse.quality import billing, columns, duplicates, feeds, files, reconciliation
-from farehouse.scratch import materialize, scratch_folder
+from farehouse.scratch import materialize
 from farehouse.services import FILE_COLUMNS, GREEN, SERVICES, YELLOW
-from farehouse.sources import monthly
 from farehouse.sources.dataset import LAYOUTS, Dataset
 from farehouse.sources.resends import in_months_of, latest_revisions
 from farehouse.warehouse.fact import KEY
@@ -23,8 +22,7 @@ def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five raw rows of every green monthly file; each file's schema goes to the log."""
-    source = Dataset(spark, data_dir).publish(scratch_folder(spark, "source"), [GREEN])
-    return files.preview_files(spark, monthly.find_files(spark, source))
+    return files.preview_table(Dataset(spark, data_dir).raw(GREEN))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +78,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.late_arrivals(Dataset(spark, data_dir).trips(keep=list(FILE_COLUMNS)))
 
 
+def late_trip_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month is by now, and how many trips it will have once its late rows are in."""
+    return feeds.expected_late_trips(Dataset(spark, data_dir).trips(keep=list(FILE_COLUMNS)))
+
+
 def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than six hours in which a vendor reported no pickup."""
     return feeds.feed_gaps(Dataset(spark, data_dir).trips())

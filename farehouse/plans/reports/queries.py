@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans.workspace import new_warehouse
-from farehouse.reports import cube, demand, estimates, geography, network, revenue
+from farehouse.reports import cube, demand, estimates, geography, growth, network, revenue
 from farehouse.services import FILE_COLUMNS
 from farehouse.sources.dataset import Dataset
 from farehouse.warehouse import dimensions
@@ -29,6 +29,11 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_trend(Dataset(spark, data_dir).trips(keep=list(FILE_COLUMNS)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue on the year before, split into volume, price and mix of zones."""
+    return growth.revenue_bridge(Dataset(spark, data_dir).trips())
+
+
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors compared month by month."""
     return revenue.vendor_scorecard(Dataset(spark, data_dir).trips())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.money import trips_and_revenue
 from farehouse.functions.times import HOUR, file_month_number, month_number, pickup_month
 from farehouse.operators.intervals import pickup_spans
+from farehouse.scratch import materialize
 
 
 def late_arrivals(trips: DataFrame) -> DataFrame:
@@ -23,6 +24,39 @@ def late_arrivals(trips: DataFrame) -> DataFrame:
     return lags.withColumn("cumulative_share", arrived / F.sum("trips").over(month))
 
 
+def expected_late_trips(trips: DataFrame, longest_lag: int = 12) -> DataFrame:
+    """How many trips each published month will have once its late rows are in, by the chain-ladder method.
+
+    ``trips`` are fact rows with their ``file_year`` and ``file_month``. Older months show by what
+    factor a count grows from one month of lag to the next, and a younger month is grown by the
+    factors it has yet to go through. Pickups after their file's month or more than ``longest_lag``
+    months before it are taken for wrong clocks.
+    """
+    cells = materialize(
+        trips.groupBy("taxi_type", file_month_number().alias("file"), month_number("pickup_datetime").alias("month"))
+        .count()
+        .withColumn("lag", F.expr("file - month"))
+    )
+    published = cells.groupBy("taxi_type").agg(F.min("file").alias("oldest"), F.max("file").alias("newest"))
+    seen = cells.join(published, "taxi_type").where(f"month >= oldest AND lag BETWEEN 0 AND {longest_lag}")
+    aged = seen.withColumn("age", F.expr(f"least(newest - month, {longest_lag})"))
+
+    steps = aged.withColumn("step", F.expr("explode(sequence(lag, age))")).groupBy("taxi_type", "step")
+    factors = steps.agg(F.expr("try_divide(sum(count), sum(IF(lag < step, count, 0))) AS factor"))
+    later = Window.partitionBy("taxi_type").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    growth = F.coalesce(F.product("factor").over(later), F.lit(1.0))
+    outlook = factors.select("taxi_type", F.col("step").alias("age"), growth.alias("growth"))
+
+    months = aged.groupBy("taxi_type", "month", "age").agg(F.sum("count").alias("trips_so_far"))
+    return months.join(outlook, ["taxi_type", "age"]).selectExpr(
+        "taxi_type",
+        "make_date(month div 12, month % 12 + 1, 1) AS pickup_month",
+        "trips_so_far",
+        "1 / growth AS completeness",
+        "trips_so_far * growth AS expected_trips",
+    )
+
+
 def feed_gaps(trips: DataFrame, longer_than: int = 6 * HOUR) -> DataFrame:
     """The stretches of more than ``longer_than`` microseconds between two pickups of a vendor."""
     feed = ["taxi_type", "vendor_id"]

@@ -19,6 +19,7 @@ from farehouse.services import FILE_COLUMNS, Service
 from farehouse.session import in_parallel
 from farehouse.sources import monthly
 from farehouse.sources.monthly import MonthlyFile
+from farehouse.sources.resends import file_months
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +54,21 @@ def preview_files(spark: SparkSession, files: Sequence[MonthlyFile], rows_per_fi
     readable = monthly.usable(in_parallel(spark, lambda file: monthly.open_file(spark, file), files))
     if not readable:
         raise NoFilesError("there is no readable monthly file to preview")
-    return number_preview(union_all(in_parallel(spark, preview, readable)))
+    return _numbered_heads(union_all(in_parallel(spark, preview, readable)), rows_per_file)
 
 
-def number_preview(rows: DataFrame) -> DataFrame:
-    """Put the file's year and month first and number each file's few rows from 1."""
+def preview_table(raw: DataFrame, rows_per_file: int = 5) -> DataFrame:
+    """Like :func:`preview_files`, for monthly files that have been consolidated into one table."""
+    for year, month in file_months(raw):
+        log.info("the file of %d-%02d has %s", year, month, raw.schema.simpleString())
+    return _numbered_heads(raw, rows_per_file)
+
+
+def _numbered_heads(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Any few rows of each file. Every input task applies the limit before the shuffle."""
     number = F.row_number().over(Window.partitionBy(*FILE_COLUMNS).orderBy(*FILE_COLUMNS))
     values = [quoted(name) for name in rows.columns if name not in FILE_COLUMNS]
-    return rows.select(*FILE_COLUMNS, number.alias("preview_no"), *values)
+    return rows.select(*FILE_COLUMNS, number.alias("preview_no"), *values).where(f"preview_no <= {rows_per_file}")
 
 
 def schema_drift(raw: DataFrame, service: Service, source_table: str) -> DataFrame:

@@ -40,6 +40,7 @@ _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 class MonthlyFile:
     """One month of one service under ``root``, with whatever checking has found out about it.
 
+    With ``is_flat`` it lies directly in ``root``, as in a mirror of the publisher's downloads.
     ``fault`` is ``missing``, ``unreadable``, ``missing_column`` or, for a usable file, ``None``.
     """
 
@@ -47,6 +48,7 @@ class MonthlyFile:
     service: Service
     year: int
     month: int
+    is_flat: bool = False
     schema: StructType | None = None
     fault: str | None = None
     detail: str | None = None
@@ -65,16 +67,20 @@ class MonthlyFile:
 
     @property
     def path(self) -> str:
-        return f"{self.root}/{self.relative_path}"
+        return f"{self.root}/{self.name if self.is_flat else self.relative_path}"
+
+    def copy_under(self, root: str) -> MonthlyFile:
+        """Where a copy of this file belongs under another root."""
+        return replace(self, root=root, is_flat=False)
 
     def with_fault(self, fault: str, detail: str) -> MonthlyFile:
         log.warning("%s is %s: %s", self.relative_path, fault, detail)
         return replace(self, fault=fault, detail=detail)
 
 
-def year_files(root: str, service: Service, year: int, months: Iterable[int] = MONTHS) -> list[MonthlyFile]:
+def year_files(root: str, service: Service, year: int, is_flat: bool = False) -> list[MonthlyFile]:
     """The files that a year should have, whether or not they exist."""
-    return [MonthlyFile(root, service, year, month) for month in months]
+    return [MonthlyFile(root, service, year, month, is_flat) for month in MONTHS]
 
 
 def find_files(spark: SparkSession, root: str) -> list[MonthlyFile]:
@@ -236,7 +242,7 @@ def copy_files(spark: SparkSession, files: Sequence[MonthlyFile], root: str) ->
             parts += [(file, f"{work}/{number}/file_stamp={file.stamp}") for file in layout]
 
         def put_in_place(file: MonthlyFile, part: str) -> None:
-            target = f"{root}/{file.relative_path}"
+            target = file.copy_under(root).path
             if not filesystem.exists(spark, part):
                 read_raw(spark, file).limit(0).write.mode("overwrite").parquet(target)
             elif filesystem.exists(spark, target):

@@ -8,10 +8,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.errors import TableStateError
 from farehouse.functions.money import revenue
 from farehouse.services import FILE_COLUMNS
+from farehouse.sources import filesystem
 from farehouse.warehouse.staging import StagingTable
 
+FILE_FORMATS = ("parquet", "orc", "avro", "csv", "json")
+
 
 @dataclass(frozen=True)
 class ExportTarget:
@@ -28,6 +32,8 @@ class ExportTarget:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if it is absent."""
+        if self.format in FILE_FORMATS and not self.in_catalog:
+            self._refuse_foreign_folder(rows.sparkSession, self.name or self.options["path"])
         writer = rows.write.format(self.format).options(**self.options).mode("overwrite")
         if self.in_catalog:
             writer.saveAsTable(self.name)
@@ -39,6 +45,12 @@ class ExportTarget:
             return spark.table(self.name)
         return spark.read.format(self.format).options(**self.options).load(self.name)
 
+    @staticmethod
+    def _refuse_foreign_folder(spark: SparkSession, path: str) -> None:
+        """Overwriting empties the folder first, so a mistyped path must not get that far."""
+        if foreign := [name for name in filesystem.names(spark, path) if not name.startswith("part-")]:
+            raise TableStateError(f"{path} holds {foreign[0]}, so it is not an earlier export")
+
 
 def export_staging(staging: StagingTable, target: ExportTarget) -> DataFrame:
     """Replace the target's rows with all staged months in one write, and return a receipt.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import one_of
-from farehouse.functions.money import cents
+from farehouse.functions.money import cents, revenue
 from farehouse.functions.times import trip_partition
 from farehouse.operators.conform import FACT_COLUMNS, IDENTITY_COLUMNS
 from farehouse.operators.keyed import best_per_key, first_arrivals, join_per_key
@@ -88,7 +88,7 @@ class FactTable:
 
     def new_rows(self, batch: DataFrame, match: Match = Match.KEY) -> DataFrame:
         """The rows of ``batch`` whose trip the table lacks, as often as they occur. Writes nothing."""
-        return first_arrivals(batch, match.columns, self._history(batch, match))
+        return first_arrivals(batch, match.columns, self._compared_rows(batch, match))
 
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` or, on failure, none. Returns the number of the load."""
@@ -107,7 +107,7 @@ class FactTable:
         """
         self.rewrites.finish_all()
         with temporary_tables(self.spark) as store:
-            rows = first_arrivals(batch, match.columns, self._history(batch, match), arrival, store)
+            rows = first_arrivals(batch, match.columns, self._compared_rows(batch, match), arrival, store)
             return self.append(one_row_per_trip(rows, match.columns) if deduplicate else rows)
 
     def merge(self, batch: DataFrame) -> None:
@@ -133,6 +133,16 @@ class FactTable:
                 self.rewrites.run(f"merge-{uuid.uuid4().hex}", corrected, touched)
             self.append(join_per_key(batch, homes, KEY, "left_anti"))
 
+    def load_history(self) -> DataFrame:
+        """What each load holds of each service: its rows, their revenue and the span of their pickups."""
+        loads = self.read_partitioned().groupBy("load_id", "taxi_type")
+        return loads.agg(
+            F.count("*").alias("row_count"),
+            revenue(),
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+        )
+
     def with_key_collisions(self, loads: Sequence[int]) -> DataFrame:
         """The rows of ``loads`` with their ``load_id``, and whether an earlier load had their key."""
         shared = (
@@ -144,7 +154,7 @@ class FactTable:
         rows = join_per_key(self.read_partitioned(loads), shared, KEY, "left")
         return rows.selectExpr(*self.columns, "load_id", "(first_load < load_id) IS TRUE AS key_collision")
 
-    def _history(self, batch: DataFrame, match: Match) -> DataFrame | None:
+    def _compared_rows(self, batch: DataFrame, match: Match) -> DataFrame | None:
         """The stored rows that ``batch`` is compared with, or ``None`` before the first load."""
         if not (loads := self.loads()):
             return None

@@ -6,7 +6,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +55,10 @@ def land_year(
     and a month whose source and copy still match their receipt is left alone, so restarts are cheap.
     """
     service, year = parse_service(service), parse_year(year)
+    is_flat = not filesystem.exists(spark, f"{source}/{service.name}/{year}")
 
     def copy(files: list[MonthlyFile]) -> None:
-        if filesystem.is_same_path(spark, source, raw_zone):
+        if not is_flat and filesystem.is_same_path(spark, source, raw_zone):
             return
         if skip_unchanged:
             current = in_parallel(spark, lambda file: _matches_receipt(spark, file, raw_zone), files)
@@ -66,13 +67,14 @@ def land_year(
         if skip_unchanged:
             in_parallel(spark, lambda file: _write_receipt(spark, file, raw_zone), files)
 
-    offered = in_parallel(spark, lambda file: monthly.open_file(spark, file), monthly.year_files(source, service, year))
+    expected = monthly.year_files(source, service, year, is_flat)
+    offered = in_parallel(spark, lambda file: monthly.open_file(spark, file), expected)
     try:
         landed = _before_first_fault(monthly.load_usable(spark, offered, copy, choose=_before_first_fault))
     except NoFilesError:
         landed = []
     log.info("landed %d months of %s %d", len(landed), service.name, year)
-    return Landing(service, year, [replace(file, root=raw_zone) for file in landed])
+    return Landing(service, year, [file.copy_under(raw_zone) for file in landed])
 
 
 def _before_first_fault(files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
@@ -80,12 +82,12 @@ def _before_first_fault(files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
 
 
 def _write_receipt(spark: SparkSession, file: MonthlyFile, raw_zone: str) -> None:
-    target = f"{raw_zone}/{file.relative_path}"
+    target = file.copy_under(raw_zone).path
     filesystem.write_text(spark, f"{target}/{RECEIPT}", _fingerprint(spark, file.path, target))
 
 
 def _matches_receipt(spark: SparkSession, file: MonthlyFile, raw_zone: str) -> bool:
-    target = f"{raw_zone}/{file.relative_path}"
+    target = file.copy_under(raw_zone).path
     receipt = filesystem.read_text(spark, f"{target}/{RECEIPT}")
     return receipt is not None and receipt == _fingerprint(spark, file.path, target)
 

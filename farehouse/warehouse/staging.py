@@ -38,6 +38,9 @@ class StagingTable(ParquetTable):
         return super().is_complete() or self.is_stream_fed()
 
     def read(self, columns: Mapping[str, str] | None = None) -> DataFrame:
+        """The staged rows. Until a stream has brought its first row, the table has the declared columns."""
+        if columns is None and not any(filesystem.names(self.spark, self.path)):
+            columns = self.service.staged_columns
         rows = super().read(columns)
         return rows if columns is not None else in_staged_order(rows)
 

@@ -35,6 +35,14 @@ def test_the_steps_one_by_one(spark, warehouse, source, tmp_path):
     assert warehouse.staging("green").read().isEmpty()
 
 
+def test_preview_shows_the_start_of_each_file(spark, source, tmp_path, caplog):
+    write_month(source, 1, [trip()] * 7)
+    write_month(source, 3, [trip()])
+    assert main(["preview", "--source", source, "--output", str(tmp_path / "out")]) == 0
+    assert values(spark.read.parquet(str(tmp_path / "out")), "preview_no") == [1, 1, 2, 3, 4, 5]
+    assert caplog.text.count("vendorid:bigint") == 2
+
+
 def test_a_refused_request_exits_with_an_error(warehouse, caplog):
     assert main(["stage", "--warehouse", warehouse.root, "--service", "shuttle"]) == 1
     assert "unknown service" in caplog.text

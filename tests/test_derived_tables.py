@@ -49,6 +49,14 @@ def test_the_receipt_shows_a_target_that_lost_rows(spark, warehouse, tmp_path):
     assert bag(receipt, "file_month", "verified") == {(1, True): 1, (2, False): 1}
 
 
+def test_an_export_refuses_a_folder_that_holds_something_else(spark, warehouse):
+    table = warehouse.staging("green")
+    table.replace(staged(spark, [trip()]))
+    with pytest.raises(TableStateError):
+        export_staging(table, ExportTarget(warehouse.root))
+    assert table.read().count() == 1
+
+
 def test_absent_staging_is_not_exported(warehouse, tmp_path):
     with pytest.raises(TableStateError):
         export_staging(warehouse.staging("green"), ExportTarget(str(tmp_path / "outside")))

@@ -59,6 +59,13 @@ def test_only_months_with_a_changed_source_or_copy_are_copied_again(spark, sourc
     assert [row.row_count for row in report.orderBy("file_month").take(3)] == [1, 2, 1]
 
 
+def test_the_source_may_be_one_flat_folder(source, land):
+    nested = write_month(source, 1, [trip()], year=2021)
+    nested.replace(Path(source, "green_tripdata_2022-01.parquet"))
+    (landed,) = land().files
+    assert landed.path.endswith("/raw/green/2022/green_tripdata_2022-01.parquet") and data_files(landed.path)
+
+
 def test_a_year_without_january_lands_nothing(source, warehouse, land):
     write_month(source, 2, [trip()])
     assert land().files == []

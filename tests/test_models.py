@@ -95,6 +95,13 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root, start):
     assert sum(abs(row.actual_trips - row.forecast_trips) for row in rows) <= 0.95 * naive
 
 
+def test_one_freak_day_does_not_distort_the_forecast(spark):
+    days = [datetime(2022, 12, 1) - timedelta(days=back) for back in range(1, 141)]
+    history = [trip(pickup=day, pulocationid=zone) for day in days for zone in (74, 75)] * 3
+    forecast = forecast_demand(facts(spark, history + [trip(pickup=days[50])] * 2000), zone_frame(spark))
+    assert set(values(forecast, "forecast_trips")) == {3.0}
+
+
 def test_later_pickups_never_affect_the_forecast(spark):
     history = [trip(pickup=datetime(2022, 11, day)) for day in range(1, 31)] * 3
     surge = [trip(pickup=datetime(2022, 12, 1), pulocationid=zone) for zone in (74, 75)] * 50
@@ -132,6 +139,7 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reasons(spark):
 
     rng = random.Random(4)
     normal = [metered(n, rng.uniform(2.2, 3.4), rng.uniform(11, 19), rng.choice([1, 1, -1])) for n in range(400)]
+    normal.append(metered(0, 2.5, 15, congestion_surcharge=2.4))
     planted = {
         "overcharge": metered(0, 2.5, 15, factor=3),
         "undercharge": metered(0, 2.5, 15, factor=0.2),
@@ -139,7 +147,7 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reasons(spark):
         "too_fast": metered(0, 3.0, 1, factor=1.4),
         "clock_fault": metered(0, 2.5, 15, pickup=None),
         "odometer_fault": metered(0, 0.0, 15),
-        "total_mismatch": metered(0, 2.5, 15, total_amount=50.0),
+        "padded_total": metered(0, 2.5, 15, total_amount=50.0, congestion_surcharge=0.0),
     }
     marked = [row | {"vendorid": 100 + number} for number, row in enumerate(planted.values())]
     scores = score_trips(facts(spark, normal + marked), zone_frame(spark)).orderBy("vendor_id").collect()

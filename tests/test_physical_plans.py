@@ -3,6 +3,7 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from farehouse.operators.keyed import first_arrivals
 from farehouse.plans.catalog import RUNS
 from farehouse.sources import monthly
 from farehouse.sources.dataset import Dataset
+from farehouse.sources.parquet import WRITE_SALTS
 from farehouse.warehouse.fact import Match, one_row_per_trip
 from tests.samples import data_files, facts, trip, write_month
 
@@ -21,6 +23,7 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
 }
 
@@ -61,9 +64,23 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure):
 def test_a_large_partition_is_written_by_several_tasks(spark, warehouse, configure):
     configure(AS_IF_HUGE)
     table = warehouse.table("lopsided", {"part": "int"})
-    rows = spark.range(0, 100_000, 1, 8).selectExpr("int(id < 10) AS part", "xxhash64(id) AS payload")
+    rows = spark.range(0, 100_000, 1, 32).selectExpr("int(id < 10) AS part", "xxhash64(id) AS payload")
     table.replace(table.clustered(rows))
-    assert len(data_files(f"{table.path}/part=0")) > 1 == len(data_files(f"{table.path}/part=1"))
+    assert len(data_files(f"{table.path}/part=0")) > WRITE_SALTS > 1 == len(data_files(f"{table.path}/part=1"))
+
+
+def test_identical_rows_are_spread_although_they_compress_to_nothing(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = warehouse.table("copies", {"part": "int"})
+    table.replace(table.clustered(spark.range(0, 1000, 1, 8).selectExpr("0 AS part", "0 AS payload")))
+    assert len(data_files(table.path)) > 2
+
+
+def test_times_are_written_as_microseconds_and_the_session_keeps_its_own_setting(spark, warehouse, configure):
+    configure({"spark.sql.parquet.outputTimestampType": "INT96"})
+    warehouse.fact.append(facts(spark, [trip()]))
+    assert pq.read_schema(data_files(warehouse.fact.path).pop()).field("pickup_datetime").type.unit == "us"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
 
 
 def test_deduplication_thins_out_a_key_before_the_shuffle(spark, awkward_dir):

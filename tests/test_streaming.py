@@ -45,6 +45,18 @@ def test_staging_gets_each_row_once_even_if_a_batch_is_replayed(warehouse, sourc
     assert values(warehouse.staging(GREEN).read(), "file_month") == [1, 1, 2]
 
 
+def test_batches_keep_adaptive_execution_and_with_it_the_splitting_of_hot_keys(spark, source, tmp_path):
+    write_month(source, 1, [trip()])
+    plans = []
+
+    def note_plan(batch, batch_id):
+        plans.append(batch.groupBy("code_trip").count()._jdf.queryExecution().executedPlan().toString())
+
+    writer = feed_of(source).trips(spark).writeStream.foreachBatch(note_plan)
+    catch_up(writer.option("checkpointLocation", str(tmp_path / "progress")))
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_stream_refuses_staging_that_batch_jobs_wrote(spark, warehouse, source):
     warehouse.staging(GREEN).replace(staged(spark, [trip()]))
     with pytest.raises(TableStateError):
