@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.errors import FarehouseError
+from farehouse.errors import FarehouseError, TableStateError
 from farehouse.models import anomalies, shifts, zone_profiles
 from farehouse.plans.catalog import RUNS
 from farehouse.quality import billing, columns, duplicates, feeds, files
@@ -115,6 +115,14 @@ def command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
+def _loaded_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse to report on. A mistyped path would otherwise just give empty reports."""
+    warehouse = Warehouse(spark, root)
+    if not warehouse.fact.loads():
+        raise TableStateError(f"nothing has been loaded into {root}")
+    return warehouse
+
+
 @command("load", "--warehouse", "--source", "--zones", "--service", "--year", "--match")
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land and stage a year of one service, rebuild the dimensions and extend the fact table."""
@@ -178,7 +186,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("history", "--warehouse", "--output")
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show what each load brought into the fact table."""
-    return Warehouse(spark, args.warehouse).fact.load_history().orderBy("load_id", "taxi_type")
+    return _loaded_warehouse(spark, args.warehouse).fact.load_history().orderBy("load_id", "taxi_type")
 
 
 @command("truncate", "table", "--warehouse")
@@ -197,7 +205,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @command("report", "report", "--warehouse", "--output")
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute a report or audit from the fact table."""
-    warehouse, report = Warehouse(spark, args.warehouse), REPORTS[args.report]
+    warehouse, report = _loaded_warehouse(spark, args.warehouse), REPORTS[args.report]
     if "zones" in inspect.signature(report).parameters:
         return report(warehouse.fact.read(), dimensions.read_locations(warehouse))
     return report(warehouse.fact.read())

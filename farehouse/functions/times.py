@@ -42,8 +42,12 @@ def file_month_number() -> Column:
 
 
 def month_partition(time: str) -> Column:
-    """``trip_month``, the folder of a stored row: the month of ``time`` as yyyymm, or 0 if it is null."""
-    return F.expr(f"coalesce(year({time}) * 100 + month({time}), 0) AS trip_month")
+    """``trip_month``, the folder of a stored row: the month of ``time`` as yyyymm.
+
+    Null times and those outside this century share folder 0, so broken clocks cannot flood a table with folders.
+    """
+    is_plausible = f"{time} >= DATE '2000-01-01' AND {time} < DATE '2100-01-01'"
+    return F.expr(f"IF({is_plausible}, year({time}) * 100 + month({time}), 0) AS trip_month")
 
 
 def trip_partition() -> Column:

@@ -12,8 +12,9 @@ from farehouse.services import FILE_COLUMNS
 METERED = 1
 MAX_FARE = 500
 MIN_TRIPS = 10
-# Miles and minutes count as inseparable when 1 - correlation^2 is down to rounding error.
+# Below these limits a value is mere rounding error: 1 - correlation^2, and variance over the squared mean.
 COLLINEAR = 1e-12
+CONSTANT = 1e-24
 
 
 def fit_tariffs(staged: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def fit_tariffs(staged: DataFrame) -> DataFrame:
         *[F.avg(name).alias(name) for name in "dtf"],
         *[F.covar_pop(*pair).alias(pair) for pair in ("dd", "tt", "ff", "dt", "df", "tf")],
     )
-    is_solvable = f"trips >= {MIN_TRIPS} AND dd * tt - dt * dt > {COLLINEAR} * dd * tt"
+    both_vary = f"dd > {CONSTANT} * d * d AND tt > {CONSTANT} * t * t"
+    is_solvable = f"trips >= {MIN_TRIPS} AND {both_vary} AND dd * tt - dt * dt > {COLLINEAR} * dd * tt"
     rates = moments.selectExpr(
         "*",
         f"IF({is_solvable}, dd * tt - dt * dt, NULL) AS determinant",

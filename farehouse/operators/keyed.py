@@ -7,8 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.conform import union_all
-
 BEFORE_ALL = -(2**63)
 
 
@@ -40,19 +38,25 @@ def first_arrivals(
     This equals loading the arrivals one after another, each adding only keys that are new, but
     takes one pass. Rows that arrive together under one key all stay.
 
-    Only the keys of ``known`` are read, and they are not even shuffled if ``rows`` are few. The
-    whole rows meet just the keys that came more than once. If ``store`` materializes those keys,
-    Spark knows their size, and spares the rows their shuffle whenever the keys can be broadcast.
+    Only the keys of ``known`` are read, and the whole rows meet just the keys that came more than
+    once. If ``store`` materializes those keys, Spark knows their size, and spares the rows their
+    shuffle whenever the keys can be broadcast.
     """
-    if known is None and arrival is None:
-        return rows
-    order = (F.lit(0) if arrival is None else arrival).cast("bigint")
-    arrivals = rows.groupBy(*keys).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
-    claims = [] if arrival is None else [arrivals.where("_first < _last").drop("_last")]
+    store = store or (lambda contested: contested)
+    if arrival is None:
+        return rows if known is None else join_per_key(rows, store(_shared_keys(rows, known, keys)), keys, "left_anti")
+    order = arrival.cast("bigint")
+    sightings = rows.select(*keys, order.alias("_first"))
     if known is not None:
-        claims.append(join_per_key(known.select(*keys, F.lit(BEFORE_ALL).alias("_first")), arrivals, keys, "left_semi"))
-    contested = union_all(claims).groupBy(*keys).agg(F.min("_first").alias("_first"))
-    return join_per_key(rows, store(contested) if store else contested, keys, "left_anti", also=order > F.col("_first"))
+        sightings = sightings.unionByName(known.select(*keys, F.lit(BEFORE_ALL).alias("_first")))
+    spans = sightings.groupBy(*keys).agg(F.min("_first").alias("_first"), F.max("_first").alias("_last"))
+    contested = store(spans.where("_first < _last").drop("_last"))
+    return join_per_key(rows, contested, keys, "left_anti", also=order > F.col("_first"))
+
+
+def _shared_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that both have. ``known`` is not shuffled if the keys of ``rows`` can be broadcast."""
+    return join_per_key(known.select(*keys), rows.select(*keys).distinct(), keys, "left_semi").distinct()
 
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -12,7 +12,7 @@ from farehouse.errors import NoFilesError
 from farehouse.operators.conform import FACT_COLUMNS, fact_rows, union_all
 from farehouse.operators.keyed import first_arrivals
 from farehouse.plans.workspace import new_warehouse
-from farehouse.scratch import scratch_folder
+from farehouse.scratch import scratch_folder, temporary_folder
 from farehouse.services import FILE_COLUMNS, GREEN, SERVICES, YELLOW, Service
 from farehouse.session import in_parallel, local_frame
 from farehouse.sources.dataset import Dataset
@@ -53,9 +53,11 @@ def _stage_default_year(data: Dataset, service: Service) -> DataFrame:
 def land_raw_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land green 2022, yellow 2022 and yellow 2023, and report on each of their twelve months."""
     landings = [(GREEN, 2022), (YELLOW, 2022), (YELLOW, 2023)]
-    source = Dataset(spark, data_dir).publish(scratch_folder(spark, "source"), years=[2022, 2023], all_layouts=True)
     raw_zone = new_warehouse(spark).raw_zone
-    return union_all(in_parallel(spark, lambda what: land_year(spark, *what, source, raw_zone).report(spark), landings))
+    with temporary_folder(spark) as source:
+        Dataset(spark, data_dir).publish(source, years=[2022, 2023], all_layouts=True)
+        reports = in_parallel(spark, lambda what: land_year(spark, *what, source, raw_zone).report(spark), landings)
+    return union_all(reports)
 
 
 def stage_green_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,18 +217,21 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after whole loads with the defaults, of yellow 2022, and with the defaults again."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    source, zones = data.publish(scratch_folder(spark, "source"), years=[DEFAULT_YEAR]), data.zones()
-    for arguments in ({}, {"service": " Yellow ", "year": 2022}, {}):
-        with suppress(NoFilesError):
-            load_year(warehouse, source, zones, **arguments)
+    zones = data.zones()
+    with temporary_folder(spark) as source:
+        data.publish(source, years=[DEFAULT_YEAR])
+        for arguments in ({}, {"service": " Yellow ", "year": 2022}, {}):
+            with suppress(NoFilesError):
+                load_year(warehouse, source, zones, **arguments)
     return warehouse.fact.read()
 
 
 def warehouse_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the operators' load requests did to an initially empty warehouse."""
     data = Dataset(spark, data_dir)
-    source = data.publish(scratch_folder(spark, "source"), all_layouts=True)
-    return run_requests(new_warehouse(spark), source, data.zones(), data.table("load_requests"))
+    with temporary_folder(spark) as source:
+        data.publish(source, all_layouts=True)
+        return run_requests(new_warehouse(spark), source, data.zones(), data.table("load_requests"))
 
 
 def warehouse_backfill_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty shared folder that lasts as long as the Spark application."""
-    return filesystem.make_temporary_folder(spark, shared_folder(spark), purpose)
+    return filesystem.session_folder(spark, shared_folder(spark), purpose)
+
+
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new, empty shared folder that lasts until the block ends."""
+    return filesystem.work_folder(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like :func:`materialize` whose tables last only until the block ends."""
-    with filesystem.work_folder(spark, shared_folder(spark)) as folder:
+    with temporary_folder(spark) as folder:
         yield partial(_store, folder)
 
 

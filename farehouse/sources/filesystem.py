@@ -84,7 +84,7 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name under ``parent``, and have it removed when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, target = _resolve(spark, path)

@@ -1,7 +1,7 @@
 """Monthly trip files, laid out as ``{service}/{year}/{service}_tripdata_{year}-{MM}.parquet``.
 
-A monthly file may be one Parquet file or a folder of them. Each has its own schema, and any of
-them may be missing or damaged.
+A monthly file may be one Parquet file or a flat folder of them. Each has its own schema, and any
+of them may be missing or damaged.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from farehouse.errors import NoFilesError
+from farehouse.errors import InvalidInputError, NoFilesError
 from farehouse.functions.conversions import quoted
 from farehouse.operators.conform import staged_rows, union_all
 from farehouse.services import FILE_COLUMNS, SERVICES, Service
@@ -32,7 +32,8 @@ MONTHS = range(1, 13)
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _DAMAGE = re.compile(r"\[(FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|CANNOT_MERGE_SCHEMAS).*")
-_FILE_STAMP = "substring_index(substring_index(_metadata.file_path, '_tripdata_', -1), '.', 1)"
+# A row's "yyyy-MM": from the name of its folder if that is the monthly file, else from that of its file.
+_FILE_STAMP = "substring_index(substring_index(substring_index(_metadata.file_path, '/', -2), '.parquet', 1), '_', -1)"
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
@@ -239,6 +240,8 @@ def copy_files(spark: SparkSession, files: Sequence[MonthlyFile], root: str) ->
         for number, layout in enumerate(_by_layout(files)):
             stamped = read_raw(spark, *layout).selectExpr("*", f"{_FILE_STAMP} AS file_stamp")
             stamped.write.partitionBy("file_stamp").parquet(f"{work}/{number}")
+            if strays := set(filesystem.names(spark, f"{work}/{number}")) - {f"file_stamp={f.stamp}" for f in layout}:
+                raise InvalidInputError(f"cannot tell the month of rows that were read as {sorted(strays)}")
             parts += [(file, f"{work}/{number}/file_stamp={file.stamp}") for file in layout]
 
         def put_in_place(file: MonthlyFile, part: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.errors import InvalidInputError
 from farehouse.scratch import checkpoint
 from farehouse.session import ddl
+from farehouse.sources import filesystem
 
 ZONE_COLUMNS = {"locationid": "bigint", "borough": "string", "zone_name": "string", "service_zone": "string"}
 
@@ -26,6 +27,8 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
 
     The whole file is parsed and checked here, so a bad list fails before it replaces a good one.
     """
+    if not filesystem.exists(spark, path):
+        raise InvalidInputError(f"there is no zone list at {path}")
     # By default Spark reads "" as null too. A null marker that no text equals keeps the two apart.
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
     zones = checkpoint(reader.schema(ddl(ZONE_COLUMNS)).csv(path))

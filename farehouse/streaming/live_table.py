@@ -34,7 +34,8 @@ class LiveTable(ABC):
 
     name: str
     schema: str
-    # Columns that identify a row but do not fix its month. The row stays in the month it first had.
+    # Columns that identify a row but do not fix its month. The row stays in the month it first had,
+    # at the price of searching these columns of the whole table for each batch.
     roaming_key: tuple[str, ...] = ()
 
     def __init__(self, warehouse: Warehouse):

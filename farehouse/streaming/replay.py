@@ -1,4 +1,4 @@
-"""Playing stored history through a streaming job, to fill its table before live files take over."""
+"""Playing stored history through a streaming job, to rebuild its table or to try it out."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.times import file_month_number
-from farehouse.scratch import scratch_folder
+from farehouse.scratch import temporary_folder
 from farehouse.services import Service
 from farehouse.session import in_parallel
 from farehouse.sources import filesystem
@@ -28,18 +28,17 @@ def replay(
     after the first resumes from the job's checkpoint.
     """
     spark = history[0][1].sparkSession
-    folder = scratch_folder(spark, "replay")
-    feeds = [Feed(service, f"{folder}/inbox-{number}", raw.schema) for number, (service, raw) in enumerate(history)]
-    tables = [(raw, f"{feed.folder}-waiting") for feed, (_, raw) in zip(feeds, history)]
-    in_parallel(spark, lambda table: _split(*table, deliveries), tables)
-    for delivery in range(deliveries):
-        for feed, (raw, waiting) in zip(feeds, tables):
-            parcel, inbox = f"{waiting}/delivery={delivery}", f"{feed.folder}/{delivery}"
-            if filesystem.exists(spark, parcel):
-                filesystem.move(spark, parcel, inbox)
-            elif delivery == 0:
-                raw.limit(0).write.parquet(inbox)
-        with standard_timestamps(spark):
+    with temporary_folder(spark) as folder, standard_timestamps(spark):
+        feeds = [Feed(service, f"{folder}/{number}", raw.schema) for number, (service, raw) in enumerate(history)]
+        tables = [(raw, f"{feed.folder}-waiting") for feed, (_, raw) in zip(feeds, history)]
+        in_parallel(spark, lambda table: _split(*table, deliveries), tables)
+        for delivery in range(deliveries):
+            for feed, (raw, waiting) in zip(feeds, tables):
+                parcel, inbox = f"{waiting}/delivery={delivery}", f"{feed.folder}/{delivery}"
+                if filesystem.exists(spark, parcel):
+                    filesystem.move(spark, parcel, inbox)
+                elif delivery == 0:
+                    raw.limit(0).write.parquet(inbox)
             job(feeds).trigger(availableNow=True).start().awaitTermination()
 
 

@@ -68,10 +68,16 @@ class FactTable:
         return LoadFolder(self.spark, f"{self.path}/load_id={load_id}", LOAD_PARTITIONS)
 
     def loads(self) -> list[int]:
-        """The numbers of the finished loads, ascending."""
+        """The numbers of the finished loads, ascending.
+
+        Only the newest load can be unfinished. If an older one has lost its marker, say in a copy
+        of the table, ``TableStateError`` is raised rather than have its rows ignored or overwritten.
+        """
         names = filesystem.names(self.spark, self.path)
-        started = [int(name.removeprefix("load_id=")) for name in names if name.startswith("load_id=")]
-        return sorted(load_id for load_id in started if self.load_folder(load_id).is_complete())
+        started = sorted(int(name.removeprefix("load_id=")) for name in names if name.startswith("load_id="))
+        for load_id in started[:-1]:
+            self.load_folder(load_id).require_complete()
+        return started if started and self.load_folder(started[-1]).is_complete() else started[:-1]
 
     def read_partitioned(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``loads``, by default all, with ``load_id`` and ``trip_month`` to prune by."""

@@ -43,6 +43,14 @@ def test_preview_shows_the_start_of_each_file(spark, source, tmp_path, caplog):
     assert caplog.text.count("vendorid:bigint") == 2
 
 
-def test_a_refused_request_exits_with_an_error(warehouse, caplog):
-    assert main(["stage", "--warehouse", warehouse.root, "--service", "shuttle"]) == 1
-    assert "unknown service" in caplog.text
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        (["stage", "--service", "shuttle"], "unknown service"),
+        (["dimensions", "--zones", "no-such-zones.csv"], "no zone list"),
+        (["report", "monthly_kpis"], "nothing has been loaded"),
+    ],
+)
+def test_a_refused_request_exits_with_an_error(warehouse, caplog, command, complaint):
+    assert main([*command, "--warehouse", warehouse.root]) == 1
+    assert complaint in caplog.text

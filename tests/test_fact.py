@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse.errors import TableStateError
 from farehouse.operators.conform import FACT_COLUMNS
 from farehouse.services import YELLOW
 from farehouse.warehouse.fact import Match
@@ -72,6 +73,16 @@ def test_a_half_finished_append_is_invisible_and_leaves_no_trace(spark, fact):
     assert not leftovers & data_files(fact.path)
 
 
+def test_history_that_lost_its_markers_is_not_overwritten(spark, fact):
+    for minute in (0, 1):
+        fact.append(facts(spark, [trip(minute)]))
+    for marker in Path(fact.path).rglob("_SUCCESS"):
+        marker.unlink()
+    with pytest.raises(TableStateError):
+        fact.append_new(facts(spark, [trip(2)]))
+    assert len(data_files(fact.path)) == 2
+
+
 def test_a_merge_replaces_keys_and_rewrites_only_their_folders(spark, fact):
     fact.append(facts(spark, [trip(), trip(), trip(1, total_amount=1.0), trip(NEXT_MONTH, total_amount=2.0)]))
     february = data_files(f"{fact.path}/load_id=1/taxi_type=Green/trip_month=202202")

@@ -47,9 +47,9 @@ def test_tariffs_equal_least_squares(spark, data_dir):
 def test_a_tariff_needs_enough_trips_with_independent_miles_and_minutes(spark):
     few = [ride(0, n * n, trip_distance=float(n)) for n in range(1, 10)]
     same_speed = [ride(0, 3 * n, trip_distance=0.1 * n, file_month=2) for n in range(1, 30)]
-    same_miles = [ride(0, n, trip_distance=0.1, file_month=3) for n in range(1, 30)]
-    tariffs = fit_tariffs(staged(spark, few + same_speed + same_miles))
-    assert bag(tariffs, "base_fare", "per_mile", "per_minute", "rmse") == {(None,) * 4: 3}
+    same_miles = [ride(0, n, trip_distance=m / 7, file_month=m) for n in range(1, 90) for m in range(3, 13)]
+    tariffs = fit_tariffs(staged(spark, few + same_speed + same_miles).repartition(7))
+    assert bag(tariffs, "base_fare", "per_mile", "per_minute", "rmse") == {(None,) * 4: 12}
 
 
 def test_durations_halve_the_error_of_the_median(spark, data_root):

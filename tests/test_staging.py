@@ -1,5 +1,7 @@
 """Filling, replacing and emptying the staging tables."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
@@ -35,6 +37,17 @@ def test_bad_months_are_skipped_and_reported(spark, table, source):
     assert values(table.read(), "file_month") == [1, 1, 8, 8]
 
 
+def test_a_month_may_be_a_folder_and_loads_only_if_every_part_is_sound(table, source, tmp_path):
+    part = write_month(str(tmp_path / "elsewhere"), 12, [trip()])
+    for month, second_part in ((1, part.read_bytes()), (2, b"")):
+        folder = Path(monthly.MonthlyFile(source, GREEN, 2022, month).path)
+        folder.mkdir(parents=True)
+        (folder / part.name).write_bytes(part.read_bytes())
+        (folder / "rest.parquet").write_bytes(second_part)
+    stage_year(table, "green", 2022, source)
+    assert values(table.read(), "file_month") == [1, 1]
+
+
 def test_staging_is_untouched_if_no_month_loads(spark, table, source):
     table.replace(staged(spark, [trip()]))
     damage_pages(write_month(source, 1, [trip(total_amount=99.0)]))
