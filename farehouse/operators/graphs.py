@@ -68,13 +68,17 @@ def _blend_steps(trail: DataFrame, extrapolate: bool) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For all connected pairs of different nodes, the least ``cost`` and the fewest ``hops`` at that cost.
 
-    Weights are positive whole numbers. Each step extends, by one edge, only the paths that the
-    step before improved.
+    Weights are positive whole numbers. Each step extends only the paths that the step before
+    improved, and only by edges that no known path beats.
     """
-    legs = materialize(edges.selectExpr("source AS via", "target", f"shiftleft(bigint(weight), {HOP_BITS}) + 1 AS leg"))
-    paths = legs.selectExpr("via AS source", "target", "leg AS length", "true AS improved").where("source != target")
+    hops = f"int(length % {2**HOP_BITS})"
+    length = f"shiftleft(bigint(weight), {HOP_BITS}) + 1 AS length"
+    paths = materialize(edges.where("source != target").selectExpr("source", "target", length, "true AS improved"))
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
     while not paths.where("improved").isEmpty():
-        frontier = paths.where("improved").selectExpr("source", "target AS via", "length")
+        # The join multiplies rows, so it gets more tasks than the size of its input would suggest.
+        frontier = paths.where("improved").selectExpr("source", "target AS via", "length").repartition(tasks, "source")
+        legs = paths.where(f"{hops} = 1").selectExpr("source AS via", "target", "length AS leg")
         offers = frontier.join(legs, "via").where("source != target")
         offers = offers.selectExpr("source", "target", "length + leg AS offer")
         pairs = paths.unionByName(offers, allowMissingColumns=True).groupBy("source", "target")
@@ -84,9 +88,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
                 F.expr("min(length) IS NULL OR (min(offer) < min(length)) IS TRUE AS improved"),
             )
         )
-    return paths.selectExpr(
-        "source", "target", f"shiftright(length, {HOP_BITS}) AS cost", f"int(length % {2**HOP_BITS}) AS hops"
-    )
+    return paths.selectExpr("source", "target", f"shiftright(length, {HOP_BITS}) AS cost", f"{hops} AS hops")
 
 
 def fit_to_totals(edges: DataFrame, sweeps: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.operators.conform import union_all
 from farehouse.operators.keyed import join_per_key
+from farehouse.scratch import temporary_tables
 from farehouse.session import local_frame
 from farehouse.sources import filesystem
 from farehouse.streaming.feed import Feed
@@ -68,14 +69,13 @@ class LiveTable(ABC):
         rewrites, name = Rewrites(self.table), f"batch-{batch_id}"
         if rewrites.finish(name):
             return
-        stored, summary = self._stored(), self.summarise(batch).persist()
-        try:
-            changes = self._in_home_months(summary, stored) if self.roaming_key else summary
+        with temporary_tables(self.spark) as store:
+            stored, changes = self._stored(), store(self.summarise(batch))
+            if self.roaming_key:
+                changes = self._in_home_months(changes, stored)
             if months := [row[MONTH] for row in changes.select(MONTH).distinct().collect()]:
                 merged = self.combine(stored.where(F.col(MONTH).isin(months)).unionByName(changes))
                 rewrites.run(name, merged.to(stored.schema))
-        finally:
-            summary.unpersist()
 
     def _stored(self) -> DataFrame:
         schema = f"{self.schema}, {MONTH} int"
