@@ -18,7 +18,12 @@ from farehouse.services import parse_service, parse_year
 from farehouse.session import build_session
 from farehouse.sources import monthly
 from farehouse.sources.zones import read_zone_csv
-from farehouse.warehouse import dimensions, load
+from farehouse.streaming.demand import BusySpells, HourlyDemand, WeeklyRevenue
+from farehouse.streaming.feed import Feed
+from farehouse.streaming.ledgers import CurrentAmounts, ReversalMatches
+from farehouse.streaming.loads import fact_writer
+from farehouse.warehouse import dimensions, load, quarantine
+from farehouse.warehouse.archive import VendorArchive
 from farehouse.warehouse.export import ExportTarget, export_staging
 from farehouse.warehouse.fact import Match
 from farehouse.warehouse.landing import land_year
@@ -70,6 +75,7 @@ REPORTS = {
         zone_profiles.cluster_zones,
     )
 }
+LIVE_TABLES = {kind.name: kind for kind in (HourlyDemand, WeeklyRevenue, BusySpells, CurrentAmounts, ReversalMatches)}
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -91,6 +97,7 @@ ARGUMENTS = {
     },
     "--deduplicate": {"action": "store_true", "help": "keep one row per trip"},
     "--requests": {"required": True, "help": "Parquet table of request_id, service_arg and year_arg"},
+    "--archive": {"required": True, "help": "folder of the service's archive"},
     "--target": {"help": "path or table name, as the connector expects it"},
     "--format": {"default": "parquet", "help": "name of the Spark connector (default: %(default)s)"},
     "--option": {**_SETTINGS, "help": "an option of the connector"},
@@ -99,6 +106,7 @@ ARGUMENTS = {
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--conf": {**_SETTINGS, "help": "a Spark setting"},
     "table": {"choices": list(STAGING_TABLES)},
+    "live_table": {"choices": ["fact_trips", *LIVE_TABLES]},
     "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of %(choices)s"},
     "name": {"choices": list(RUNS), "metavar": "NAME", "help": "one of %(choices)s"},
 }
@@ -164,12 +172,27 @@ def _dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     dimensions.rebuild_dimensions(Warehouse(spark, args.warehouse), read_zone_csv(spark, args.zones))
 
 
+@command("pending", "--warehouse", "--match", "--output")
+def _pending(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the staged trips that the fact table lacks, without loading them."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return warehouse.fact.new_rows(load.staged_trips(warehouse), Match(args.match))
+
+
 @command("append", "--warehouse", "--match", "--deduplicate")
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the staged trips that the fact table lacks."""
     load.load_fact(Warehouse(spark, args.warehouse), Match(args.match), args.deduplicate)
 
 
+@command("append-valid", "--warehouse", "--output")
+def _append_valid(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the usable staged trips that the fact table lacks, and quarantine the others."""
+    warehouse = Warehouse(spark, args.warehouse)
+    quarantine.load_validated(warehouse, load.staged_trips(warehouse), dimensions.read_locations(warehouse))
+    return quarantine.validation_outcomes(warehouse)
+
+
 @command("merge", "--warehouse")
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the staged trips into the fact table, so that corrections replace loaded rows."""
@@ -183,6 +206,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     load.backfill(Warehouse(spark, args.warehouse))
 
 
+@command("stream", "live_table", "--warehouse", "--source")
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a table up to date with the monthly files that have arrived since the last call."""
+    warehouse, arrivals = Warehouse(spark, args.warehouse), Feed.of_monthly_files(spark, args.source)
+    if args.live_table in LIVE_TABLES:
+        writer = LIVE_TABLES[args.live_table](warehouse).writer(arrivals)
+    else:
+        writer = fact_writer(warehouse, arrivals)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 @command("history", "--warehouse", "--output")
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show what each load brought into the fact table."""
@@ -195,6 +229,12 @@ def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.warehouse).truncate_staging(args.table)
 
 
+@command("archive", "--warehouse", "--service", "--archive")
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a service's staged trips to an archive with one folder per vendor."""
+    VendorArchive(spark, args.archive).append(Warehouse(spark, args.warehouse).staging(args.service).read())
+
+
 @command("export", "--warehouse", "--service", "--target", "--format", "--option", "--in-catalog", "--output")
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace an outside table with a service's staged trips."""

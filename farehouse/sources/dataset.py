@@ -83,10 +83,9 @@ class Dataset:
         services: Sequence[Service] = SERVICES,
         years: Collection[int] | None = None,
         all_layouts: bool = False,
-    ) -> str:
-        """Write the history back out as monthly files under ``root``, and return ``root``."""
+    ) -> None:
+        """Write the history back out as monthly files under ``root``, with rows and types unchanged."""
         layouts = self.layouts() if all_layouts else [(service, self.raw(service)) for service in services]
         wanted = F.lit(True) if years is None else F.col("file_year").isin(list(years))
         chosen = [(raw.where(wanted), service) for service, raw in layouts if service in services]
         in_parallel(self.spark, lambda layout: monthly.publish(*layout, root), chosen)
-        return root

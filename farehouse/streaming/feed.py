@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farehouse.errors import NoFilesError
 from farehouse.operators.conform import fact_rows, staged_rows
-from farehouse.services import FILE_COLUMNS, Service
-from farehouse.sources.monthly import with_file_month
+from farehouse.services import FILE_COLUMNS, SERVICES, Service
+from farehouse.sources import monthly
 from farehouse.sources.parquet import with_utc_times
 
 # Spark would otherwise ignore a file that is a week older than the newest one it has seen.
@@ -29,6 +30,15 @@ class Feed:
     schema: StructType
     files_per_batch: int | None = None
 
+    @classmethod
+    def of_monthly_files(cls, spark: SparkSession, root: str) -> list[Feed]:
+        """A feed for each service with monthly files under ``root``, in the layout of its first file."""
+        first_files = {file.service: file for file in reversed(monthly.find_files(spark, root))}
+        checked = monthly.check_files(spark, [first_files[service] for service in SERVICES if service in first_files])
+        if not checked or monthly.usable(checked) != checked:
+            raise NoFilesError(f"cannot learn the layout of the monthly files under {root}", checked)
+        return [cls(file.service, f"{root}/{file.service.name}", file.schema) for file in checked]
+
     def staged(self, spark: SparkSession) -> DataFrame:
         """The arriving rows as a stream of staged rows."""
         schema = with_utc_times(self.schema, self.service.columns)
@@ -36,7 +46,9 @@ class Feed:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         raw = reader.parquet(self.folder)
-        return staged_rows(raw if set(FILE_COLUMNS) <= set(raw.columns) else with_file_month(raw), self.service)
+        if not set(FILE_COLUMNS) <= set(raw.columns):
+            raw = monthly.with_file_month(raw)
+        return staged_rows(raw, self.service)
 
     def trips(self, spark: SparkSession, keep: Sequence[str] = ()) -> DataFrame:
         """The arriving rows as a stream of fact rows, followed by the staged columns named in ``keep``."""

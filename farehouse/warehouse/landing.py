@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import compress, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,14 +58,8 @@ def land_year(
     is_flat = not filesystem.exists(spark, f"{source}/{service.name}/{year}")
 
     def copy(files: list[MonthlyFile]) -> None:
-        if not is_flat and filesystem.is_same_path(spark, source, raw_zone):
-            return
-        if skip_unchanged:
-            current = in_parallel(spark, lambda file: _matches_receipt(spark, file, raw_zone), files)
-            files = [file for file, is_current in zip(files, current) if not is_current]
-        monthly.copy_files(spark, files, raw_zone)
-        if skip_unchanged:
-            in_parallel(spark, lambda file: _write_receipt(spark, file, raw_zone), files)
+        if is_flat or not filesystem.is_same_path(spark, source, raw_zone):
+            (_copy_changed if skip_unchanged else monthly.copy_files)(spark, files, raw_zone)
 
     expected = monthly.year_files(source, service, year, is_flat)
     offered = in_parallel(spark, lambda file: monthly.open_file(spark, file), expected)
@@ -81,18 +75,21 @@ def _before_first_fault(files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
     return list(takewhile(lambda file: file.fault is None, files))
 
 
-def _write_receipt(spark: SparkSession, file: MonthlyFile, raw_zone: str) -> None:
-    target = file.copy_under(raw_zone).path
-    filesystem.write_text(spark, f"{target}/{RECEIPT}", _fingerprint(spark, file.path, target))
+def _copy_changed(spark: SparkSession, files: Sequence[MonthlyFile], raw_zone: str) -> None:
+    """Copy the files that do not match their receipt, a digest of the listings of source and copy."""
+    # Sources are listed first, so one that changes during the copy is copied again next time.
+    listings = in_parallel(spark, lambda file: filesystem.entries(spark, file.path), files)
+    sources = {file.month: (file.path, listing) for file, listing in zip(files, listings)}
 
+    def receipt(file: MonthlyFile) -> tuple[str, str]:
+        target = file.copy_under(raw_zone).path
+        state = json.dumps([sources[file.month], filesystem.entries(spark, target)])
+        return f"{target}/{RECEIPT}", hashlib.sha256(state.encode()).hexdigest()
 
-def _matches_receipt(spark: SparkSession, file: MonthlyFile, raw_zone: str) -> bool:
-    target = file.copy_under(raw_zone).path
-    receipt = filesystem.read_text(spark, f"{target}/{RECEIPT}")
-    return receipt is not None and receipt == _fingerprint(spark, file.path, target)
+    def has_changed(file: MonthlyFile) -> bool:
+        path, digest = receipt(file)
+        return filesystem.read_text(spark, path) != digest
 
-
-def _fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A digest of the names, sizes and modification times of the files at ``paths``."""
-    listings = [(path, filesystem.entries(spark, path)) for path in paths]
-    return hashlib.sha256(json.dumps(listings).encode()).hexdigest()
+    changed = list(compress(files, in_parallel(spark, has_changed, files)))
+    monthly.copy_files(spark, changed, raw_zone)
+    in_parallel(spark, lambda file: filesystem.write_text(spark, *receipt(file)), changed)

@@ -20,21 +20,34 @@ def test_load_and_report(spark, warehouse, source, zones, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "out")), "green_pickups") == [2]
 
 
-def test_the_steps_one_by_one(spark, warehouse, source, tmp_path):
+def test_the_steps_one_by_one(spark, warehouse, source, zones, tmp_path):
     write_month(source, 1, [trip()])
-    outside = str(tmp_path / "outside")
+    pending, archive, outside = (str(tmp_path / name) for name in ("pending", "archive", "outside"))
     steps = [
         ["land", "--source", source],
         ["stage"],
+        ["dimensions", "--zones", zones],
+        ["append-valid"],
+        ["pending", "--output", pending],
         ["append", "--match", "identity"],
+        ["archive", "--archive", archive],
         ["export", "--target", outside, "--option", "compression=gzip"],
         ["truncate", "staging_green"],
     ]
     assert [main([*step, "--warehouse", warehouse.root]) for step in steps] == [0] * len(steps)
-    assert values(warehouse.fact.read()) == values(spark.read.parquet(outside)) == [12.0]
+    assert values(warehouse.quarantine.read(), "reason") == ["unknown_zone"]
+    for folder in (warehouse.fact.path, pending, archive, outside):
+        assert values(spark.read.parquet(folder)) == [12.0]
     assert warehouse.staging("green").read().isEmpty()
 
 
+def test_a_stream_picks_up_where_the_last_call_ended(warehouse, source):
+    for month in (1, 2):
+        write_month(source, month, [trip(month)])
+        assert main(["stream", "fact_trips", "--warehouse", warehouse.root, "--source", source]) == 0
+    assert values(warehouse.fact.load_history(), "row_count") == [1, 1]
+
+
 def test_preview_shows_the_start_of_each_file(spark, source, tmp_path, caplog):
     write_month(source, 1, [trip()] * 7)
     write_month(source, 3, [trip()])
