@@ -68,7 +68,7 @@ def _hand_over(freed: DataFrame, waiting: DataFrame, reach: Reach) -> DataFrame:
         waiting.selectExpr(*shared, f"{reach.pickup_area} AS area", "pickup_datetime AS at", "-1 AS step")
     )
     stand, order = ["half_day", "area", "taxi_type"], ["at", F.desc("step"), "code_trip"]
-    stacked = running_totals(events.where("area IS NOT NULL"), stand, order, slot("at", 30 * MINUTE), ["step"])
+    stacked = running_totals(events.where("area IS NOT NULL"), stand, order, ["step"])
     level = Window.partitionBy(*stand, F.expr("step_so_far - least(step, 0)")).orderBy(*order)
     paired = stacked.withColumns({"before": F.lag("node").over(level), "since": F.lag("at").over(level)})
     patience = reach.most_minutes - reach.least_minutes

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.scratch import checkpoint, materialize
+from farehouse.scratch import checkpoint, loop_tables, materialize
 
 STEPS_PER_CUT = 10
 # Extrapolation can stall in theory. After this many cuts only plain steps follow, which always converge.
@@ -33,14 +33,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     # A link of no weight from each node to itself keeps the node, and its earlier scores, in every step.
     links = materialize(shares.union(nodes.selectExpr("node", "node", "0D")))
 
-    scores = nodes.selectExpr("node", "1D AS score")
+    store, scores = loop_tables(nodes.sparkSession), nodes.selectExpr("node", "1D AS score")
     for cut in count():
         trail, kept = scores.selectExpr("node AS source", "score AS s0"), []
         for step in range(STEPS_PER_CUT):
             kept.append(F.expr(f"max(IF(share = 0, s{step}, NULL)) AS s{step}"))
             received = F.expr(f"{1 - damping}D + {damping}D * sum(s{step} * share) AS s{step + 1}")
             trail = links.join(trail, "source").groupBy(F.expr("target AS source")).agg(*kept, received)
-        scores = _blend_steps(materialize(trail), extrapolate=cut < EXTRAPOLATED_CUTS)
+        scores = _blend_steps(store(trail), extrapolate=cut < EXTRAPOLATED_CUTS)
         total, change = scores.selectExpr("sum(score)", "sum(abs(change))").first()
         if total is None or change <= tolerance * total:
             return scores.select("node", (F.col("score") / total).alias("score"))
@@ -73,7 +73,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     hops = f"int(length % {2**HOP_BITS})"
     length = f"shiftleft(bigint(weight), {HOP_BITS}) + 1 AS length"
-    paths = materialize(edges.where("source != target").selectExpr("source", "target", length, "true AS improved"))
+    store = loop_tables(edges.sparkSession)
+    paths = store(edges.where("source != target").selectExpr("source", "target", length, "true AS improved"))
     tasks = edges.sparkSession.sparkContext.defaultParallelism
     while not paths.where("improved").isEmpty():
         # The join multiplies rows, so it gets more tasks than the size of its input would suggest.
@@ -82,7 +83,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         offers = frontier.join(legs, "via").where("source != target")
         offers = offers.selectExpr("source", "target", "length + leg AS offer")
         pairs = paths.unionByName(offers, allowMissingColumns=True).groupBy("source", "target")
-        paths = materialize(
+        paths = store(
             pairs.agg(
                 F.expr("least(min(length), min(offer)) AS length"),
                 F.expr("min(length) IS NULL OR (min(offer) < min(length)) IS TRUE AS improved"),
@@ -113,11 +114,12 @@ def chain_heads(links: DataFrame) -> DataFrame:
 
     Every step doubles how far back a node can see, so chains of n nodes take log2(n) steps.
     """
-    pointers = materialize(links.selectExpr("node", "before AS head", "false AS settled"))
+    store = loop_tables(links.sparkSession)
+    pointers = store(links.selectExpr("node", "before AS head", "false AS settled"))
     while not pointers.where("NOT settled").isEmpty():
         further = pointers.selectExpr("node AS head", "head AS next_head", "settled AS next_settled")
         jumped = pointers.where("NOT settled").join(further, "head", "left").selectExpr(
             "node", "coalesce(next_head, head) AS head", "coalesce(next_settled, true) AS settled"
         )
-        pointers = materialize(pointers.where("settled").unionByName(jumped).hint("rebalance"))
+        pointers = store(pointers.where("settled").unionByName(jumped).hint("rebalance"))
     return pointers.drop("settled")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.times import HOUR, slot
+from farehouse.functions.times import MINUTE, slot
 
 
 def pickup_spans(trips: DataFrame, group: Sequence[str], gap: int, *measures: Column) -> DataFrame:
@@ -48,7 +48,7 @@ def daily_peaks(intervals: DataFrame, group: Sequence[str], start: str, end: str
     """Per group and ``day``, the ``peak`` number of intervals open at once and the first such instant.
 
     An interval includes its start but not its end. It is cut at midnights, so days are
-    independent, and each hour is swept on its own before a day's hours are put together.
+    independent, and each minute is swept on its own before a day's minutes are put together.
     """
     days = intervals.where(f"{start} < {end}").selectExpr(
         *group,
@@ -65,13 +65,13 @@ def daily_peaks(intervals: DataFrame, group: Sequence[str], start: str, end: str
            ))""",
     )
     instants = steps.groupBy(*group, "_day", "at").agg(F.sum("step").alias("step"))
-    in_hour = Window.partitionBy("_hour", "_day", *group).orderBy("at")
-    swept = instants.withColumn("_hour", slot("at", HOUR)).withColumn("rise", F.sum("step").over(in_hour))
-    hours = swept.groupBy("_hour", "_day", *group).agg(
+    in_minute = Window.partitionBy("_minute", "_day", *group).orderBy("at")
+    swept = instants.withColumn("_minute", slot("at", MINUTE)).withColumn("rise", F.sum("step").over(in_minute))
+    minutes = swept.groupBy("_minute", "_day", *group).agg(
         F.sum("step").alias("step"), F.expr("min(struct(-rise AS depth, at)) AS best")
     )
-    in_day = Window.partitionBy(*group, "_day").orderBy("_hour")
-    levels = hours.withColumn("depth", F.col("best.depth") + F.col("step") - F.sum("step").over(in_day))
+    in_day = Window.partitionBy(*group, "_day").orderBy("_minute")
+    levels = minutes.withColumn("depth", F.col("best.depth") + F.col("step") - F.sum("step").over(in_day))
     best = levels.groupBy(*group, "_day").agg(F.expr("min(struct(depth, best.at AS at)) AS best"))
     peaks = best.selectExpr(*group, "date_from_unix_date(_day) AS day", "-best.depth AS peak", "best.at AS peak_at")
     return peaks.where("peak > 0")

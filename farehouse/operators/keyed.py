@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.scratch import Store
+
 BEFORE_ALL = -(2**63)
 
 
@@ -31,7 +33,7 @@ def first_arrivals(
     keys: Sequence[str],
     known: DataFrame | None = None,
     arrival: Column | None = None,
-    store: Callable[[DataFrame], DataFrame] | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """The rows whose key is not in ``known`` and did not come with an earlier ``arrival``.
 

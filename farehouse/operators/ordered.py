@@ -7,22 +7,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def magnitude_band(column: str, steps: int = 256) -> Column:
-    """A band number that never falls as a finite number rises; a band is about 1/``steps`` wide."""
-    return F.expr(f"CAST(signum({column}) * floor(log1p(abs({column})) * {steps}) AS int)")
+from farehouse.scratch import materialize
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], band: Column, amounts: Sequence[str]
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``{amount}_so_far``, the sum up to this row in ``order``, and the group's ``{amount}_total``.
 
-    ``band`` cuts a group into consecutive pieces of that order. Only the bands' subtotals meet in
-    one task. Each band then gets a leading row that carries the sum of all earlier bands, and is
-    added up on its own.
+    Range partitioning cuts the sorted rows into bands of similar size, however their values
+    cluster, and the bands are stored so that they stay fixed. Only their subtotals meet in one task.
+    Each band then gets a leading row that carries the sum of the earlier ones, and is added up alone.
     """
-    banded = rows.withColumns({"_band": band, "_is_carry": F.lit(False)})
+    ranges = rows.repartitionByRange(*group, *order).withColumn("_band", F.spark_partition_id())
+    banded = materialize(ranges).withColumn("_is_carry", F.lit(False))
     subtotals = banded.groupBy(*group, "_band").agg(*[F.sum(name).alias(name) for name in amounts])
     bands = Window.partitionBy(*group).orderBy("_band")
     earlier = bands.rowsBetween(Window.unboundedPreceding, -1)
@@ -31,11 +29,12 @@ def running_totals(
         *group,
         "_band",
         F.lit(True).alias("_is_carry"),
-        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts],
+        *[F.sum(name).over(earlier).alias(name) for name in amounts],
         *[F.sum(name).over(every).alias(f"{name}_total") for name in amounts],
     )
+    # The leading hash lets the sort tell most rows apart without comparing their columns.
     so_far = (
-        Window.partitionBy("_band", *group)
+        Window.partitionBy(F.hash(*group, "_band"), *group, "_band")
         .orderBy(F.desc("_is_carry"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -45,13 +44,13 @@ def running_totals(
     return together.where("NOT _is_carry").drop("_band", "_is_carry")
 
 
-def ranked_values(rows: DataFrame, group: Sequence[str], value: str, steps: int = 256) -> DataFrame:
+def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values with their ``copies``, ``copies_so_far`` and ``copies_total``.
 
     In ascending order, a value's last copy stands at position ``copies_so_far``.
     """
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("copies"))
-    return running_totals(counts, group, [value], magnitude_band(value, steps), ["copies"])
+    return running_totals(counts, group, [value], ["copies"])
 
 
 def percentiles(rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -60,5 +59,5 @@ def percentiles(rows: DataFrame, group: Sequence[str], value: str, percents: Map
         F.expr(f"min(CASE WHEN copies_so_far * 100 >= copies_total * {percent} THEN {value} END) AS {name}")
         for name, percent in percents.items()
     ]
-    ranked = ranked_values(rows, group, value, steps=8)
+    ranked = ranked_values(rows, group, value)
     return ranked.groupBy(*group).agg(F.sum("copies").alias("row_count"), *picks)

@@ -12,7 +12,6 @@ from farehouse.operators.ordered import running_totals
 from farehouse.scratch import materialize
 
 COPIES_PER_CHUNK = 100_000
-BANDS = 4096
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:
@@ -36,13 +35,13 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         .withColumn("_from", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_CHUNK}))"))
         .repartition("_fingerprint", "_from")
     )
-    candidates = materialize(
-        chunks.withColumn("_copy", F.expr(f"explode(sequence(_from, least(_from + {COPIES_PER_CHUNK - 1}, _copies)))"))
+    chunk_end = f"least(_from + {COPIES_PER_CHUNK - 1}, _copies)"
+    candidates = (
+        chunks.withColumn("_copy", F.expr(f"explode(sequence(_from, {chunk_end}))"))
         .withColumns({"_ticket": F.expr(_ticket("_copy")), "_drawn": F.lit(1)})
         .where("_ticket < _cut_off")
     )
-    band = F.expr(f"floor(_ticket / _cut_off * {BANDS})")
-    ranked = running_totals(candidates, strata, ["_ticket", "_fingerprint"], band, ["_drawn"])
+    ranked = running_totals(candidates, strata, ["_ticket", "_fingerprint"], ["_drawn"])
     winners = ranked.where("_drawn_so_far <= _wanted")
     return winners.selectExpr(*rows.columns, "stratum_rows", "stratum_rows / _wanted AS sample_weight")
 

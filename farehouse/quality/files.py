@@ -13,8 +13,7 @@ from farehouse.errors import NoFilesError
 from farehouse.functions.conversions import conversion_sql, finite, quoted
 from farehouse.functions.times import file_month_number, month_number
 from farehouse.operators.conform import union_all
-from farehouse.operators.ordered import magnitude_band, running_totals
-from farehouse.scratch import materialize
+from farehouse.operators.ordered import running_totals
 from farehouse.services import FILE_COLUMNS, Service
 from farehouse.session import in_parallel
 from farehouse.sources import monthly
@@ -109,7 +108,7 @@ def value_drift(staged: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) ->
     )
     pair = ["service", "month", "measure"]
     steps = both_roles.groupBy(*pair, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-    curves = running_totals(materialize(steps), pair, ["value"], magnitude_band("value", 64), ["now", "before"])
+    curves = running_totals(steps, pair, ["value"], ["now", "before"])
     distances = (
         curves.where("now_total > 0 AND before_total > 0")
         .groupBy(*pair, "now_total", "before_total")

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from functools import partial
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,8 @@ from farehouse.errors import FarehouseError
 from farehouse.sources import filesystem
 from farehouse.sources.parquet import standard_timestamps
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session that names none gets a temporary one."""
@@ -50,18 +52,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a measured size and can be read column by column, so later
     joins broadcast it when it is small and shuffle it when it is not.
     """
-    return _store(scratch_folder(rows.sparkSession, "table"), rows)
+    return _store(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+
+
+def loop_tables(spark: SparkSession) -> Store:
+    """Like :func:`materialize`, for the states of a loop. Only the latest two are kept."""
+    folder, turns = scratch_folder(spark, "loop"), cycle(["even", "odd"])
+    return lambda rows: _store(rows, f"{folder}/{next(turns)}")
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function like :func:`materialize` whose tables last only until the block ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Like :func:`materialize`, for tables that last only until the block ends."""
     with temporary_folder(spark) as folder:
-        yield partial(_store, folder)
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def _store(folder: str, rows: DataFrame) -> DataFrame:
-    path = f"{folder}/{uuid.uuid4().hex}"
+def _store(rows: DataFrame, path: str) -> DataFrame:
     with standard_timestamps(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.graphs import chain_heads
 from farehouse.operators.intervals import daily_peaks
 from farehouse.operators.keyed import first_arrivals
-from farehouse.operators.ordered import magnitude_band, percentiles, running_totals
+from farehouse.operators.ordered import percentiles, running_totals
 from farehouse.operators.sampling import stratified_sample
 from farehouse.session import local_frame
 from tests.comparison import as_tuples
@@ -30,13 +30,15 @@ def test_first_arrivals_equal_loading_one_arrival_after_another(spark):
     assert bag(first_arrivals(local_frame(spark, rows, "key int, at int"), ["key"], known, F.col("at"))) == expected
 
 
-def test_running_totals_cross_bands_and_treat_null_as_a_group(spark):
+def test_running_totals_cross_bands_and_treat_null_as_a_group(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     positions = [-1e300, -7.0, -0.001, 0.0, 0.001, 0.002, 3.0, 3.0001, 1e300]
     rows = [(group, position, step) for group in (None, "a") for step, position in enumerate(positions, -3)]
     frame = local_frame(spark, rows, "name string, position double, step int")
-    totals = running_totals(frame, ["name"], ["position"], magnitude_band("position"), ["step"])
+    totals = running_totals(frame, ["name"], ["position"], ["step"])
     expected = {(position, so_far, 9): 2 for position, so_far in zip(positions, accumulate(range(-3, 6)))}
     assert bag(totals, "position", "step_so_far", "step_total") == expected
+    assert len(totals.inputFiles()) > 4
 
 
 def test_percentiles_are_observed_values_at_exact_positions(spark):
