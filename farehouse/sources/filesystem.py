@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded URI of the place that Spark takes ``path`` for."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings, such as a relative path and a URI, name the same place."""
     places = [_resolve(spark, path) for path in (first, second)]
