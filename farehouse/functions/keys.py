@@ -41,3 +41,8 @@ def one_of(columns: Sequence[str], keys: Collection[tuple]) -> Column:
     for position, column in enumerate(columns):
         condition = F.col(column).isin(sorted({key[position] for key in keys})) & condition
     return condition
+
+
+def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
+    """``_fingerprint``, a 64-bit hash of a row's values in which, unlike in the trip key, nulls count too."""
+    return F.expr(f"xxhash64({seed}L, {', '.join(f'isnull({name}), {name}' for name in columns)}) AS _fingerprint")

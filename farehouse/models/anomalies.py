@@ -14,6 +14,7 @@ from farehouse.functions.trips import ROUTE
 from farehouse.operators.keyed import join_per_key
 from farehouse.operators.zones import with_zone
 from farehouse.scratch import materialize
+from farehouse.services import GREEN
 from farehouse.session import in_parallel
 
 # Scores are robust standard deviations. From this score on, a trip is flagged.
@@ -22,7 +23,10 @@ THRESHOLD = 5.0
 IMPOSSIBLE_SCORE = 10.0
 PADDED_SCORE = 5.0
 
-MIN_PEERS = 20
+# A group's norms count as much as those of the next wider group once a trip has this many peers in it.
+PRIOR_PEERS = 5
+# The widest group, which holds every trip.
+EVERYONE = ("everyone",)
 # Logarithms are counted in steps of 1%, within limits that keep the number of steps bounded.
 STEPS = 100
 LOG_LIMIT = 20
@@ -49,14 +53,22 @@ class Measure:
 MEASURES = (
     Measure(
         "fare",
-        "ln(fare)",
-        (("ratecodeid", "year", "distance_band", "duration_band"), ("ratecodeid", "distance_band")),
+        # Per mile, with the flag fall as two miles, so that rides of any length can be compared.
+        "ln(fare) - ln(2 + IF(miles BETWEEN 0 AND 500, miles, 0))",
+        (
+            ("ratecodeid", "year", "distance_band", "duration_band"),
+            ("ratecodeid", "distance_band"),
+            ("distance_band",),
+            EVERYONE,
+        ),
         0.08,
         "overcharge",
         "undercharge",
     ),
-    Measure("distance", "ln(miles)", (ROUTE, ("from_borough", "to_borough")), 0.2, "detour", "distance_too_short"),
-    Measure("pace", "ln(minutes) - ln(miles)", (("distance_band",), ("taxi_type",)), 0.2, "too_slow", "too_fast"),
+    Measure(
+        "distance", "ln(miles)", (ROUTE, ("from_borough", "to_borough"), EVERYONE), 0.2, "detour", "distance_too_short"
+    ),
+    Measure("pace", "ln(minutes) - ln(miles)", (("distance_band",), EVERYONE), 0.2, "too_slow", "too_fast"),
 )
 
 
@@ -70,22 +82,29 @@ class AnomalyModel:
     @classmethod
     def fit(cls, trips: DataFrame, zones: DataFrame) -> AnomalyModel:
         described = _described(trips, zones)
+        spark = trips.sparkSession
+        counted = in_parallel(spark, lambda measure: materialize(_histograms(described, measure)), MEASURES)
+        histograms = dict(zip(MEASURES, counted))
         groups = [(measure, peers) for measure in MEASURES for peers in measure.peers]
-        norms = in_parallel(trips.sparkSession, lambda group: materialize(_norms(described, *group)), groups)
+        norms = in_parallel(spark, lambda group: materialize(_norms(histograms[group[0]], *group)), groups)
         return cls(dict(zip(groups, norms)), zones)
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add each measure's signed deviation, the worst sign as ``anomaly_score``, and its ``reason``.
 
-        A reversal is judged like the charge it takes back. ``reason`` is null unless ``is_anomaly``.
+        Each group's norms are shrunk toward the next wider group's, so a trip without close peers is
+        judged too. A reversal is judged like the charge it takes back. ``reason`` is null unless
+        ``is_anomaly``. Green bills are checked for padding only if the rows carry their ``ehail_fee``.
         """
         rows = _described(trips, self.zones)
         for measure in MEASURES:
-            rows = rows.withColumn(measure.deviation, F.lit(None))
-            for peers in measure.peers:
+            rows = rows.withColumns({"centre": F.lit(None), "spread": F.lit(None)})
+            for peers in reversed(measure.peers):
                 rows = join_per_key(rows, self.norms[measure, peers], peers, "left")
-                closest = F.expr(f"coalesce({measure.deviation}, (log_{measure.name} - centre) / spread)")
-                rows = rows.withColumn(measure.deviation, closest).drop("centre", "spread")
+                shrunk = "coalesce(norm.trust * norm.{0} + (1 - norm.trust) * {0}, norm.{0}, {0})"
+                rows = rows.withColumns({name: F.expr(shrunk.format(name)) for name in ("centre", "spread")})
+                rows = rows.drop("norm")
+            rows = rows.withColumn(measure.deviation, F.expr(f"(log_{measure.name} - centre) / spread"))
         deviations = [measure.deviation for measure in MEASURES]
         reasons = [
             f"WHEN {measure.deviation} THEN '{measure.too_high}' WHEN -{measure.deviation} THEN '{measure.too_low}'"
@@ -108,8 +127,10 @@ def _described(trips: DataFrame, zones: DataFrame) -> DataFrame:
     # Meters routinely leave the congestion surcharge out of the total or out of the items, so only a
     # total above fully itemised charges is a fault.
     items = " + ".join(name if name == "congestion_surcharge" else f"coalesce({name}, 0)" for name in CHARGES)
+    booking = "coalesce(ehail_fee, 0)" if "ehail_fee" in trips.columns else f"IF(taxi_type = '{GREEN.label}', NULL, 0)"
     described = measured.selectExpr(
         "*",
+        "taxi_type IS NOT NULL AS everyone",
         *[f"{measure.value} AS log_{measure.name}" for measure in MEASURES],
         "year(pickup_datetime) AS year",
         "floor(4 * ln(miles)) AS distance_band",
@@ -117,22 +138,28 @@ def _described(trips: DataFrame, zones: DataFrame) -> DataFrame:
         f"""CASE WHEN (minutes > 0 AND minutes <= 24 * 60) IS NOT TRUE THEN 'clock_fault'
                  WHEN (miles > 0 AND miles <= 500) IS NOT TRUE THEN 'odometer_fault'
                  WHEN (fare > 0) IS NOT TRUE THEN 'no_fare'
-                 WHEN abs(total_amount) > abs({items}) + 0.015 THEN 'padded_total' END AS fault""",
+                 WHEN abs(total_amount) > abs({items} + {booking}) + 0.015 THEN 'padded_total' END AS fault""",
         f"IF(fault IS NULL, 0D, IF(fault = 'padded_total', {PADDED_SCORE}D, {IMPOSSIBLE_SCORE}D)) AS fault_score",
     )
     located = with_zone(described, zones, "pickup_location_id", from_borough="borough")
     return with_zone(located, zones, "dropoff_location_id", to_borough="borough")
 
 
-def _norms(described: DataFrame, measure: Measure, peers: tuple[str, ...]) -> DataFrame:
-    """``centre`` and ``spread`` of the peer groups that are large enough, from their histograms."""
+def _histograms(described: DataFrame, measure: Measure) -> DataFrame:
+    """How many trips have each ``step`` of the measure, by all the columns that define its peers."""
     step = F.expr(f"rint(least(greatest(log_{measure.name}, -{LOG_LIMIT}), {LOG_LIMIT}) * {STEPS}) / {STEPS} AS step")
-    counts = described.where(f"log_{measure.name} IS NOT NULL").groupBy(*peers, step).count()
-    groups = counts.groupBy(*peers).agg(
-        F.expr("sum(count) AS size"), F.expr("percentile(step, array(0.25, 0.5, 0.75), count) AS quartiles")
+    columns = dict.fromkeys(name for peers in measure.peers for name in peers)
+    return described.where(f"log_{measure.name} IS NOT NULL").groupBy(*columns, step).count()
+
+
+def _norms(histograms: DataFrame, measure: Measure, peers: tuple[str, ...]) -> DataFrame:
+    """Each peer group's ``norm``: its centre and spread, and the trust that its size gives them."""
+    groups = histograms.groupBy(*peers).agg(
+        F.expr("sum(count) - 1 AS others"), F.expr("percentile(step, array(0.25, 0.5, 0.75), count) AS quartiles")
     )
     spread = f"greatest((quartiles[2] - quartiles[0]) / {NORMAL_IQR}, {measure.least_spread}) AS spread"
-    return groups.where(f"size >= {MIN_PEERS}").selectExpr(*peers, "quartiles[1] AS centre", spread)
+    trust = f"others / (others + {PRIOR_PEERS}) AS trust"
+    return groups.selectExpr(*peers, f"struct(quartiles[1] AS centre, {spread}, {trust}) AS norm")
 
 
 def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -20,8 +20,11 @@ HALF_LIFE_WEEKS = 26
 # had shown nothing special.
 RHYTHM_PRIOR_TRIPS = 30
 SEASON_PRIOR_TRIPS = 300
-# No day counts as more than this multiple of the 90th percentile of its zone's days.
-FREAK_FACTOR = 3
+# A day this many spreads away from its zone's typical day has half a say.
+SURPRISE_SPREADS = 8
+# A change by this factor a year ago is believed by half, a smaller one more and a larger one less,
+# because that is rather an outage or the start of the records than a season.
+SURPRISE_CHANGE = 1.5
 
 
 def forecast_demand(trips: DataFrame, zones: DataFrame, start: date = date(2022, 12, 1), days: int = 28) -> DataFrame:
@@ -36,7 +39,7 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, start: date = date(2022,
     daily = materialize(
         counted.groupBy(F.expr("bigint(pickup_location_id) AS locationid"), day).agg(F.count("*").alias("trips"))
     )
-    history = _without_freak_days(daily.where("day < 0"))
+    history = _robustly_weighted(daily.where("day < 0"))
     horizon = zones.selectExpr("locationid", f"explode(sequence(0, {days - 1})) AS day")
     expected = (
         _with_share_of_week(horizon.withColumn("weekday", F.expr("day % 7")), history)
@@ -51,10 +54,16 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, start: date = date(2022,
     )
 
 
-def _without_freak_days(history: DataFrame) -> DataFrame:
-    """Count a day that is far busier than its zone's other busy days, say from a flood of copies, as less."""
-    limits = history.groupBy("locationid").agg(F.expr(f"{FREAK_FACTOR} * percentile(trips, 0.9) AS limit"))
-    return history.join(limits, "locationid").selectExpr("locationid", "day", "least(trips, limit) AS trips")
+def _robustly_weighted(history: DataFrame) -> DataFrame:
+    """Blend each day with its zone's typical busy day by its Cauchy weight, so that averages over days are robust.
+
+    The weight falls smoothly from 1, so a flood of copies has next to no say and a good day nearly all.
+    """
+    zones = history.groupBy("locationid").agg(F.expr("percentile(trips, array(0.5, 0.9)) AS marks"))
+    norms = zones.selectExpr("locationid", "marks[0] AS typical", "marks[1] - marks[0] + sqrt(marks[0]) AS spread")
+    weight = f"1 / (1 + pow((trips - typical) / ({SURPRISE_SPREADS} * spread), 2))"
+    blended = f"typical + (trips - typical) * {weight} AS trips"
+    return history.join(norms, "locationid").selectExpr("locationid", "day", blended)
 
 
 def _weekly_volume(history: DataFrame, days: int) -> DataFrame:
@@ -65,9 +74,8 @@ def _weekly_volume(history: DataFrame, days: int) -> DataFrame:
         F.expr(f"sum(IF(day BETWEEN {year_ago - LEVEL_DAYS} AND {year_ago - 1}, trips, 0)) AS before"),
         F.expr(f"sum(IF(day BETWEEN {year_ago} AND {year_ago + span - 1}, trips, 0)) * {LEVEL_DAYS} / {span} AS after"),
     )
-    change = f"(after + {SEASON_PRIOR_TRIPS}) / (before + {SEASON_PRIOR_TRIPS})"
-    # A change by half or more is the start of the records or an outage, not a season.
-    return sums.selectExpr(f"7 * recent * IF({change} BETWEEN 1 / 1.5 AND 1.5, {change}, 1)")
+    change = f"ln((after + {SEASON_PRIOR_TRIPS}) / (before + {SEASON_PRIOR_TRIPS}))"
+    return sums.selectExpr(f"7 * recent * exp({change} / (1 + pow({change} / ln({SURPRISE_CHANGE}), 2)))")
 
 
 def _with_share_of_week(horizon: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Chaining trips into plausible shifts, since the records do not say which cab made a trip.
 
-Cabs change hands at 05:00 and 17:00, so a shift's pickups lie within one such half day. A pickup is
-served by the cab of its service that became free last in its zone; failing that, by one from
-elsewhere in the borough; failing that, by a cab that starts its shift.
+A pickup is served by the cab of its service that became free last in its zone; failing that, by one
+from elsewhere in the borough; failing that, by a cab that starts its shift. A shift ends when its cab
+finds no fare for an hour, and a cab that stays busy changes hands every twelve hours from its own start.
 """
 
 from __future__ import annotations
@@ -12,15 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.functions.keys import fingerprint
 from farehouse.functions.money import revenue, sum_amounts
 from farehouse.functions.times import HOUR, MINUTE, duration, slot
-from farehouse.functions.trips import ROUTE, has_usual_duration
+from farehouse.functions.trips import ROUTE, has_possible_duration
 from farehouse.operators.graphs import chain_heads
 from farehouse.operators.intervals import daily_peaks
 from farehouse.operators.ordered import running_totals
 from farehouse.operators.zones import with_zone
 from farehouse.scratch import materialize
 
+LONGEST_SHIFT = 12 * HOUR
+# The time that one task sweeps for hand-overs. It has no effect on the result.
+SWEEP = 24 * HOUR
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -36,23 +41,29 @@ REACHES = (Reach(*ROUTE, 1, 60), Reach("pickup_borough", "dropoff_borough", 10,
 
 
 def chain_rides(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each ride of 1 to 180 minutes once, net of copies and reversals, with the number of its ``shift``."""
+    """Each ride once, without exact copies and net of reversals, with its ``cab`` and that cab's ``shift``.
+
+    A ride whose clock gives no possible duration cannot be placed. It is not ``chained`` and has a cab to itself.
+    """
     identity = ["taxi_type", "code_trip", "pickup_datetime", "dropoff_datetime", *ROUTE]
-    rides = trips.where(has_usual_duration()).groupBy(*identity).agg(revenue())
-    rides = with_zone(rides, zones, "pickup_location_id", pickup_borough="borough")
+    bills = trips.select(*identity, "total_amount", fingerprint(trips.columns)).distinct()
+    rides = with_zone(bills.groupBy(*identity).agg(revenue()), zones, "pickup_location_id", pickup_borough="borough")
     rides = with_zone(rides, zones, "dropoff_location_id", dropoff_borough="borough")
-    half_day = slot("pickup_datetime - INTERVAL 5 HOURS", 12 * HOUR)
     # The numbers are arbitrary, and are fixed by storing them before anything refers to them.
-    rides = materialize(rides.withColumns({"half_day": half_day, "node": F.monotonically_increasing_id()}))
+    numbers = {"chained": has_possible_duration().eqNullSafe(True), "node": F.monotonically_increasing_id()}
+    rides = materialize(rides.withColumns(numbers))
 
-    links, freed, waiting = None, rides, rides
+    timed = rides.where("chained")
+    links, freed, waiting = None, timed, timed
     for reach in REACHES:
         found = materialize(_hand_over(freed, waiting, reach))
         links = found if links is None else links.unionByName(found)
-        freed = rides.join(links.selectExpr("before AS node"), "node", "left_anti")
-        waiting = rides.join(links, "node", "left_anti")
-    chained = rides.join(chain_heads(links), "node", "left")
-    return chained.selectExpr(*identity, "revenue", "coalesce(head, node) AS shift")
+        freed = timed.join(links.selectExpr("before AS node"), "node", "left_anti")
+        waiting = timed.join(links, "node", "left_anti")
+    starts = chain_heads(links).join(timed.selectExpr("node AS head", "pickup_datetime AS since"), "head")
+    shift = f"coalesce((unix_micros(pickup_datetime) - unix_micros(since)) div {LONGEST_SHIFT}, 0) AS shift"
+    placed = rides.join(starts, "node", "left")
+    return placed.selectExpr(*identity, "revenue", "chained", "coalesce(head, node) AS cab", shift)
 
 
 def _hand_over(freed: DataFrame, waiting: DataFrame, reach: Reach) -> DataFrame:
@@ -60,48 +71,59 @@ def _hand_over(freed: DataFrame, waiting: DataFrame, reach: Reach) -> DataFrame:
 
     Free cabs form a stack, and matching them with pickups is matching brackets: count +1 for a free
     cab and -1 for a pickup, and a pickup belongs to the latest cab at its level. That takes a running
-    total and a lag, and no candidate pairs.
+    total and a lag, and no candidate pairs. A cab that is still waiting when a sweep ends is also shown
+    to the next one.
     """
-    shared = ["taxi_type", "half_day", "code_trip", "node"]
+    shared = ["taxi_type", "code_trip", "node"]
     ready = f"dropoff_datetime + INTERVAL {reach.least_minutes} MINUTES"
     events = freed.selectExpr(*shared, f"{reach.dropoff_area} AS area", f"{ready} AS at", "1 AS step").unionByName(
         waiting.selectExpr(*shared, f"{reach.pickup_area} AS area", "pickup_datetime AS at", "-1 AS step")
     )
-    stand, order = ["half_day", "area", "taxi_type"], ["at", F.desc("step"), "code_trip"]
+    stand, order = ["area", "taxi_type"], ["at", F.desc("step"), "code_trip", "node"]
     stacked = running_totals(events.where("area IS NOT NULL"), stand, order, ["step"])
-    level = Window.partitionBy(*stand, F.expr("step_so_far - least(step, 0)")).orderBy(*order)
-    paired = stacked.withColumns({"before": F.lag("node").over(level), "since": F.lag("at").over(level)})
     patience = reach.most_minutes - reach.least_minutes
+    gives_up = f"at + IF(step = 1, {patience}, 0) * INTERVAL 1 MINUTE"
+    swept = stacked.withColumn("sweep", F.explode(F.sequence(slot("at", SWEEP), slot(gives_up, SWEEP))))
+    level = Window.partitionBy("sweep", *stand, F.expr("step_so_far - least(step, 0)")).orderBy(*order)
+    paired = swept.withColumns({"before": F.lag("node").over(level), "since": F.lag("at").over(level)})
     return paired.where(f"step = -1 AND at <= since + INTERVAL {patience} MINUTES").select("node", "before")
 
 
 def cab_shifts(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per shift, named by the key of its first trip, with its occupied and empty time."""
-    shifts = chain_rides(trips, zones).groupBy("taxi_type", "shift").agg(
-        F.min_by("code_trip", "pickup_datetime").alias("shift_id"),
+    """One row per shift, named by the key of its first trip, with its occupied and empty time.
+
+    Each ride that is not ``chained`` is a row without an end, so trips and revenue add up to all rides.
+    """
+    shifts = chain_rides(trips, zones).groupBy("taxi_type", "cab", "shift").agg(
+        F.min_by("code_trip", F.struct("pickup_datetime")).alias("shift_id"),
         F.min("pickup_datetime").alias("shift_start"),
-        F.max("dropoff_datetime").alias("shift_end"),
+        F.max(F.when(F.col("chained"), F.col("dropoff_datetime"))).alias("shift_end"),
         F.count("*").alias("trips"),
         sum_amounts("revenue").alias("revenue"),
-        F.sum(duration()).alias("occupied"),
+        F.sum(F.when(F.col("chained"), duration())).alias("occupied"),
+        F.every("chained").alias("chained"),
     )
     timed = shifts.selectExpr(
         "*",
         f"occupied / {MINUTE} AS occupied_minutes",
         f"(unix_micros(shift_end) - unix_micros(shift_start) - occupied) / {MINUTE} AS empty_minutes",
     )
-    return timed.drop("shift", "occupied")
+    return timed.drop("cab", "shift", "occupied")
 
 
 def daily_fleet(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per service and day, the most cabs on shift at once, and the work of the shifts that began that day."""
+    """Per service and day, the most cabs on shift at once, and the work of the shifts that began that day.
+
+    ``unchained_trips`` are the day's rides that no shift could take; those without a pickup time have a null day.
+    """
     shifts = materialize(cab_shifts(trips, zones))
     work = shifts.groupBy("taxi_type", F.to_date("shift_start").alias("day")).agg(
-        F.expr("count(*) AS shifts"),
-        F.expr("sum(trips) AS trips"),
+        F.expr("count_if(chained) AS shifts"),
+        F.expr("sum(IF(chained, trips, 0)) AS trips"),
+        F.expr("count_if(NOT chained) AS unchained_trips"),
         F.expr("sum(occupied_minutes) / 60 AS occupied_hours"),
         F.expr("sum(empty_minutes) / 60 AS empty_hours"),
     )
-    days = daily_peaks(shifts, ["taxi_type"], "shift_start", "shift_end").join(work, ["taxi_type", "day"], "left")
+    days = daily_peaks(shifts, ["taxi_type"], "shift_start", "shift_end").join(work, ["taxi_type", "day"], "full")
     named = days.fillna(0).withColumnsRenamed({"day": "shift_date", "peak": "cabs_needed"})
     return named.withColumn("empty_share", F.expr("try_divide(empty_hours, occupied_hours + empty_hours)"))

@@ -3,12 +3,11 @@ WITH lagged AS (
     SELECT taxi_type, pickup_month, date_diff('month', pickup_month, file) AS lag,
            date_diff('month', pickup_month, max(file) OVER (PARTITION BY taxi_type)) AS age
     FROM (SELECT taxi_type, pickup_month, make_date(file_year, file_month, 1) AS file FROM trips)
-    QUALIFY pickup_month >= min(file) OVER (PARTITION BY taxi_type) AND lag BETWEEN 0 AND 12
+    QUALIFY pickup_month >= min(file) OVER (PARTITION BY taxi_type) AND lag >= 0
 ),
 factors AS (
     SELECT taxi_type, step, count(*) FILTER (lag <= step) / nullif(count(*) FILTER (lag < step), 0) AS factor
-    FROM (SELECT *, unnest(range(1, 13)) AS step FROM lagged)
-    WHERE age >= step
+    FROM (SELECT *, unnest(range(1, age + 1)) AS step FROM lagged)
     GROUP BY ALL
 ),
 months AS (

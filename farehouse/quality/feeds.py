@@ -24,13 +24,13 @@ def late_arrivals(trips: DataFrame) -> DataFrame:
     return lags.withColumn("cumulative_share", arrived / F.sum("trips").over(month))
 
 
-def expected_late_trips(trips: DataFrame, longest_lag: int = 12) -> DataFrame:
+def expected_late_trips(trips: DataFrame) -> DataFrame:
     """How many trips each published month will have once its late rows are in, by the chain-ladder method.
 
     ``trips`` are fact rows with their ``file_year`` and ``file_month``. Older months show by what
     factor a count grows from one month of lag to the next, and a younger month is grown by the
-    factors it has yet to go through. Pickups after their file's month or more than ``longest_lag``
-    months before it are taken for wrong clocks.
+    factors it has yet to go through. A row counts however late it comes. Only pickups after their
+    file's month, or before the first month ever published, are taken for wrong clocks.
     """
     cells = materialize(
         trips.groupBy("taxi_type", file_month_number().alias("file"), month_number("pickup_datetime").alias("month"))
@@ -38,8 +38,8 @@ def expected_late_trips(trips: DataFrame, longest_lag: int = 12) -> DataFrame:
         .withColumn("lag", F.expr("file - month"))
     )
     published = cells.groupBy("taxi_type").agg(F.min("file").alias("oldest"), F.max("file").alias("newest"))
-    seen = cells.join(published, "taxi_type").where(f"month >= oldest AND lag BETWEEN 0 AND {longest_lag}")
-    aged = seen.withColumn("age", F.expr(f"least(newest - month, {longest_lag})"))
+    seen = cells.join(published, "taxi_type").where("month >= oldest AND lag >= 0")
+    aged = seen.withColumn("age", F.expr("newest - month"))
 
     steps = aged.withColumn("step", F.expr("explode(sequence(lag, age))")).groupBy("taxi_type", "step")
     factors = steps.agg(F.expr("try_divide(sum(count), sum(IF(lag < step, count, 0))) AS factor"))

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from farehouse.models.anomalies import score_trips
 from farehouse.models.duration import backtest_durations
 from farehouse.models.forecast import forecast_demand
-from farehouse.models.shifts import daily_fleet
+from farehouse.models.shifts import cab_shifts, daily_fleet
 from farehouse.models.tariff import fit_tariffs
 from farehouse.models.tips import backtest_tips
 from farehouse.models.zone_profiles import cluster_zones
 from farehouse.plans.models import queries
+from farehouse.reports.demand import peak_concurrency
+from farehouse.services import YELLOW
+from farehouse.session import local_frame
 from farehouse.sources.dataset import Dataset
 from tests.comparison import as_tuples, over_trips
 from tests.samples import START, bag, facts, staged, trip, values, zone_frame
@@ -102,6 +105,17 @@ def test_one_freak_day_does_not_distort_the_forecast(spark):
     assert set(values(forecast, "forecast_trips")) == {3.0}
 
 
+def test_the_season_fades_smoothly_as_last_years_change_grows(spark):
+    def forecast(daily_after):
+        volumes = dict.fromkeys([*range(-392, -364), *range(-28, 0)], 100) | dict.fromkeys(range(-364, -336), daily_after)
+        days = [datetime(2022, 12, 1) + timedelta(days=day) for day, count in volumes.items() for _ in range(count)]
+        trips = local_frame(spark, [(74, day) for day in days], "pickup_location_id int, pickup_datetime timestamp")
+        return max(values(forecast_demand(trips, zone_frame(spark)), "forecast_trips"))
+
+    below_a_half, above_a_half = forecast(154), forecast(157)
+    assert below_a_half > 110 and abs(above_a_half - below_a_half) <= 1
+
+
 def test_later_pickups_never_affect_the_forecast(spark):
     history = [trip(pickup=datetime(2022, 11, day)) for day in range(1, 31)] * 3
     surge = [trip(pickup=datetime(2022, 12, 1), pulocationid=zone) for zone in (74, 75)] * 50
@@ -140,8 +154,10 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reasons(spark):
     rng = random.Random(4)
     normal = [metered(n, rng.uniform(2.2, 3.4), rng.uniform(11, 19), rng.choice([1, 1, -1])) for n in range(400)]
     normal.append(metered(0, 2.5, 15, congestion_surcharge=2.4))
+    normal.append(metered(0, 2.5, 15, congestion_surcharge=0.0, ehail_fee=1.95, total_amount=14.45))
+    normal.append(metered(0, 2.5, 15, ratecodeid=4))
     planted = {
-        "overcharge": metered(0, 2.5, 15, factor=3),
+        "overcharge": metered(0, 2.5, 15, factor=3, ratecodeid=6),
         "undercharge": metered(0, 2.5, 15, factor=0.2),
         "detour": metered(0, 20.0, 100),
         "too_fast": metered(0, 3.0, 1, factor=1.4),
@@ -150,10 +166,17 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reasons(spark):
         "padded_total": metered(0, 2.5, 15, total_amount=50.0, congestion_surcharge=0.0),
     }
     marked = [row | {"vendorid": 100 + number} for number, row in enumerate(planted.values())]
-    scores = score_trips(facts(spark, normal + marked), zone_frame(spark)).orderBy("vendor_id").collect()
+    trips = facts(spark, normal + marked, keep=["ehail_fee"])
+    scores = score_trips(trips, zone_frame(spark)).orderBy("vendor_id").collect()
     assert [row.reason for row in scores] == [None] * len(normal) + list(planted)
 
 
+def test_without_its_booking_fee_no_green_bill_is_called_padded(spark):
+    padded = [trip(total_amount=50.0, congestion_surcharge=0.0)]
+    scores = score_trips(facts(spark, padded).union(facts(spark, padded, YELLOW)), zone_frame(spark))
+    assert bag(scores, "taxi_type", "reason") == {("Green", None): 1, ("Yellow", "padded_total"): 1}
+
+
 def test_every_trip_gets_one_finite_anomaly_score(spark, data_dir):
     scores = queries.trip_anomaly_scores(spark, data_dir).select("code_trip", "anomaly_score").collect()
     assert Counter(row[:1] for row in scores) == Counter(over_trips(data_dir, "SELECT code_trip FROM trips"))
@@ -166,13 +189,12 @@ def dispatch(rides: list[tuple]) -> dict[int, int]:
     for reach, least in ((0, timedelta(minutes=1)), (1, timedelta(minutes=10))):
         events, taken = [], set(previous.values())
         for number, (service, key, pickup, dropoff, origins, destinations) in enumerate(rides):
-            half_day = (pickup - datetime(1970, 1, 1, 5)) // timedelta(hours=12)
             if number not in taken:
-                events.append((dropoff + least, False, key, number, (service, half_day, destinations[reach])))
+                events.append((dropoff + least, False, key, number, (service, destinations[reach])))
             if number not in previous:
-                events.append((pickup, True, key, number, (service, half_day, origins[reach])))
+                events.append((pickup, True, key, number, (service, origins[reach])))
         free = defaultdict(list)
-        for at, is_pickup, _, number, stand in sorted(event for event in events if event[4][2] is not None):
+        for at, is_pickup, _, number, stand in sorted(event for event in events if event[4][1] is not None):
             if not is_pickup:
                 free[stand].append(number)
             elif free[stand] and at - rides[free[stand][-1]][3] <= timedelta(hours=1):
@@ -188,17 +210,19 @@ def test_shifts_equal_dispatching_cab_by_cab(spark, data_dir):
            FROM trips
            LEFT JOIN zone_lookup p ON p.locationid = pickup_location_id
            LEFT JOIN zone_lookup d ON d.locationid = dropoff_location_id
-           WHERE seconds BETWEEN 60 AND 10800""",
+           WHERE seconds > 0 AND seconds <= 86400""",
     )
     previous = dispatch(rides)
     following = {before: after for after, before in previous.items()}
     expected = Counter()
     for first in set(range(len(rides))) - set(previous):
-        last, count = first, 1
-        while last in following:
-            last, count = following[last], count + 1
-        expected[(*rides[first][:3], rides[last][3], count)] += 1
-    shifts = as_tuples(queries.fleet_shift_chains(spark, data_dir))
+        chain, parts = [first], defaultdict(list)
+        while chain[-1] in following:
+            chain.append(following[chain[-1]])
+        for number in chain:
+            parts[(rides[number][2] - rides[first][2]) // timedelta(hours=12)].append(rides[number])
+        expected.update((*part[0][:3], part[-1][3], len(part)) for part in parts.values())
+    shifts = as_tuples(queries.fleet_shift_chains(spark, data_dir).where("chained"))
     assert previous and Counter(shift[:5] for shift in shifts) == expected
 
 
@@ -208,3 +232,21 @@ def test_the_fleet_is_the_most_shifts_at_once(spark):
     fleet = daily_fleet(facts(spark, trips), zone_frame(spark))
     day = fleet.select("cabs_needed", "shifts", "trips", "occupied_hours", F.col("empty_hours") * 60).first()
     assert day == pytest.approx((1, 3, 4, 1.0, 10.0))
+
+
+def test_a_shift_crosses_any_time_of_day_and_ends_twelve_hours_after_its_own_start(spark):
+    around_the_clock = [trip(5 + 25 * number, dolocationid=74) for number in range(60)]
+    shifts = cab_shifts(facts(spark, around_the_clock), zone_frame(spark))
+    assert [row.trips for row in shifts.orderBy("shift_start").collect()] == [29, 29, 2]
+
+
+def test_every_ride_is_billed_once_even_if_it_cannot_be_chained(spark):
+    trips = [trip(), trip(), trip(300), trip(300, total_amount=-12.0), trip(pickup=None, total_amount=5.0)]
+    shifts = cab_shifts(facts(spark, trips), zone_frame(spark))
+    assert bag(shifts, "chained", "trips", "revenue") == {(True, 1, 12): 1, (True, 1, 0): 1, (False, 1, 5): 1}
+
+
+def test_the_fleet_is_never_smaller_than_the_trips_under_way(spark, data_root):
+    data = Dataset(spark, f"{data_root}/sf0.01")
+    fleet = {(row.taxi_type, row.shift_date): row.cabs_needed for row in daily_fleet(data.trips(), data.zones()).collect()}
+    assert all(fleet[row.taxi_type, row.trip_date] >= row.peak_trips for row in peak_concurrency(data.trips()).collect())
