@@ -89,7 +89,9 @@ class _Graph:
                 "own_tie": F.sum(F.expr("IF(destination = community, tie, 0)")).over(mover),
             }
         )
-        gain = f"2 * (tie - own_tie - size * (new_volume - volume + size) / {self.total}) / {self.total}"
+        # A node leaves its ties to its community behind. A community takes its inner links along.
+        lost = "own_tie" if unit == "node" else "0"
+        gain = f"2 * (tie - {lost} - size * (new_volume - volume + size) / {self.total}) / {self.total}"
         # Two communities that want each other would swap, so one may only join a smaller id.
         moves = weighed.where("destination != community" if unit == "node" else "destination < community")
         best = moves.groupBy("mover").agg(F.expr(f"max(struct({gain} AS gain, destination)) AS best"))

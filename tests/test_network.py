@@ -81,3 +81,28 @@ def test_two_cliques_are_found_from_a_start_of_single_nodes(spark):
     edges = local_frame(spark, [*cliques, (3, 4, 1)], "source bigint, target bigint, weight bigint")
     members, _ = find_communities(edges, spark.range(8).selectExpr("id AS node", "id AS community"))
     assert bag(members, "node", "community") == {(node, node // 4 * 4): 1 for node in range(8)}
+
+
+def test_a_union_keeps_the_inner_links_of_both_communities(spark):
+    links = [(1, 2, 10), (3, 4, 10), (1, 3, 4), (2, 4, 4), (5, 6, 100)]
+    edges = local_frame(spark, links, "source bigint, target bigint, weight bigint")
+    members, _ = find_communities(edges, spark.range(1, 7).selectExpr("id AS node", "(id + 1) div 2 AS community"))
+    assert dict(members.select("node", "community").collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5}
+
+
+@pytest.mark.parametrize("shape", ["ring of triangles", "random"])
+def test_no_move_or_union_is_left_in_other_graphs(spark, shape):
+    pairs = [(node, (node + 1) % 30) for node in range(30)] + [(node, node + 2) for node in range(0, 30, 3)]
+    if shape == "random":
+        pairs += [(a, b) for a, b in np.random.default_rng(1).integers(30, size=(8, 2)).tolist() if a != b]
+    edges = local_frame(spark, [(*pair, 1) for pair in pairs], "source bigint, target bigint, weight bigint")
+    members, modularity = find_communities(edges, spark.range(30).selectExpr("id AS node", "id div 3 AS community"))
+    links = np.zeros((30, 30))
+    np.add.at(links, tuple(zip(*pairs)), 1)
+    links += links.T
+    surplus = (links - np.outer(links.sum(0), links.sum(0)) / links.sum()) / links.sum()
+    groups = np.eye(30)[[row.community for row in members.orderBy("node").collect()]]
+    between, pull = groups.T @ surplus @ groups, (surplus - np.diag(surplus.diagonal())) @ groups
+    assert modularity == pytest.approx(between.trace())
+    assert 2 * (between - np.diag(between.diagonal())).max() <= 0.001
+    assert 2 * (pull.max(axis=1) - (pull * groups).sum(axis=1)).max() <= 0.001
