@@ -40,23 +40,34 @@ def first_arrivals(
     This equals loading the arrivals one after another, each adding only keys that are new, but
     takes one pass. Rows that arrive together under one key all stay.
 
-    Only the keys of ``known`` are read, and the whole rows meet just the keys that came more than
-    once. If ``store`` materializes those keys, Spark knows their size, and spares the rows their
-    shuffle whenever the keys can be broadcast.
+    Only the keys of ``known`` are read, and only those that ``rows`` have too go on. The whole rows
+    meet just the keys that came more than once or, if most are known, just the new ones. If ``store``
+    materializes those keys, Spark knows their size, and spares the history and the rows their shuffle
+    whenever the keys can be broadcast.
     """
-    store = store or (lambda contested: contested)
     if arrival is None:
-        return rows if known is None else join_per_key(rows, store(_shared_keys(rows, known, keys)), keys, "left_anti")
-    order = arrival.cast("bigint")
-    sightings = rows.select(*keys, order.alias("_first"))
+        return rows if known is None else _unknown_rows(rows, known, keys, store)
+    store, order = store or (lambda unstored: unstored), arrival.cast("bigint")
+    spans = rows.groupBy(*keys).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
     if known is not None:
-        sightings = sightings.unionByName(known.select(*keys, F.lit(BEFORE_ALL).alias("_first")))
-    spans = sightings.groupBy(*keys).agg(F.min("_first").alias("_first"), F.max("_first").alias("_last"))
-    contested = store(spans.where("_first < _last").drop("_last"))
-    return join_per_key(rows, contested, keys, "left_anti", also=order > F.col("_first"))
+        spans = store(spans)
+        earlier = shared_keys(spans, known, keys).withColumn("_first", F.lit(BEFORE_ALL))
+        repeated = spans.where("_first < _last").drop("_last")
+        contested = repeated.unionByName(earlier).groupBy(*keys).agg(F.min("_first").alias("_first"))
+    else:
+        contested = spans.where("_first < _last").drop("_last")
+    return join_per_key(rows, store(contested), keys, "left_anti", also=order > F.col("_first"))
 
 
-def _shared_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _unknown_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str], store: Store | None) -> DataFrame:
+    shared = shared_keys(rows, known, keys)
+    if store and 2 * (shared := store(shared)).count() > rows.count():
+        new = store(join_per_key(rows.select(*keys), shared, keys, "left_anti").distinct())
+        return join_per_key(rows, new, keys, "left_semi")
+    return join_per_key(rows, shared, keys, "left_anti")
+
+
+def shared_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that both have. ``known`` is not shuffled if the keys of ``rows`` can be broadcast."""
     return join_per_key(known.select(*keys), rows.select(*keys).distinct(), keys, "left_semi").distinct()
 

@@ -19,12 +19,12 @@ from farehouse.functions.keys import one_of
 from farehouse.functions.money import cents, revenue
 from farehouse.functions.times import trip_partition
 from farehouse.operators.conform import FACT_COLUMNS, IDENTITY_COLUMNS
-from farehouse.operators.keyed import best_per_key, first_arrivals, join_per_key
+from farehouse.operators.keyed import best_per_key, first_arrivals, join_per_key, shared_keys
 from farehouse.scratch import temporary_tables
 from farehouse.session import ddl, local_frame
 from farehouse.sources import filesystem
 from farehouse.warehouse.rewrites import Rewrites
-from farehouse.warehouse.table import ParquetTable
+from farehouse.warehouse.table import UNMARKED, ParquetTable
 
 KEY = ["code_trip"]
 LOAD_PARTITIONS = {"taxi_type": "string", "trip_month": "int"}
@@ -81,6 +81,7 @@ class FactTable:
 
     def read_partitioned(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``loads``, by default all, with ``load_id`` and ``trip_month`` to prune by."""
+        self.rewrites.require_finished()
         columns = self.columns | PARTITIONS
         folders = [self.load_folder(load_id).path for load_id in (self.loads() if loads is None else loads)]
         if not folders:
@@ -96,15 +97,26 @@ class FactTable:
         """The rows of ``batch`` whose trip the table lacks, as often as they occur. Writes nothing."""
         return first_arrivals(batch, match.columns, self._compared_rows(batch, match))
 
-    def append(self, rows: DataFrame) -> int:
-        """Add all of ``rows`` or, on failure, none. Returns the number of the load."""
+    def append(self, rows: DataFrame, commit: bool = True) -> int:
+        """Add all of ``rows`` or, on failure, none. Returns the number of the load.
+
+        Without ``commit`` the load can be read by its number but stays unfinished until :meth:`commit`.
+        """
         load_id = max(self.loads(), default=0) + 1
         folder = self.load_folder(load_id)
-        folder.replace(folder.clustered(rows.select(*self.columns, trip_partition())))
+        folder.replace(folder.clustered(rows.select(*self.columns, trip_partition())), **({} if commit else UNMARKED))
         return load_id
 
+    def commit(self, load_id: int) -> None:
+        self.load_folder(load_id).mark_complete()
+
     def append_new(
-        self, batch: DataFrame, match: Match = Match.KEY, deduplicate: bool = False, arrival: Column | None = None
+        self,
+        batch: DataFrame,
+        match: Match = Match.KEY,
+        deduplicate: bool = False,
+        arrival: Column | None = None,
+        commit: bool = True,
     ) -> int:
         """Append the trips that the table lacks, so that loading a batch again adds nothing.
 
@@ -114,7 +126,7 @@ class FactTable:
         self.rewrites.finish_all()
         with temporary_tables(self.spark) as store:
             rows = first_arrivals(batch, match.columns, self._compared_rows(batch, match), arrival, store)
-            return self.append(one_row_per_trip(rows, match.columns) if deduplicate else rows)
+            return self.append(one_row_per_trip(rows, match.columns) if deduplicate else rows, commit)
 
     def merge(self, batch: DataFrame) -> None:
         """Replace the rows of every key in ``batch`` with the batch's rows, and insert new keys.
@@ -139,6 +151,21 @@ class FactTable:
                 self.rewrites.run(f"merge-{uuid.uuid4().hex}", corrected, touched)
             self.append(join_per_key(batch, homes, KEY, "left_anti"))
 
+    def remove(self, rows: DataFrame) -> None:
+        """Remove the stored rows that equal one of the fact ``rows``. Only rows whose key both have are compared."""
+        self.rewrites.finish_all()
+        stored = self.read_partitioned()
+        with temporary_tables(self.spark) as store:
+            keys = store(shared_keys(stored, rows, KEY))
+            if keys.isEmpty():
+                return
+            unwanted = store(join_per_key(rows.select(*FACT_COLUMNS), keys, KEY, "left_semi").distinct())
+            places = join_per_key(stored, unwanted, list(FACT_COLUMNS), "left_semi").select(*PARTITIONS).distinct()
+            if touched := [tuple(place) for place in places.collect()]:
+                folders = stored.where(one_of(list(PARTITIONS), touched))
+                kept = join_per_key(folders, unwanted, list(FACT_COLUMNS), "left_anti")
+                self.rewrites.run(f"remove-{uuid.uuid4().hex}", kept, touched)
+
     def load_history(self) -> DataFrame:
         """What each load holds of each service: its rows, their revenue and the span of their pickups."""
         loads = self.read_partitioned().groupBy("load_id", "taxi_type")

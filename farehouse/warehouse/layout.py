@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from farehouse.errors import InvalidRequestError
 from farehouse.services import SERVICES, Service, parse_service
-from farehouse.session import use_utc
+from farehouse.session import in_parallel, use_utc
+from farehouse.sources import filesystem
 from farehouse.warehouse.fact import FactTable
 from farehouse.warehouse.staging import StagingTable
 from farehouse.warehouse.table import ParquetTable
@@ -43,6 +45,17 @@ class Warehouse:
     def table(self, name: str, partitions: Mapping[str, str] | None = None) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{name}", partitions)
 
+    @contextmanager
+    def draft(self) -> Iterator[Warehouse]:
+        """A hidden, empty warehouse in which to prepare new versions of tables. It goes when the block ends."""
+        with filesystem.work_folder(self.spark, self.root) as folder:
+            yield type(self)(self.spark, folder)
+
+    def take_over(self, draft: Warehouse) -> None:
+        """Make each table of the draft the current one."""
+        names = list(filesystem.names(self.spark, draft.root))
+        in_parallel(self.spark, lambda name: self.table(name).take_over(f"{draft.root}/{name}"), names)
+
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream that feeds table ``name`` records its progress."""
         return f"{self.root}/_streams/{name}"

@@ -63,11 +63,22 @@ class LoadResult:
     appended_rows: int = 0
 
 
-def staged_trips(warehouse: Warehouse) -> DataFrame:
-    """The rows of all staging tables as fact rows. An absent or half-written table gives none."""
+class StaleTablesError(FarehouseError):
+    """A load is committed, as ``result`` describes, but staging and the dimensions could not follow it."""
+
+    def __init__(self, result: LoadResult):
+        super().__init__("the trips are loaded, but staging and the dimensions are not current; run the load again")
+        self.result = result
+
+
+def staged_trips(warehouse: Warehouse, instead: StagingTable | None = None) -> DataFrame:
+    """The rows of all staging tables as fact rows. An absent or half-written table gives none.
+
+    ``instead`` stands in for the table of its service.
+    """
     frames = []
     for service in SERVICES:
-        table = warehouse.staging(service)
+        table = instead if instead and instead.service == service else warehouse.staging(service)
         if table.is_complete():
             frames.append(fact_rows(table.read(service.staged_columns), service))
         elif filesystem.exists(warehouse.spark, table.path):
@@ -91,20 +102,29 @@ def load_year(
 ) -> LoadResult:
     """Bring one year of one service from ``source`` into the warehouse.
 
-    Bad arguments raise ``InvalidRequestError`` before anything is written. If no month can be
-    loaded, ``NoFilesError`` is raised and every table stays as it was.
+    Bad arguments raise ``InvalidRequestError`` before anything is written, and a year without a usable
+    month raises ``NoFilesError``. Staging and the dimensions are prepared aside and become current only
+    once the fact load is committed, so any failure but ``StaleTablesError`` leaves every table as it was.
     """
     spark, raw_zone = warehouse.spark, warehouse.raw_zone
     service, year = parse_service(service), parse_year(year)
     landed = retry.run("landing", lambda: land_year(spark, service, year, source, raw_zone, skip_unchanged=True))
     if not landed.files:
         raise NoFilesError(f"{source} has no readable January file for {service.name} {year}")
-    staged = retry.run("staging", lambda: stage_files(warehouse.staging(service), landed.files))
-    retry.run("rebuilding the dimensions", lambda: rebuild_dimensions(warehouse, zones))
-    load_id = retry.run("loading the fact table", lambda: load_fact(warehouse, match))
-    appended = retry.run("counting the new rows", lambda: warehouse.fact.read([load_id]).count())
-    log.info("load %d appended %d rows", load_id, appended)
-    return LoadResult(staged.files_loaded, staged.row_count, appended)
+    with warehouse.draft() as draft:
+        staging, fact = draft.staging(service), warehouse.fact
+        staged = retry.run("staging", lambda: stage_files(staging, landed.files))
+        retry.run("rebuilding the dimensions", lambda: rebuild_dimensions(draft, zones))
+        load_id = retry.run("loading", lambda: fact.append_new(staged_trips(warehouse, staging), match, commit=False))
+        appended = retry.run("counting the new rows", lambda: fact.read([load_id]).count())
+        retry.run("committing", lambda: fact.commit(load_id))
+        log.info("load %d appended %d rows", load_id, appended)
+        result = LoadResult(staged.files_loaded, staged.row_count, appended)
+        try:
+            warehouse.take_over(draft)
+        except Exception as error:
+            raise StaleTablesError(result) from error
+    return result
 
 
 def backfill(warehouse: Warehouse) -> list[MonthlyFile]:

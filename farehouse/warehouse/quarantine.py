@@ -32,10 +32,12 @@ def load_validated(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) ->
     """Append new usable trips to the fact table and the others, whole, to the quarantine.
 
     Each table skips the keys it already has, so a run that reached only one of them can be repeated.
+    A row that the fact table holds, say because its zone has been listed since, leaves the quarantine.
     """
     judged = with_rejection_reason(trips, zones)
     parts = {"reason IS NULL": warehouse.fact, "reason IS NOT NULL": warehouse.quarantine}
     in_parallel(warehouse.spark, lambda condition: parts[condition].append_new(judged.where(condition)), parts)
+    warehouse.quarantine.remove(warehouse.fact.read())
 
 
 def validation_outcomes(warehouse: Warehouse) -> DataFrame:

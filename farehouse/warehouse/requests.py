@@ -11,7 +11,7 @@ from farehouse.errors import InvalidRequestError, NoFilesError
 from farehouse.services import parse_service, parse_year
 from farehouse.session import local_frame
 from farehouse.warehouse.layout import Warehouse
-from farehouse.warehouse.load import DEFAULT_SERVICE, DEFAULT_YEAR, LoadResult, Retry, load_year
+from farehouse.warehouse.load import DEFAULT_SERVICE, DEFAULT_YEAR, LoadResult, Retry, StaleTablesError, load_year
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +28,8 @@ def run_requests(
 
     A request's ``service_arg`` and ``year_arg`` are text as typed, null for the default. Its
     status is ``loaded``, ``rejected`` (bad arguments), ``no_files``, or ``failed`` if a step kept
-    failing. No request stops the later ones. Each is a Spark run that depends on the one before,
-    so the queue is read one request at a time.
+    failing. Only a loaded request changes a table, and none stops the later ones. Each is a Spark
+    run that depends on the one before, so the queue is read one request at a time.
     """
 
     def handle(request: Row) -> tuple[str | None, int | None, str, LoadResult]:
@@ -44,6 +44,9 @@ def run_requests(
         except NoFilesError as error:
             log.warning("request %s has nothing to load: %s", request.request_id, error)
             return service.name, year, "no_files", LoadResult()
+        except StaleTablesError as error:
+            log.exception("request %s is loaded but has to be run again", request.request_id)
+            return service.name, year, "loaded", error.result
         except Exception:
             log.exception("request %s failed", request.request_id)
             return service.name, year, "failed", LoadResult()

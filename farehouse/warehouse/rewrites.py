@@ -11,7 +11,9 @@ import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from farehouse.errors import TableStateError
 from farehouse.sources import filesystem
 from farehouse.warehouse.table import ParquetTable
 
@@ -28,7 +30,7 @@ class Rewrites:
         """Replace the partitions that ``rows`` fall in, and empty the ``outdated`` ones that get none."""
         with filesystem.work_folder(self.spark, self.folder, keep_on_failure=True) as work:
             ParquetTable(self.spark, f"{work}/rows").replace(self.table.clustered(rows))
-            note = {"work": work.rsplit("/", 1)[1], "columns": dict(rows.dtypes), "outdated": list(outdated)}
+            note = {"work": work.rsplit("/", 1)[1], "schema": rows.schema.jsonValue(), "outdated": list(outdated)}
             filesystem.write_text(self.spark, f"{work}/note", json.dumps(note))
             filesystem.move(self.spark, f"{work}/note", f"{self.folder}/{name}.begun")
             self.finish(name)
@@ -41,13 +43,20 @@ class Rewrites:
         if text is None:
             return False
         note = json.loads(text)
-        rows = ParquetTable(self.spark, f"{self.folder}/{note['work']}/rows").read(note["columns"])
+        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(f"{self.folder}/{note['work']}/rows")
         self.table.replace_partitions(rows, note["outdated"])
         filesystem.write_text(self.spark, f"{self.folder}/{name}.done", "")
         return True
 
     def finish_all(self) -> None:
+        for name in self._unfinished():
+            self.finish(name)
+
+    def require_finished(self) -> None:
+        """Keep readers from a table that may lack some of its folders."""
+        if self._unfinished():
+            raise TableStateError(f"a rewrite of {self.table.path} was interrupted; run its job again to finish it")
+
+    def _unfinished(self) -> set[str]:
         marks = set(filesystem.names(self.spark, self.folder))
-        for name in {mark.rsplit(".", 1)[0] for mark in marks}:
-            if f"{name}.done" not in marks:
-                self.finish(name)
+        return {name for name in (mark.rsplit(".", 1)[0] for mark in marks) if f"{name}.done" not in marks}

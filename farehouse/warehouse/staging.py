@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,11 @@ from farehouse.services import FILE_COLUMNS, TAG_COLUMNS, Service, parse_service
 from farehouse.session import ddl, local_frame
 from farehouse.sources import filesystem, monthly
 from farehouse.sources.monthly import MonthlyFile
-from farehouse.warehouse.table import ParquetTable
+from farehouse.warehouse.rewrites import Rewrites
+from farehouse.warehouse.table import ROWS_PER_FILE, ParquetTable
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 1_000_000
 REPORT_SCHEMA = "file_month int, status string, staged_rows bigint, files_loaded int, detail string"
 
 
@@ -39,6 +40,7 @@ class StagingTable(ParquetTable):
 
     def read(self, columns: Mapping[str, str] | None = None) -> DataFrame:
         """The staged rows. Until a stream has brought its first row, the table has the declared columns."""
+        Rewrites(self).require_finished()
         if columns is None and not any(filesystem.names(self.spark, self.path)):
             columns = self.service.staged_columns
         rows = super().read(columns)
@@ -56,7 +58,9 @@ class StagingTable(ParquetTable):
         self.require_complete()
         if self.is_stream_fed():
             raise TableStateError(f"{self.path} is written by a stream, so its months cannot be replaced")
-        self.replace_partitions(self.clustered(staged))
+        rewrites = Rewrites(self)
+        rewrites.finish_all()
+        rewrites.run(f"months-{uuid.uuid4().hex}", staged)
 
     def replace_capped(self, staged: DataFrame, max_files: int = 10, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Replace the table, giving each month as few files as it needs and at most ``max_files``.

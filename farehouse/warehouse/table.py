@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.errors import TableStateError
-from farehouse.session import ddl
+from farehouse.session import ddl, local_frame
 from farehouse.sources import filesystem
 from farehouse.sources.parquet import clustered_by, standard_timestamps
 
+# Identical rows compress to nothing, and readers divide their work by bytes. Bounding the rows in a
+# file keeps a mass of copies from reaching one task.
+ROWS_PER_FILE = 1_000_000
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+UNMARKED = {MARK_SUCCESS: "false"}
+
 
 class ParquetTable:
     """The Parquet folder ``path``, with a level of subfolders for each of the typed ``partitions``."""
@@ -51,6 +57,22 @@ class ParquetTable:
         self._write(rows, self.path, "overwrite", self.partitions, partitionOverwriteMode="static", **options)
         self._keep_readable(rows)
 
+    def mark_complete(self) -> None:
+        """Show the rows of a write that was told to leave no success marker."""
+        if not self.is_complete():
+            filesystem.write_text(self.spark, f"{self.path}/_SUCCESS", "")
+
+    def take_over(self, draft: str) -> None:
+        """Replace the table with the finished table in folder ``draft``, whose files are moved and not copied."""
+        if not filesystem.exists(self.spark, self.path):
+            filesystem.move(self.spark, draft, self.path)
+            return
+        nothing = local_frame(self.spark, [], "value int, part int")
+        self._write(nothing, self.path, "overwrite", ["part"], partitionOverwriteMode="static", **UNMARKED)
+        for name in list(filesystem.names(self.spark, draft)):
+            filesystem.move(self.spark, f"{draft}/{name}", f"{self.path}/{name}")
+        self.mark_complete()
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, creating the table if it is absent."""
         self._write(rows, self.path, "append", self.partitions)
@@ -76,7 +98,7 @@ class ParquetTable:
         self.replace(self.read().limit(0))
 
     def _write(self, rows: DataFrame, path: str, mode: str, partitions: Collection[str] = (), **options: str) -> None:
-        writer = rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.mode(mode).option(MARK_SUCCESS, "true").option("maxRecordsPerFile", ROWS_PER_FILE)
         with standard_timestamps(rows.sparkSession):
             writer.options(**options).partitionBy(*partitions).parquet(path)
 

@@ -114,5 +114,8 @@ def test_a_merge_that_stops_after_dropping_a_folder_loses_nothing(spark, fact, m
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(ParquetTable, "replace_partitions", drop_old_rows_and_stop)
         fact.merge(correction)
+    for read in (fact.read, lambda: fact.new_rows(correction)):
+        with pytest.raises(TableStateError):
+            read()
     fact.merge(correction)
     assert values(fact.read()) == [1.0, 5.0]

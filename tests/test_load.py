@@ -9,7 +9,8 @@ from farehouse.services import YELLOW
 from farehouse.session import local_frame
 from farehouse.warehouse import load
 from farehouse.warehouse.dimensions import dimension_listing
-from farehouse.warehouse.load import LoadResult, Retry, backfill, load_fact, load_year
+from farehouse.warehouse.fact import FactTable
+from farehouse.warehouse.load import LoadResult, Retry, backfill, load_fact, load_year, staged_trips
 from farehouse.warehouse.requests import run_requests
 from tests.samples import bag, damage_pages, staged, trip, values, write_month, zone_frame
 
@@ -74,6 +75,45 @@ def test_a_request_that_keeps_failing_does_not_stop_the_queue(spark, warehouse,
     assert report.select("request_id", "status", "fact_rows").collect() == [(1, "failed", 0), (2, "loaded", 1)]
 
 
+def queue_of(spark, *services):
+    rows = [(number, service, None) for number, service in enumerate(services)]
+    return local_frame(spark, rows, "request_id bigint, service_arg string, year_arg string")
+
+
+def test_a_request_that_fails_in_any_step_leaves_every_table_as_it_was(spark, warehouse, source, monkeypatch):
+    def tables():
+        return [bag(rows) for rows in (staged_trips(warehouse), dimension_listing(warehouse), warehouse.fact.read())]
+
+    def fails_after(step):
+        def action(*args, **options):
+            step(*args, **options)
+            raise OSError("made-up failure")
+
+        return action
+
+    write_month(source, 1, [trip()], YELLOW)
+    load_year(warehouse, source, zone_frame(spark), YELLOW)
+    write_month(source, 2, [trip(1), trip(2)], YELLOW)
+    before, other_zones = tables(), zone_frame(spark, [(1, "New", "New", "Core")])
+    steps = [(load, "land_year"), (load, "stage_files"), (load, "rebuild_dimensions"), (FactTable, "append_new")]
+    failures = [(owner, name, fails_after(getattr(owner, name))) for owner, name in steps]
+    for failure in [*failures, (FactTable, "commit", failing([OSError()]))]:
+        with monkeypatch.context() as patch:
+            patch.setattr(*failure)
+            report = run_requests(warehouse, source, other_zones, queue_of(spark, "yellow"), Retry(retries=0))
+        assert values(report, "status") == ["failed"] and tables() == before
+    write_month(source, 1, [trip()])
+    report = run_requests(warehouse, source, other_zones, queue_of(spark, "green"))
+    assert report.select("staged_rows", "appended_rows", "fact_rows").collect() == [(1, 1, 2)]
+
+
+def test_a_committed_load_is_never_reported_as_failed(spark, warehouse, source, monkeypatch):
+    write_month(source, 1, [trip()])
+    monkeypatch.setattr(warehouse, "take_over", failing([OSError()]))
+    report = run_requests(warehouse, source, zone_frame(spark), queue_of(spark, "green"))
+    assert report.select("status", "fact_rows").collect() == [("loaded", 1)]
+
+
 def test_a_backfill_takes_each_trip_from_its_earliest_year_and_skips_bad_files(warehouse):
     raw = warehouse.raw_zone
     write_month(raw, 11, [trip(total_amount=1.0)], year=2021)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from farehouse.errors import InvalidRequestError, NoFilesError
+from farehouse.errors import InvalidRequestError, NoFilesError, TableStateError
 from farehouse.plans.loading.queries import stage_with_file_cap
 from farehouse.services import GREEN, YELLOW
 from farehouse.sources import monthly
@@ -98,6 +98,20 @@ def test_replacing_months_leaves_the_files_of_other_months_alone(spark, table):
     assert january and january <= data_files(table.path)
 
 
+def test_interrupted_restaging_is_not_read_and_is_finished_by_the_next(spark, table, monkeypatch):
+    def stop(rows, outdated):
+        raise KeyboardInterrupt
+
+    table.replace(staged(spark, [trip()]))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(table, "replace_partitions", stop)
+        table.replace_months(staged(spark, [trip(total_amount=1.0)]))
+    with pytest.raises(TableStateError):
+        table.read()
+    table.replace_months(staged(spark, [trip(file_month=2, total_amount=2.0)]))
+    assert values(table.read()) == [1.0, 2.0]
+
+
 def test_truncating_keeps_the_schema_and_the_table_usable(spark, warehouse, table):
     rows = staged(spark, [trip(), trip(file_month=2)]).selectExpr("*", "0.5D AS levy")
     table.replace(rows)
