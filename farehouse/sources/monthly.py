@@ -180,12 +180,16 @@ def _staged_layout(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFra
 
 
 def read_staged(spark: SparkSession, files: Iterable[MonthlyFile]) -> DataFrame:
-    """The usable files of one service as staged rows with one schema, in one scan per layout.
+    """The usable files of one service as staged rows with one schema, in one scan per layout."""
+    return unite_layouts([_staged_layout(spark, layout) for layout in _by_layout(files)])
+
+
+def unite_layouts(frames: Sequence[DataFrame]) -> DataFrame:
+    """The staged rows of several layouts under one schema.
 
     An undeclared column is null for files without it. If files disagree on its type, numbers
     widen and anything else becomes text, so that one month cannot fail another.
     """
-    frames = [_staged_layout(spark, layout) for layout in _by_layout(files)]
     types = defaultdict(set)
     for frame in frames:
         for field in frame.schema:

@@ -2,54 +2,105 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from farehouse.errors import NoFilesError
-from farehouse.operators.conform import fact_rows, staged_rows
+from farehouse.errors import InvalidRequestError, NoFilesError
+from farehouse.operators.conform import fact_rows, staged_rows, union_all
 from farehouse.services import FILE_COLUMNS, SERVICES, Service
+from farehouse.session import in_parallel
 from farehouse.sources import monthly
 from farehouse.sources.parquet import with_utc_times
 
 # Spark would otherwise ignore a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files with the raw ``schema``, anywhere under ``folder``. Each must appear whole.
+    """Parquet files of raw trips anywhere under ``folder``. Each must appear whole.
 
-    Rows without ``file_year`` and ``file_month`` get them from the name of their monthly file.
+    Each file is read with its own schema, unless ``schema`` promises one for all. Rows without
+    ``file_year`` and ``file_month`` get them from the name of their monthly file.
     """
 
     service: Service
     folder: str
-    schema: StructType
+    schema: StructType | None = None
     files_per_batch: int | None = None
 
     @classmethod
     def of_monthly_files(cls, spark: SparkSession, root: str) -> list[Feed]:
-        """A feed for each service with monthly files under ``root``, in the layout of its first file."""
-        first_files = {file.service: file for file in reversed(monthly.find_files(spark, root))}
-        checked = monthly.check_files(spark, [first_files[service] for service in SERVICES if service in first_files])
-        if not checked or monthly.usable(checked) != checked:
-            raise NoFilesError(f"cannot learn the layout of the monthly files under {root}", checked)
-        return [cls(file.service, f"{root}/{file.service.name}", file.schema) for file in checked]
+        """A feed for each service with monthly files under ``root``."""
+        present = {file.service for file in monthly.find_files(spark, root)}
+        if not present:
+            raise NoFilesError(f"there are no monthly files under {root}")
+        return [cls(service, f"{root}/{service.name}") for service in SERVICES if service in present]
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of each arriving file, as a stream. No file is opened."""
+        return self._watch(spark, "binaryFile", _FILE_SCHEMA).select("path")
 
     def staged(self, spark: SparkSession) -> DataFrame:
-        """The arriving rows as a stream of staged rows."""
-        schema = with_utc_times(self.schema, self.service.columns)
-        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        raw = reader.parquet(self.folder)
-        if not set(FILE_COLUMNS) <= set(raw.columns):
-            raw = monthly.with_file_month(raw)
-        return staged_rows(raw, self.service)
+        """The arriving rows as a stream of staged rows, which needs a fixed ``schema``."""
+        if self.schema is None:
+            raise InvalidRequestError(f"a stream of the rows under {self.folder} needs their schema")
+        return self._staged(self._watch(spark, "parquet", with_utc_times(self.schema, self.service.columns)))
 
     def trips(self, spark: SparkSession, keep: Sequence[str] = ()) -> DataFrame:
-        """The arriving rows as a stream of fact rows, followed by the staged columns named in ``keep``."""
+        """The rows as fact rows, followed by the staged columns named in ``keep``."""
         return fact_rows(self.staged(spark), self.service, keep)
+
+    def _watch(self, spark: SparkSession, source: str, schema: StructType | str) -> DataFrame:
+        reader = spark.readStream.format(source).schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(self.folder)
+
+    def _staged(self, raw: DataFrame) -> DataFrame:
+        return staged_rows(raw if set(FILE_COLUMNS) <= set(raw.columns) else monthly.with_file_month(raw), self.service)
+
+
+@dataclass(frozen=True)
+class Delivery(Feed):
+    """The files that a feed brought in one batch. Its rows are a table, in one scan per layout."""
+
+    paths: Sequence[str] = ()
+
+    def staged(self, spark: SparkSession) -> DataFrame:
+        patterns, layouts = [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in self.paths], defaultdict(list)
+        schemas = in_parallel(spark, lambda pattern: self.schema or spark.read.parquet(pattern).schema, patterns)
+        for pattern, schema in zip(patterns, schemas):
+            layouts[with_utc_times(schema, self.service.columns)].append(pattern)
+        scans = [spark.read.schema(schema).parquet(*own) for schema, own in layouts.items()]
+        return monthly.unite_layouts([self._staged(raw) for raw in scans])
+
+
+def for_each_batch(
+    spark: SparkSession,
+    feeds: Sequence[Feed],
+    select: Callable[[Feed], DataFrame],
+    handle: Callable[[DataFrame, int], None],
+) -> DataStreamWriter:
+    """A writer that gives ``handle`` what ``select`` takes from each batch's files, and the batch's number.
+
+    The stream only finds the files, so their layout may change at any time.
+    """
+
+    def read(files: DataFrame, batch_id: int) -> None:
+        paths = defaultdict(list)
+        for path, number in files.collect():
+            paths[number].append(path)
+        if paths:
+            handle(union_all(select(Delivery(**vars(feeds[n]), paths=own)) for n, own in paths.items()), batch_id)
+
+    arrivals = union_all(feed.arrivals(spark).withColumn("feed", F.lit(number)) for number, feed in enumerate(feeds))
+    return arrivals.writeStream.foreachBatch(read)

@@ -16,10 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.operators.conform import union_all
 from farehouse.operators.keyed import join_per_key
-from farehouse.scratch import temporary_tables
+from farehouse.scratch import Store, temporary_tables
 from farehouse.session import local_frame
 from farehouse.sources import filesystem
-from farehouse.streaming.feed import Feed
+from farehouse.streaming.feed import Feed, for_each_batch
 from farehouse.warehouse.layout import Warehouse
 from farehouse.warehouse.rewrites import Rewrites
 
@@ -46,7 +46,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def select(self, feed: Feed) -> DataFrame:
-        """The streaming rows and columns that the summary needs, so that no others are read."""
+        """The rows and columns of a batch that the summary needs, so that no others are read."""
 
     @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -57,11 +57,13 @@ class LiveTable(ABC):
         """Merge the stored and the new summary rows of some months."""
 
     def read(self) -> DataFrame:
+        """The summary. If a batch was interrupted, ``TableStateError`` is raised until the stream runs again."""
+        Rewrites(self.table).require_finished()
         return self._stored().drop(MONTH)
 
     def writer(self, feeds: Sequence[Feed]) -> DataStreamWriter:
         """A writer, yet to be started, that keeps the table current from ``feeds``."""
-        writer = union_all(map(self.select, feeds)).writeStream.foreachBatch(self.merge)
+        writer = for_each_batch(self.spark, feeds, self.select, self.merge)
         return writer.option("checkpointLocation", self.warehouse.stream_checkpoint(self.name))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +74,7 @@ class LiveTable(ABC):
         with temporary_tables(self.spark) as store:
             stored, changes = self._stored(), store(self.summarise(batch))
             if self.roaming_key:
-                changes = self._in_home_months(changes, stored)
+                changes = self._in_home_months(changes, stored, store)
             if months := [row[MONTH] for row in changes.select(MONTH).distinct().collect()]:
                 merged = self.combine(stored.where(F.col(MONTH).isin(months)).unionByName(changes))
                 rewrites.run(name, merged.to(stored.schema))
@@ -83,11 +85,12 @@ class LiveTable(ABC):
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.table.path)
 
-    def _in_home_months(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+    def _in_home_months(self, changes: DataFrame, stored: DataFrame, store: Store) -> DataFrame:
         key = self.roaming_key
-        sightings = union_all([stored.selectExpr(*key, MONTH, f"{MONTH} AS stored_in"), changes.select(*key, MONTH)])
+        known = join_per_key(stored, changes.select(*key).distinct(), key, "left_semi")
+        sightings = union_all([known.selectExpr(*key, MONTH, f"{MONTH} AS stored_in"), changes.select(*key, MONTH)])
         home = f"IF(min({MONTH}) < max({MONTH}), coalesce(min(stored_in), min({MONTH})), NULL) AS home"
-        strays = sightings.groupBy(*key).agg(F.expr(home)).where("home IS NOT NULL")
+        strays = store(sightings.groupBy(*key).agg(F.expr(home)).where("home IS NOT NULL"))
         if strays.isEmpty():
             return changes
         return join_per_key(changes, strays, key, "left").withColumn(MONTH, F.coalesce("home", MONTH)).drop("home")

@@ -13,9 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.errors import TableStateError
 from farehouse.functions.times import file_month_number
-from farehouse.operators.conform import union_all
 from farehouse.services import FILE_COLUMNS
-from farehouse.streaming.feed import Feed
+from farehouse.streaming.feed import Feed, for_each_batch
 from farehouse.warehouse.fact import Match
 from farehouse.warehouse.layout import Warehouse
 
@@ -45,6 +44,6 @@ def fact_writer(warehouse: Warehouse, feeds: Sequence[Feed], match: Match = Matc
     def append(batch: DataFrame, batch_id: int) -> None:
         fact.append_new(batch, match, arrival=file_month_number())
 
-    trips = union_all(feed.trips(warehouse.spark, keep=list(FILE_COLUMNS)) for feed in feeds)
-    writer = trips.writeStream.foreachBatch(append)
+    spark = warehouse.spark
+    writer = for_each_batch(spark, feeds, lambda files: files.trips(spark, keep=list(FILE_COLUMNS)), append)
     return writer.option("checkpointLocation", warehouse.stream_checkpoint("fact_trips"))

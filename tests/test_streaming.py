@@ -15,6 +15,7 @@ from farehouse.streaming.feed import Feed
 from farehouse.streaming.ledgers import CurrentAmounts, ReversalMatches
 from farehouse.streaming.loads import fact_writer, staging_writer
 from farehouse.warehouse.table import ParquetTable
+from tests.event_log import recorded
 from tests.samples import bag, data_files, layout, spark_schema, staged, trip, values, write_month
 
 DAY = 24 * 60
@@ -89,6 +90,8 @@ def test_a_summary_survives_a_replay_and_a_stop_in_the_middle_of_a_rewrite(wareh
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(ParquetTable, "replace_partitions", drop_old_rows_and_stop)
         catch_up(demand.writer(feeds))
+    with pytest.raises(TableStateError):
+        demand.read()
     catch_up(demand.writer(feeds))
     assert values(demand.read(), "trips") == [1, 3]
     assert future and future <= data_files(demand.table.path)
@@ -134,3 +137,29 @@ def test_a_reversal_may_come_before_its_charge(warehouse, source):
     write_month(source, 3, [trip(), trip()])
     catch_up(matches.writer([feed_of(source)]))
     assert matches.read().drop("code_trip").collect() == [(12, 2, 1, 1, -2)]
+
+
+def test_the_layout_of_the_files_may_change_within_a_batch_and_across_restarts(spark, warehouse, tmp_path):
+    source, demand = str(tmp_path / "the source"), HourlyDemand(warehouse)
+    newer = layout(GREEN, vendorid=pa.int32(), passenger_count=pa.int64(), levy=pa.float64())
+    for months in ({1: None}, {2: newer, 3: None}):
+        for month, schema in months.items():
+            write_month(source, month, [trip(), trip(month)], schema=schema)
+        catch_up(fact_writer(warehouse, Feed.of_monthly_files(spark, source)))
+        catch_up(demand.writer(Feed.of_monthly_files(spark, source)))
+    assert warehouse.fact.read().count() == 4 and values(demand.read(), "passengers") == [6]
+
+
+@pytest.mark.parametrize("table", [None, CurrentAmounts, ReversalMatches])
+def test_a_small_batch_shuffles_no_more_when_the_history_grows(spark, warehouse, source, tmp_path, table):
+    def deliver(month, trips):
+        write_month(source, month, trips)
+        with recorded(spark, tmp_path) as work:
+            feeds = [feed_of(source)]
+            catch_up(table(warehouse).writer(feeds) if table else fact_writer(warehouse, feeds))
+        return work.shuffled_rows
+
+    deliver(1, [trip()])
+    with_short_history = deliver(2, [trip(-100 * DAY)])
+    deliver(3, [trip(60 * hour) for hour in range(1, 3000)])
+    assert deliver(4, [trip(-200 * DAY)]) <= with_short_history < 20
