@@ -22,7 +22,7 @@ from farehouse.streaming.demand import BusySpells, HourlyDemand, WeeklyRevenue
 from farehouse.streaming.feed import Feed
 from farehouse.streaming.ledgers import CurrentAmounts, ReversalMatches
 from farehouse.streaming.loads import fact_writer
-from farehouse.warehouse import dimensions, load, quarantine
+from farehouse.warehouse import dimensions, load, publishing, quarantine
 from farehouse.warehouse.archive import VendorArchive
 from farehouse.warehouse.export import ExportTarget, export_staging
 from farehouse.warehouse.fact import Match
@@ -99,6 +99,13 @@ ARGUMENTS = {
     "--requests": {"required": True, "help": "Parquet table of request_id, service_arg and year_arg"},
     "--archive": {"required": True, "help": "folder of the service's archive"},
     "--target": {"help": "path or table name, as the connector expects it"},
+    "--prefix": {"required": True, "help": "what comes before each table's name, such as analytics. or /exports/"},
+    "--airport-labels": {
+        "nargs": "+",
+        "default": geography.AIRPORT_LABELS,
+        "metavar": "LABEL",
+        "help": "the service zones that mark an airport, such as Airports EWR (default: Airfield)",
+    },
     "--format": {"default": "parquet", "help": "name of the Spark connector (default: %(default)s)"},
     "--option": {**_SETTINGS, "help": "an option of the connector"},
     "--in-catalog": {"action": "store_true", "help": "the target is a table of a Spark catalog"},
@@ -242,13 +249,20 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export_staging(Warehouse(spark, args.warehouse).staging(args.service), target)
 
 
-@command("report", "report", "--warehouse", "--output")
+@command("publish", "--warehouse", "--prefix", "--format", "--option", "--in-catalog")
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create or replace the fact and the five dimensions as named tables."""
+    namespace = ExportTarget(args.prefix, args.format, dict(args.option), args.in_catalog)
+    publishing.publish(_loaded_warehouse(spark, args.warehouse), namespace)
+
+
+@command("report", "report", "--warehouse", "--airport-labels", "--output")
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute a report or audit from the fact table."""
     warehouse, report = _loaded_warehouse(spark, args.warehouse), REPORTS[args.report]
-    if "zones" in inspect.signature(report).parameters:
-        return report(warehouse.fact.read(), dimensions.read_locations(warehouse))
-    return report(warehouse.fact.read())
+    inputs = {"zones": lambda: dimensions.read_locations(warehouse), "airport_labels": lambda: args.airport_labels}
+    wanted = inspect.signature(report).parameters
+    return report(warehouse.fact.read(), **{name: read() for name, read in inputs.items() if name in wanted})
 
 
 @command("run", "name", "--data", "--output")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 
@@ -18,7 +19,7 @@ from farehouse.session import in_parallel, local_frame
 from farehouse.sources.dataset import Dataset
 from farehouse.sources.resends import file_months, latest_revisions, revision_batches
 from farehouse.sources.zones import write_zone_csv
-from farehouse.warehouse import dimensions
+from farehouse.warehouse import dimensions, publishing
 from farehouse.warehouse.archive import VendorArchive
 from farehouse.warehouse.daily_summary import DailySummary
 from farehouse.warehouse.export import ExportTarget, export_staging
@@ -111,6 +112,23 @@ def export_staging_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame
     return union_all(in_parallel(spark, export, SERVICES))
 
 
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The use of every code, read by name from tables published after the green load and again after the yellow.
+
+    By then a load of the re-sent files is written but not committed, and must not show.
+    """
+    data, warehouse, name = Dataset(spark, data_dir), new_warehouse(spark), f"farehouse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION {{folder}}", folder=scratch_folder(spark, "published"))
+    namespace = ExportTarget(f"{name}.", in_catalog=True)
+    dimensions.rebuild_dimensions(warehouse, data.zones())
+    warehouse.fact.append_new(data.trips([GREEN]))
+    publishing.publish(warehouse, namespace)
+    warehouse.fact.append_new(data.trips([YELLOW]))
+    warehouse.fact.append_new(data.resent_trips(), commit=False)
+    publishing.publish(warehouse, namespace)
+    return publishing.code_usage(spark, namespace)
+
+
 def archive_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of an archive to which the yellow history was appended year by year."""
     staged = Dataset(spark, data_dir).staged(YELLOW)

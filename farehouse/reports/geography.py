@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from farehouse.operators.zones import with_zone
 from farehouse.services import GREEN, YELLOW
 from farehouse.session import local_frame
 
-AIRPORT_SERVICE_ZONE = "Airfield"
+AIRPORT_LABELS = ("Airfield",)
 AIRPORT_FLAT_RATE = 2
 DISPATCHED = 2
 
@@ -74,9 +76,9 @@ def top_routes(trips: DataFrame, zones: DataFrame, count: int = 10) -> DataFrame
     )
 
 
-def airport_trips(trips: DataFrame, zones: DataFrame, service_zone: str = AIRPORT_SERVICE_ZONE) -> DataFrame:
-    """Monthly trips, revenue and fees ``from`` and ``to`` each zone whose service zone marks an airport."""
-    airports = zones.where(F.col("service_zone") == service_zone).selectExpr(
+def airport_trips(trips: DataFrame, zones: DataFrame, airport_labels: Sequence[str] = AIRPORT_LABELS) -> DataFrame:
+    """Monthly trips, revenue and fees ``from`` and ``to`` each zone whose service zone is one of the labels."""
+    airports = zones.where(F.col("service_zone").isin(list(airport_labels))).selectExpr(
         "locationid AS airport_id", "zone_name AS airport_name"
     )
     visits = trips.select("*", trip_ends()).join(airports, F.expr("location_id = airport_id"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.errors import TableStateError
 from farehouse.functions.money import revenue
@@ -15,6 +16,12 @@ from farehouse.sources import filesystem
 from farehouse.warehouse.staging import StagingTable
 
 FILE_FORMATS = ("parquet", "orc", "avro", "csv", "json")
+# The file that tells an exported folder from any other.
+EXPORT_MARK = "_EXPORTED"
+# The options with which text formats keep microseconds, outer spaces and line breaks.
+MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+LOSSLESS = {"json": MICROSECONDS, "csv": MICROSECONDS | VERBATIM | {"header": "true"}}
 
 
 @dataclass(frozen=True)
@@ -32,24 +39,30 @@ class ExportTarget:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if it is absent."""
-        if self.format in FILE_FORMATS and not self.in_catalog:
-            self._refuse_foreign_folder(rows.sparkSession, self.name or self.options["path"])
-        writer = rows.write.format(self.format).options(**self.options).mode("overwrite")
+        spark, folder = rows.sparkSession, self._folder()
+        # Overwriting empties the folder first, so a mistyped path must not get that far.
+        if folder and any(filesystem.names(spark, folder)) and not filesystem.exists(spark, f"{folder}/{EXPORT_MARK}"):
+            raise TableStateError(f"{folder} holds something other than an earlier export")
+        writer = rows.write.format(self.format).options(**self._options()).mode("overwrite")
         if self.in_catalog:
             writer.saveAsTable(self.name)
         else:
             writer.save(self.name)
+        if folder:
+            filesystem.write_text(spark, f"{folder}/{EXPORT_MARK}", "")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The table's rows. Text formats store no types, so they need the ``schema`` that was written."""
         if self.in_catalog:
             return spark.table(self.name)
-        return spark.read.format(self.format).options(**self.options).load(self.name)
+        reader = spark.read.format(self.format).options(**self._options())
+        return (reader.schema(schema) if schema and self._folder() else reader).load(self.name)
 
-    @staticmethod
-    def _refuse_foreign_folder(spark: SparkSession, path: str) -> None:
-        """Overwriting empties the folder first, so a mistyped path must not get that far."""
-        if foreign := [name for name in filesystem.names(spark, path) if not name.startswith("part-")]:
-            raise TableStateError(f"{path} holds {foreign[0]}, so it is not an earlier export")
+    def _folder(self) -> str | None:
+        return (self.name or self.options["path"]) if self.format in FILE_FORMATS and not self.in_catalog else None
+
+    def _options(self) -> dict[str, str]:
+        return {**LOSSLESS.get(self.format, {}), **self.options}
 
 
 def export_staging(staging: StagingTable, target: ExportTarget) -> DataFrame:
@@ -67,7 +80,7 @@ def export_staging(staging: StagingTable, target: ExportTarget) -> DataFrame:
         checksum = F.expr("sum(CAST(code_trip AS decimal(28, 0))) AS checksum")
         return rows.groupBy(*month).agg(F.struct(F.count("*").alias("rows"), revenue(), checksum).alias(name))
 
-    both = totals(staged, "sent").join(totals(target.read(staging.spark), "found"), month, "full")
+    both = totals(staged, "sent").join(totals(target.read(staging.spark, staged.schema), "found"), month, "full")
     return both.selectExpr(
         *month,
         "coalesce(sent.rows, 0) AS staged_rows",

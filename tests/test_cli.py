@@ -20,6 +20,18 @@ def test_load_and_report(spark, warehouse, source, zones, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "out")), "green_pickups") == [2]
 
 
+def test_airports_by_other_labels_and_publishing(spark, warehouse, source, zones, tmp_path):
+    write_month(source, 1, [trip()])
+    steps = [
+        ["load", "--source", source, "--zones", zones],
+        ["report", "airport_trips", "--airport-labels", "EWR", "Core", "--output", str(tmp_path / "out")],
+        ["publish", "--prefix", f"{tmp_path}/star/"],
+    ]
+    assert [main([*step, "--warehouse", warehouse.root]) for step in steps] == [0] * len(steps)
+    assert values(spark.read.parquet(str(tmp_path / "out")), "airport_id") == [74]
+    assert len(list((tmp_path / "star").iterdir())) == 6
+
+
 def test_the_steps_one_by_one(spark, warehouse, source, zones, tmp_path):
     write_month(source, 1, [trip()])
     pending, archive, outside = (str(tmp_path / name) for name in ("pending", "archive", "outside"))

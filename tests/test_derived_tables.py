@@ -9,10 +9,12 @@ from farehouse.errors import TableStateError
 from farehouse.services import FILE_COLUMNS
 from farehouse.warehouse.archive import VendorArchive
 from farehouse.warehouse.daily_summary import DailySummary
+from farehouse.warehouse.dimensions import LOCATION, read_locations, rebuild_dimensions
 from farehouse.warehouse.export import ExportTarget, export_staging
+from farehouse.warehouse.publishing import publish
 from farehouse.warehouse.quarantine import load_validated
 from tests.comparison import assert_same_rows
-from tests.samples import bag, data_files, facts, staged, trip, values, zone_frame
+from tests.samples import ZONES, bag, data_files, facts, staged, trip, values, zone_frame
 
 DAY = 24 * 60
 
@@ -52,9 +54,37 @@ def test_the_receipt_shows_a_target_that_lost_rows(spark, warehouse, tmp_path):
 def test_an_export_refuses_a_folder_that_holds_something_else(spark, warehouse):
     table = warehouse.staging("green")
     table.replace(staged(spark, [trip()]))
-    with pytest.raises(TableStateError):
-        export_staging(table, ExportTarget(warehouse.root))
-    assert table.read().count() == 1
+    rebuild_dimensions(warehouse, zone_frame(spark))
+    for folder in (warehouse.root, warehouse.table(LOCATION).path):
+        with pytest.raises(TableStateError):
+            export_staging(table, ExportTarget(folder))
+    assert (table.read().count(), read_locations(warehouse).count()) == (1, 2)
+
+
+@pytest.mark.parametrize("kind", ["csv", "json"])
+def test_text_exports_are_read_back_unchanged(spark, warehouse, tmp_path, kind):
+    target, table = ExportTarget(str(tmp_path / "outside"), kind), warehouse.staging("green")
+    table.replace(staged(spark, [trip(0.123456, store_and_fwd_flag=' "N",\n '), trip(pickup=None)]))
+    assert bag(export_staging(table, target), "exported_rows", "verified") == {(2, True): 1}
+    assert_same_rows(target.read(spark, table.read().schema), table.read())
+
+
+def test_published_tables_are_read_by_name_and_show_finished_loads_only(spark, warehouse):
+    rebuild_dimensions(warehouse, zone_frame(spark))
+    for total, commit in ((1.0, True), (2.0, True), (99.0, False)):
+        warehouse.fact.append(facts(spark, [trip(total_amount=total)]), commit)
+        publish(warehouse, ExportTarget("default.", in_catalog=True))
+    report = "SELECT vendor_name, sum(total_amount) FROM production_table JOIN dim_vendor ON vendorid = vendor_id"
+    assert spark.sql(f"{report} GROUP BY ALL").collect() == [("Curb Mobility, LLC", 3.0)]
+    assert_same_rows(spark.table("production_table"), warehouse.fact.read())
+
+
+def test_a_row_that_the_fact_table_holds_is_not_quarantined_too(spark, warehouse):
+    trips = facts(spark, [trip(pulocationid=9), trip(pulocationid=9, fare_amount=None), trip(pulocationid=8)])
+    for zones, accepted in ((ZONES, 0), ([*ZONES, (9, "New", "New", "Core")], 1), (ZONES, 1)):
+        load_validated(warehouse, trips, zone_frame(spark, zones))
+        assert warehouse.fact.read().count() == accepted
+        assert_same_rows(warehouse.fact.read().union(warehouse.quarantine.read().drop("reason")), trips)
 
 
 def test_absent_staging_is_not_exported(warehouse, tmp_path):
