@@ -7,8 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.operators.keyed import join_per_key
 from farehouse.scratch import materialize
 
+BUCKETS_PER_DOUBLING = 8
+
 
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
@@ -54,10 +57,35 @@ def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
 
 
 def percentiles(rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per group, its ``row_count`` n and, under each name, the value at position ceil(n * percent / 100)."""
-    picks = [
-        F.expr(f"min(CASE WHEN copies_so_far * 100 >= copies_total * {percent} THEN {value} END) AS {name}")
-        for name, percent in percents.items()
-    ]
-    ranked = ranked_values(rows, group, value)
-    return ranked.groupBy(*group).agg(F.sum("copies").alias("row_count"), *picks)
+    """Per group, its ``row_count`` n and, under each name, the number at position ceil(n * percent / 100).
+
+    A histogram with a bounded number of buckets tells which bucket holds each position. Often its
+    least or greatest value is the answer; only the values of the other such buckets are ranked.
+    """
+    bucket = F.expr(f"signum({value}) * rint({BUCKETS_PER_DOUBLING} * log2(1 + abs(double({value})))) AS _bucket")
+    bucketed, cell = rows.select(*group, value, bucket), [*group, "_bucket"]
+    histogram = bucketed.groupBy(*cell).agg(
+        F.count("*").alias("_size"), F.min(value).alias("_least"), F.max(value).alias("_greatest")
+    )
+    whole = Window.partitionBy(*group)
+    counted = histogram.withColumns(
+        {"row_count": F.sum("_size").over(whole), "_through": F.sum("_size").over(whole.orderBy("_bucket"))}
+    )
+    targets = materialize(
+        counted.withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumn("_rank", F.expr("greatest((row_count * _percent + 99) div 100, 1) - (_through - _size)"))
+        .where("_rank BETWEEN 1 AND _size")
+        .selectExpr(
+            *cell,
+            "row_count",
+            "_percent",
+            "_rank",
+            "CASE WHEN _rank = 1 OR _least = _greatest THEN _least WHEN _rank = _size THEN _greatest END AS _found",
+        )
+    )
+    unsettled = targets.where("_found IS NULL")
+    inside = ranked_values(join_per_key(bucketed, unsettled.select(*cell), cell, "left_semi"), cell, value)
+    holds_rank = F.expr("_rank BETWEEN copies_so_far - copies + 1 AND copies_so_far")
+    settled = join_per_key(inside, unsettled, cell, also=holds_rank).withColumn("_found", F.col(value))
+    picks = [F.expr(f"max(IF(_percent = {percent}, _found, NULL)) AS {name}") for name, percent in percents.items()]
+    return targets.unionByName(settled.select(*targets.columns)).groupBy(*group, "row_count").agg(*picks)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.keyed import join_per_key
+from farehouse.functions.keys import fingerprint
+from farehouse.operators.keyed import best_per_key, join_per_key
 from farehouse.operators.ordered import running_totals
 from farehouse.scratch import materialize
 
@@ -20,7 +21,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     Every row, and every further copy of it, gets a lottery ticket from a hash of its values, and
     the lowest tickets win. The sample thus depends on the seed but not on row order. As in Meng's
     scalable simple random sampling (2013), only tickets below a cut-off are ranked; it lies so far
-    above the expected last winner that it falls short with a chance under 1e-21.
+    above the expected last winner that it falls short with a chance under 1e-21. The draw
+    works on the hashes alone, and only rows that can have won are fetched.
     """
     sizes = materialize(
         rows.groupBy(*strata)
@@ -28,32 +30,30 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         .withColumn("_wanted", F.expr(f"(stratum_rows + {one_in - 1}) div {one_in}"))
         .withColumn("_cut_off", F.expr("least((_wanted + 10 * sqrt(_wanted) + 100) / stratum_rows, 1)"))
     )
-    # Copies are numbered in chunks, so that a row with billions of them is spread over many tasks.
-    chunks = (
-        join_per_key(_distinct_with_copies(rows, seed), sizes, strata)
-        .where(f"_copies > 1 OR {_ticket('1L')} < _cut_off")
-        .withColumn("_from", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_CHUNK}))"))
-        .repartition("_fingerprint", "_from")
-    )
-    chunk_end = f"least(_from + {COPIES_PER_CHUNK - 1}, _copies)"
+    hashed = rows.select("*", fingerprint(rows.columns, seed))
+    counted = join_per_key(hashed.groupBy(*strata, "_fingerprint").agg(F.count("*").alias("_copies")), sizes, strata)
     candidates = (
-        chunks.withColumn("_copy", F.expr(f"explode(sequence(_from, {chunk_end}))"))
+        _numbered(counted.where(f"_copies > 1 OR {_ticket('1L')} < _cut_off"), "_copies")
         .withColumns({"_ticket": F.expr(_ticket("_copy")), "_drawn": F.lit(1)})
         .where("_ticket < _cut_off")
     )
     ranked = running_totals(candidates, strata, ["_ticket", "_fingerprint"], ["_drawn"])
-    winners = ranked.where("_drawn_so_far <= _wanted")
-    return winners.selectExpr(*rows.columns, "stratum_rows", "stratum_rows / _wanted AS sample_weight")
-
-
-def _distinct_with_copies(rows: DataFrame, seed: int) -> DataFrame:
-    """Each different row once, with a ``_fingerprint`` of its values and its number of ``_copies``."""
-    hashed = ", ".join(f"isnull({name}), {name}" for name in rows.columns)
-    # Doubles count through the fingerprint, because grouping by them would turn -0.0 into 0.0.
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    others = [name for name in rows.columns if name not in doubles]
-    groups = rows.groupBy(*others, F.expr(f"xxhash64({seed}L, {hashed}) AS _fingerprint"))
-    return groups.agg(F.count("*").alias("_copies"), *[F.first(name).alias(name) for name in doubles])
+    keys = [*strata, "_fingerprint"]
+    won = ranked.where("_drawn_so_far <= _wanted").groupBy(*keys, "_cut_off").agg(F.count("*").alias("_times"))
+    winners, entrants = materialize(won), join_per_key(hashed, sizes, strata)
+    # Nearly every winner is among the few rows whose first ticket is low. The rest won with a further copy.
+    is_low = F.expr(f"{_ticket('1L')} < _cut_off")
+    usual = join_per_key(entrants.where(is_low), winners.drop("_cut_off"), keys)
+    copied = join_per_key(entrants, materialize(winners.where(~is_low).drop("_cut_off")), keys)
+    drawn = _numbered(best_per_key(usual.unionByName(copied), keys, [F.col("_times")]), "_times")
+    return drawn.selectExpr(*rows.columns, "stratum_rows", "stratum_rows / _wanted AS sample_weight")
+
+
+def _numbered(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row ``copies`` times with a ``_copy`` from 1, in chunks so that billions are spread over many tasks."""
+    chunks = rows.withColumn("_from", F.expr(f"explode(sequence(1L, {copies}, {COPIES_PER_CHUNK}))"))
+    numbers = f"explode(sequence(_from, least(_from + {COPIES_PER_CHUNK - 1}, {copies})))"
+    return chunks.repartition("_fingerprint", "_from").withColumn("_copy", F.expr(numbers))
 
 
 def _ticket(copy: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.money import sum_amounts, trips_and_revenue
+from farehouse.functions.money import sum_amounts, summed_trips_and_revenue, trips_and_revenue
 
 FILTERS = ("taxi_type", "pickup_year", "vendor_id", "ratecodeid", "payment_type")
 
@@ -20,16 +20,14 @@ def revenue_cube(trips: DataFrame) -> DataFrame:
     span cells, such as a trip restated with another payment, go into the cube by name.
     """
     filtered = trips.withColumn("pickup_year", F.year("pickup_datetime"))
-    takings = filtered.groupBy(*FILTERS).agg(*trips_and_revenue())
     cells_of_key = F.count("*").over(Window.partitionBy("code_trip"))
-    keys = (
-        filtered.select(*FILTERS, "code_trip")
-        .distinct()
+    cells = (
+        filtered.groupBy(*FILTERS, "code_trip")
+        .agg(*trips_and_revenue())
         .withColumn("shared_key", F.when(cells_of_key > 1, F.col("code_trip")))
         .groupBy(*FILTERS, "shared_key")
-        .agg(F.expr("count_if(shared_key IS NULL) AS own_keys"))
+        .agg(F.expr("count_if(shared_key IS NULL) AS own_keys"), *summed_trips_and_revenue())
     )
-    cells = takings.unionByName(keys, allowMissingColumns=True)
     cube = cells.cube(*FILTERS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("trips").alias("trips"),

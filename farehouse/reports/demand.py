@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.money import trips_and_revenue
 from farehouse.functions.times import HOUR, SECOND, duration, pickup_date, slot
 from farehouse.functions.trips import has_possible_duration, is_ordinary_ride, trip_ends
+from farehouse.operators.conform import union_all
 from farehouse.operators.intervals import daily_peaks
 from farehouse.services import SERVICES
 from farehouse.session import local_frame
@@ -72,6 +73,8 @@ def waits_for_pickup(trips: DataFrame, longest_wait: int = HOUR) -> DataFrame:
     This is an as-of join done as a sweep. Trip ends are counted per instant, and a zone's timeline
     is cut into blocks that are swept on their own. A pickup near the start of a block is also
     shown to the block before it, so no match within ``longest_wait`` microseconds is missed.
+    Instants between whole seconds are swept second by second and enter their block as one row, so
+    a burst of them cannot overload a task.
     """
     place = ["taxi_type", "location_id"]
     instants = (
@@ -80,18 +83,24 @@ def waits_for_pickup(trips: DataFrame, longest_wait: int = HOUR) -> DataFrame:
         .groupBy(*place, "at")
         .agg(F.expr("count_if(NOT is_pickup) AS dropoffs"), F.expr("bool_or(is_pickup) AS has_pickup"))
     )
+    timed = instants.withColumns({"pickup": F.expr("IF(has_pickup, at, NULL)"), "second": slot("at", SECOND)})
+    is_whole, second = F.unix_micros("at") % SECOND == 0, [*place, "second"]
+    between = timed.where(~is_whole).withColumn("next_pickup", _next_pickup(*second))
+    seconds = between.groupBy(*second).agg(F.min("at").alias("at"), F.min("pickup").alias("pickup"))
+
     length = WAITS_PER_BLOCK * longest_wait
-    is_near_start = f"has_pickup AND pmod(unix_micros(at), {length}) < {longest_wait}"
-    blocks = instants.withColumn("back", F.expr(f"explode(IF({is_near_start}, array(0, 1), array(0)))"))
-    later = (
-        Window.partitionBy(slot("at", length) - F.col("back"), "location_id", "taxi_type")
-        .orderBy(F.desc("at"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    is_near_start = f"pickup IS NOT NULL AND pmod(unix_micros(at), {length}) < {longest_wait}"
+    swept = (
+        union_all([timed.where(is_whole), seconds])
+        .withColumn("back", F.expr(f"explode(IF({is_near_start}, array(0, 1), array(0)))"))
+        .withColumn("later_pickup", _next_pickup(slot("at", length) - F.col("back"), "location_id", "taxi_type"))
+        .where("back = 0")
     )
-    wait = F.min(F.expr("IF(has_pickup, unix_micros(at), NULL)")).over(later) - F.unix_micros("at")
+    between = between.join(swept.where("dropoffs IS NULL").select(*second, "later_pickup"), second)
     waits = (
-        blocks.withColumn("wait", wait)
-        .where("back = 0 AND dropoffs > 0")
+        union_all([swept, between])
+        .where("dropoffs > 0")
+        .withColumn("wait", F.expr("unix_micros(coalesce(next_pickup, later_pickup)) - unix_micros(at)"))
         .withColumn("matched", F.expr(f"IF(wait <= {longest_wait}, dropoffs, 0)"))
     )
     cell = ["taxi_type", F.col("location_id").alias("dropoff_location_id"), F.hour("at").alias("dropoff_hour")]
@@ -100,3 +109,9 @@ def waits_for_pickup(trips: DataFrame, longest_wait: int = HOUR) -> DataFrame:
         F.expr("sum(matched) AS matched_dropoffs"),
         F.expr(f"try_divide(sum(wait / {SECOND} * matched), sum(matched)) AS avg_wait_seconds"),
     )
+
+
+def _next_pickup(*part: Column | str) -> Column:
+    """The first ``pickup`` after each row's instant within its part of the timeline."""
+    later = Window.partitionBy(*part).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    return F.min("pickup").over(later)

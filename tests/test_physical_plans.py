@@ -16,6 +16,7 @@ from farehouse.sources import monthly
 from farehouse.sources.dataset import Dataset
 from farehouse.sources.parquet import WRITE_SALTS
 from farehouse.warehouse.fact import Match, one_row_per_trip
+from tests.event_log import recorded
 from tests.samples import data_files, facts, trip, write_month
 
 # Limits scaled down so that a few hundred thousand rows behave like a table too large to broadcast.
@@ -108,9 +109,28 @@ def test_a_report_reads_only_its_columns_and_computes_no_key(spark, awkward_dir)
         "zone_demand_forecast",
     ],
 )
-def test_no_pairs_no_python_and_no_global_sort(spark, awkward_dir, name):
-    plan = plan_of(RUNS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|rangepartitioning", plan)
+def test_no_job_of_a_run_has_pairs_python_or_a_global_sort(spark, awkward_dir, tmp_path, name):
+    with recorded(spark, tmp_path) as work:
+        RUNS[name](spark, awkward_dir).write.format("noop").mode("append").save()
+    plans = "\n".join(work.plans)
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|rangepartitioning.*ENSURE_REQ", plans)
+    # Running totals cut their rows into bands by range, on purpose.
+    assert ("rangepartitioning" in plans) == (name in ("monthly_value_drift", "trip_revenue_deciles"))
+
+
+def test_a_mass_of_copies_from_one_task_is_read_by_several(spark, warehouse):
+    table = warehouse.table("copies", {"part": "int"})
+    table.replace(table.clustered(spark.range(0, 2_500_000, 1, 1).selectExpr("0 AS part", "0 AS payload")))
+    assert table.read().groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1_000_000
+
+
+def test_a_batch_of_mostly_known_trips_shuffles_only_its_keys(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rows = spark.range(50_000).selectExpr("xxhash64(id) AS key", "sha2(string(id), 512) AS payload")
+    rows, known = scratch.materialize(rows), scratch.materialize(rows.select("key").limit(49_990))
+    with recorded(spark, tmp_path) as work:
+        assert len(first_arrivals(rows, ["key"], known, store=scratch.materialize).collect()) == 10
+    assert work.shuffled_bytes < 50_000 * 100
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
