@@ -6,9 +6,12 @@ import os
 
 import pytest
 
+from farehouse.plans.catalog import RUNS
 from farehouse.session import build_session
 from farehouse.warehouse.layout import Warehouse
 from tests.awkward import write_awkward_dataset
+from tests.comparison import as_tuples
+from tests.samples import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -66,3 +71,15 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def worked(spark, tmp_path):
+    """A function that starts a run on a few given trips and returns its rows, which must all differ, as a set."""
+
+    def run(name: str, **tables) -> set[tuple]:
+        rows = as_tuples(RUNS[name](spark, write_dataset(tmp_path, **tables)))
+        assert len(set(rows)) == len(rows)
+        return {tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows}
+
+    return run

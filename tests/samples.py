@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from farehouse.operators.conform import fact_rows, staged_rows
-from farehouse.services import GREEN, Service
+from farehouse.services import GREEN, YELLOW, Service
 from farehouse.session import ddl, local_frame
 from farehouse.sources.monthly import MonthlyFile
 from farehouse.sources.zones import ZONE_COLUMNS
@@ -84,6 +84,29 @@ def write_month(
     return path
 
 
+def write_dataset(
+    folder: Path,
+    green: Sequence[dict] = (),
+    yellow: Sequence[dict] = (),
+    newer: Sequence[dict] = (),
+    resends: Sequence[dict] = (),
+    zones: Sequence[tuple] = ZONES,
+) -> str:
+    """A dataset folder with these trips, which come from the file of January 2022 unless they say otherwise."""
+    tables = {
+        "green_trips": (GREEN, green, {}),
+        "yellow_trips": (YELLOW, yellow, {}),
+        "yellow_trips_v2": (YELLOW, newer, {"district_fee": pa.float64()}),
+        "yellow_resends": (YELLOW, resends, {"revision": pa.int32()}),
+    }
+    for name, (service, trips, extra) in tables.items():
+        rows = [{"file_year": 2022, "file_month": 1} | row for row in trips]
+        schema = layout(service, file_year=pa.int32(), file_month=pa.int32(), **extra)
+        pq.write_table(raw_table(service, rows, schema), folder / f"{name}.parquet")
+    pq.write_table(pa.table(list(zip(*zones)), list(ZONE_COLUMNS)), folder / "zone_lookup.parquet")
+    return str(folder)
+
+
 def damage_pages(path: Path) -> None:
     """Overwrite the first data page with made-up bytes, leaving the footer readable."""
     content = bytearray(path.read_bytes())
