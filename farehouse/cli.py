@@ -24,12 +24,14 @@ from farehouse.streaming.ledgers import CurrentAmounts, ReversalMatches
 from farehouse.streaming.loads import fact_writer
 from farehouse.warehouse import dimensions, load, publishing, quarantine
 from farehouse.warehouse.archive import VendorArchive
+from farehouse.warehouse.compaction import compact
 from farehouse.warehouse.export import ExportTarget, export_staging
 from farehouse.warehouse.fact import Match
 from farehouse.warehouse.landing import land_year
 from farehouse.warehouse.layout import STAGING_TABLES, Warehouse
 from farehouse.warehouse.requests import run_requests
 from farehouse.warehouse.staging import stage_year
+from farehouse.warehouse.withdrawal import ReversibleLoads
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +114,7 @@ ARGUMENTS = {
     "--data": {"required": True, "help": "dataset folder of consolidated Parquet tables"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--conf": {**_SETTINGS, "help": "a Spark setting"},
+    "load_id": {"type": int, "help": "the number of the load, as the history shows it"},
     "table": {"choices": list(STAGING_TABLES)},
     "live_table": {"choices": ["fact_trips", *LIVE_TABLES]},
     "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of %(choices)s"},
@@ -207,6 +210,25 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse.fact.merge(load.staged_trips(warehouse))
 
 
+@command("append-reversible", "--warehouse")
+def _append_reversible(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the staged trips that the fact table lacks, as a load that can be withdrawn."""
+    warehouse = Warehouse(spark, args.warehouse)
+    log.info("this is load %d", ReversibleLoads(warehouse).load(load.staged_trips(warehouse)))
+
+
+@command("withdraw", "load_id", "--warehouse")
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Leave the fact table as if a reversible load had never run."""
+    ReversibleLoads(_loaded_warehouse(spark, args.warehouse)).withdraw(args.load_id)
+
+
+@command("compact", "--warehouse")
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of each month of the fact table."""
+    compact(_loaded_warehouse(spark, args.warehouse).fact)
+
+
 @command("backfill", "--warehouse")
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every monthly file of the raw zone into the fact table."""

@@ -38,6 +38,8 @@ FACT_COLUMNS = {
     "total_amount": "double",
     "trip_type": "int",
 }
+# The fees that only a widened fact table has.
+FEE_COLUMNS = {"ehail_fee": "double", "district_fee": "double"}
 # The staged columns that the fact table names differently.
 FACT_NAMES = {
     "vendorid": "vendor_id",
@@ -72,12 +74,14 @@ def staged_rows(raw: DataFrame, service: Service) -> DataFrame:
 def fact_rows(staged: DataFrame, service: Service, keep: Sequence[str] = ()) -> DataFrame:
     """Bring staged rows into the shape that all services share, followed by the ``keep`` columns.
 
-    A column that the service does not declare is null. The key stays as staged.
+    A column that the service does not declare, or a fee that the rows lack, is null. The key stays as staged.
     """
     sources = {FACT_NAMES.get(column, column): column for column in service.staged_columns}
     sources["taxi_type"] = f"'{service.label}'"
     columns = [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in FACT_COLUMNS.items()]
-    return staged.selectExpr(*columns, *keep)
+    present = {name.lower() for name in staged.columns} if keep else ()
+    fees = {fee: f"try_cast({fee if fee in present else 'NULL'} AS {kind}) AS {fee}" for fee, kind in FEE_COLUMNS.items()}
+    return staged.selectExpr(*columns, *[fees.get(name, name) for name in keep])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.errors import NoFilesError
-from farehouse.operators.conform import FACT_COLUMNS, fact_rows, union_all
-from farehouse.operators.keyed import first_arrivals
+from farehouse.operators.conform import FACT_COLUMNS, FEE_COLUMNS, fact_rows, union_all
+from farehouse.operators.keyed import first_arrivals, join_per_key
 from farehouse.plans.workspace import new_warehouse
 from farehouse.scratch import scratch_folder, temporary_folder
 from farehouse.services import FILE_COLUMNS, GREEN, SERVICES, YELLOW, Service
@@ -21,15 +21,19 @@ from farehouse.sources.resends import file_months, latest_revisions, revision_ba
 from farehouse.sources.zones import write_zone_csv
 from farehouse.warehouse import dimensions, publishing
 from farehouse.warehouse.archive import VendorArchive
+from farehouse.warehouse.compaction import MONTH, compact, month_files, pickup_month_folder
 from farehouse.warehouse.daily_summary import DailySummary
 from farehouse.warehouse.export import ExportTarget, export_staging
 from farehouse.warehouse.fact import KEY, Match
 from farehouse.warehouse.landing import land_year
 from farehouse.warehouse.layout import STAGING_TABLES, Warehouse
 from farehouse.warehouse.load import DEFAULT_YEAR, backfill, load_fact, load_year
+from farehouse.warehouse.migration import add_fees
 from farehouse.warehouse.quarantine import load_validated, validation_outcomes
 from farehouse.warehouse.requests import run_requests
 from farehouse.warehouse.staging import stage_year
+from farehouse.warehouse.withdrawal import ReversibleLoads
+from farehouse.warehouse.zone_history import ZoneHistory
 
 
 def _staged_warehouse(data: Dataset, services: Sequence[Service] = SERVICES) -> Warehouse:
@@ -133,8 +137,7 @@ def archive_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of an archive to which the yellow history was appended year by year."""
     staged = Dataset(spark, data_dir).staged(YELLOW)
     archive = VendorArchive(spark, scratch_folder(spark, "archive"))
-    years = sorted({year for year, _ in file_months(staged)})
-    for part in [staged.where(F.col("file_year") == year) for year in years] or [staged]:
+    for part in [rows for _, rows in _by_year(staged)] or [staged]:
         archive.append(part)
     return archive.manifest()
 
@@ -224,6 +227,55 @@ def fact_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.load_history()
 
 
+def _by_year(trips: DataFrame) -> list[tuple[int, DataFrame]]:
+    years = sorted({year for year, _ in file_months(trips)})
+    return [(year, trips.where(F.col("file_year") == year)) for year in years]
+
+
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table, loaded month by month and compacted, with the files of each row's month before and after."""
+    trips, fact = Dataset(spark, data_dir).trips(keep=list(FILE_COLUMNS)), new_warehouse(spark).fact
+    for year, month in file_months(trips):
+        fact.append_new(trips.where(f"file_year = {year} AND file_month = {month}"))
+    before = month_files(fact).selectExpr(*MONTH, "files AS files_before")
+    compact(fact)
+    counts = before.join(month_files(fact).selectExpr(*MONTH, "files AS files_after"), MONTH)
+    return join_per_key(fact.read().select("*", pickup_month_folder()), counts, MONTH).drop("month")
+
+
+def fact_schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table, loaded year by year, widened by the fees, and then extended from the newer yellow files."""
+    data, fact = Dataset(spark, data_dir), new_warehouse(spark).fact
+    history = data.trips(keep=[*FEE_COLUMNS, *FILE_COLUMNS])
+    for _, batch in _by_year(history):
+        fact.append_new(batch)
+    add_fees(fact, history, F.col("file_year"))
+    fact.append_new(fact_rows(data.staged(YELLOW, "yellow_trips_v2"), YELLOW, list(FEE_COLUMNS)))
+    return fact.read()
+
+
+def fact_undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table, loaded by service and year and then by revision, after yellow 2022 was withdrawn."""
+    data, loads = Dataset(spark, data_dir), ReversibleLoads(new_warehouse(spark))
+    numbers = {
+        (service.name, year): loads.load(batch)
+        for service in (GREEN, YELLOW)
+        for year, batch in _by_year(data.trips([service], keep=list(FILE_COLUMNS)))
+    }
+    for _, batch in revision_batches(data.resent_trips()):
+        loads.load(batch)
+    loads.withdraw(numbers.get((YELLOW.name, DEFAULT_YEAR), 0))
+    return loads.fact.read()
+
+
+def zone_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every zone, from the first list and its later editions, with the trips that it labels."""
+    data, history = Dataset(spark, data_dir), ZoneHistory(new_warehouse(spark))
+    history.apply(data.zones())
+    history.apply_editions(data.table("zone_editions"))
+    return history.usage(data.trips())
+
+
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow daily zone summary, built from the original files and refreshed with the re-sent ones."""
     data, summary = Dataset(spark, data_dir), DailySummary(new_warehouse(spark))

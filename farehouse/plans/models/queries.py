@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import anomalies, duration, forecast, shifts, tariff, tips, zone_profiles
-from farehouse.operators.conform import union_all
-from farehouse.services import GREEN, YELLOW
 from farehouse.sources.dataset import Dataset
 
 
@@ -40,8 +38,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip scored for signs of meter faults or overcharging."""
     data = Dataset(spark, data_dir)
-    trips = union_all([data.trips([GREEN], keep=["ehail_fee"]), data.trips([YELLOW])])
-    return anomalies.score_trips(trips, data.zones())
+    return anomalies.score_trips(data.trips(keep=["ehail_fee"]), data.zones())
 
 
 def fleet_shift_chains(spark: SparkSession, data_dir: str) -> DataFrame:

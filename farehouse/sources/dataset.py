@@ -23,7 +23,8 @@ class Dataset:
 
     ``green_trips``, ``yellow_trips`` and ``yellow_trips_v2`` (the newer yellow layout) hold raw
     rows with their ``file_year`` and ``file_month``. ``yellow_resends`` holds files that were
-    published again, ``zone_lookup`` the zones and ``load_requests`` the operators' requests.
+    published again, ``zone_lookup`` the zones, ``zone_editions`` later lists of them and
+    ``load_requests`` the operators' requests.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -45,5 +45,5 @@ def fact_writer(warehouse: Warehouse, feeds: Sequence[Feed], match: Match = Matc
         fact.append_new(batch, match, arrival=file_month_number())
 
     spark = warehouse.spark
-    writer = for_each_batch(spark, feeds, lambda files: files.trips(spark, keep=list(FILE_COLUMNS)), append)
+    writer = for_each_batch(spark, feeds, lambda files: files.trips(spark, keep=[*FILE_COLUMNS, *fact.fees]), append)
     return writer.option("checkpointLocation", warehouse.stream_checkpoint("fact_trips"))

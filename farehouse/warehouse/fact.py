@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.keys import one_of
 from farehouse.functions.money import cents, revenue
 from farehouse.functions.times import trip_partition
-from farehouse.operators.conform import FACT_COLUMNS, IDENTITY_COLUMNS
+from farehouse.operators.conform import FACT_COLUMNS, FEE_COLUMNS, IDENTITY_COLUMNS
 from farehouse.operators.keyed import best_per_key, first_arrivals, join_per_key, shared_keys
 from farehouse.scratch import temporary_tables
 from farehouse.session import ddl, local_frame
@@ -29,6 +29,8 @@ from farehouse.warehouse.table import UNMARKED, ParquetTable
 KEY = ["code_trip"]
 LOAD_PARTITIONS = {"taxi_type": "string", "trip_month": "int"}
 PARTITIONS = {"load_id": "int"} | LOAD_PARTITIONS
+# The name of the rewrite that adds the fee columns.
+ADD_FEES = "add-fees"
 
 
 class Match(Enum):
@@ -61,9 +63,18 @@ class FactTable:
     def __init__(self, spark: SparkSession, path: str, extra_columns: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path
-        self.columns = FACT_COLUMNS | dict(extra_columns or {})
+        self.extra_columns = dict(extra_columns or {})
         self.rewrites = Rewrites(ParquetTable(spark, path, PARTITIONS))
 
+    @property
+    def fees(self) -> dict[str, str]:
+        """The fee columns if the table has been widened by them. Loads must then bring them too."""
+        return FEE_COLUMNS if self.rewrites.is_done(ADD_FEES) else {}
+
+    @property
+    def columns(self) -> dict[str, str]:
+        return FACT_COLUMNS | self.fees | self.extra_columns
+
     def load_folder(self, load_id: int) -> LoadFolder:
         return LoadFolder(self.spark, f"{self.path}/load_id={load_id}", LOAD_PARTITIONS)
 
@@ -102,6 +113,7 @@ class FactTable:
 
         Without ``commit`` the load can be read by its number but stays unfinished until :meth:`commit`.
         """
+        self.rewrites.finish_all()
         load_id = max(self.loads(), default=0) + 1
         folder = self.load_folder(load_id)
         folder.replace(folder.clustered(rows.select(*self.columns, trip_partition())), **({} if commit else UNMARKED))
@@ -194,7 +206,8 @@ class FactTable:
         if match is Match.KEY:
             return self.read_partitioned(loads)
         months = batch.select("taxi_type", trip_partition()).distinct().collect()
-        return self.read_partitioned(loads).where(one_of(list(LOAD_PARTITIONS), months))
+        # Compaction moves null and implausible pickups to folders with negative numbers.
+        return self.read_partitioned(loads).where(one_of(list(LOAD_PARTITIONS), months) | (F.col("trip_month") < 0))
 
 
 def one_row_per_trip(trips: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:

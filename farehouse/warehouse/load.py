@@ -76,11 +76,11 @@ def staged_trips(warehouse: Warehouse, instead: StagingTable | None = None) -> D
 
     ``instead`` stands in for the table of its service.
     """
-    frames = []
+    frames, fees = [], warehouse.fact.fees
     for service in SERVICES:
         table = instead if instead and instead.service == service else warehouse.staging(service)
         if table.is_complete():
-            frames.append(fact_rows(table.read(service.staged_columns), service))
+            frames.append(fact_rows(table.read(service.staged_columns | fees), service, list(fees)))
         elif filesystem.exists(warehouse.spark, table.path):
             log.warning("leaving out %s, which is half written; stage it again", table.path)
     return union_all(frames) if frames else local_frame(warehouse.spark, [], ddl(FACT_COLUMNS))
@@ -140,7 +140,7 @@ def backfill(warehouse: Warehouse) -> list[MonthlyFile]:
         frames = []
         for service in SERVICES:
             if own := [file for file in files if file.service == service]:
-                frames.append(fact_rows(monthly.read_staged(spark, own), service, keep=["file_year"]))
+                frames.append(fact_rows(monthly.read_staged(spark, own), service, ["file_year", *warehouse.fact.fees]))
         warehouse.fact.append_new(union_all(frames), arrival=F.col("file_year"))
 
     found = monthly.check_files(spark, monthly.find_files(spark, warehouse.raw_zone))

@@ -42,6 +42,6 @@ def load_validated(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) ->
 
 def validation_outcomes(warehouse: Warehouse) -> DataFrame:
     """Stored rows and revenue per service, for ``accepted`` and for each reason of rejection."""
-    accepted = warehouse.fact.read().withColumn("reason", F.lit("accepted"))
+    accepted = warehouse.fact.read().drop(*warehouse.fact.fees).withColumn("reason", F.lit("accepted"))
     stored = accepted.unionByName(warehouse.quarantine.read()).withColumnRenamed("reason", "outcome")
     return stored.groupBy("taxi_type", "outcome").agg(F.count("*").alias("row_count"), revenue())

@@ -17,6 +17,9 @@ from farehouse.errors import TableStateError
 from farehouse.sources import filesystem
 from farehouse.warehouse.table import ParquetTable
 
+# Rows that have this column get a file for each of its values within a partition. It is not stored.
+FILE_NUMBER = "_file"
+
 
 class Rewrites:
     """The named rewrites of one table. Each takes effect once."""
@@ -35,16 +38,23 @@ class Rewrites:
             filesystem.move(self.spark, f"{work}/note", f"{self.folder}/{name}.begun")
             self.finish(name)
 
+    def is_done(self, name: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.folder}/{name}.done")
+
     def finish(self, name: str) -> bool:
         """Bring the rewrite ``name`` to its end if it was begun, and say whether it was."""
-        if filesystem.exists(self.spark, f"{self.folder}/{name}.done"):
+        if self.is_done(name):
             return True
         text = filesystem.read_text(self.spark, f"{self.folder}/{name}.begun")
         if text is None:
             return False
         note = json.loads(text)
         rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(f"{self.folder}/{note['work']}/rows")
-        self.table.replace_partitions(rows, note["outdated"])
+        if FILE_NUMBER in rows.columns:
+            by_file = rows.repartition(*self.table.partitions, FILE_NUMBER).drop(FILE_NUMBER)
+            self.table.replace_partitions(by_file, note["outdated"], maxRecordsPerFile="0")
+        else:
+            self.table.replace_partitions(rows, note["outdated"])
         filesystem.write_text(self.spark, f"{self.folder}/{name}.done", "")
         return True
 

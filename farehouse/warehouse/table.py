@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.errors import TableStateError
-from farehouse.session import ddl, local_frame
+from farehouse.session import ddl, in_parallel
 from farehouse.sources import filesystem
 from farehouse.sources.parquet import clustered_by, standard_timestamps
 
@@ -67,8 +67,7 @@ class ParquetTable:
         if not filesystem.exists(self.spark, self.path):
             filesystem.move(self.spark, draft, self.path)
             return
-        nothing = local_frame(self.spark, [], "value int, part int")
-        self._write(nothing, self.path, "overwrite", ["part"], partitionOverwriteMode="static", **UNMARKED)
+        self._empty(self.path)
         for name in list(filesystem.names(self.spark, draft)):
             filesystem.move(self.spark, f"{draft}/{name}", f"{self.path}/{name}")
         self.mark_complete()
@@ -78,7 +77,7 @@ class ParquetTable:
         self._write(rows, self.path, "append", self.partitions)
         self._keep_readable(rows)
 
-    def replace_partitions(self, rows: DataFrame, outdated: Collection[tuple] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, outdated: Collection[tuple] = (), **options: str) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the ``outdated`` ones that get no rows.
 
         Other partitions are not touched, and neither is any before every task has finished.
@@ -88,10 +87,9 @@ class ParquetTable:
             folder = "/".join([self.path, *map("{}={}".format, self.partitions, values)])
             if name := next(filesystem.names(self.spark, folder), None):
                 old_files[folder] = name
-        self._write(rows, self.path, "overwrite", self.partitions, partitionOverwriteMode="dynamic")
-        for folder, name in old_files.items():
-            if filesystem.exists(self.spark, f"{folder}/{name}"):
-                self._write(rows.drop(*self.partitions).limit(0), folder, "overwrite")
+        self._write(rows, self.path, "overwrite", self.partitions, partitionOverwriteMode="dynamic", **options)
+        stale = [folder for folder, name in old_files.items() if filesystem.exists(self.spark, f"{folder}/{name}")]
+        in_parallel(self.spark, self._empty, stale)
 
     def truncate(self) -> None:
         """Drop every row but keep the columns and their types."""
@@ -102,6 +100,11 @@ class ParquetTable:
         with standard_timestamps(rows.sparkSession):
             writer.options(**options).partitionBy(*partitions).parquet(path)
 
+    def _empty(self, folder: str) -> None:
+        """Overwrite a folder with no rows. The write is partitioned, so that it leaves no empty file."""
+        nothing = self.spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
+        self._write(nothing, folder, "overwrite", ["part"], partitionOverwriteMode="static", **UNMARKED)
+
     def _keep_readable(self, rows: DataFrame) -> None:
         # A partitioned write of no rows leaves no file, and with it no schema.
         if not any(filesystem.names(self.spark, self.path)):

@@ -92,6 +92,18 @@ def _fits_newer_layout(row: dict) -> bool:
     return all(code is None or isinstance(code, int) and code < 2**31 for code in codes)
 
 
+def _zone_editions(rng: random.Random) -> pa.Table:
+    """Lists that drop, repeat and rename zones, taking effect at the very instants of many pickups."""
+    entries = [
+        {"effective_at": day, "locationid": zone, "borough": borough, "zone_name": name, "service_zone": service}
+        for day in DAYS
+        for zone, borough, usual, service in rng.choices([*ZONES, (999, "New", "New", "Core")], k=16)
+        for name in [rng.choice([usual, usual, usual, None, f"{usual} "])]
+    ]
+    numbers = rng.sample(range(len(entries)), len(entries))
+    return pa.Table.from_pylist([{"entry_id": number} | entry for number, entry in zip(numbers, entries)])
+
+
 def write_awkward_dataset(folder: Path, size: int = 1500) -> str:
     rng = random.Random(7)
     pool = [row for _ in range(size // 3) for row in _trip_and_echoes(rng)]
@@ -117,6 +129,7 @@ def write_awkward_dataset(folder: Path, size: int = 1500) -> str:
             YELLOW, _deal(rng, pool, size // 2, resent), layout(YELLOW, **older, **stamp, revision=pa.int32())
         ),
         "zone_lookup": pa.table(list(zip(*ZONES)), ["locationid", "borough", "zone_name", "service_zone"]),
+        "zone_editions": _zone_editions(rng),
         "load_requests": pa.table(
             [request_ids, [datetime(2023, 9, day) for day in request_ids], services, years],
             ["request_id", "requested_at", "service_arg", "year_arg"],

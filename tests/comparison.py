@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from farehouse.plans.definitions import with_trip_rows
 
-TABLES = ("green_trips", "yellow_trips", "yellow_trips_v2", "yellow_resends", "zone_lookup", "load_requests")
+TRIP_TABLES = ("green_trips", "yellow_trips", "yellow_trips_v2", "yellow_resends")
+TABLES = (*TRIP_TABLES, "zone_lookup", "zone_editions", "load_requests")
 
 
 def run_sql(data_dir: str, query: str, **results: DataFrame) -> pa.Table:
