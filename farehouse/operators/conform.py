@@ -80,7 +80,7 @@ def fact_rows(staged: DataFrame, service: Service, keep: Sequence[str] = ()) ->
     sources["taxi_type"] = f"'{service.label}'"
     columns = [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in FACT_COLUMNS.items()]
     present = {name.lower() for name in staged.columns} if keep else ()
-    fees = {fee: f"try_cast({fee if fee in present else 'NULL'} AS {kind}) AS {fee}" for fee, kind in FEE_COLUMNS.items()}
+    fees = {fee: f"try_cast({fee if fee in present else 'NULL'} AS double) AS {fee}" for fee in FEE_COLUMNS}
     return staged.selectExpr(*columns, *[fees.get(name, name) for name in keep])
 
 

@@ -11,7 +11,8 @@ used AS (
 )
 SELECT dimension, code, sum(trip)::BIGINT AS trips, coalesce(sum(total), 0)::DECIMAL(28, 2) AS revenue
 FROM (
-    SELECT u.dimension, code, 1 AS trip, total FROM used u LEFT JOIN listed l ON l.dimension = u.dimension AND code = value
+    SELECT u.dimension, code, 1 AS trip, total
+    FROM used u LEFT JOIN listed l ON l.dimension = u.dimension AND code = value
     UNION ALL SELECT dimension, unnest([code, NULL]), 0, NULL FROM listed
 )
 GROUP BY ALL

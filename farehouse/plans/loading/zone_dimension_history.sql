@@ -11,7 +11,8 @@ lists AS (
     WINDOW by_time AS (ORDER BY effective_at NULLS FIRST)
 ),
 runs AS (
-    SELECT *, number - row_number() OVER (PARTITION BY locationid, borough, zone_name, service_zone ORDER BY number) AS run
+    SELECT *,
+           number - row_number() OVER (PARTITION BY locationid, borough, zone_name, service_zone ORDER BY number) AS run
     FROM entries JOIN lists ON starts IS NOT DISTINCT FROM effective_at
 ),
 versions AS (

@@ -88,6 +88,7 @@ def test_a_zone_that_returns_starts_a_new_version_and_the_past_cannot_change(spa
     for micros, zones in ((None, ZONES), (1, ZONES[:1]), (2, ZONES), (2, ZONES)):
         history.apply(zone_frame(spark, zones), micros)
     usage = history.usage(facts(spark, [trip(), trip(pickup=None)]))
-    assert set(bag(usage, "locationid", "version", "pickups", "dropoffs")) == {(74, 1, 1, 0), (75, 1, 0, 0), (75, 2, 0, 1)}
+    counts = bag(usage, "locationid", "version", "pickups", "dropoffs")
+    assert set(counts) == {(74, 1, 1, 0), (75, 1, 0, 0), (75, 2, 0, 1)}
     with pytest.raises(InvalidRequestError):
         history.apply(zone_frame(spark, ZONES[:1]), 1)

@@ -107,7 +107,8 @@ def test_one_freak_day_does_not_distort_the_forecast(spark):
 
 def test_the_season_fades_smoothly_as_last_years_change_grows(spark):
     def forecast(daily_after):
-        volumes = dict.fromkeys([*range(-392, -364), *range(-28, 0)], 100) | dict.fromkeys(range(-364, -336), daily_after)
+        volumes = dict.fromkeys([*range(-392, -364), *range(-28, 0)], 100)
+        volumes |= dict.fromkeys(range(-364, -336), daily_after)
         days = [datetime(2022, 12, 1) + timedelta(days=day) for day, count in volumes.items() for _ in range(count)]
         trips = local_frame(spark, [(74, day) for day in days], "pickup_location_id int, pickup_datetime timestamp")
         return max(values(forecast_demand(trips, zone_frame(spark)), "forecast_trips"))
@@ -248,5 +249,6 @@ def test_every_ride_is_billed_once_even_if_it_cannot_be_chained(spark):
 
 def test_the_fleet_is_never_smaller_than_the_trips_under_way(spark, data_root):
     data = Dataset(spark, f"{data_root}/sf0.01")
-    fleet = {(row.taxi_type, row.shift_date): row.cabs_needed for row in daily_fleet(data.trips(), data.zones()).collect()}
-    assert all(fleet[row.taxi_type, row.trip_date] >= row.peak_trips for row in peak_concurrency(data.trips()).collect())
+    days, peaks = daily_fleet(data.trips(), data.zones()).collect(), peak_concurrency(data.trips()).collect()
+    fleet = {(row.taxi_type, row.shift_date): row.cabs_needed for row in days}
+    assert all(fleet[row.taxi_type, row.trip_date] >= row.peak_trips for row in peaks)

@@ -39,13 +39,17 @@ def test_copies_restatements_and_collisions_are_told_apart(worked):
 def test_a_reversal_cancels_one_charge_of_its_trip_and_amount(worked):
     trips = [trip(total_amount=total) for total in (12.0, 12.0, -12.004, -5.0, 0.0)]
     trips += [trip(1, total_amount=-12.0), trip(pickup=None, total_amount=None)]
-    assert worked("reversal_netting", green=trips) == {("Green", JANUARY, 1, 12, 1, 2, -5), ("Green", None, 0, 0, 0, 0, 0)}
+    assert worked("reversal_netting", green=trips) == {
+        ("Green", JANUARY, 1, 12, 1, 2, -5),
+        ("Green", None, 0, 0, 0, 0, 0),
+    }
 
 
 def test_a_bill_may_be_off_by_one_cent(worked):
     green = [trip(total_amount=total) for total in (12.01, 11.99, 12.02, 11.0, None)]
     green += [trip(total_amount=14.0, ehail_fee=2.0)]
-    assert worked("fare_total_mismatch", green=green, yellow=[trip(vendorid=None, airport_fee=1.0, total_amount=13.0)]) == {
+    yellow = [trip(vendorid=None, airport_fee=1.0, total_amount=13.0)]
+    assert worked("fare_total_mismatch", green=green, yellow=yellow) == {
         ("green", 2, 2022, 1, 5, 2, Decimal("-0.98"), 1),
         ("yellow", None, 2022, 1, 1, 0, 0, 0),
     }
@@ -63,13 +67,17 @@ def test_lags_may_be_negative_and_cross_years(worked):
 def test_the_outlook_learns_from_rows_that_are_over_a_year_late(worked):
     late = {"file_year": 2023, "file_month": 2}
     trips = [trip(), trip(**late)] * 4 + [trip(pickup=datetime(2023, 2, 1), **late)] * 3
-    assert worked("late_trip_outlook", green=trips) == {("Green", JANUARY, 8, 1, 8), ("Green", date(2023, 2, 1), 3, 0.5, 6)}
+    assert worked("late_trip_outlook", green=trips) == {
+        ("Green", JANUARY, 8, 1, 8),
+        ("Green", date(2023, 2, 1), 3, 0.5, 6),
+    }
 
 
 def test_only_the_highest_revision_is_compared_and_copies_count(worked):
     original = [trip(0), trip(1), trip(1), trip(2), trip(3, total_amount=5.0), trip(9, file_month=2)]
     resent = [row | {"revision": 3} for row in (trip(0), trip(1), trip(2, payment_type=2), trip(4, total_amount=7.0))]
-    assert {row[3:] for row in worked("resend_change_report", yellow=original, resends=[*resent, trip(8, revision=2)])} == {
+    changes = worked("resend_change_report", yellow=original, resends=[*resent, trip(8, revision=2)])
+    assert {row[3:] for row in changes} == {
         ("changed", 2, 1, -12),
         ("changed", 1, 1, 0),
         ("removed", 1, 0, -5),

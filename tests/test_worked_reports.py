@@ -4,8 +4,6 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from math import inf, nan
 
-import pytest
-
 from tests.samples import START, ZONES, trip
 
 JANUARY, DAY = date(2022, 1, 1), 24 * 60
@@ -54,7 +52,8 @@ def test_every_charge_has_a_row_and_refunds_are_positive(worked):
     trips = [trip(pickup=None), trip(pickup=None, fare_amount=-4.0, tip_amount=nan, extra=0.004)]
     rows = worked("charge_breakdown", green=trips)
     assert len(rows) == 8
-    assert {row[1:] for row in rows if any(row[3:])} == {(None, "fare_amount", 1, 10, 4, 6), (None, "tip_amount", 1, 2, 0, 2)}
+    charged = {row[1:] for row in rows if any(row[3:])}
+    assert charged == {(None, "fare_amount", 1, 10, 4, 6), (None, "tip_amount", 1, 2, 0, 2)}
 
 
 def test_a_distance_band_includes_its_upper_bound(worked):
@@ -130,7 +129,8 @@ def test_speed_comes_from_rides_within_the_limits_inclusive(worked):
 
 def test_the_balance_of_a_zone_starts_anew_at_midnight(worked):
     late, midnight = datetime(2022, 1, 15, 23), datetime(2022, 1, 16)
-    trips = [route(74, None), route(74, 74, pickup=late, dropoff=midnight), route(75, 74, pickup=None, dropoff=midnight)]
+    trips = [route(74, None), route(74, 74, pickup=late, dropoff=midnight)]
+    trips += [route(75, 74, pickup=None, dropoff=midnight)]
     assert worked("zone_hourly_net_flow", green=trips) == {
         (74, START.replace(minute=0), 1, 0, -1, -1),
         (74, late, 1, 0, -1, -2),
