@@ -8,7 +8,7 @@ lattice once, and the blocks put their documents together from the answers.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +32,12 @@ END = 0xFF
 DECODE_SLICE_IDS = 1 << 19
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Replace ``text`` with ``token_ids``, the ids that SentencePiece gives the whole text, without start or end marks.
+def encode(docs: DataFrame, model: PieceModel, decode_again: bool = False) -> DataFrame:
+    """Replace ``text`` with ``token_ids``, the ids that SentencePiece gives the whole text, without start or end.
 
     Every row is returned. Null gives null and an empty text no ids. Names of special pieces in a
-    text are ordinary text.
+    text are ordinary text. ``decode_again`` brings ``text`` back as the ids decode, which spares a
+    check of the round trip the second Python worker that :func:`decode` would take.
     """
     docs = docs.drop("token_ids")
     rows = carried(docs, "text")
@@ -47,9 +48,12 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     words = blocks.deliver(_distinct_words, questions, schema="address int, word string")
     ended = F.concat("path", F.lit(bytes([END] * model.code_type.itemsize)))
     paths = best_paths(words, model, buckets).select("address", F.lit(OWN).alias("sender"), ended.alias("payload"))
-    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL("token_ids array<int>")])
-    encoded = blocks.visit(coder.assemble, blocks.deliver(coder.answer, questions, paths), schema=schema)
-    return restored(encoded, [*docs.drop("text").columns, "token_ids"])
+    answers = blocks.deliver(coder.answer, questions, paths)
+    added = StructType.fromDDL("token_ids array<int>, text binary" if decode_again else "token_ids array<int>")
+    assemble = partial(coder.assemble, decoder=_Decoder(model) if decode_again else None)
+    encoded = blocks.visit(assemble, answers, schema=StructType([*rows.drop("text").schema, *added]))
+    result = restored(encoded, [*docs.drop("text").columns, *added.names])
+    return result.withColumn("text", F.col("text").cast("string")) if decode_again else result
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -58,24 +62,29 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     Start and end marks give nothing. Null ids and those outside the vocabulary count as the unknown
     piece, and bytes that form no character give U+FFFD.
     """
-    whole, unknown, kinds = model.spellings(), model.kinds.index(UNKNOWN), np.array(model.kinds)
-    added = b" " if model.adds_space or model.trims_spaces else b""
-    # After the pieces come their forms at the start of a text, without the space that encoding added.
-    leading = [text.removeprefix(added) if kind == NORMAL else text for text, kind in zip(whole, kinds)]
-    spellings = pa.array(whole + leading, pa.large_binary())
-
-    def spell(rows: pa.Array) -> pa.Array:
-        bounds = offsets_of(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
-        ids = pc.fill_null(rows.flatten(), unknown).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(kinds)), ids, unknown)
-        spoken = np.append(np.flatnonzero(kinds[ids] != CONTROL), len(ids))
+    return F.make_valid_utf8(by_slices(_Decoder(model), "binary", DECODE_SLICE_IDS)(token_ids).cast("string"))
+
+
+class _Decoder:
+    """Turns lists of ids into bytes."""
+
+    def __init__(self, model: PieceModel):
+        self.unknown, self.is_control = model.kinds.index(UNKNOWN), np.equal(model.kinds, CONTROL)
+        whole, added = model.spellings(), b" " if model.adds_space or model.trims_spaces else b""
+        # After the pieces come their forms at the start of a text, without the space that encoding added.
+        leading = [text.removeprefix(added) if kind == NORMAL else text for text, kind in zip(whole, model.kinds)]
+        self.spellings = pa.array(whole + leading, pa.large_binary())
+
+    def __call__(self, rows: pa.Array) -> pa.Array:
+        bounds, size = offsets_of(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()), len(self.is_control)
+        ids = pc.fill_null(rows.flatten(), self.unknown).to_numpy()
+        ids = np.where((ids >= 0) & (ids < size), ids, self.unknown)
+        spoken = np.append(np.flatnonzero(~self.is_control[ids]), len(ids))
         firsts = spoken[np.searchsorted(spoken, bounds[:-1])]
-        ids[firsts[firsts < bounds[1:]]] += len(kinds)
-        data, offsets = raw_bytes(spellings.take(ids))
+        ids[firsts[firsts < bounds[1:]]] += size
+        data, offsets = raw_bytes(self.spellings.take(ids))
         return pc.if_else(rows.is_valid(), byte_strings(data, offsets[bounds]).cast(pa.binary()), None)
 
-    return F.make_valid_utf8(by_slices(spell, "binary", DECODE_SLICE_IDS)(token_ids).cast("string"))
-
 
 class _Normalizer:
     """Applies a model's own normalisation rules and writes its space marks as spaces."""
@@ -114,7 +123,7 @@ class _Coder:
         words, senders = _asked(questions)
         yield post(_ended(paths, self.code_type.itemsize).take(pc.index_in(words, value_set=known)), senders, bucket)
 
-    def assemble(self, _: int, batches: Batches, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+    def assemble(self, _: int, batches: Batches, answers: pa.Table, decoder: _Decoder | None) -> Batches:
         known, paths = self._lexicon(answers)
         for batch in batches:
             words, bounds = self._words(batch["text"])
@@ -128,7 +137,8 @@ class _Coder:
                 kept[bounds[bounds < len(ids)]] = True
                 ids, bounds = ids[kept], offsets_of(kept)[bounds]
             token_ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids, mask=batch["text"].is_null())
-            yield with_columns(batch, token_ids=token_ids).drop_columns("text")
+            encoded = with_columns(batch.drop_columns("text"), token_ids=token_ids)
+            yield with_columns(encoded, text=decoder(token_ids)) if decoder else encoded
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts in order, and the offsets that delimit the texts."""

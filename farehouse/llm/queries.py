@@ -116,11 +116,11 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return pieces.encode(docs, model).select(
+    return pieces.encode(docs, model, decode_again=True).select(
         "doc_id",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
         "token_ids",
-        (F.xxhash64(pieces.decode("token_ids", model)) == F.col("text_hash")).alias("round_trip"),
+        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
     )
 
 
