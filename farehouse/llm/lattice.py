@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.llm.frames import let
 from farehouse.llm.piece_model import TIME_FIELD, UNKNOWN_PENALTY, PieceModel
 
 # Substrings are taken from stretches of so many characters, because finding one takes time in its offset.
@@ -56,31 +57,42 @@ def _edge(model: PieceModel) -> Column:
 def _viterbi(edges: Column, model: PieceModel, longest: int) -> Column:
     """Fold the sorted edges into the best path.
 
-    The state holds the last positions, latest first. A position lists the steps that have in turn
-    been the best way into it, latest first, each with its whole path.
+    A position lists the steps that have in turn been the best way into it, latest first, each with its
+    whole path. Spark copies the state of a fold at every element, so the outer fold over positions keeps
+    only those that a piece can span, latest first, and the inner one over edges only its own.
     """
+    total = "" if model.is_bpe else "0F AS total,"
+    origin = F.expr(f"array(struct(0L AS time, 0 AS length, {total} X'' AS path))")
 
-    def relax(state: Column, edge: Column) -> Column:
-        best = state[0][0]
-
-        def step(before: Column) -> Column:
-            total = [] if model.is_bpe else [(before["total"] + edge["score"]).alias("total")]
+    def settle(settled: Column, arriving: Column) -> Column:
+        def relax(steps: Column, edge: Column) -> Column:
+            before, best = settled[edge["length"] - 1][0], steps[0]
+            score = [] if model.is_bpe else [(before["total"] + edge["score"]).alias("total")]
             path = F.concat(before["path"], edge["code"]).alias("path")
-            return F.array(F.struct(*[edge[name].alias(name) for name in ("end", "time", "length")], *total, path))
+            step = F.array(F.struct(edge["time"].alias("time"), edge["length"].alias("length"), *score, path))
+            better = _merges(settled, best, edge) if model.is_bpe else before["total"] + edge["score"] > best["total"]
+            return F.when(best["length"] == 0, step).when(better, F.concat(step, steps)).otherwise(steps)
 
-        opened = F.concat(F.array(step(state[edge["length"] - 1][0])), F.slice(state, 1, longest))
-        before = state[edge["length"]][0]
-        improved = F.concat(F.array(F.concat(step(before), state[0])), F.slice(state, 2, longest))
-        better = _merges(state, edge) if model.is_bpe else before["total"] + edge["score"] > best["total"]
-        return F.when(edge["end"] > best["end"], opened).when(better, improved).otherwise(state)
+        recent = F.when(F.size(settled) < longest, settled).otherwise(F.slice(settled, 1, longest - 1))
+        return F.concat(F.array(F.aggregate(arriving, origin, relax)), recent)
 
-    total = "" if model.is_bpe else "0F AS total,"
-    origin = F.expr(f"array(array(struct(0 AS end, 0L AS time, 0 AS length, {total} X'' AS path)))")
-    return F.aggregate(edges, origin, relax, lambda state: state[0][0]["path"])
+    return F.aggregate(_by_end(edges), F.array(origin), settle, lambda settled: settled[0][0]["path"])
+
+
+def _by_end(edges: Column) -> Column:
+    """The sorted edges as one array for each position at which they end."""
+
+    def is_cut(place: Column) -> Column:
+        return ~F.get(edges, place)["end"].eqNullSafe(F.get(edges, place - 1)["end"])
+
+    def runs(cuts: Column) -> Column:
+        return F.transform(F.array_remove(cuts, 0), lambda stop, n: F.slice(edges, cuts[n] + 1, stop - cuts[n]))
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(edges)), is_cut), runs)
 
 
-def _merges(state: Column, edge: Column) -> Column:
+def _merges(settled: Column, best: Column, edge: Column) -> Column:
     """Whether both parts of the edge's piece stand side by side when it is due."""
     due = edge["time"] + edge["right"].cast("long") * TIME_FIELD
-    left = F.filter(state[edge["right"]], lambda step: step["time"] < due)[0]
-    return (edge["right"] == state[0][0]["length"]) & (left["length"] == edge["length"] - edge["right"])
+    left = F.filter(settled[edge["right"] - 1], lambda step: step["time"] < due)[0]
+    return (edge["right"] == best["length"]) & (left["length"] == edge["length"] - edge["right"])
