@@ -127,7 +127,7 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document an earlier one already holds, and a digest of the rest."""
     kept = remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
-    single_spaced = F.trim(F.regexp_replace("text", rf"[{SPACE_CLASS}]{{2,}}|[\x09-\x0D]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), rf"[{SPACE_CLASS}]{{2,}}|[\x09-\x0D]", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 

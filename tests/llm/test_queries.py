@@ -11,7 +11,7 @@ import sentencepiece
 from farehouse.llm import queries
 from farehouse.llm.warc_format import base32_sha1
 from tests.comparison import assert_same_rows
-from tests.llm.samples import bag
+from tests.llm.samples import ODD_DOCS, bag
 
 
 @pytest.fixture(scope="module")
@@ -19,17 +19,27 @@ def folder(data_root):
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="module", params=["ordinary", "odd"])
+def any_folder(request, folder, tmp_path_factory):
+    if request.param == "ordinary":
+        return folder
+    path, rows = tmp_path_factory.mktemp("odd"), [row for row in ODD_DOCS if len(row[1] or "") < 1000]
+    pq.write_table(pa.table(list(zip(*rows)), ["doc_id", "text"]), path / "documents.parquet")
+    pq.write_table(pa.table(list(zip(*rows)), ["item_id", "text"]), path / "benchmark.parquet")
+    return str(path)
+
+
 def column_by_id(folder, name, key, column):
     table = pq.read_table(f"{folder}/{name}.parquet").to_pydict()
     return dict(zip(table[key], table[column]))
 
 
 @pytest.mark.parametrize("run", [queries.benchmark_contamination, queries.similar_documents, queries.repeated_passages])
-def test_run_matches_its_sql(spark, folder, run):
+def test_run_matches_its_sql(spark, any_folder, run):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        assert_same_rows(run(spark, folder), pa.table(connection.sql(queries.sql_definition(run)).arrow()))
+            connection.read_parquet(f"{any_folder}/{name}.parquet").create_view(name)
+        assert_same_rows(run(spark, any_folder), pa.table(connection.sql(queries.sql_definition(run)).arrow()))
 
 
 def test_quality_on_held_out_labels(spark, data_root):
@@ -52,7 +62,8 @@ def test_languages_match_the_folder_in_the_address_which_is_no_input(spark, fold
 def test_every_license_line_is_found(spark, folder):
     texts = column_by_id(folder, "documents", "doc_id", "text")
     expected = {doc_id for doc_id, text in texts.items() if re.search("[Ll]icense|All rights", text)}
-    assert expected and {row.doc_id for row in queries.document_licenses(spark, folder).collect() if row.licenses} == expected
+    found = {row.doc_id for row in queries.document_licenses(spark, folder).collect() if row.licenses}
+    assert expected and found == expected
 
 
 def test_pieces_are_the_librarys(spark, folder):
