@@ -145,7 +145,8 @@ def with_token_masks(examples: DataFrame, tokenizer: ChatTokenizer) -> DataFrame
             counts.append(len(parts))
         lengths = np.array([len(part) for part in parts])
         bounds = offsets_of(lengths)[[0, *counts]]
-        return structs(token_ids=lists(np.concatenate(parts), bounds), loss_mask=lists(np.repeat(masks, lengths), bounds))
+        ids, mask = np.concatenate(parts), np.repeat(masks, lengths)
+        return structs(token_ids=lists(ids, bounds), loss_mask=lists(mask, bounds))
 
     def describe(message: Column) -> Column:
         trained = (message["role"] == "assistant").alias("trained")

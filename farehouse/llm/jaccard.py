@@ -59,7 +59,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     has a null ``class_id``.
     """
     key, found = unused_name(docs, "_digest"), unused_name(docs, "_class")
-    classes = _classes(docs, similarity).select(F.col("digest").alias(key), F.struct("class_id", "n_links").alias(found))
+    classes = _classes(docs, similarity).select("digest", F.struct("class_id", "n_links")).toDF(key, found)
     return with_fields(docs.withColumn(key, _digest()).join(classes, key), F.col(found)).drop(key, found)
 
 

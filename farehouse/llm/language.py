@@ -192,7 +192,7 @@ def _host_priors(hosts: DataFrame, languages: tuple[str, ...], crawl: np.ndarray
     domains = materialize(domains)
     suffixes = materialize(_votes(domains, "suffix", len(languages))).withColumnRenamed("votes", "suffix_votes")
 
-    usual = [F.col("suffix").isin(list(SUFFIXES.get(language, ()))).cast("int") * SUFFIX_TRUST for language in languages]
+    usual = [F.col("suffix").isin(list(SUFFIXES.get(name, ()))).cast("int") * SUFFIX_TRUST for name in languages]
     expected = let(
         F.array(*usual),
         lambda own: F.zip_with(own, F.lit(crawl.tolist()), lambda a, b: a + (1 - F.array_max(own)) * b),

@@ -40,7 +40,8 @@ def _substrings(words: DataFrame, longest: int) -> DataFrame:
     stretches = words.selectExpr("*", f"explode(sequence(0, length(word) - 1, {STRETCH})) AS offset")
     texts = stretches.selectExpr("key", "address", "offset", f"substr(word, offset + 1, {STRETCH + longest}) AS text")
     starts = texts.selectExpr("*", f"explode(sequence(0, least(length(text), {STRETCH}) - 1)) AS start")
-    tails = starts.selectExpr("key", "address", "offset + start AS start", f"substr(text, start + 1, {longest}) AS tail")
+    tail = f"substr(text, start + 1, {longest}) AS tail"
+    tails = starts.selectExpr("key", "address", "offset + start AS start", tail)
     lengths = tails.selectExpr("*", "explode(sequence(1, length(tail))) AS length")
     return lengths.selectExpr("key", "address", "start + length AS end", "length", "substr(tail, 1, length) AS piece")
 

@@ -119,7 +119,8 @@ class TemplateIndex:
                 keys = _key(reduce(np.minimum, (minima[:, step : step + count] for step in range(scale.strides))))
                 windows = np.flatnonzero(np.isin(keys, scale.keys[band], kind="sort"))
                 hits, members = np.nonzero(keys[windows, None] == scale.keys[band])
-                ends = np.minimum([windows[hits] * stride, (windows[hits] + scale.strides) * stride - 1], len(hashes) - 1)
+                starts = windows[hits] * stride
+                ends = np.minimum([starts, starts + scale.strides * stride - 1], len(hashes) - 1)
                 first, last = np.searchsorted(offsets, ends, "right") - 1
                 docs = ranges(first, last - first + 1)
                 yield docs * len(self.licenses) + np.repeat(scale.templates[members], last - first + 1)

@@ -97,8 +97,9 @@ class _Normalizer:
         return sentencepiece.SentencePieceProcessor(model_proto=self.serialized)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        mark, contents = SPACE_MARK.encode(), texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([text and self._processor.normalize(text).replace(mark, b" ") for text in contents], pa.binary())
+        normalize, mark = self._processor.normalize, SPACE_MARK.encode()
+        contents = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text and normalize(text).replace(mark, b" ") for text in contents], pa.binary())
 
 
 class _Coder:

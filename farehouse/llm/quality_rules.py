@@ -112,7 +112,7 @@ def _ngram_buckets(hashes: Column, buckets: int) -> Column:
 
 def _mean_log_ratio(hashes: Column, model: RatioModel) -> Column:
     ratios, ngrams = model.column(), _ngram_buckets(hashes, len(model.log_ratios))
-    total = F.aggregate(ngrams, F.lit(0).cast("long"), lambda so_far, bucket: so_far + F.get(ratios, bucket.cast("int")))
+    total = F.aggregate(ngrams, F.expr("0L"), lambda so_far, bucket: so_far + F.get(ratios, bucket.cast("int")))
     return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / UNITS
 
 

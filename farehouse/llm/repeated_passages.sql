@@ -21,7 +21,8 @@ judged AS (
     FROM repeats
 ),
 kept AS (
-    SELECT row, count(*) FILTER (removed) AS n_removed, string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS text
+    SELECT row, count(*) FILTER (removed) AS n_removed,
+        string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS text
     FROM judged GROUP BY row
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0) AS n_removed, sha256(coalesce(text, '')) AS kept_sha256

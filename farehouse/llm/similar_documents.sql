@@ -10,7 +10,8 @@ words AS (
 ),
 shingles AS MATERIALIZED (
     SELECT DISTINCT node,
-        string_agg(word, ' ') OVER (PARTITION BY node ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        string_agg(word, ' ')
+            OVER (PARTITION BY node ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
     FROM words
     QUALIFY place = 1 OR place + 4 <= n_words
 ),

@@ -20,7 +20,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.llm.arrays import byte_strings, changes, lists, offsets_of, ranges, raw_bytes, structs

@@ -7,7 +7,13 @@ from farehouse.llm.queries import CHAT_RANKS, tokenizer_file
 from farehouse.session import local_frame
 from tests.llm.samples import with_clashes
 
-MEETING = [(1, 2, "bo", "Hi 😀"), (1, 0, "system", "Be kind."), (1, 1, "al", "Hello"), (1, 3, "cy", "Yo"), (1, 4, "al", "Bye")]
+MEETING = [
+    (1, 2, "bo", "Hi 😀"),
+    (1, 0, "system", "Be kind."),
+    (1, 1, "al", "Hello"),
+    (1, 3, "cy", "Yo"),
+    (1, 4, "al", "Bye"),
+]
 # Nulls, ties, a repeated row, and attempts to forge a turn through a name and through a text.
 ODD_TURNS = [
     (2, 1, "b", "same"),
@@ -69,7 +75,8 @@ def test_a_huge_conversation_goes_on_in_bounded_segments_and_loses_no_turn(spark
     for speaker in "abc":
         own = [row for row in examples if row.perspective == speaker]
         assert [message.content for row in own for message in row.messages] == [text for *_, text in huge]
-        assert [part for row in own for part in trained_parts(row)] == [t + END for *_, who, t in huge if who == speaker]
+        spoken = [text + END for *_, role, text in huge if role == speaker]
+        assert [part for row in own for part in trained_parts(row)] == spoken
 
 
 def test_no_rows(spark, tokenizer):

@@ -10,7 +10,16 @@ from farehouse.llm.jaccard import Similarity, drop_near_duplicates, similarity_c
 from farehouse.llm.minhash import Banding, band_keys
 from farehouse.scratch import temporary_tables
 from farehouse.session import local_frame
-from tests.llm.samples import ODD_DOCS, assert_clashes_survive, bag, documents, prose, windows_of, with_clashes, words_of
+from tests.llm.samples import (
+    ODD_DOCS,
+    assert_clashes_survive,
+    bag,
+    documents,
+    prose,
+    windows_of,
+    with_clashes,
+    words_of,
+)
 
 
 def brute_force(rows):
@@ -25,7 +34,7 @@ def brute_force(rows):
         while frontier:
             reached |= frontier
             frontier = set().union(*[partners[row] for row in frontier]) - reached
-        yield doc_id, text, min((rows[row][0] for row in reached if rows[row][0] is not None), default=None), len(own) - 1
+        yield doc_id, text, min({rows[row][0] for row in reached} - {None}, default=None), len(own) - 1
 
 
 def corpus():

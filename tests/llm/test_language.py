@@ -19,7 +19,8 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(lang, text * 50) for lang, text in TEXTS.items()] + [(None, "x y z"), ("en", None), ("EN", ""), ("", "abc")]
+    rows = [(lang, text * 50) for lang, text in TEXTS.items()]
+    rows += [(None, "x y z"), ("en", None), ("EN", ""), ("", "abc")]
     return fit_text_model(labelled(spark, rows))
 
 
@@ -40,7 +41,7 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
         "domain": ("new.journal.test/page", "", "fr"),
         "suffix": ("https://unseen-example.de/", "<html lang=xx><!-- the quick brown fox", "de"),
         "nothing": (None, None, "en"),
-        "long": ("not a url", "<b>" * 200_000 + "<script" * 5 + "></script>" + TEXTS["fr"].replace("e", "&#101;"), "fr"),
+        "long": ("no url", "<b>" * 200_000 + "<script" * 5 + "></script>" + TEXTS["fr"].replace("e", "&#101;"), "fr"),
     }
     rows = identify(spark, model, crawl + [(name, url, html) for name, (url, html, _) in cases.items()] + [(None,) * 3])
     found = {row.page_id: row for row in rows}

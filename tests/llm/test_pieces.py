@@ -27,7 +27,8 @@ def made_up_model(kind, pieces, byte_fallback=False):
     """The file of a model with these ``(piece, score, kind)`` that leaves white space as it is."""
     fallback = [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
     entries = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL), *fallback, *pieces]
-    body = [field(1, field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, use)) for text, score, use in entries]
+    tail = struct.Struct("<BfBB")
+    body = [field(1, field(1, text.encode()) + tail.pack(21, score, 24, use)) for text, score, use in entries]
     return b"".join([*body, field(2, bytes([24, kind, 0x98, 2, byte_fallback])), field(3, bytes([32, 0]))])
 
 

@@ -11,7 +11,16 @@ from farehouse.llm import frames
 from farehouse.llm.quality_ranking import Ranker, Ranking, fit_ranker, learn_quality, preferences_from_labels
 from farehouse.llm.quality_rules import apply_quality_rules, fit_ratio_model
 from farehouse.session import local_frame
-from tests.llm.samples import ODD_DOCS, assert_clashes_survive, bag, documents, prose, windows_of, with_clashes, words_of
+from tests.llm.samples import (
+    ODD_DOCS,
+    assert_clashes_survive,
+    bag,
+    documents,
+    prose,
+    windows_of,
+    with_clashes,
+    words_of,
+)
 
 GOOD = [(seed, prose(seed, 40 + seed % 60, 30)) for seed in range(160)]
 JUNK = [(seed, prose(seed, 40 + seed % 60, 30).replace(" ", "$$$ " if seed % 2 else " | ")) for seed in range(160, 200)]

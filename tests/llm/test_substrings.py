@@ -5,7 +5,16 @@ import random
 import pytest
 
 from farehouse.llm.substrings import difference_cover, remove_repeated_passages
-from tests.llm.samples import ODD_DOCS, assert_clashes_survive, bag, documents, prose, windows_of, with_clashes, words_of
+from tests.llm.samples import (
+    ODD_DOCS,
+    assert_clashes_survive,
+    bag,
+    documents,
+    prose,
+    windows_of,
+    with_clashes,
+    words_of,
+)
 
 
 def brute_force(rows, window):

@@ -67,7 +67,8 @@ def test_round_trip(spark, tmp_path, min_bytes, revisits):
     expected = [(page_id and str(page_id), (html or "").encode()) for page_id, _, html in PAGES]
     assert bag((row.headers.get("page-id"), bytes(row.payload)) for row in records) == bag(expected)
     assert sorted((row.headers.get("page-id") for row in records if row.record_type == "revisit"), key=str) == revisits
-    assert {"about:blank", "http://b.example/a%20b%0D%0AWARC-Type:%20forged", PAGES[6][1]} <= {row.url for row in records}
+    urls = {row.url for row in records}
+    assert {"about:blank", "http://b.example/a%20b%0D%0AWARC-Type:%20forged", "http://d.example/é"} <= urls
     files = sorted((tmp_path / "web archives").glob("*.warc.gz"))
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: re") for file in files)
     with pytest.raises(TableStateError):
