@@ -12,6 +12,7 @@ from farehouse.functions.times import HOUR, SECOND, duration, pickup_date, slot
 from farehouse.functions.trips import has_possible_duration, is_ordinary_ride, trip_ends
 from farehouse.operators.conform import union_all
 from farehouse.operators.intervals import daily_peaks
+from farehouse.scratch import materialize
 from farehouse.services import SERVICES
 from farehouse.session import local_frame
 
@@ -85,7 +86,7 @@ def waits_for_pickup(trips: DataFrame, longest_wait: int = HOUR) -> DataFrame:
     )
     timed = instants.withColumns({"pickup": F.expr("IF(has_pickup, at, NULL)"), "second": slot("at", SECOND)})
     is_whole, second = F.unix_micros("at") % SECOND == 0, [*place, "second"]
-    between = timed.where(~is_whole).withColumn("next_pickup", _next_pickup(*second))
+    between = materialize(timed.where(~is_whole).withColumn("next_pickup", _next_pickup(*second)))
     seconds = between.groupBy(*second).agg(F.min("at").alias("at"), F.min("pickup").alias("pickup"))
 
     length = WAITS_PER_BLOCK * longest_wait
@@ -96,7 +97,8 @@ def waits_for_pickup(trips: DataFrame, longest_wait: int = HOUR) -> DataFrame:
         .withColumn("later_pickup", _next_pickup(slot("at", length) - F.col("back"), "location_id", "taxi_type"))
         .where("back = 0")
     )
-    between = between.join(swept.where("dropoffs IS NULL").select(*second, "later_pickup"), second)
+    if not between.isEmpty():
+        between = between.join(swept.where("dropoffs IS NULL").select(*second, "later_pickup"), second)
     waits = (
         union_all([swept, between])
         .where("dropoffs > 0")
