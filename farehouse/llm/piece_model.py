@@ -23,6 +23,8 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNKNOWN_PENALTY = 10.0
 # A merge's time packs a rank, a position and a tie-breaker into fields of this size.
 TIME_FIELD = 1 << 20
+# The field of a model file that turns off its character map, its added space and its trimming of spaces.
+NO_NORMALIZER = bytes.fromhex("1a06 1200 1800 2000")
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,10 @@ class PieceModel:
         """A path is a string of codes of this type: piece ids, and from the top down, bytes of unknown characters."""
         return np.dtype(">u2" if len(self.pieces) + 256 <= 1 << 16 else ">u4")
 
+    def without_normalizer(self) -> bytes:
+        """The model file for text that is normalised already. A later field of a message overrides an earlier."""
+        return self.serialized + NO_NORMALIZER
+
     def ordinary(self) -> dict[str, int]:
         """The ids of the pieces that text can match."""
         return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == NORMAL}

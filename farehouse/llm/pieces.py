@@ -29,6 +29,9 @@ from farehouse.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, Piec
 BUCKET_TEXT_BYTES = 8 << 20
 # Ends each word in a message, and as a code each path. UTF-8 never holds this byte.
 END = 0xFF
+# One word's lattice is one group in memory. A longer run without any possible cut, such as a million
+# equal letters, is segmented where it stands by the SentencePiece library, which gives the same ids.
+LONGEST_WORD_BYTES = 1 << 14
 DECODE_SLICE_IDS = 1 << 19
 
 
@@ -107,6 +110,7 @@ class _Coder:
 
     def __init__(self, model: PieceModel, buckets: int):
         self.buckets = buckets
+        self.verbatim = model.without_normalizer()
         self.separable = model.separable()
         self.code_type = model.code_type
         self.unknown = model.kinds.index(UNKNOWN)
@@ -116,6 +120,7 @@ class _Coder:
 
     def ask(self, block: int, batches: Batches, _: pa.Table) -> Iterator[pa.RecordBatch]:
         words = pa.chunked_array([self._words(batch["text"])[0].unique() for batch in batches]).unique()
+        words = words.filter(pc.invert(_is_overlong(words)))
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
         yield post(_ended(words, 1), hashes % self.buckets, block)
 
@@ -129,8 +134,7 @@ class _Coder:
         for batch in batches:
             words, bounds = self._words(batch["text"])
             words = words.dictionary_encode()
-            places = pc.index_in(words.dictionary, value_set=known).to_numpy()
-            data, offsets = raw_bytes(paths.take(places).take(words.indices))
+            data, offsets = raw_bytes(self._paths(words.dictionary, known, paths).take(words.indices))
             ids, bounds = self.ids[self._entries(data)], offsets[bounds] // self.code_type.itemsize
             if (unknown := ids == self.unknown).any():
                 # A run of unknown characters is one unknown piece.
@@ -150,6 +154,16 @@ class _Coder:
         starts = np.flatnonzero(cuts)
         return byte_strings(data, starts), np.searchsorted(starts, offsets)
 
+    def _paths(self, words: pa.Array, known: pa.Array, paths: pa.Array) -> pa.Array:
+        found, overlong = paths.take(pc.index_in(words, value_set=known)), _is_overlong(words)
+        if overlong.true_count:
+            library = sentencepiece.SentencePieceProcessor(model_proto=self.verbatim)
+            own = [np.array(library.encode(word.as_py()), self.code_type).tobytes() for word in words.filter(overlong)]
+            found = pc.replace_with_mask(found, overlong, pa.array(own, found.type))
+        if found.null_count:
+            raise RuntimeError("a block holds other words than those it asked for")
+        return found
+
     def _entries(self, paths: np.ndarray) -> np.ndarray:
         return paths.view(self.code_type) + 256
 
@@ -161,6 +175,10 @@ class _Coder:
         return _split(spelt, spelt == END), _split(data.view(self.code_type), entries == END)
 
 
+def _is_overlong(words: pa.Array) -> pa.Array:
+    return pc.greater(pc.binary_length(words), LONGEST_WORD_BYTES)
+
+
 def _ended(values: pa.Array, width: int) -> pa.Array:
     end, nothing = pa.scalar(bytes([END] * width), values.type), pa.scalar(b"", values.type)
     return pc.binary_join_element_wise(values, end, nothing)

@@ -48,7 +48,8 @@ def test_a_public_bpe_model_gives_the_librarys_ids_and_the_text_back(spark, mode
     rng, pieces = random.Random(1), sorted(model.ordinary())
     texts = ["".join(rng.choices(pieces, k=30)) for _ in range(200)]
     texts += [f"a{char * count}b" for char in " =-\n." for count in range(50)]
-    texts += ["ab" * 5000, "龘𝔘 naïve ﬁ ǅ", "if (x) {\r\n\treturn;\r\n}\r\n", "3.14159 <0x41> <unk>"]
+    texts += ["ab" * 5000, f"two {'a' * 1_000_000} runs{' ' * 20_001}é"]
+    texts += ["龘𝔘 naïve ﬁ ǅ", "if (x) {\r\n\treturn;\r\n}\r\n", "3.14159 <0x41> <unk>"]
     found = assert_as_library(spark, model, list(enumerate(texts)) + ODD_DOCS)
     assert all(row["decoded"] == row["original"] for row in found)
 
@@ -59,6 +60,7 @@ def test_vocabularies_with_tied_and_unordered_scores(spark, kind, byte_fallback)
     spellings = sorted({"a", "b", "c", "▁"} | {"".join(rng.choices("aabbc▁", k=rng.randint(2, 5))) for _ in range(250)})
     pieces = [(spelling, -rng.randint(1, 25), NORMAL) for spelling in spellings]
     texts = ["".join(rng.choices("aaaaaabbbbbbccc  é✓▁", k=rng.randrange(60))) for _ in range(400)]
+    texts.append("✓" + "ab" * 10_000)
     assert_as_library(spark, PieceModel.parse(made_up_model(kind, pieces, byte_fallback)), list(enumerate(texts)))
 
 
