@@ -7,6 +7,7 @@ loss covers only what the assistant says. Examples are written in ChatML.
 from __future__ import annotations
 
 import base64
+import re
 from dataclasses import dataclass
 from functools import cache, cached_property
 from pathlib import Path
@@ -29,6 +30,9 @@ TURN_CHARS = 100
 SLICE_MESSAGES = 4000
 # How byte-level BPE vocabularies of the GPT-2 kind split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Merging takes time in the square of a run of spaces or of other characters, so longer runs are encoded in parts.
+RUN_PART_CHARS = 4096
+LONG_RUN = re.compile(rf"((?<!\S)\S{{{RUN_PART_CHARS},}}|(?<!\s)\s{{{RUN_PART_CHARS},}})")
 
 
 def rotate_perspectives(turns: DataFrame, segment_chars: int = 500_000) -> DataFrame:
@@ -126,6 +130,15 @@ class ChatTokenizer:
         markers = {START: self.start_id, END: self.end_id}
         return tiktoken.Encoding("chat", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens=markers)
 
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ordinary text."""
+        ids = []
+        for place, part in enumerate(LONG_RUN.split(text) if len(text) > RUN_PART_CHARS else [text]):
+            step = RUN_PART_CHARS if place % 2 else len(part) + 1
+            for start in range(0, len(part), step):
+                ids += self.encoding.encode_ordinary(part[start : start + step])
+        return np.array(ids, np.int32)
+
 
 def with_token_masks(examples: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     """Add ``token_ids`` and ``loss_mask``, true at the tokens of the ``loss_spans``, to rotated examples.
@@ -135,7 +148,7 @@ def with_token_masks(examples: DataFrame, tokenizer: ChatTokenizer) -> DataFrame
     """
 
     def tokenize(dialogues: pa.Array) -> pa.Array:
-        encode = cache(lambda text: np.array(tokenizer.encoding.encode_ordinary(text), np.int32))
+        encode = cache(tokenizer.encode)
         start, end = np.array([[tokenizer.start_id], [tokenizer.end_id]], np.int32)
         parts, masks, counts = [], [], []
         for dialogue in dialogues.to_pylist():
