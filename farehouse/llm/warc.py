@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
@@ -134,10 +135,15 @@ def _write_file(folder_uri: str, stamp: str, batches: Iterator[pa.RecordBatch])
     store, folder = pafs.FileSystem.from_uri(folder_uri)
     store.create_dir(folder)
     hidden, count = f"{folder}/.attempt-{uuid.uuid4().hex}", 0
-    with store.open_output_stream(hidden) as file:
-        for part in chain([first], parts):
-            file.write(b"".join(_page_record(stamp, **page) for page in part.to_pylist()))
-            count += len(part)
+    try:
+        with store.open_output_stream(hidden) as file:
+            for part in chain([first], parts):
+                file.write(b"".join(_page_record(stamp, **page) for page in part.to_pylist()))
+                count += len(part)
+    except Exception:
+        with suppress(OSError):
+            store.delete_file(hidden)
+        raise
     store.move(hidden, f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz")
     yield pa.record_batch({"records": [count]})
 
