@@ -169,7 +169,7 @@ class Ranking:
     def best_quantile(self, docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> float:
         """The quantile whose cut agrees best with at most ``max_labels`` of the ``labels``, chosen by a hash.
 
-        Of equally good cuts it takes the most central. Without labels it is 0.
+        Of equally good cuts it takes the one farthest from the labelled documents. Without labels it is 0.
         """
         usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
         sample = usable.orderBy(F.xxhash64("doc_id", "quality")).limit(max_labels)
@@ -181,7 +181,8 @@ class Ranking:
         cuts = self._cuts()
         errors = np.append(0, np.cumsum(votes[1].to_numpy()))[np.searchsorted(votes["strength"].to_numpy(), cuts)]
         best = np.flatnonzero(errors == errors.min())
-        central = best[np.argmin(np.abs(cuts[best] - (cuts[best[0]] + cuts[best[-1]]) / 2))]
+        middle = self.strengths.take([best[0] - 1, best[-1]], mode="clip").mean()
+        central = best[np.argmin(np.abs(cuts[best] - middle))]
         return float(self.counts[:central].sum() / self.counts.sum())
 
     def classify(self, docs: DataFrame, quantile: float) -> DataFrame:
