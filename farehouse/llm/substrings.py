@@ -50,9 +50,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
     and ``removed``, the cut spans in words from 0. ``period`` changes the work and not the result.
 
     Every row is returned. Null and short texts stay as they are, repeats within a document or
-    between rows of one id remove nothing, and a null id counts as the largest. Windows are compared
-    by 64-bit hashes within a bucket that a second hash picks, so the chance of a false match stays
-    near 1e-12 per window at any size.
+    between rows of one id remove nothing, and ids are integers, null the largest. Windows are
+    compared by 64-bit hashes within a bucket that a second hash picks, so the chance of a false
+    match stays near 1e-12 per window at any size.
     """
     if not 1 <= period <= window:
         raise ValueError("the period must lie between 1 and the window")
