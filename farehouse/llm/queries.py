@@ -60,9 +60,9 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts and verdict. The trusted text is the documents labelled as good."""
+    """Every document's counts and verdict. The trusted text is all documents labelled as good."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit_ratio_model(docs, with_ids(docs, training_labels(spark, data_dir).where("quality = 1")))
+    model = fit_ratio_model(docs, with_ids(docs, table(spark, data_dir, "labels").where("quality = 1")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return apply_quality_rules(docs, model).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 

@@ -1,6 +1,7 @@
 """The ready-made runs on the small dataset, against SQL, the labels or a direct computation."""
 
 import re
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -42,13 +43,15 @@ def test_run_matches_its_sql(spark, any_folder, run):
         assert_same_rows(run(spark, any_folder), pa.table(connection.sql(queries.sql_definition(run)).arrow()))
 
 
-def test_quality_on_held_out_labels(spark, data_root):
+def test_quality_on_held_out_labels(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     labels = queries.table(spark, folder, "labels").where(queries.is_held_out())
     scores = queries.quality_scores(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out for row in scores)
     assert sum(row.predicted == row.quality for row in scores) >= 0.95 * len(scores)
-    verdicts = queries.quality_verdicts(spark, folder).join(labels, "doc_id").collect()
+    (tmp_path / "documents.parquet").symlink_to(Path(folder, "documents.parquet").resolve())
+    queries.training_labels(spark, folder).write.parquet(str(tmp_path / "labels.parquet"))
+    verdicts = queries.quality_verdicts(spark, str(tmp_path)).join(labels, "doc_id").collect()
     judged = [row for row in verdicts if not row.base_failed]
     assert sum(row.kept == row.quality for row in judged) >= 0.95 * len(judged)
 
