@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.llm.arrays import byte_strings, changes, raw_bytes, sliced
+from farehouse.llm.frames import map_batches
 
 MAIL = "address int, sender int, payload binary"
 # The sender of the messages that hold an address's own data, such as the rows of a block.
@@ -67,7 +68,7 @@ class Blocks:
                 yield _messages(block, OWN, pa.array([parcel.getvalue().to_pybytes()]))
 
         self.partitions = partitions
-        self.parcels = rows.withColumn("block", F.spark_partition_id()).mapInArrow(pack, MAIL)
+        self.parcels = map_batches(rows.withColumn("block", F.spark_partition_id()), pack, MAIL)
 
     def deliver(
         self, handler: Callable[[int, pa.Table, pa.Table], Batches], *mail: DataFrame, schema: StructType | str = MAIL
@@ -75,12 +76,8 @@ class Blocks:
         """Call ``handler(address, own messages, other messages)`` once for each address."""
 
         def receive(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, others = [], []
-            for batch in batches:
-                is_own = pc.equal(batch["sender"], OWN)
-                own.append(batch.filter(is_own))
-                others.append(batch.filter(pc.invert(is_own)))
-            yield from handler(key[0].as_py(), pa.Table.from_batches(own), pa.Table.from_batches(others))
+            yield from handler(key[0].as_py(), *_own_and_others(batches))
+            pa.default_memory_pool().release_unused()
 
         # Parts that are partitioned alike are united without another shuffle.
         sorted_out = reduce(DataFrame.unionByName, [part.repartition(self.partitions, "address") for part in mail])
@@ -98,6 +95,15 @@ class Blocks:
         return self.deliver(unpack, self.parcels, *answers, schema=schema)
 
 
+def _own_and_others(batches: Batches) -> tuple[pa.Table, pa.Table]:
+    own, others = [], []
+    for batch in batches:
+        is_own = pc.equal(batch["sender"], OWN)
+        own.append(batch.filter(is_own))
+        others.append(batch.filter(pc.invert(is_own)))
+    return pa.Table.from_batches(own), pa.Table.from_batches(others)
+
+
 def with_columns(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     """Add columns to a batch, in place of any with the same name."""
     return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | columns)

@@ -6,13 +6,15 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.llm.arrays import SLICE_BYTES, slices
 
 # At most so many ids, 16 MB of keys, are ever broadcast.
 BROADCAST_IDS = 2_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -50,6 +52,21 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB at a time from now on, unless the session has chosen a size.
+
+    With the default of 64 MB, each task holds several copies of such a batch outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with small batches."""
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def by_slices(function: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that applies ``function`` to bounded slices of a string or array column."""
 
@@ -57,7 +74,9 @@ def by_slices(function: Callable[[pa.Array], pa.Array], returns: str, size: int
         for values in batches:
             for part in slices(values, size):
                 yield function(values[part])
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     # Otherwise a filter on the result is pushed below it, and the function runs twice.
     return F.arrow_udf(apply, returns).asNondeterministic()
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import distinct, lists, offsets_of, owners_of, ranges, structs
 from farehouse.llm.components import component_roots
-from farehouse.llm.frames import by_slices, unused_name, with_fields
+from farehouse.llm.frames import by_slices, map_batches, unused_name, with_fields
 from farehouse.llm.minhash import Banding, band_keys
 from farehouse.llm.words import shingles, split_words
 from farehouse.scratch import Store, materialize, temporary_tables
@@ -88,7 +88,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         buckets = store(_shared_buckets(nodes, store))
         members = store(_cell_members(nodes, buckets, similarity.cell_ngrams, store))
         units = _units(store(_cells(docs, members)), store(_cell_buckets(members, buckets)))
-        verified = store(units.mapInArrow(partial(_verify, similarity), "node long, root long, links long"))
+        verified = store(map_batches(units, partial(_verify, similarity), "node long, root long, links long"))
         roots = component_roots(verified.where("root < node"), store)
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
         placed = store(

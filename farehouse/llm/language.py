@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from farehouse.errors import InvalidInputError
 from farehouse.llm.arrays import lists, offsets_of, part_sums, raw_bytes, sliced
-from farehouse.llm.frames import by_slices, let
+from farehouse.llm.frames import by_slices, let, map_batches
 from farehouse.scratch import materialize
 
 BUCKET_BITS = 15
@@ -107,7 +107,7 @@ def fit_text_model(docs: DataFrame, smoothing: float = 0.1) -> TextModel:
             totals += np.bincount(np.repeat(rows << BUCKET_BITS, np.diff(offsets)) + buckets, minlength=cells)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    found = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = map_batches(labelled, count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = smoothing + np.bincount(found["cell"].to_numpy(), found["n"].to_numpy(), cells).reshape(len(languages), -1)
     return TextModel(tuple(languages), np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
 
