@@ -29,15 +29,17 @@ def pickup_month_folder() -> Column:
 def month_files(fact: FactTable) -> DataFrame:
     """A stored table of each service's pickup months: their ``rows``, data ``files`` and ``folders``.
 
-    ``is_mixed`` says whether one of the files also holds another month.
+    ``is_mixed`` says whether one of the folders also holds another month.
     """
     rows = fact.read_partitioned().select(*PARTITIONS, pickup_month_folder(), F.input_file_name().alias("file"))
-    files = rows.groupBy(*rows.columns).count().withColumn("months", F.count("*").over(Window.partitionBy("file")))
+    folder = Window.partitionBy(*PARTITIONS)
+    is_mixed = F.min("month").over(folder) < F.max("month").over(folder)
+    files = rows.groupBy(*rows.columns).count().withColumn("is_mixed", is_mixed)
     months = files.groupBy(*MONTH).agg(
         F.sum("count").alias("rows"),
         F.count("*").cast("int").alias("files"),
         F.collect_set(F.struct(*PARTITIONS)).alias("folders"),
-        F.expr("max(months) > 1 AS is_mixed"),
+        F.bool_or("is_mixed").alias("is_mixed"),
     )
     return materialize(months)
 
@@ -45,9 +47,9 @@ def month_files(fact: FactTable) -> DataFrame:
 def compact(fact: FactTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Give each month of n rows at most ceil(n / ``rows_per_file``) files of its own, without changing a row.
 
-    Months that are compact already are not touched. The others pass to the newest load that added to
-    them, so :meth:`FactTable.load_history` then counts them there. After a stop, the next write to
-    the table finishes the compaction.
+    Folders are rewritten whole, so a compact month is left untouched if it has its folders to itself.
+    The others pass to the newest load that added to them, where :meth:`FactTable.load_history` then
+    counts them. After a stop, the next write to the table finishes the compaction.
     """
     fact.rewrites.finish_all()
     months = month_files(fact).withColumn("quota", F.expr(f"(rows + {rows_per_file - 1}) div {rows_per_file}"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.errors import InvalidRequestError, TableStateError
+from farehouse.functions.times import trip_partition
 from farehouse.operators.conform import FEE_COLUMNS
 from farehouse.warehouse.compaction import compact, month_files
 from farehouse.warehouse.fact import Match
@@ -49,6 +50,15 @@ def test_compaction_changes_no_row_and_no_compact_month_even_if_it_is_interrupte
     assert all(fact.new_rows(facts(spark, [trip(), *odd]), match).isEmpty() for match in Match)
 
 
+def test_a_month_with_one_file_survives_the_compaction_of_another_in_its_folder(spark, warehouse):
+    fact = warehouse.fact
+    folder = fact.load_folder(fact.append(facts(spark, [trip(total_amount=1.0)])))
+    for _ in range(2):
+        folder.append(facts(spark, [trip(pickup=None)]).select("*", trip_partition()))
+    compact(fact)
+    assert values(fact.read()) == [1.0, 12.0, 12.0] and values(month_files(fact), "files") == [1, 1]
+
+
 def test_the_compaction_run_counts_the_files_of_each_month(worked):
     rows = worked("fact_compaction", green=[trip(), trip(file_month=2), trip(1, file_month=2)], yellow=[trip()])
     assert sorted((row[1], *row[-2:]) for row in rows) == [("Green", 2, 1), ("Green", 2, 1), ("Yellow", 1, 1)]
