@@ -1,7 +1,7 @@
 """Loads that can be withdrawn later, as if they had never run.
 
 A load skips the trips that the fact table has, so a bad load also keeps later, better rows out. Each
-load therefore leaves a journal beside the table: the keys that it added and the rows that it skipped.
+load therefore leaves a journal in its folder: the keys that it added and the rows that it skipped.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ class ReversibleLoads:
     """The fact table of a warehouse, with the journal of its loads."""
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
         self.fact = warehouse.fact
 
     def load(self, batch: DataFrame) -> int:
@@ -33,7 +32,7 @@ class ReversibleLoads:
         load_id = self.fact.append_new(batch, commit=False)
         added = self.fact.read([load_id]).select(*KEY).distinct()
         skipped = join_per_key(batch.select(*self.fact.columns), added, KEY, "left_anti")
-        self._journal(load_id).replace(union_all([skipped, added]))
+        self._journal(load_id).replace(union_all([skipped, added]).withColumn("load_id", F.lit(load_id)))
         self.fact.commit(load_id)
         return load_id
 
@@ -65,9 +64,8 @@ class ReversibleLoads:
             rewrites.run(f"withdraw-{load_id}", kept.unionByName(revived), touched)
 
     def _journal(self, load_id: int) -> ParquetTable:
-        return self.warehouse.table(f"load_journal/load_id={load_id}")
+        return ParquetTable(self.fact.spark, f"{self.fact.load_folder(load_id).path}/_journal/rows")
 
     def _offers(self, loads: list[int]) -> DataFrame:
         reader = self.fact.spark.read.schema(ddl(self.fact.columns | {"load_id": "int"}))
-        folders = [self._journal(number).path for number in loads]
-        return reader.option("basePath", self.warehouse.table("load_journal").path).parquet(*folders)
+        return reader.parquet(*[self._journal(number).path for number in loads])

@@ -76,6 +76,9 @@ def test_withdrawing_a_load_lets_in_what_it_had_kept_out(spark, warehouse, monke
     compact(warehouse.fact)
     loads.withdraw(3)
     assert values(warehouse.fact.read()) == [1.0, 4.1]
+    with monkeypatch.context() as patch:
+        patch.setattr(loads.fact, "commit", lambda load_id: None)
+        loads.load(facts(spark, [trip(8)]))
     warehouse.fact.append(facts(spark, [trip(9)]))
     with pytest.raises(TableStateError):
         loads.withdraw(1)
