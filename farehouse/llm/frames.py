@@ -92,7 +92,10 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def partitions_for(docs: DataFrame, text_bytes_each: int) -> int:
-    """The session's shuffle partitions, or more if each would stand for more text than ``text_bytes_each``."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / text_bytes_each))
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def partitions_for(spark: SparkSession, total_bytes: int, bytes_each: int) -> int:
+    """The session's shuffle partitions, or more if each would stand for more than ``bytes_each``."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total_bytes / bytes_each))

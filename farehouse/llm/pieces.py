@@ -21,12 +21,16 @@ from pyspark.sql.types import StructType
 
 from farehouse.llm.arrays import byte_strings, changes, offsets_of, raw_bytes
 from farehouse.llm.blocks import OWN, Batches, Blocks, post, with_columns
-from farehouse.llm.frames import by_slices, carried, partitions_for, restored
+from farehouse.llm.frames import by_slices, carried, partitions_for, restored, text_bytes
 from farehouse.llm.lattice import best_paths
 from farehouse.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
-# The text whose distinct words one task segments.
+# The text whose words one bucket answers for.
 BUCKET_TEXT_BYTES = 8 << 20
+# The text whose distinct words one task segments. It sorts all their edges, which far outweigh the words.
+LATTICE_TEXT_BYTES = 1 << 20
+# A vocabulary grows more slowly than its corpus, and that sort can spill, so more tasks would only add overhead.
+MAX_LATTICE_TASKS = 100_000
 # Ends each word in a message, and as a code each path. UTF-8 never holds this byte.
 END = 0xFF
 # One word's lattice is one group in memory. A longer run without any possible cut, such as a million
@@ -44,13 +48,15 @@ def encode(docs: DataFrame, model: PieceModel, decode_again: bool = False) -> Da
     """
     docs = docs.drop("token_ids")
     rows = carried(docs, "text")
-    buckets = partitions_for(rows, BUCKET_TEXT_BYTES)
+    size = text_bytes(rows)
+    buckets = partitions_for(docs.sparkSession, size, BUCKET_TEXT_BYTES)
+    tasks = min(partitions_for(docs.sparkSession, size, LATTICE_TEXT_BYTES), MAX_LATTICE_TASKS)
     coder = _Coder(model, buckets)
     blocks = Blocks(rows, buckets, _Normalizer(model.serialized))
     questions = blocks.visit(coder.ask)
     words = blocks.deliver(_distinct_words, questions, schema="address int, word string")
     ended = F.concat("path", F.lit(bytes([END] * model.code_type.itemsize)))
-    paths = best_paths(words, model, buckets).select("address", F.lit(OWN).alias("sender"), ended.alias("payload"))
+    paths = best_paths(words, model, tasks).select("address", F.lit(OWN).alias("sender"), ended.alias("payload"))
     answers = blocks.deliver(coder.answer, questions, paths)
     added = StructType.fromDDL("token_ids array<int>, text binary" if decode_again else "token_ids array<int>")
     assemble = partial(coder.assemble, decoder=_Decoder(model) if decode_again else None)

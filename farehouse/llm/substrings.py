@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from farehouse.llm.arrays import byte_strings, changes, lists, offsets_of, ranges, raw_bytes, structs
 from farehouse.llm.blocks import Batches, Blocks, post_records, read_records, with_columns
-from farehouse.llm.frames import carried, partitions_for, restored
+from farehouse.llm.frames import carried, partitions_for, restored, text_bytes
 from farehouse.llm.words import GOLDEN, Words, mix, ngram_hashes, split_words
 
 # The text whose anchors one bucket compares.
@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
     added = StructType.fromDDL(RESULT)
     docs = docs.drop(*added.names)
     rows = carried(docs, "doc_id", "text")
-    buckets = partitions_for(rows, BUCKET_TEXT_BYTES)
+    buckets = partitions_for(docs.sparkSession, text_bytes(rows), BUCKET_TEXT_BYTES)
     search, blocks = _Search(window, period, difference_cover(period), buckets), Blocks(rows, buckets)
     repeated_anchors = blocks.deliver(_repeated_anchors, blocks.visit(search.anchors))
     first_holders = blocks.deliver(_first_holders, blocks.visit(search.extensions, repeated_anchors))
