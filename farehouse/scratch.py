@@ -16,6 +16,9 @@ from farehouse.sources.parquet import standard_timestamps
 
 Store = Callable[[DataFrame], DataFrame]
 
+# The job property that names the folder of the innermost open scope. Jobs submitted side by side inherit it.
+_SCOPE = "farehouse.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session that names none gets a temporary one."""
@@ -31,10 +34,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty shared folder that lasts as long as the Spark application."""
+    """Make a new, empty shared folder that lasts as long as the open :func:`scratch_scope`, or else the application."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return filesystem.new_folder(spark, scope, purpose)
     return filesystem.session_folder(spark, shared_folder(spark), purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the block when it ends, so that a long session stays small.
+
+    A result that is built in the block may read those tables, so write or collect it there too.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with temporary_folder(spark) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
     """A new, empty shared folder that lasts until the block ends."""
     return filesystem.work_folder(spark, shared_folder(spark))

@@ -90,11 +90,18 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name under ``parent``, and have it removed when the application ends."""
+def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name under ``parent``."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, target = _resolve(spark, path)
     system.mkdirs(target)
+    return path
+
+
+def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name under ``parent``, and have it removed when the application ends."""
+    path = new_folder(spark, parent, prefix)
+    system, target = _resolve(spark, path)
     system.deleteOnExit(target)
     return path
 
@@ -102,9 +109,8 @@ def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 @contextmanager
 def work_folder(spark: SparkSession, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
     """Create a hidden folder with a new name under ``parent``, and remove it when the block ends."""
-    path = f"{parent}/_work-{uuid.uuid4().hex}"
+    path = new_folder(spark, parent, "_work")
     system, target = _resolve(spark, path)
-    system.mkdirs(target)
     finished = False
     try:
         yield path
