@@ -17,7 +17,7 @@ from farehouse.llm.piece_model import PieceModel
 from farehouse.llm.quality_ranking import learn_quality
 from farehouse.llm.queries import PIECE_MODEL, table, tokenizer_file, training_labels
 from farehouse.llm.substrings import remove_repeated_passages
-from farehouse.scratch import loop_tables
+from farehouse.scratch import loop_tables, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again.
+
+    A stage's own scratch tables are removed as soon as its result is stored.
+    """
     docs, store = table(spark, sf_dir, "documents"), loop_tables(spark)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir))
     return docs

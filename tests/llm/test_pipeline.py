@@ -1,5 +1,7 @@
 """The corpus pipeline on a made-up dataset in which each stage has something to remove."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +10,7 @@ import corpus_pipeline
 from farehouse.llm.piece_model import PieceModel
 from farehouse.llm.pieces import decode
 from farehouse.llm.queries import PIECE_MODEL, tokenizer_file
+from farehouse.scratch import shared_folder
 from tests.llm.samples import ODD_DOCS, assert_clashes_survive, documents, prose, with_clashes
 
 CLEAN = {doc_id: prose(doc_id, 100 + doc_id) for doc_id in range(60)}
@@ -37,7 +40,10 @@ def folder(tmp_path_factory):
 
 def test_each_stage_removes_its_cases_and_clean_documents_come_through_whole(spark, folder):
     text = decode("token_ids", PieceModel.load(tokenizer_file(PIECE_MODEL)))
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.iterdir())
     rows = corpus_pipeline.run(spark, folder).withColumn("text", text).collect()
+    assert [left.name.split("-")[0] for left in set(scratch.iterdir()) - earlier] == ["loop"]
     assert {row.doc_id: row.text for row in rows} == CLEAN | {102: f"{prose(102, 80)} "}
     assert all((row.n_chars, row.n_tokens) == (len(row.text), len(row.token_ids)) for row in rows)
 
