@@ -4,7 +4,7 @@ Every substring up to the length of the longest piece is exploded and equi-joine
 The matches are the edges of the word's lattice. They are grouped by word, and ``aggregate`` folds
 over them from left to right, keeping the best path into each position.
 
-For a unigram model an edge is better if its path scores more. A BPE model's scores are ranks of
+For a unigram model a longer edge is better if its path scores no less. A BPE model's scores are ranks of
 merges, whose sum means nothing. There an edge is better if it joins the best edge so far to the piece
 that stands before that at the time of its merge. Either way the path is the one SentencePiece takes.
 """
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.frames import let
 from farehouse.llm.piece_model import TIME_FIELD, UNKNOWN_PENALTY, PieceModel
 
 # Substrings are taken from stretches of so many characters, because finding one takes time in its offset.
@@ -58,42 +57,32 @@ def _edge(model: PieceModel) -> Column:
 def _viterbi(edges: Column, model: PieceModel, longest: int) -> Column:
     """Fold the sorted edges into the best path.
 
-    A position lists the steps that have in turn been the best way into it, latest first, each with its
-    whole path. Spark copies the state of a fold at every element, so the outer fold over positions keeps
-    only those that a piece can span, latest first, and the inner one over edges only its own.
+    The state lists positions, latest first, and a position the steps that have in turn been the best way
+    into it, latest first, each with its whole path. The first edge into a position is always its single
+    character, which opens it. Spark copies the state at every edge, so positions that no piece can reach
+    back to are dropped.
     """
     total = "" if model.is_bpe else "0F AS total,"
-    origin = F.expr(f"array(struct(0L AS time, 0 AS length, {total} X'' AS path))")
+    origin = F.expr(f"array(array(struct(0L AS time, 0 AS length, {total} X'' AS path)))")
 
-    def settle(settled: Column, arriving: Column) -> Column:
-        def relax(steps: Column, edge: Column) -> Column:
-            before, best = settled[edge["length"] - 1][0], steps[0]
+    def relax(positions: Column, edge: Column) -> Column:
+        def step_from(before: Column) -> Column:
             score = [] if model.is_bpe else [(before["total"] + edge["score"]).alias("total")]
             path = F.concat(before["path"], edge["code"]).alias("path")
-            step = F.array(F.struct(edge["time"].alias("time"), edge["length"].alias("length"), *score, path))
-            better = _merges(settled, best, edge) if model.is_bpe else before["total"] + edge["score"] > best["total"]
-            return F.when(best["length"] == 0, step).when(better, F.concat(step, steps)).otherwise(steps)
+            return F.struct(edge["time"].alias("time"), edge["length"].alias("length"), *score, path)
 
-        recent = F.when(F.size(settled) < longest, settled).otherwise(F.slice(settled, 1, longest - 1))
-        return F.concat(F.array(F.aggregate(arriving, origin, relax)), recent)
+        steps, start = positions[0], positions[edge["length"]][0]
+        better = _merges(positions, edge) if model.is_bpe else start["total"] + edge["score"] >= steps[0]["total"]
+        reachable = F.when(F.size(positions) <= longest, positions).otherwise(F.slice(positions, 1, longest))
+        opened = F.array_prepend(reachable, F.array(step_from(steps[0])))
+        improved = F.array_prepend(F.slice(positions, 2, longest), F.array_prepend(steps, step_from(start)))
+        return F.when(edge["length"] == 1, opened).when(better, improved).otherwise(positions)
 
-    return F.aggregate(_by_end(edges), F.array(origin), settle, lambda settled: settled[0][0]["path"])
+    return F.aggregate(edges, origin, relax, lambda positions: positions[0][0]["path"])
 
 
-def _by_end(edges: Column) -> Column:
-    """The sorted edges as one array for each position at which they end."""
-
-    def is_cut(place: Column) -> Column:
-        return ~F.get(edges, place)["end"].eqNullSafe(F.get(edges, place - 1)["end"])
-
-    def runs(cuts: Column) -> Column:
-        return F.transform(F.array_remove(cuts, 0), lambda stop, n: F.slice(edges, cuts[n] + 1, stop - cuts[n]))
-
-    return let(F.filter(F.sequence(F.lit(0), F.size(edges)), is_cut), runs)
-
-
-def _merges(settled: Column, best: Column, edge: Column) -> Column:
+def _merges(positions: Column, edge: Column) -> Column:
     """Whether both parts of the edge's piece stand side by side when it is due."""
     due = edge["time"] + edge["right"].cast("long") * TIME_FIELD
-    left = F.filter(settled[edge["right"] - 1], lambda step: step["time"] < due)[0]
-    return (edge["right"] == best["length"]) & (left["length"] == edge["length"] - edge["right"])
+    left = F.filter(positions[edge["right"]], lambda step: step["time"] < due)[0]
+    return (edge["right"] == positions[0][0]["length"]) & (left["length"] == edge["length"] - edge["right"])

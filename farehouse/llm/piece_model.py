@@ -105,7 +105,7 @@ class PieceModel:
     def table(self) -> pa.Table:
         """Each ordinary ``piece`` with its ``code``, its ``score`` and, for BPE, its ``time`` and ``right`` part."""
         ids = self.ordinary()
-        merges = self._merges() if self.is_bpe else {piece: (-len(piece), 0) for piece in ids}
+        merges = self._merges() if self.is_bpe else dict.fromkeys(ids, (0, 0))
         columns = {
             "piece": pa.array(list(merges), pa.string()),
             "time": pa.array([time for time, _ in merges.values()], pa.int64()),

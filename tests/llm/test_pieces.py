@@ -64,6 +64,12 @@ def test_vocabularies_with_tied_and_unordered_scores(spark, kind, byte_fallback)
     assert_as_library(spark, PieceModel.parse(made_up_model(kind, pieces, byte_fallback)), list(enumerate(texts)))
 
 
+@pytest.mark.parametrize("kind, spellings", [(UNIGRAM, "a ▁"), (UNIGRAM, "a ▁ aaaa"), (BPE, "a ▁ aa aaaa")])
+def test_the_longest_piece_still_reaches_its_start_late_in_a_word(spark, kind, spellings):
+    model = PieceModel.parse(made_up_model(kind, [(spelling, -1, NORMAL) for spelling in spellings.split()]))
+    assert_as_library(spark, model, [(count, "a" * count) for count in range(20)])
+
+
 def test_a_vocabulary_beyond_sixteen_bits(spark):
     digits = [(digit, -9, NORMAL) for digit in "0123456789▁"]
     pieces = digits + [(str(number), -10 - number % 7, NORMAL) for number in range(10, 70_000)]
