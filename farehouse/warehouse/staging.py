@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,13 +132,12 @@ def stage_files(table: StagingTable, files: Sequence[MonthlyFile]) -> StagedYear
     """Replace ``table`` with some months of one year, in a single write without a shuffle.
 
     A month that is missing, unreadable or lacks a declared column is skipped and reported. If no
-    month can be loaded, ``NoFilesError`` is raised and the table stays as it was.
+    month can be loaded, ``NoFilesError`` is raised. Then, or if the write fails, the table stays as it was.
     """
     spark = table.spark
     files = monthly.check_files(spark, files)
-    if table.is_complete():
-        files = _scan_until_one_is_sound(spark, files)
-    files = monthly.load_usable(spark, files, lambda good: table.replace(monthly.read_staged(spark, good)))
+    with _next_version(table) as version:
+        files = monthly.load_usable(spark, files, lambda good: version.replace(monthly.read_staged(spark, good)))
     outcome = StagedYear(files, dict(table.read(FILE_COLUMNS).groupBy("file_month").count().collect()))
     for file in monthly.usable(files):
         log.info("staged %d rows of %s", outcome.rows_by_month.get(file.month, 0), file.relative_path)
@@ -144,11 +145,13 @@ def stage_files(table: StagingTable, files: Sequence[MonthlyFile]) -> StagedYear
     return outcome
 
 
-def _scan_until_one_is_sound(spark: SparkSession, files: list[MonthlyFile]) -> list[MonthlyFile]:
-    """Prove that at least one month will load before the old table is given up."""
-    scanned = []
-    for file in files:
-        scanned.append(monthly.scan_file(spark, file))
-        if scanned[-1].fault is None:
-            break
-    return scanned + files[len(scanned) :]
+@contextmanager
+def _next_version(table: StagingTable) -> Iterator[StagingTable]:
+    """Where to write the table anew: in place if it has nothing to lose, else in a draft that then replaces it."""
+    if not table.is_complete():
+        yield table
+        return
+    with filesystem.work_folder(table.spark, posixpath.dirname(table.path.rstrip("/")) or ".") as work:
+        draft = StagingTable(table.spark, f"{work}/rows", table.service)
+        yield draft
+        table.take_over(draft.path)

@@ -12,6 +12,7 @@ from farehouse.services import GREEN, YELLOW
 from farehouse.sources import monthly
 from farehouse.warehouse.staging import stage_year
 from tests.comparison import over_trips
+from tests.event_log import recorded
 from tests.samples import bag, damage_pages, data_files, layout, staged, trip, values, write_month
 
 
@@ -57,6 +58,34 @@ def test_staging_is_untouched_if_no_month_loads(spark, table, source):
     assert values(table.read()) == [12.0]
 
 
+def test_staging_is_untouched_if_the_write_fails(spark, table, source, monkeypatch):
+    table.replace(staged(spark, [trip()]))
+    write_month(source, 1, [trip(total_amount=99.0)])
+    read_staged = monthly.read_staged
+    failing = "IF(total_amount > 0, raise_error('disk full'), true)"
+    monkeypatch.setattr(monthly, "read_staged", lambda *arguments: read_staged(*arguments).where(failing))
+    with pytest.raises(PySparkException, match="disk full"):
+        stage_year(table, "green", 2022, source)
+    assert values(table.read()) == [12.0]
+    assert not list(Path(table.path).parent.glob("_work-*"))
+
+
+def test_staging_again_decodes_each_month_once(spark, table, source, tmp_path):
+    table.replace(staged(spark, [trip()]))
+    write_month(source, 1, [trip(total_amount=99.0)])
+    with recorded(spark, tmp_path) as work:
+        stage_year(table, "green", 2022, source)
+    assert sum("green_tripdata_2022-01" in plan for plan in work.plans) == 1
+    assert values(table.read()) == [99.0]
+
+
+def test_staging_only_empty_months_again_leaves_a_readable_table(spark, table, source):
+    table.replace(staged(spark, [trip()]))
+    write_month(source, 1, [])
+    assert stage_year(table, "green", 2022, source).row_count == 0
+    assert table.read().dtypes == list(GREEN.staged_columns.items())
+
+
 def test_a_failure_that_is_not_a_files_fault_skips_no_month(spark, source):
     write_month(source, 1, [trip()])
     files = monthly.check_files(spark, monthly.find_files(spark, source))
