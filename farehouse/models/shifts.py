@@ -9,22 +9,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import fingerprint
 from farehouse.functions.money import revenue, sum_amounts
 from farehouse.functions.times import HOUR, MINUTE, duration, slot
 from farehouse.functions.trips import ROUTE, has_possible_duration
+from farehouse.models.dispatch import chain_sweep
 from farehouse.operators.graphs import chain_heads
 from farehouse.operators.intervals import daily_peaks
+from farehouse.operators.keyed import join_per_key
 from farehouse.operators.ordered import running_totals
 from farehouse.operators.zones import with_zone
 from farehouse.scratch import materialize
+from farehouse.session import ddl, tasks_for
 
 LONGEST_SHIFT = 12 * HOUR
 # The time that one task sweeps for hand-overs. It has no effect on the result.
 SWEEP = 24 * HOUR
+# The most trips of one service and sweep that a task holds in memory. It has no effect on the result either.
+MOST_PER_SWEEP = 2_000_000
+RIDE = ["taxi_type", "code_trip", "pickup_datetime", "dropoff_datetime", *ROUTE]
 
 
 @dataclass(frozen=True)
@@ -45,14 +52,76 @@ def chain_rides(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     A ride whose clock gives no possible duration cannot be placed. It is not ``chained`` and has a cab to itself.
     """
-    identity = ["taxi_type", "code_trip", "pickup_datetime", "dropoff_datetime", *ROUTE]
-    bills = trips.select(*identity, "total_amount", fingerprint(trips.columns)).distinct()
-    rides = with_zone(bills.groupBy(*identity).agg(revenue()), zones, "pickup_location_id", pickup_borough="borough")
-    rides = with_zone(rides, zones, "dropoff_location_id", dropoff_borough="borough")
+    bills = trips.select(*RIDE, "total_amount", fingerprint(trips.columns))
+    bills = bills.withColumn("chained", has_possible_duration().eqNullSafe(True))
+    shown = bills.where("chained").withColumn("sweep", F.explode(_sweeps()))
+    sizes = shown.groupBy("taxi_type", "sweep").count()
+    total, busiest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if (busiest or 0) > MOST_PER_SWEEP:
+        return _chain_by_joins(_rides(bills, zones))
+    swept = shown.repartition(tasks_for(trips.sparkSession, total or 0), "taxi_type", "sweep")
+    return _chain_by_sweeps(_rides(swept, zones, "sweep"), _rides(bills.where("NOT chained"), zones))
+
+
+def _rides(bills: DataFrame, zones: DataFrame, *keep: str) -> DataFrame:
+    rides = bills.distinct().groupBy(*RIDE, "chained", *keep).agg(revenue())
+    rides = with_zone(rides, zones, "pickup_location_id", pickup_borough="borough")
+    return with_zone(rides, zones, "dropoff_location_id", dropoff_borough="borough")
+
+
+def _sweeps() -> Column:
+    """The sweeps with a pickup whose cab may depend on this ride.
+
+    Each reach looks back for as long as a cab waits. A later one must also know which cabs the earlier
+    ones give away, and so looks ahead as well.
+    """
+    waits = [reach.most_minutes for reach in REACHES]
+    spans = [
+        F.sequence(*[slot(f"{end} + INTERVAL {minutes} MINUTES", SWEEP) for minutes in (-sum(waits[:-1]), sum(waits))])
+        for end in ("pickup_datetime", "dropoff_datetime")
+    ]
+    return F.array_union(*spans)
+
+
+def _chain_by_sweeps(timed: DataFrame, untimed: DataFrame) -> DataFrame:
+    """Chain each sweep where it lies, and then join up only the chains that cross into a later one."""
+    kept = [*RIDE, "revenue", "chained"]
     # The numbers are arbitrary, and are fixed by storing them before anything refers to them.
-    numbers = {"chained": has_possible_duration().eqNullSafe(True), "node": F.monotonically_increasing_id()}
-    rides = materialize(rides.withColumns(numbers))
+    alone = untimed.selectExpr(
+        *kept,
+        "2 * monotonically_increasing_id() + 1 AS cab",
+        "pickup_datetime AS since",
+        "false AS guest",
+        "false AS continues",
+    )
+    reaches = [(r.pickup_area, r.dropoff_area, r.least_minutes * MINUTE, r.most_minutes * MINUTE) for r in REACHES]
+    columns = dict(alone.dtypes)
+
+    def chain(key: tuple[pa.Scalar, ...], rides: pa.Table) -> pa.Table:
+        return chain_sweep(rides, key[1].as_py(), reaches, RIDE[1:]).select(list(columns))
+
+    sweeps = timed.withColumn("guest", slot("pickup_datetime", SWEEP) != F.col("sweep")).groupBy("taxi_type", "sweep")
+    parts = materialize(sweeps.applyInArrow(chain, ddl(columns)).unionByName(alone))
+    own, part = parts.where("NOT guest"), F.struct("taxi_type", "cab", "since")
+    gives_up = f"dropoff_datetime + INTERVAL {max(reach.most_minutes for reach in REACHES)} MINUTES"
+    leaving = own.where("chained").where(slot(gives_up, SWEEP) > slot("pickup_datetime", SWEEP))
+    arriving = parts.where("guest").select(*RIDE, part.alias("node"))
+    links = join_per_key(arriving, leaving.select(*RIDE, part.alias("before")), RIDE)
+    heads = chain_heads(links).select("node.taxi_type", "node.cab", "head")
+    continued = join_per_key(own.where("continues"), heads, ["taxi_type", "cab"])
+    placed = own.where("NOT continues").select(*kept, "cab", "since")
+    return _with_shift(placed.unionByName(continued.select(*kept, "head.cab", "head.since")))
+
+
+def _with_shift(rides: DataFrame) -> DataFrame:
+    shift = f"coalesce((unix_micros(pickup_datetime) - unix_micros(since)) div {LONGEST_SHIFT}, 0) AS shift"
+    return rides.selectExpr(*RIDE, "revenue", "chained", "cab", shift)
 
+
+def _chain_by_joins(rides: DataFrame) -> DataFrame:
+    """The same chains for rides that crowd into one sweep. It shuffles far more, but no task holds a sweep."""
+    # The numbers are arbitrary, and are fixed by storing them before anything refers to them.
+    rides = materialize(rides.withColumn("node", F.monotonically_increasing_id()))
     timed = rides.where("chained")
     links, freed, waiting = None, timed, timed
     for reach in REACHES:
@@ -61,9 +130,7 @@ def chain_rides(trips: DataFrame, zones: DataFrame) -> DataFrame:
         freed = timed.join(links.selectExpr("before AS node"), "node", "left_anti")
         waiting = timed.join(links, "node", "left_anti")
     starts = chain_heads(links).join(timed.selectExpr("node AS head", "pickup_datetime AS since"), "head")
-    shift = f"coalesce((unix_micros(pickup_datetime) - unix_micros(since)) div {LONGEST_SHIFT}, 0) AS shift"
-    placed = rides.join(starts, "node", "left")
-    return placed.selectExpr(*identity, "revenue", "chained", "coalesce(head, node) AS cab", shift)
+    return _with_shift(rides.join(starts, "node", "left").withColumn("cab", F.coalesce("head", "node")))
 
 
 def _hand_over(freed: DataFrame, waiting: DataFrame, reach: Reach) -> DataFrame:
