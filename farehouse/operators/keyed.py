@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.operators.sieve import may_be_among
 from farehouse.scratch import Store
 
 BEFORE_ALL = -(2**63)
+# Up to so many rows are simply joined: sparing them a shuffle would cost more than it saves.
+FEW_ROWS = 20_000
 
 
 def join_per_key(
@@ -41,12 +44,12 @@ def first_arrivals(
     takes one pass. Rows that arrive together under one key all stay.
 
     Only the keys of ``known`` are read, and only those that ``rows`` have too go on. The whole rows
-    meet just the keys that came more than once or, if most are known, just the new ones. If ``store``
+    meet just the keys that came more than once, or those that :func:`split_known` picks. If ``store``
     materializes those keys, Spark knows their size, and spares the history and the rows their shuffle
     whenever the keys can be broadcast.
     """
     if arrival is None:
-        return rows if known is None else _unknown_rows(rows, known, keys, store)
+        return rows if known is None else split_known(rows, known, keys, store)[0]
     store, order = store or (lambda unstored: unstored), arrival.cast("bigint")
     spans = rows.groupBy(*keys).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
     if known is not None:
@@ -59,12 +62,33 @@ def first_arrivals(
     return join_per_key(rows, store(contested), keys, "left_anti", also=order > F.col("_first"))
 
 
-def _unknown_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str], store: Store | None) -> DataFrame:
-    shared = shared_keys(rows, known, keys)
-    if store and 2 * (shared := store(shared)).count() > rows.count():
-        new = store(join_per_key(rows.select(*keys), shared, keys, "left_anti").distinct())
-        return join_per_key(rows, new, keys, "left_semi")
-    return join_per_key(rows, shared, keys, "left_anti")
+def split_known(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], store: Store | None = None, part: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key ``known`` lacks, and those whose key it has.
+
+    With a ``store``, only keys are shuffled to find that out. ``part`` numbers a few parts of the rows,
+    such as their months, that each tend to be mostly new or mostly known. The whole rows meet just
+    the keys that differ from most of their part, and stay where they are if those can be broadcast.
+    """
+    if store is None or (count := rows.count()) <= FEW_ROWS:
+        shared = shared_keys(rows, known, keys)
+        shared = store(shared) if store else shared
+        return join_per_key(rows, shared, keys, "left_anti"), join_per_key(rows, shared, keys, "left_semi")
+    part = F.lit(0) if part is None else F.coalesce(part, F.lit(0))
+    candidates = known.select(*keys).where(may_be_among(rows, keys, count))
+    sightings = rows.select(*keys, part.alias("_part")).unionByName(candidates, allowMissingColumns=True)
+    verdicts = store(
+        sightings.groupBy(*keys)
+        .agg(F.expr("min(_part) AS _part"), F.expr("max(_part) AS _last"), F.expr("bool_or(_part IS NULL) AS _known"))
+        .where("_part IS NOT NULL")
+    )
+    shares = verdicts.groupBy("_part").agg(F.expr("avg(int(_known))")).collect()
+    mostly_known = [number for number, share in shares if share > 0.5]
+    differs = F.expr("_part < _last") | (F.col("_known") != F.col("_part").isin(mostly_known))
+    marked = join_per_key(rows, store(verdicts.where(differs).select(*keys, "_known")), keys, "left")
+    is_known = F.coalesce("_known", part.isin(mostly_known))
+    return marked.where(~is_known).drop("_known"), marked.where(is_known).drop("_known")
 
 
 def shared_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ from farehouse.operators.conform import staged_rows, union_all
 from farehouse.services import FILE_COLUMNS, SERVICES, Service
 from farehouse.session import in_parallel
 from farehouse.sources import filesystem
-from farehouse.sources.parquet import clustered_by, standard_timestamps, with_utc_times
+from farehouse.sources.parquet import ROWS_PER_FILE, standard_timestamps, unsorted_writes, with_utc_times
 
 log = logging.getLogger(__name__)
 
@@ -239,7 +239,7 @@ def copy_files(spark: SparkSession, files: Sequence[MonthlyFile], root: str) ->
     Each layout is read once, in one job, into a work folder. No month appears under ``root``, and
     no earlier copy is given up, until every file has been read to its end.
     """
-    with standard_timestamps(spark), filesystem.work_folder(spark, root) as work:
+    with standard_timestamps(spark), unsorted_writes(spark), filesystem.work_folder(spark, root) as work:
         parts = []
         for number, layout in enumerate(_by_layout(files)):
             stamped = read_raw(spark, *layout).selectExpr("*", f"{_FILE_STAMP} AS file_stamp")
@@ -267,8 +267,8 @@ def publish(raw: DataFrame, service: Service, root: str) -> None:
     """
     spark = raw.sparkSession
     stamped = raw.where("file_month BETWEEN 1 AND 12").selectExpr("*", "file_year * 100 + file_month AS stamp")
-    with standard_timestamps(spark), filesystem.work_folder(spark, root) as work:
-        clustered_by(stamped, ["stamp"]).write.mode("append").partitionBy("stamp").parquet(work)
+    with standard_timestamps(spark), unsorted_writes(spark), filesystem.work_folder(spark, root) as work:
+        stamped.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("stamp").parquet(work)
         for name in filesystem.names(spark, work):
             year, month = divmod(int(name.removeprefix("stamp=")), 100)
             filesystem.move(spark, f"{work}/{name}", MonthlyFile(root, service, year, month).path)

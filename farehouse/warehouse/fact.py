@@ -9,7 +9,7 @@ restart would drop the other half for good.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from farehouse.functions.keys import one_of
 from farehouse.functions.money import cents, revenue
 from farehouse.functions.times import trip_partition
 from farehouse.operators.conform import FACT_COLUMNS, FEE_COLUMNS, IDENTITY_COLUMNS
-from farehouse.operators.keyed import best_per_key, first_arrivals, join_per_key, shared_keys
+from farehouse.operators.keyed import best_per_key, first_arrivals, join_per_key, shared_keys, split_known
 from farehouse.scratch import temporary_tables
 from farehouse.session import ddl, local_frame
 from farehouse.sources import filesystem
@@ -108,15 +108,16 @@ class FactTable:
         """The rows of ``batch`` whose trip the table lacks, as often as they occur. Writes nothing."""
         return first_arrivals(batch, match.columns, self._compared_rows(batch, match))
 
-    def append(self, rows: DataFrame, commit: bool = True) -> int:
+    def append(self, rows: DataFrame, commit: bool = True, gather: bool = True) -> int:
         """Add all of ``rows`` or, on failure, none. Returns the number of the load.
 
         Without ``commit`` the load can be read by its number but stays unfinished until :meth:`commit`.
+        Without ``gather`` nothing is shuffled, and each task writes a file for each month that it has.
         """
         self.rewrites.finish_all()
         load_id = max(self.loads(), default=0) + 1
-        folder = self.load_folder(load_id)
-        folder.replace(folder.clustered(rows.select(*self.columns, trip_partition())), **({} if commit else UNMARKED))
+        folder, rows = self.load_folder(load_id), rows.select(*self.columns, trip_partition())
+        folder.replace(folder.clustered(rows) if gather else rows, **({} if commit else UNMARKED))
         return load_id
 
     def commit(self, load_id: int) -> None:
@@ -129,16 +130,26 @@ class FactTable:
         deduplicate: bool = False,
         arrival: Column | None = None,
         commit: bool = True,
+        on_known: Callable[[int, DataFrame], None] | None = None,
     ) -> int:
         """Append the trips that the table lacks, so that loading a batch again adds nothing.
 
         A new trip comes with its copies and reversals unless ``deduplicate`` is set. If the batch
         spans several deliveries, ``arrival`` orders them, and a trip is taken from the first that has it.
+        ``on_known`` is called after the write with the number of the load and the rows whose trip the table had.
         """
         self.rewrites.finish_all()
         with temporary_tables(self.spark) as store:
-            rows = first_arrivals(batch, match.columns, self._compared_rows(batch, match), arrival, store)
-            return self.append(one_row_per_trip(rows, match.columns) if deduplicate else rows, commit)
+            known, skipped = self._compared_rows(batch, match), batch.limit(0)
+            if known is not None and (arrival is None or on_known):
+                batch, skipped = split_known(batch, known, match.columns, store, F.hash("taxi_type", trip_partition()))
+                known = None
+            rows = first_arrivals(batch, match.columns, known, arrival, store)
+            # Deduplication scatters each month over all tasks. Otherwise the rows still lie as they were delivered.
+            load_id = self.append(one_row_per_trip(rows, match.columns) if deduplicate else rows, commit, deduplicate)
+            if on_known:
+                on_known(load_id, skipped)
+            return load_id
 
     def merge(self, batch: DataFrame) -> None:
         """Replace the rows of every key in ``batch`` with the batch's rows, and insert new keys.

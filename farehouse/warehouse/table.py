@@ -15,11 +15,8 @@ from pyspark.sql import functions as F
 from farehouse.errors import TableStateError
 from farehouse.session import ddl, in_parallel
 from farehouse.sources import filesystem
-from farehouse.sources.parquet import clustered_by, standard_timestamps
+from farehouse.sources.parquet import ROWS_PER_FILE, clustered_by, standard_timestamps, unsorted_writes
 
-# Identical rows compress to nothing, and readers divide their work by bytes. Bounding the rows in a
-# file keeps a mass of copies from reaching one task.
-ROWS_PER_FILE = 1_000_000
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 UNMARKED = {MARK_SUCCESS: "false"}
 
@@ -97,7 +94,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, path: str, mode: str, partitions: Collection[str] = (), **options: str) -> None:
         writer = rows.write.mode(mode).option(MARK_SUCCESS, "true").option("maxRecordsPerFile", ROWS_PER_FILE)
-        with standard_timestamps(rows.sparkSession):
+        with standard_timestamps(rows.sparkSession), unsorted_writes(rows.sparkSession):
             writer.options(**options).partitionBy(*partitions).parquet(path)
 
     def _empty(self, folder: str) -> None:

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -140,3 +141,14 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
+
+
+def many_facts(spark: SparkSession, first: int, end: int) -> DataFrame:
+    """Fact rows numbered from ``first`` up to ``end``, a minute apart, with 128 random characters as their flag."""
+    numbered = {
+        "code_trip": F.xxhash64("id"),
+        "vendor_id": F.col("id"),
+        "pickup_datetime": F.expr("timestamp_seconds(1640995200 + id * 60)"),
+        "store_and_fwd_flag": F.expr("sha2(string(id), 512)"),
+    }
+    return spark.range(first, end, 1, 4).crossJoin(facts(spark, [trip()])).withColumns(numbered).drop("id")
