@@ -13,7 +13,7 @@ from farehouse.errors import NoFilesError
 from farehouse.operators.conform import FACT_COLUMNS, FEE_COLUMNS, fact_rows, union_all
 from farehouse.operators.keyed import first_arrivals, join_per_key
 from farehouse.plans.workspace import new_warehouse
-from farehouse.scratch import scratch_folder, temporary_folder
+from farehouse.scratch import materialize, scratch_folder, temporary_folder
 from farehouse.services import FILE_COLUMNS, GREEN, SERVICES, YELLOW, Service
 from farehouse.session import in_parallel, local_frame
 from farehouse.sources.dataset import Dataset
@@ -32,6 +32,7 @@ from farehouse.warehouse.migration import add_fees
 from farehouse.warehouse.quarantine import load_validated, validation_outcomes
 from farehouse.warehouse.requests import run_requests
 from farehouse.warehouse.staging import stage_year
+from farehouse.warehouse.table import ParquetTable
 from farehouse.warehouse.withdrawal import ReversibleLoads
 from farehouse.warehouse.zone_history import ZoneHistory
 
@@ -235,11 +236,16 @@ def _by_year(trips: DataFrame) -> list[tuple[int, DataFrame]]:
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, loaded month by month and compacted, with the files of each row's month before and after."""
     trips, fact = Dataset(spark, data_dir).trips(keep=list(FILE_COLUMNS)), new_warehouse(spark).fact
-    for year, month in file_months(trips):
-        fact.append_new(trips.where(f"file_year = {year} AND file_month = {month}"))
+    with temporary_folder(spark) as folder:
+        # With a folder for each monthly file, a load reads its own rows and not the whole history.
+        deliveries = ParquetTable(spark, f"{folder}/rows", FILE_COLUMNS)
+        deliveries.replace(trips)
+        trips = deliveries.read(dict(trips.dtypes))
+        for year, month in file_months(trips):
+            fact.append_new(trips.where(f"file_year = {year} AND file_month = {month}"))
     before = month_files(fact).selectExpr(*MONTH, "files AS files_before")
     compact(fact)
-    counts = before.join(month_files(fact).selectExpr(*MONTH, "files AS files_after"), MONTH)
+    counts = materialize(before.join(month_files(fact).selectExpr(*MONTH, "files AS files_after"), MONTH))
     return join_per_key(fact.read().select("*", pickup_month_folder()), counts, MONTH).drop("month")
 
 

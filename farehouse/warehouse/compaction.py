@@ -11,8 +11,8 @@ from farehouse.functions.keys import one_of
 from farehouse.functions.times import month_partition
 from farehouse.operators.keyed import join_per_key
 from farehouse.scratch import materialize
+from farehouse.session import tasks_for
 from farehouse.warehouse.fact import PARTITIONS, FactTable
-from farehouse.warehouse.rewrites import FILE_NUMBER
 from farehouse.warehouse.table import ROWS_PER_FILE
 
 MONTH = ["taxi_type", "month"]
@@ -60,6 +60,8 @@ def compact(fact: FactTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     rows = fact.read_partitioned().where(one_of(list(PARTITIONS), folders)).select("*", pickup_month_folder())
     planned = join_per_key(rows, scattered.selectExpr(*MONTH, "quota", "array_max(folders.load_id) AS newest"), MONTH)
     # The number of the input task spreads copies of one trip, which no hash of their values can.
-    file = F.pmod(F.hash("code_trip", F.spark_partition_id()), "quota").alias(FILE_NUMBER)
+    file = F.pmod(F.hash("code_trip", F.spark_partition_id()), "quota").alias("_file")
     moved = planned.select(*fact.columns, F.col("newest").alias("load_id"), F.col("month").alias("trip_month"), file)
-    fact.rewrites.run(f"compact-{uuid.uuid4().hex}", moved, folders)
+    tasks = tasks_for(fact.spark, scattered.agg(F.sum("rows")).first()[0])
+    by_file = moved.repartition(tasks, *PARTITIONS, "_file").drop("_file")
+    fact.rewrites.run(f"compact-{uuid.uuid4().hex}", by_file, folders, gather=False, maxRecordsPerFile="0")

@@ -2,7 +2,7 @@
 
 Spark replaces partitions one by one, dropping each old folder before it moves the new one in. A
 stop in between would lose the rows needed to try again. So the new rows are first stored beside
-the table and noted down; from then on, an interrupted rewrite can be finished from that copy.
+the table and noted down, and those files are then moved in. An interrupted rewrite moves the rest.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from farehouse.errors import TableStateError
 from farehouse.sources import filesystem
 from farehouse.warehouse.table import ParquetTable
 
-# Rows that have this column get a file for each of its values within a partition. It is not stored.
-FILE_NUMBER = "_file"
-
 
 class Rewrites:
     """The named rewrites of one table. Each takes effect once."""
@@ -29,11 +26,17 @@ class Rewrites:
         self.spark = table.spark
         self.folder = f"{table.path}/_rewrites"
 
-    def run(self, name: str, rows: DataFrame, outdated: Collection[tuple] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the ``outdated`` ones that get none."""
+    def run(
+        self, name: str, rows: DataFrame, outdated: Collection[tuple] = (), gather: bool = True, **options: str
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty the ``outdated`` ones that get none.
+
+        Rows that already lie by partition need no ``gather``. The ``options`` are those of the Parquet writer.
+        """
         with filesystem.work_folder(self.spark, self.folder, keep_on_failure=True) as work:
-            ParquetTable(self.spark, f"{work}/rows").replace(self.table.clustered(rows))
-            note = {"work": work.rsplit("/", 1)[1], "schema": rows.schema.jsonValue(), "outdated": list(outdated)}
+            draft = ParquetTable(self.spark, f"{work}/rows", self.table.partitions)
+            draft.replace(draft.clustered(rows) if gather else rows, **options)
+            note = {"work": work.rsplit("/", 1)[1], "outdated": list(outdated)}
             filesystem.write_text(self.spark, f"{work}/note", json.dumps(note))
             filesystem.move(self.spark, f"{work}/note", f"{self.folder}/{name}.begun")
             self.finish(name)
@@ -49,12 +52,11 @@ class Rewrites:
         if text is None:
             return False
         note = json.loads(text)
-        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(f"{self.folder}/{note['work']}/rows")
-        if FILE_NUMBER in rows.columns:
-            by_file = rows.repartition(*self.table.partitions, FILE_NUMBER).drop(FILE_NUMBER)
-            self.table.replace_partitions(by_file, note["outdated"], maxRecordsPerFile="0")
-        else:
-            self.table.replace_partitions(rows, note["outdated"])
+        rows = f"{self.folder}/{note['work']}/rows"
+        if "schema" in note:
+            # Earlier releases stored the rows without partition folders.
+            rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(rows).drop("_file")
+        self.table.replace_partitions(rows, note["outdated"])
         filesystem.write_text(self.spark, f"{self.folder}/{name}.done", "")
         return True
 

@@ -7,6 +7,8 @@ Each table is meant to have one writer at a time.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,14 +76,20 @@ class ParquetTable:
         self._write(rows, self.path, "append", self.partitions)
         self._keep_readable(rows)
 
-    def replace_partitions(self, rows: DataFrame, outdated: Collection[tuple] = (), **options: str) -> None:
+    def replace_partitions(self, rows: DataFrame | str, outdated: Collection[tuple] = (), **options: str) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the ``outdated`` ones that get no rows.
 
-        Other partitions are not touched, and neither is any before every task has finished.
+        Other partitions are not touched, and neither is any before every task has finished. ``rows`` may be
+        the folder of a draft with the same partitions. Its files are then moved in and not copied, and
+        after a stop the same call finishes the job.
         """
+        places = ["/".join(map("{}={}".format, self.partitions, values)) for values in outdated]
+        if isinstance(rows, str):
+            self._take_partitions(rows, places)
+            return
         old_files = {}
-        for values in outdated:
-            folder = "/".join([self.path, *map("{}={}".format, self.partitions, values)])
+        for place in places:
+            folder = f"{self.path}/{place}"
             if name := next(filesystem.names(self.spark, folder), None):
                 old_files[folder] = name
         self._write(rows, self.path, "overwrite", self.partitions, partitionOverwriteMode="dynamic", **options)
@@ -92,6 +100,33 @@ class ParquetTable:
         """Drop every row but keep the columns and their types."""
         self.replace(self.read().limit(0))
 
+    def _take_partitions(self, draft: str, outdated: Collection[str]) -> None:
+        spark, mark = self.spark, f"{draft}/_emptied"
+
+        def empty(place: str) -> None:
+            if any(filesystem.names(spark, f"{self.path}/{place}")):
+                self._empty(f"{self.path}/{place}")
+
+        def fill(place: str) -> None:
+            for name in list(filesystem.names(spark, f"{draft}/{place}")):
+                # Where moving means copying, a stop can leave a file in both places.
+                if not filesystem.exists(spark, f"{self.path}/{place}/{name}"):
+                    filesystem.move(spark, f"{draft}/{place}/{name}", f"{self.path}/{place}/{name}")
+
+        # No file moves before the mark is set, and no folder that gets files is emptied after it.
+        if not filesystem.exists(spark, mark):
+            ParquetTable(spark, draft).require_complete()
+            places = list(filesystem.names(spark, draft))
+            for _ in range(len(self.partitions) - 1):
+                places = [f"{place}/{name}" for place in places for name in filesystem.names(spark, f"{draft}/{place}")]
+            places = [place for place in places if "=" in place]
+            in_parallel(spark, empty, places)
+            filesystem.write_text(spark, unfinished := f"{mark}-{uuid.uuid4().hex}", json.dumps(places))
+            filesystem.move(spark, unfinished, mark)
+        places = json.loads(filesystem.read_text(spark, mark))
+        in_parallel(spark, fill, places)
+        in_parallel(spark, empty, set(outdated) - set(places))
+
     def _write(self, rows: DataFrame, path: str, mode: str, partitions: Collection[str] = (), **options: str) -> None:
         writer = rows.write.mode(mode).option(MARK_SUCCESS, "true").option("maxRecordsPerFile", ROWS_PER_FILE)
         with standard_timestamps(rows.sparkSession), unsorted_writes(rows.sparkSession):
