@@ -13,7 +13,7 @@ from farehouse.errors import TableStateError
 from farehouse.functions.keys import one_of
 from farehouse.functions.times import trip_partition
 from farehouse.operators.conform import union_all
-from farehouse.operators.keyed import first_arrivals, join_per_key
+from farehouse.operators.keyed import first_arrivals, join_per_key, split_known
 from farehouse.scratch import temporary_tables
 from farehouse.session import ddl
 from farehouse.warehouse.fact import KEY, PARTITIONS
@@ -29,10 +29,7 @@ class ReversibleLoads:
 
     def load(self, batch: DataFrame) -> int:
         """Append the trips whose key the table lacks. Returns the number by which the load can be withdrawn."""
-        load_id = self.fact.append_new(batch, commit=False)
-        added = self.fact.read([load_id]).select(*KEY).distinct()
-        skipped = join_per_key(batch.select(*self.fact.columns), added, KEY, "left_anti")
-        self._journal(load_id).replace(union_all([skipped, added]).withColumn("load_id", F.lit(load_id)))
+        load_id = self.fact.append_new(batch, commit=False, on_known=self._write_journal)
         self.fact.commit(load_id)
         return load_id
 
@@ -52,17 +49,24 @@ class ReversibleLoads:
             raise TableStateError(f"load {load_id} cannot be withdrawn, because load {missing[0]} left no journal")
         offers, stored = self._offers(journalled), self.fact.read_partitioned()
         with temporary_tables(self.fact.spark) as store:
-            own = offers.where(f"load_id = {load_id}").select(*KEY).distinct()
-            keys = store(first_arrivals(own, KEY, offers.where(f"load_id < {load_id}")))
+            firsts = offers.where(f"load_id <= {load_id}").groupBy(*KEY).agg(F.min("load_id").alias("load_id"))
+            keys = store(firsts.where(f"load_id = {load_id}").select(*KEY))
             older = stored.where(f"load_id < {load_id}")
             keys = store(first_arrivals(keys, KEY, older)) if journalled != standing else keys
-            later = join_per_key(offers.where(f"load_id > {load_id}"), keys, KEY, "left_semi")
-            revived = store(first_arrivals(later, KEY, arrival=F.col("load_id")).select("*", trip_partition()))
+            part = F.hash("load_id", "taxi_type", trip_partition())
+            _, later = split_known(offers.where(f"load_id > {load_id}"), keys, KEY, store, part)
+            revived = first_arrivals(later, KEY, arrival=F.col("load_id"), store=store)
+            revived = store(revived.select("*", trip_partition()))
             places = union_all([join_per_key(stored, keys, KEY, "left_semi"), revived]).select(*PARTITIONS)
             touched = [tuple(place) for place in places.distinct().collect()]
-            kept = join_per_key(stored.where(one_of(list(PARTITIONS), touched)), keys, KEY, "left_anti")
+            folders = stored.where(one_of(list(PARTITIONS), touched))
+            kept, _ = split_known(folders, keys, KEY, store, F.hash(*PARTITIONS))
             rewrites.run(f"withdraw-{load_id}", kept.unionByName(revived), touched)
 
+    def _write_journal(self, load_id: int, skipped: DataFrame) -> None:
+        entries = union_all([skipped.select(*self.fact.columns), self.fact.read([load_id]).select(*KEY)])
+        self._journal(load_id).replace(entries.withColumn("load_id", F.lit(load_id)))
+
     def _journal(self, load_id: int) -> ParquetTable:
         return ParquetTable(self.fact.spark, f"{self.fact.load_folder(load_id).path}/_journal/rows")
 
