@@ -39,3 +39,9 @@ def test_shifts_depend_neither_on_the_length_nor_on_the_crowding_of_sweeps(city,
     assert bag(shifts.cab_shifts(*city)) == by_day
     monkeypatch.setattr(shifts, "MOST_PER_SWEEP", 10)
     assert bag(shifts.cab_shifts(*city)) == by_day
+
+
+def test_the_daily_fleet_does_not_shuffle_its_rides_again_and_again(spark, city, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        shifts.daily_fleet(*city).collect()
+    assert work.shuffled_rows < 5 * RIDES
