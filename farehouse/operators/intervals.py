@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import MINUTE, slot
+from farehouse.session import tasks_for
 
 
 def pickup_spans(trips: DataFrame, group: Sequence[str], gap: int, *measures: Column) -> DataFrame:
@@ -44,11 +45,12 @@ def unite_spans(spans: DataFrame, group: Sequence[str], gap: int, *measures: Col
     return numbered.groupBy(*group, "_span").agg(*bounds, *measures).drop("_span")
 
 
-def daily_peaks(intervals: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
+def daily_peaks(intervals: DataFrame, group: Sequence[str], start: str, end: str, size: int | None = None) -> DataFrame:
     """Per group and ``day``, the ``peak`` number of intervals open at once and the first such instant.
 
     An interval includes its start but not its end. It is cut at midnights, so days are
     independent, and each minute is swept on its own before a day's minutes are put together.
+    More intervals get more tasks. They are counted, unless ``size`` says how many there are at most.
     """
     days = intervals.where(f"{start} < {end}").selectExpr(
         *group,
@@ -64,9 +66,11 @@ def daily_peaks(intervals: DataFrame, group: Sequence[str], start: str, end: str
                named_struct('at', least(_end, timestamp_seconds((_day + 1) * 86400L)), 'step', -1)
            ))""",
     )
-    instants = steps.groupBy(*group, "_day", "at").agg(F.sum("step").alias("step"))
+    tasks = tasks_for(intervals.sparkSession, 2 * (intervals.count() if size is None else size))
+    by_minute = steps.withColumn("_minute", slot("at", MINUTE)).repartition(tasks, "_minute", "_day", *group)
+    instants = by_minute.groupBy("_minute", "_day", *group, "at").agg(F.sum("step").alias("step"))
     in_minute = Window.partitionBy("_minute", "_day", *group).orderBy("at")
-    swept = instants.withColumn("_minute", slot("at", MINUTE)).withColumn("rise", F.sum("step").over(in_minute))
+    swept = instants.withColumn("rise", F.sum("step").over(in_minute))
     minutes = swept.groupBy("_minute", "_day", *group).agg(
         F.sum("step").alias("step"), F.expr("min(struct(-rise AS depth, at)) AS best")
     )

@@ -64,7 +64,7 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     """Each day's greatest number of trips under way at once. Copies and reversals count once."""
     timed = trips.where(has_possible_duration())
     rides = timed.select("taxi_type", "code_trip", "pickup_datetime", "dropoff_datetime").distinct()
-    peaks = daily_peaks(rides, ["taxi_type"], "pickup_datetime", "dropoff_datetime")
+    peaks = daily_peaks(rides, ["taxi_type"], "pickup_datetime", "dropoff_datetime", size=trips.count())
     return peaks.withColumnsRenamed({"day": "trip_date", "peak": "peak_trips"})
 
 
