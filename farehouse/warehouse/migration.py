@@ -9,8 +9,9 @@ from farehouse.functions.keys import fingerprint
 from farehouse.operators.conform import FACT_COLUMNS, FEE_COLUMNS, union_all
 from farehouse.operators.keyed import join_per_key
 from farehouse.operators.ordered import running_totals
+from farehouse.operators.sieve import may_be_among
 from farehouse.scratch import temporary_tables
-from farehouse.warehouse.fact import ADD_FEES, PARTITIONS, FactTable
+from farehouse.warehouse.fact import ADD_FEES, KEY, PARTITIONS, FactTable
 
 ROW = ["code_trip", "_fingerprint"]
 
@@ -21,11 +22,16 @@ def add_fees(fact: FactTable, sources: DataFrame, arrival: Column) -> None:
     ``sources`` are the fact rows, with their fees, that were offered in the order of ``arrival``.
     Stored rows that are equal take the fees of equal source rows one to one, the earliest first. A row
     without a source gets nulls. Doing so again changes nothing, or finishes an interrupted run.
+
+    Only trips that may have a fee are matched. The other rows are rewritten where they lie, without a shuffle.
     """
     fact.rewrites.finish_all()
     if fact.fees:
         return
-    stored = fact.read_partitioned().select("*", fingerprint(list(FACT_COLUMNS)))
+    charged = sources.where(F.coalesce(*FEE_COLUMNS).isNotNull())
+    may_have_fee, history = may_be_among(charged, KEY, charged.count()), fact.read_partitioned()
+    sources, stored = sources.where(may_have_fee), history.where(may_have_fee)
+    stored = stored.select("*", fingerprint(list(FACT_COLUMNS)))
     variants = sources.groupBy("code_trip", fingerprint(list(FACT_COLUMNS)), arrival.alias("arrival"), *FEE_COLUMNS)
     equal_rows = Window.partitionBy(*ROW)
     turns = variants.count().select(
@@ -45,4 +51,5 @@ def add_fees(fact: FactTable, sources: DataFrame, arrival: Column) -> None:
         rows = union_all([join_per_key(stored, ambiguous, ROW, "left_anti"), numbered])
         is_turn = F.expr("coalesce(copy_so_far, 1) BETWEEN through - count + 1 AND through")
         widened = join_per_key(rows, turns, ROW, "left", also=is_turn)
-        fact.rewrites.run(ADD_FEES, widened.select(*(FACT_COLUMNS | FEE_COLUMNS | PARTITIONS)))
+        matched = fact.rewrites.table.clustered(widened.select(*(FACT_COLUMNS | FEE_COLUMNS | PARTITIONS)))
+        fact.rewrites.run(ADD_FEES, union_all([matched, history.where(~may_have_fee)]), gather=False)
