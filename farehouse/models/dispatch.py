@@ -35,7 +35,9 @@ def chain_sweep(rides: pa.Table, sweep: int, reaches: Sequence[tuple], ties: Seq
     added = {"cab": 2 * ((sweep << 32) + head), "since": rides["pickup_datetime"].take(head), "continues": guest[head]}
     wanted = ~guest
     wanted[head[~guest]] = True
-    return pa.table({name: rides[name] for name in rides.column_names} | added).filter(wanted)
+    # Rides in order of time take less room when they are stored.
+    order = np.argsort(pickup)
+    return pa.table({name: rides[name] for name in rides.column_names} | added).take(order[wanted[order]])
 
 
 def _brackets(events: np.ndarray, area: np.ndarray, at: np.ndarray, patience: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,6 +18,7 @@ from farehouse.functions.money import revenue, sum_amounts
 from farehouse.functions.times import HOUR, MINUTE, duration, slot
 from farehouse.functions.trips import ROUTE, has_possible_duration
 from farehouse.models.dispatch import chain_sweep
+from farehouse.operators.conform import union_all
 from farehouse.operators.graphs import chain_heads
 from farehouse.operators.intervals import daily_peaks
 from farehouse.operators.keyed import join_per_key
@@ -32,6 +33,9 @@ SWEEP = 24 * HOUR
 # The most trips of one service and sweep that a task holds in memory. It has no effect on the result either.
 MOST_PER_SWEEP = 2_000_000
 RIDE = ["taxi_type", "code_trip", "pickup_datetime", "dropoff_datetime", *ROUTE]
+# The order of simultaneous rides. Neighbouring sweeps must agree on it, or both could hand on the same cab.
+TIES = RIDE[1:]
+KEPT = [*RIDE, "revenue", "chained"]
 
 
 @dataclass(frozen=True)
@@ -56,11 +60,16 @@ def chain_rides(trips: DataFrame, zones: DataFrame) -> DataFrame:
     bills = bills.withColumn("chained", has_possible_duration().eqNullSafe(True))
     shown = bills.where("chained").withColumn("sweep", F.explode(_sweeps()))
     sizes = shown.groupBy("taxi_type", "sweep").count()
-    total, busiest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if (busiest or 0) > MOST_PER_SWEEP:
-        return _chain_by_joins(_rides(bills, zones))
-    swept = shown.repartition(tasks_for(trips.sparkSession, total or 0), "taxi_type", "sweep")
-    return _chain_by_sweeps(_rides(swept, zones, "sweep"), _rides(bills.where("NOT chained"), zones))
+    fits = F.col("count") <= MOST_PER_SWEEP
+    total, crowded = sizes.agg(F.sum(F.when(fits, F.col("count"))), F.collect_set(F.when(~fits, sizes.sweep))).first()
+    in_crowd, tasks = F.col("sweep").isin(crowded), tasks_for(trips.sparkSession, total or 0)
+    swept = shown.where(~in_crowd).repartition(tasks, "taxi_type", "sweep")
+    alone = _leave_alone(_rides(bills.where("NOT chained"), zones))
+    parts = [_chain_by_sweeps(_rides_by_sweep(swept, zones), dict(alone.dtypes)), alone]
+    if crowded:
+        parts.append(_chain_by_joins(_rides_by_sweep(shown.where(in_crowd), zones)))
+    # Each part numbers its cabs apart. The numbers are arbitrary, and are fixed by storing them.
+    return _join_up(materialize(union_all(parts)))
 
 
 def _rides(bills: DataFrame, zones: DataFrame, *keep: str) -> DataFrame:
@@ -69,6 +78,11 @@ def _rides(bills: DataFrame, zones: DataFrame, *keep: str) -> DataFrame:
     return with_zone(rides, zones, "dropoff_location_id", dropoff_borough="borough")
 
 
+def _rides_by_sweep(shown: DataFrame, zones: DataFrame) -> DataFrame:
+    """The rides that each sweep sees. A ``guest`` was picked up in another one."""
+    return _rides(shown, zones, "sweep").withColumn("guest", slot("pickup_datetime", SWEEP) != F.col("sweep"))
+
+
 def _sweeps() -> Column:
     """The sweeps with a pickup whose cab may depend on this ride.
 
@@ -83,25 +97,28 @@ def _sweeps() -> Column:
     return F.array_union(*spans)
 
 
-def _chain_by_sweeps(timed: DataFrame, untimed: DataFrame) -> DataFrame:
-    """Chain each sweep where it lies, and then join up only the chains that cross into a later one."""
-    kept = [*RIDE, "revenue", "chained"]
-    # The numbers are arbitrary, and are fixed by storing them before anything refers to them.
-    alone = untimed.selectExpr(
-        *kept,
-        "2 * monotonically_increasing_id() + 1 AS cab",
+def _leave_alone(untimed: DataFrame) -> DataFrame:
+    return untimed.selectExpr(
+        *KEPT,
+        "4 * monotonically_increasing_id() + 1 AS cab",
         "pickup_datetime AS since",
         "false AS guest",
         "false AS continues",
     )
+
+
+def _chain_by_sweeps(timed: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Chain each sweep where it lies."""
     reaches = [(r.pickup_area, r.dropoff_area, r.least_minutes * MINUTE, r.most_minutes * MINUTE) for r in REACHES]
-    columns = dict(alone.dtypes)
 
     def chain(key: tuple[pa.Scalar, ...], rides: pa.Table) -> pa.Table:
-        return chain_sweep(rides, key[1].as_py(), reaches, RIDE[1:]).select(list(columns))
+        return chain_sweep(rides, key[1].as_py(), reaches, TIES).select(list(columns))
 
-    sweeps = timed.withColumn("guest", slot("pickup_datetime", SWEEP) != F.col("sweep")).groupBy("taxi_type", "sweep")
-    parts = materialize(sweeps.applyInArrow(chain, ddl(columns)).unionByName(alone))
+    return timed.groupBy("taxi_type", "sweep").applyInArrow(chain, ddl(columns))
+
+
+def _join_up(parts: DataFrame) -> DataFrame:
+    """Join up the chains that cross into a later sweep. The others stay where they lie."""
     own, part = parts.where("NOT guest"), F.struct("taxi_type", "cab", "since")
     gives_up = f"dropoff_datetime + INTERVAL {max(reach.most_minutes for reach in REACHES)} MINUTES"
     leaving = own.where("chained").where(slot(gives_up, SWEEP) > slot("pickup_datetime", SWEEP))
@@ -109,28 +126,37 @@ def _chain_by_sweeps(timed: DataFrame, untimed: DataFrame) -> DataFrame:
     links = join_per_key(arriving, leaving.select(*RIDE, part.alias("before")), RIDE)
     heads = chain_heads(links).select("node.taxi_type", "node.cab", "head")
     continued = join_per_key(own.where("continues"), heads, ["taxi_type", "cab"])
-    placed = own.where("NOT continues").select(*kept, "cab", "since")
-    return _with_shift(placed.unionByName(continued.select(*kept, "head.cab", "head.since")))
+    placed = own.where("NOT continues").select(*KEPT, "cab", "since")
+    return _with_shift(placed.unionByName(continued.select(*KEPT, "head.cab", "head.since")))
 
 
 def _with_shift(rides: DataFrame) -> DataFrame:
     shift = f"coalesce((unix_micros(pickup_datetime) - unix_micros(since)) div {LONGEST_SHIFT}, 0) AS shift"
-    return rides.selectExpr(*RIDE, "revenue", "chained", "cab", shift)
+    return rides.selectExpr(*KEPT, "cab", shift)
 
 
 def _chain_by_joins(rides: DataFrame) -> DataFrame:
-    """The same chains for rides that crowd into one sweep. It shuffles far more, but no task holds a sweep."""
-    # The numbers are arbitrary, and are fixed by storing them before anything refers to them.
-    rides = materialize(rides.withColumn("node", F.monotonically_increasing_id()))
-    timed = rides.where("chained")
-    links, freed, waiting = None, timed, timed
+    """What :func:`chain_sweep` gives, for crowded sweeps. It shuffles them far more, but no task holds one."""
+    # The numbers rise with the order of rides that share a key, and are stored before anything refers to them.
+    ordered = rides.repartition("code_trip").sortWithinPartitions(*map(F.asc_nulls_last, TIES))
+    rides = materialize(ordered.withColumn("node", 4 * F.monotonically_increasing_id() + 3))
+    links, freed, waiting = None, rides, rides
     for reach in REACHES:
         found = materialize(_hand_over(freed, waiting, reach))
         links = found if links is None else links.unionByName(found)
-        freed = timed.join(links.selectExpr("before AS node"), "node", "left_anti")
-        waiting = timed.join(links, "node", "left_anti")
-    starts = chain_heads(links).join(timed.selectExpr("node AS head", "pickup_datetime AS since"), "head")
-    return _with_shift(rides.join(starts, "node", "left").withColumn("cab", F.coalesce("head", "node")))
+        freed = rides.join(links.selectExpr("before AS node"), "node", "left_anti")
+        waiting = rides.join(links, "node", "left_anti")
+    own = links.where("NOT guest")
+    arriving = rides.where("guest").join(own.selectExpr("before AS node"), "node", "left_semi")
+    firsts = rides.selectExpr("node AS head", "pickup_datetime AS since", "guest AS continues")
+    placed = rides.where("NOT guest").unionByName(arriving).join(chain_heads(own).join(firsts, "head"), "node", "left")
+    return placed.selectExpr(
+        *KEPT,
+        "coalesce(head, node) AS cab",
+        "coalesce(since, pickup_datetime) AS since",
+        "guest",
+        "coalesce(continues, guest) AS continues",
+    )
 
 
 def _hand_over(freed: DataFrame, waiting: DataFrame, reach: Reach) -> DataFrame:
@@ -138,22 +164,19 @@ def _hand_over(freed: DataFrame, waiting: DataFrame, reach: Reach) -> DataFrame:
 
     Free cabs form a stack, and matching them with pickups is matching brackets: count +1 for a free
     cab and -1 for a pickup, and a pickup belongs to the latest cab at its level. That takes a running
-    total and a lag, and no candidate pairs. A cab that is still waiting when a sweep ends is also shown
-    to the next one.
+    total and a lag, and no candidate pairs.
     """
-    shared = ["taxi_type", "code_trip", "node"]
+    shared = ["taxi_type", "sweep", "code_trip", "node", "guest"]
     ready = f"dropoff_datetime + INTERVAL {reach.least_minutes} MINUTES"
     events = freed.selectExpr(*shared, f"{reach.dropoff_area} AS area", f"{ready} AS at", "1 AS step").unionByName(
         waiting.selectExpr(*shared, f"{reach.pickup_area} AS area", "pickup_datetime AS at", "-1 AS step")
     )
-    stand, order = ["area", "taxi_type"], ["at", F.desc("step"), "code_trip", "node"]
+    stand, order = ["area", "taxi_type", "sweep"], ["at", F.desc("step"), "code_trip", "node"]
     stacked = running_totals(events.where("area IS NOT NULL"), stand, order, ["step"])
     patience = reach.most_minutes - reach.least_minutes
-    gives_up = f"at + IF(step = 1, {patience}, 0) * INTERVAL 1 MINUTE"
-    swept = stacked.withColumn("sweep", F.explode(F.sequence(slot("at", SWEEP), slot(gives_up, SWEEP))))
-    level = Window.partitionBy("sweep", *stand, F.expr("step_so_far - least(step, 0)")).orderBy(*order)
-    paired = swept.withColumns({"before": F.lag("node").over(level), "since": F.lag("at").over(level)})
-    return paired.where(f"step = -1 AND at <= since + INTERVAL {patience} MINUTES").select("node", "before")
+    level = Window.partitionBy(*stand, F.expr("step_so_far - least(step, 0)")).orderBy(*order)
+    paired = stacked.withColumns({"before": F.lag("node").over(level), "since": F.lag("at").over(level)})
+    return paired.where(f"step = -1 AND at <= since + INTERVAL {patience} MINUTES").select("node", "before", "guest")
 
 
 def cab_shifts(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -45,3 +45,32 @@ def test_the_daily_fleet_does_not_shuffle_its_rides_again_and_again(spark, city,
     with recorded(spark, tmp_path) as work:
         shifts.daily_fleet(*city).collect()
     assert work.shuffled_rows < 5 * RIDES
+
+
+def test_one_crowded_day_does_not_make_the_other_days_shuffle_more(spark, city, tmp_path, monkeypatch):
+    trips, zones = city
+    trips = materialize(trips.unionByName(facts(spark, [trip(10 * 24 * 60)] * (RIDES + 1))))
+    counts = ["shift_date", "cabs_needed", "shifts", "trips", "unchained_trips"]
+    expected = bag(shifts.daily_fleet(trips, zones), *counts)
+    monkeypatch.setattr(shifts, "MOST_PER_SWEEP", RIDES)
+    with recorded(spark, tmp_path) as work:
+        assert bag(shifts.daily_fleet(trips, zones), *counts) == expected
+    assert work.shuffled_rows < 5 * RIDES
+
+
+def test_shifts_run_on_through_crowded_and_quiet_days(spark, city, monkeypatch):
+    trips, zones = city
+    midnight = (24 - START.hour) * 60 - START.minute
+    copies = [trip(midnight + 12 * 60), trip(midnight + 36 * 60)] * RIDES
+    # The key skips nulls, so these pairs share one. They free their cabs together, just before a midnight.
+    twins = [
+        trip(midnight + day * 24 * 60 - 16, trip_distance=None, dolocationid=500, **columns)
+        for day in range(3)
+        for columns in ({"passenger_count": 74, "pulocationid": None}, {"passenger_count": None, "pulocationid": 74})
+    ]
+    fares = [trip(midnight + day * 24 * 60 + 5, pulocationid=500) for day in range(3)]
+    trips = materialize(trips.unionByName(facts(spark, copies + twins + fares)))
+    expected = bag(shifts.cab_shifts(trips, zones))
+    monkeypatch.setattr(shifts, "MOST_PER_SWEEP", RIDES)
+    assert len(bag(facts(spark, twins), "code_trip")) == 3
+    assert bag(shifts.cab_shifts(trips, zones)) == expected
