@@ -13,7 +13,7 @@ from farehouse.scratch import temporary_folder
 from farehouse.services import Service
 from farehouse.session import in_parallel
 from farehouse.sources import filesystem
-from farehouse.sources.parquet import standard_timestamps
+from farehouse.sources.parquet import standard_timestamps, unsorted_writes
 from farehouse.streaming.feed import Feed
 
 
@@ -31,7 +31,9 @@ def replay(
     with temporary_folder(spark) as folder, standard_timestamps(spark):
         feeds = [Feed(service, f"{folder}/{number}", raw.schema) for number, (service, raw) in enumerate(history)]
         tables = [(raw, f"{feed.folder}-waiting") for feed, (_, raw) in zip(feeds, history)]
-        in_parallel(spark, lambda table: _split(*table, deliveries), tables)
+        # Threads share this setting, and a write fails if another thread switches it off midway.
+        with unsorted_writes(spark):
+            in_parallel(spark, lambda table: _split(*table, deliveries), tables)
         for delivery in range(deliveries):
             for feed, (raw, waiting) in zip(feeds, tables):
                 parcel, inbox = f"{waiting}/delivery={delivery}", f"{feed.folder}/{delivery}"
