fact_compaction: stop rereading the history for each load

Symptom: fact_compaction read 80.6 million rows for 3.3 million trips, and the reads grew with the square of the number of monthly loads.
Fix: Find the keys that come in more than one monthly file in one pass, and compare each load with those alone, by a direct join when they are few. Compaction reuses the file listing already taken.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1912 -> 1192 s, shuffle 3.40 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 9.67 -> 5.10 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 50 -> 302 MB; at 6 GB of input CPU 7086 -> 5866 s, shuffle 20.49 -> 21.71 GB, spill 1.35 -> 1.35 GB, read 55.03 -> 35.48 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1655 -> 1272 s, shuffle 3.41 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 5.09 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 50 -> 302 MB.

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.operators.sieve import may_be_among
 from farehouse.scratch import Store
+from farehouse.sources.parquet import shuffle_tasks
 
 BEFORE_ALL = -(2**63)
 # Up to so many rows are simply joined: sparing them a shuffle would cost more than it saves.
 FEW_ROWS = 20_000
 
 
+class KnownKeys(NamedTuple):
+    """A table of keys, and how many they are."""
+
+    rows: DataFrame
+    size: int
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
 ) -> DataFrame:
@@ -62,21 +71,46 @@ def first_arrivals(
     return join_per_key(rows, store(contested), keys, "left_anti", also=order > F.col("_first"))
 
 
+def earlier_keys(rows: DataFrame, keys: Sequence[str], arrival: Column, store: Store) -> Callable[[int], KnownKeys]:
+    """A function that gives, for an ``arrival``, the keys that came before it and come again with it or later.
+
+    Other keys of earlier arrivals cannot be among its rows. The keys of ``rows`` are read once for all
+    arrivals, and are grouped by as many tasks as read them, so a task's share does not grow with the table.
+    """
+    spans = rows.groupBy(*keys).agg(F.min(arrival).alias("_first"), F.max(arrival).alias("_last"))
+    with shuffle_tasks(rows.sparkSession, max(rows.rdd.getNumPartitions(), 1)):
+        repeated = store(spans.where("_first < _last"))
+    sizes = repeated.groupBy("_first", "_last").count().collect()
+
+    def before(number: int) -> KnownKeys:
+        earlier = repeated.where(f"_first < {number} AND {number} <= _last").select(*keys)
+        return KnownKeys(earlier, sum(size for first, last, size in sizes if first < number <= last))
+
+    return before
+
+
 def split_known(
-    rows: DataFrame, known: DataFrame, keys: Sequence[str], store: Store | None = None, part: Column | None = None
+    rows: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    store: Store | None = None,
+    part: Column | None = None,
+    known_size: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key ``known`` lacks, and those whose key it has.
 
     With a ``store``, only keys are shuffled to find that out. ``part`` numbers a few parts of the rows,
     such as their months, that each tend to be mostly new or mostly known. The whole rows meet just
     the keys that differ from most of their part, and stay where they are if those can be broadcast.
+    If ``known_size`` says that ``known`` has few rows, the whole rows meet those directly.
     """
     if store is None or (count := rows.count()) <= FEW_ROWS:
         shared = shared_keys(rows, known, keys)
-        shared = store(shared) if store else shared
-        return join_per_key(rows, shared, keys, "left_anti"), join_per_key(rows, shared, keys, "left_semi")
-    part = F.lit(0) if part is None else F.coalesce(part, F.lit(0))
+        return _split_by(rows, store(shared) if store else shared, keys)
     candidates = known.select(*keys).where(may_be_among(rows, keys, count))
+    if known_size is not None and known_size <= FEW_ROWS:
+        return _split_by(rows, store(candidates), keys)
+    part = F.lit(0) if part is None else F.coalesce(part, F.lit(0))
     sightings = rows.select(*keys, part.alias("_part")).unionByName(candidates, allowMissingColumns=True)
     verdicts = store(
         sightings.groupBy(*keys)
@@ -91,6 +125,10 @@ def split_known(
     return marked.where(~is_known).drop("_known"), marked.where(is_known).drop("_known")
 
 
+def _split_by(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    return join_per_key(rows, known, keys, "left_anti"), join_per_key(rows, known, keys, "left_semi")
+
+
 def shared_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that both have. ``known`` is not shuffled if the keys of ``rows`` can be broadcast."""
     return join_per_key(known.select(*keys), rows.select(*keys).distinct(), keys, "left_semi").distinct()

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from farehouse.errors import NoFilesError
 from farehouse.operators.conform import FACT_COLUMNS, FEE_COLUMNS, fact_rows, union_all
-from farehouse.operators.keyed import first_arrivals, join_per_key
+from farehouse.operators.keyed import earlier_keys, first_arrivals, join_per_key
 from farehouse.plans.workspace import new_warehouse
 from farehouse.scratch import materialize, scratch_folder, temporary_folder
 from farehouse.services import FILE_COLUMNS, GREEN, SERVICES, YELLOW, Service
 from farehouse.session import in_parallel, local_frame
 from farehouse.sources.dataset import Dataset
-from farehouse.sources.resends import file_months, latest_revisions, revision_batches
+from farehouse.sources.resends import file_months, file_order, latest_revisions, revision_batches
 from farehouse.sources.zones import write_zone_csv
 from farehouse.warehouse import dimensions, publishing
 from farehouse.warehouse.archive import VendorArchive
@@ -241,10 +241,14 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         deliveries = ParquetTable(spark, f"{folder}/rows", FILE_COLUMNS)
         deliveries.replace(trips)
         trips = deliveries.read(dict(trips.dtypes))
+        # The table starts empty, so before each load it holds exactly the keys of the earlier files.
+        keys_before = earlier_keys(trips, KEY, file_order(F.col("file_year"), F.col("file_month")), materialize)
         for year, month in file_months(trips):
-            fact.append_new(trips.where(f"file_year = {year} AND file_month = {month}"))
-    before = month_files(fact).selectExpr(*MONTH, "files AS files_before")
-    compact(fact)
+            held = keys_before(file_order(year, month))
+            fact.append_new(trips.where(f"file_year = {year} AND file_month = {month}"), held=held)
+    months = month_files(fact)
+    before = months.selectExpr(*MONTH, "files AS files_before")
+    compact(fact, months=months)
     counts = materialize(before.join(month_files(fact).selectExpr(*MONTH, "files AS files_after"), MONTH))
     return join_per_key(fact.read().select("*", pickup_month_folder()), counts, MONTH).drop("month")
 

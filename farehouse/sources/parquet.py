@@ -63,6 +63,16 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
 
 
+@contextmanager
+def shuffle_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Within the block, shuffles feed so many tasks. Unlike ``repartition``, this keeps the partial aggregation."""
+    with (
+        _setting(spark, "spark.sql.shuffle.partitions", str(tasks)),
+        _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     key = spark, name

@@ -14,6 +14,11 @@ def file_months(rows: DataFrame) -> list[tuple[int, int]]:
     return sorted(tuple(file) for file in rows.select(*FILE_COLUMNS).distinct().collect())
 
 
+def file_order(year: Column | int, month: Column | int) -> Column | int:
+    """A number that sorts files as :func:`file_months` does, also those with a month outside 1 to 12."""
+    return year * 2**32 + month
+
+
 def revision_batches(resends: DataFrame) -> list[tuple[int, DataFrame]]:
     """Each revision number with its rows, oldest first."""
     numbers = sorted(row.revision for row in resends.select("revision").distinct().collect())

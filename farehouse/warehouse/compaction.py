@@ -44,15 +44,17 @@ def month_files(fact: FactTable) -> DataFrame:
     return materialize(months)
 
 
-def compact(fact: FactTable, rows_per_file: int = ROWS_PER_FILE) -> None:
+def compact(fact: FactTable, rows_per_file: int = ROWS_PER_FILE, months: DataFrame | None = None) -> None:
     """Give each month of n rows at most ceil(n / ``rows_per_file``) files of its own, without changing a row.
 
     Folders are rewritten whole, so a compact month is left untouched if it has its folders to itself.
     The others pass to the newest load that added to them, where :meth:`FactTable.load_history` then
     counts them. After a stop, the next write to the table finishes the compaction.
+    A caller that has taken :func:`month_files` since the last write can pass it as ``months`` to save a scan.
     """
     fact.rewrites.finish_all()
-    months = month_files(fact).withColumn("quota", F.expr(f"(rows + {rows_per_file - 1}) div {rows_per_file}"))
+    months = month_files(fact) if months is None else months
+    months = months.withColumn("quota", F.expr(f"(rows + {rows_per_file - 1}) div {rows_per_file}"))
     scattered = months.where("files > quota OR is_mixed")
     folders = [tuple(folder) for folder in scattered.select(F.inline("folders")).distinct().collect()]
     if not folders:

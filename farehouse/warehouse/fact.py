@@ -19,7 +19,7 @@ from farehouse.functions.keys import one_of
 from farehouse.functions.money import cents, revenue
 from farehouse.functions.times import trip_partition
 from farehouse.operators.conform import FACT_COLUMNS, FEE_COLUMNS, IDENTITY_COLUMNS
-from farehouse.operators.keyed import best_per_key, first_arrivals, join_per_key, shared_keys, split_known
+from farehouse.operators.keyed import KnownKeys, best_per_key, first_arrivals, join_per_key, shared_keys, split_known
 from farehouse.scratch import temporary_tables
 from farehouse.session import ddl, local_frame
 from farehouse.sources import filesystem
@@ -131,18 +131,22 @@ class FactTable:
         arrival: Column | None = None,
         commit: bool = True,
         on_known: Callable[[int, DataFrame], None] | None = None,
+        held: KnownKeys | None = None,
     ) -> int:
         """Append the trips that the table lacks, so that loading a batch again adds nothing.
 
         A new trip comes with its copies and reversals unless ``deduplicate`` is set. If the batch
         spans several deliveries, ``arrival`` orders them, and a trip is taken from the first that has it.
         ``on_known`` is called after the write with the number of the load and the rows whose trip the table had.
+        ``held`` is searched in place of the history. It has only trips of the table, and all that the batch repeats.
         """
         self.rewrites.finish_all()
         with temporary_tables(self.spark) as store:
-            known, skipped = self._compared_rows(batch, match), batch.limit(0)
+            known, size = held if held and self.loads() else (self._compared_rows(batch, match), None)
+            skipped = batch.limit(0)
             if known is not None and (arrival is None or on_known):
-                batch, skipped = split_known(batch, known, match.columns, store, F.hash("taxi_type", trip_partition()))
+                part = F.hash("taxi_type", trip_partition())
+                batch, skipped = split_known(batch, known, match.columns, store, part, size)
                 known = None
             rows = first_arrivals(batch, match.columns, known, arrival, store)
             # Deduplication scatters each month over all tasks. Otherwise the rows still lie as they were delivered.

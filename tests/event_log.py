@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The physical plan of every query that ran, and what all their tasks shuffled."""
+    """The physical plan of every query that ran, and what all their tasks read and shuffled."""
 
     plans: list[str] = field(default_factory=list)
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
 
@@ -41,6 +42,8 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
     for event in map(json.loads, (folder / name).read_bytes().splitlines()):
         if event["Event"].endswith("SQLExecutionStart"):
             work.plans.append(event["physicalPlanDescription"])
+        if read := event.get("Task Metrics", {}).get("Input Metrics"):
+            work.read_rows += read["Records Read"]
         if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
             work.shuffled_rows += written["Shuffle Records Written"]
             work.shuffled_bytes += written["Shuffle Bytes Written"]

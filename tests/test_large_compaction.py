@@ -1,12 +1,17 @@
-"""What compaction shuffles, and how it moves its files in. The rows are made up for the tests."""
+"""What compaction reads and shuffles, and how it moves its files in. The rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.errors import TableStateError
+from farehouse.operators.keyed import earlier_keys
+from farehouse.plans.catalog import RUNS
+from farehouse.scratch import materialize
 from farehouse.sources import filesystem
 from farehouse.warehouse.compaction import compact, month_files
+from farehouse.warehouse.fact import KEY
 from tests.event_log import recorded
-from tests.samples import many_facts, values
+from tests.samples import bag, many_facts, trip, values, write_dataset
 
 
 def test_compaction_shuffles_each_row_once(spark, warehouse, tmp_path):
@@ -34,3 +39,43 @@ def test_a_compaction_that_stops_between_two_files_is_finished(spark, warehouse,
         fact.read()
     compact(fact, rows_per_file=100)
     assert values(fact.read(), "vendor_id") == list(range(300))
+
+
+def test_monthly_loads_do_not_read_the_history_and_files_are_listed_twice(spark, tmp_path):
+    trips = [trip(minute, file_month=minute % 6 + 1) for minute in range(600)]
+    with recorded(spark, tmp_path) as work:
+        compacted = RUNS["fact_compaction"](spark, write_dataset(tmp_path, green=trips))
+    assert bag(compacted, "files_before", "files_after") == {(6, 1): 600}
+    assert sum("input_file_name" in plan for plan in work.plans) == 2
+    assert work.read_rows < 600 * 10
+
+
+def test_a_trip_comes_from_its_earliest_file_despite_nulls_copies_and_odd_months(spark, tmp_path):
+    files = [(2021, 13), (2022, 0), (2022, 1)]
+    offers = [(0, trip()), (0, trip()), (2, trip()), (0, {}), (1, {}), (1, trip(1)), (2, trip(1)), (2, trip(2))]
+    trips = [row | {"file_year": files[n][0], "file_month": files[n][1], "total_amount": float(n)} for n, row in offers]
+    assert values(RUNS["fact_compaction"](spark, write_dataset(tmp_path, green=trips))) == [0.0, 0.0, 0.0, 1.0, 2.0]
+
+
+def test_no_trips_compact_to_no_rows(worked):
+    assert worked("fact_compaction") == set()
+
+
+def test_a_large_batch_meets_a_few_held_keys_without_shuffling_its_own(spark, warehouse, tmp_path):
+    rows = many_facts(spark, 0, 30_000).withColumn("code_trip", F.expr("nullif(vendor_id % 25000, 7)"))
+    keys_before = earlier_keys(rows, KEY, F.expr("int(vendor_id >= 10)"), materialize)
+    assert [keys_before(number).size for number in range(3)] == [0, 10, 0]
+    warehouse.fact.append_new(rows.where("vendor_id < 10"), held=keys_before(0))
+    with recorded(spark, tmp_path) as work:
+        warehouse.fact.append_new(rows.where("vendor_id >= 10"), held=keys_before(1))
+    assert values(warehouse.fact.read(), "vendor_id") == [*range(25_000), *range(25_010, 30_000)]
+    assert work.shuffled_rows < 15_000
+
+
+def test_a_hot_key_is_shuffled_once_per_task_when_repeats_are_sought(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("0 AS key", "id % 2 AS arrival")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    with recorded(spark, tmp_path) as work:
+        keys_before = earlier_keys(rows, ["key"], F.col("arrival"), materialize)
+    assert values(keys_before(1).rows, "key") == [0] and work.shuffled_rows < 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
