@@ -118,6 +118,8 @@ def split_known(
         .where("_part IS NOT NULL")
     )
     shares = verdicts.groupBy("_part").agg(F.expr("avg(int(_known))")).collect()
+    if not any(share for _, share in shares):
+        return rows, rows.limit(0)
     mostly_known = [number for number, share in shares if share > 0.5]
     differs = F.expr("_part < _last") | (F.col("_known") != F.col("_part").isin(mostly_known))
     marked = join_per_key(rows, store(verdicts.where(differs).select(*keys, "_known")), keys, "left")

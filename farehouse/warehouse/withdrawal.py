@@ -57,11 +57,12 @@ class ReversibleLoads:
             _, later = split_known(offers.where(f"load_id > {load_id}"), keys, KEY, store, part)
             revived = first_arrivals(later, KEY, arrival=F.col("load_id"), store=store)
             revived = store(revived.select("*", trip_partition()))
-            places = union_all([join_per_key(stored, keys, KEY, "left_semi"), revived]).select(*PARTITIONS)
-            touched = [tuple(place) for place in places.distinct().collect()]
-            folders = stored.where(one_of(list(PARTITIONS), touched))
-            kept, _ = split_known(folders, keys, KEY, store, F.hash(*PARTITIONS))
-            rewrites.run(f"withdraw-{load_id}", kept.unionByName(revived), touched)
+            losing, keeping, gaining = _folder_changes(stored, keys, revived)
+            # Only a folder that both loses and keeps rows, as after a compaction, has to be split by key.
+            mixed = stored.where(one_of(list(PARTITIONS), losing & keeping))
+            kept, _ = split_known(mixed, keys, KEY, store, F.hash(*PARTITIONS))
+            whole = stored.where(one_of(list(PARTITIONS), (gaining & keeping) - losing))
+            rewrites.run(f"withdraw-{load_id}", union_all([kept, whole, revived]), losing | gaining)
 
     def _write_journal(self, load_id: int, skipped: DataFrame) -> None:
         entries = union_all([skipped.select(*self.fact.columns), self.fact.read([load_id]).select(*KEY)])
@@ -73,3 +74,11 @@ class ReversibleLoads:
     def _offers(self, loads: list[int]) -> DataFrame:
         reader = self.fact.spark.read.schema(ddl(self.fact.columns | {"load_id": "int"}))
         return reader.parquet(*[self._journal(number).path for number in loads])
+
+
+def _folder_changes(stored: DataFrame, keys: DataFrame, revived: DataFrame) -> list[set[tuple]]:
+    """The folders that lose rows with one of ``keys``, those that keep other rows, and those that gain ``revived``."""
+    marked = join_per_key(stored, keys.withColumn("is_lost", F.lit(True)), KEY, "left")
+    present = marked.selectExpr(*PARTITIONS, "IF(is_lost, 'loses', 'keeps') AS change")
+    changes = present.union(revived.selectExpr(*PARTITIONS, "'gains'")).distinct().collect()
+    return [{tuple(place) for *place, change in changes if change == kind} for kind in ("loses", "keeps", "gains")]

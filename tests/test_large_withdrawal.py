@@ -1,8 +1,13 @@
-"""What reversible loads shuffle when their keys are too many to broadcast. The rows are made up for the test."""
+"""What reversible loads read, and shuffle when their keys are too many to broadcast. The rows are made up."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from farehouse.scratch import materialize
+from farehouse.warehouse.compaction import compact
 from farehouse.warehouse.withdrawal import ReversibleLoads
 from tests.event_log import recorded
-from tests.samples import many_facts, values
+from tests.samples import facts, many_facts, trip, values
 
 
 def test_journalling_and_withdrawing_a_load_shuffle_only_keys(spark, warehouse, tmp_path, configure):
@@ -14,3 +19,37 @@ def test_journalling_and_withdrawing_a_load_shuffle_only_keys(spark, warehouse,
         loads.withdraw(bad)
     assert values(warehouse.fact.read(), "vendor_id") == list(range(39_900, 70_000))
     assert work.shuffled_bytes < 70_000 * 80
+
+
+def test_a_batch_that_skips_nothing_is_not_read_again_for_the_journal(spark, warehouse, tmp_path):
+    loads, batch = ReversibleLoads(warehouse), materialize(many_facts(spark, 10, 30_000))
+    loads.load(many_facts(spark, 0, 10))
+    with recorded(spark, tmp_path) as work:
+        loads.load(batch)
+    assert values(warehouse.fact.read(), "vendor_id") == list(range(30_000))
+    assert work.read_rows < 30_000 * 7
+
+
+def test_folders_that_lose_every_row_are_not_split_by_key(spark, warehouse, tmp_path):
+    loads = ReversibleLoads(warehouse)
+    bad = loads.load(many_facts(spark, 0, 30_000))
+    loads.load(many_facts(spark, 29_990, 30_010))
+    with recorded(spark, tmp_path) as work:
+        loads.withdraw(bad)
+    assert values(warehouse.fact.read(), "vendor_id") == list(range(29_990, 30_010))
+    assert work.read_rows < 30_000 * 5
+
+
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_null_and_repeated_keys_are_withdrawn_from_own_and_shared_folders(spark, warehouse, configure, is_compacted):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    loads = ReversibleLoads(warehouse)
+    for number, keys in enumerate(([1], [1, None, None, 2, 2, 3], [], [None, None, 2, 4]), 1):
+        batch = facts(spark, [trip(vendorid=key, total_amount=float(number)) for key in keys])
+        loads.load(batch.withColumn("code_trip", F.col("vendor_id")))
+    if is_compacted:
+        compact(warehouse.fact)
+    for load_id in (2, 3):
+        loads.withdraw(load_id)
+        assert values(warehouse.fact.read(), "code_trip") == [None, None, 1, 2, 4]
+        assert values(warehouse.fact.read()) == [1.0, 4.0, 4.0, 4.0, 4.0]
