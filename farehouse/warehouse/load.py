warehouse_run_requests: offer each staged year only once

Symptom: warehouse_run_requests read 68.5 million rows to stage 3.9 million trips.
Evidence: Each request also offered the other service's staging, which an earlier request had already loaded. So 6.3 million rows instead of 3.5 million went through every pass of the search for new trips.
Fix: Once a whole load of the queue has succeeded, later requests offer only the table that they stage. Trips staged before the queue started still come in with that first load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1450 -> 1100 s, shuffle 2.10 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 6.21 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 5808 -> 4220 s, shuffle 14.59 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 45.81 -> 35.57 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 403 -> 570 MB; with hot keys, at 1 GB of input CPU 1388 -> 1036 s, shuffle 2.11 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 6.20 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -71,13 +71,15 @@ class StaleTablesError(FarehouseError):
         self.result = result
 
 
-def staged_trips(warehouse: Warehouse, instead: StagingTable | None = None) -> DataFrame:
-    """The rows of all staging tables as fact rows. An absent or half-written table gives none.
+def staged_trips(
+    warehouse: Warehouse, instead: StagingTable | None = None, services: Sequence[Service] = SERVICES
+) -> DataFrame:
+    """The rows of the services' staging tables as fact rows. An absent or half-written table gives none.
 
     ``instead`` stands in for the table of its service.
     """
     frames, fees = [], warehouse.fact.fees
-    for service in SERVICES:
+    for service in services:
         table = instead if instead and instead.service == service else warehouse.staging(service)
         if table.is_complete():
             frames.append(fact_rows(table.read(service.staged_columns | fees), service, list(fees)))
@@ -99,12 +101,16 @@ def load_year(
     year: str | int = DEFAULT_YEAR,
     match: Match = Match.KEY,
     retry: Retry = Retry(),
+    staging_is_loaded: bool = False,
 ) -> LoadResult:
     """Bring one year of one service from ``source`` into the warehouse.
 
     Bad arguments raise ``InvalidRequestError`` before anything is written, and a year without a usable
     month raises ``NoFilesError``. Staging and the dimensions are prepared aside and become current only
     once the fact load is committed, so any failure but ``StaleTablesError`` leaves every table as it was.
+
+    Trips that wait in the other service's staging are appended too. With ``staging_is_loaded`` the caller
+    vouches that none do, as is the case straight after another whole load, and that table is not read.
     """
     spark, raw_zone = warehouse.spark, warehouse.raw_zone
     service, year = parse_service(service), parse_year(year)
@@ -115,7 +121,10 @@ def load_year(
         staging, fact = draft.staging(service), warehouse.fact
         staged = retry.run("staging", lambda: stage_files(staging, landed.files))
         retry.run("rebuilding the dimensions", lambda: rebuild_dimensions(draft, zones))
-        load_id = retry.run("loading", lambda: fact.append_new(staged_trips(warehouse, staging), match, commit=False))
+        waiting = [service] if staging_is_loaded else SERVICES
+        load_id = retry.run(
+            "loading", lambda: fact.append_new(staged_trips(warehouse, staging, waiting), match, commit=False)
+        )
         appended = retry.run("counting the new rows", lambda: fact.read([load_id]).count())
         retry.run("committing", lambda: fact.commit(load_id))
         log.info("load %d appended %d rows", load_id, appended)

@@ -30,9 +30,13 @@ def run_requests(
     status is ``loaded``, ``rejected`` (bad arguments), ``no_files``, or ``failed`` if a step kept
     failing. Only a loaded request changes a table, and none stops the later ones. Each is a Spark
     run that depends on the one before, so the queue is read one request at a time.
+
+    A whole load leaves no staged trip outside the fact table, so later requests offer only what they stage.
     """
+    staging_is_loaded = False
 
     def handle(request: Row) -> tuple[str | None, int | None, str, LoadResult]:
+        nonlocal staging_is_loaded
         try:
             service = parse_service(DEFAULT_SERVICE if request.service_arg is None else request.service_arg)
             year = parse_year(DEFAULT_YEAR if request.year_arg is None else request.year_arg)
@@ -40,7 +44,9 @@ def run_requests(
             log.warning("request %s is rejected: %s", request.request_id, error)
             return None, None, "rejected", LoadResult()
         try:
-            return service.name, year, "loaded", load_year(warehouse, source, zones, service, year, retry=retry)
+            done = load_year(warehouse, source, zones, service, year, retry=retry, staging_is_loaded=staging_is_loaded)
+            staging_is_loaded = True
+            return service.name, year, "loaded", done
         except NoFilesError as error:
             log.warning("request %s has nothing to load: %s", request.request_id, error)
             return service.name, year, "no_files", LoadResult()

@@ -12,6 +12,7 @@ from farehouse.warehouse.dimensions import dimension_listing
 from farehouse.warehouse.fact import FactTable
 from farehouse.warehouse.load import LoadResult, Retry, backfill, load_fact, load_year, staged_trips
 from farehouse.warehouse.requests import run_requests
+from tests.event_log import recorded
 from tests.samples import bag, damage_pages, staged, trip, values, write_month, zone_frame
 
 AT_ONCE = Retry(delay_seconds=0)
@@ -114,6 +115,35 @@ def test_a_committed_load_is_never_reported_as_failed(spark, warehouse, source,
     assert report.select("status", "fact_rows").collect() == [("loaded", 1)]
 
 
+def test_a_queue_does_not_read_the_staging_that_it_has_loaded(spark, warehouse, source, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    write_month(source, 1, [trip(), trip(), {}])
+    write_month(source, 1, [trip(), trip(pickup=None)], YELLOW)
+    with recorded(spark, tmp_path) as work:
+        report = run_requests(warehouse, source, zone_frame(spark), queue_of(spark, "green", "yellow", "green"))
+    assert report.select("staged_rows", "appended_rows", "fact_rows").collect() == [(3, 3, 3), (2, 2, 5), (3, 0, 5)]
+    assert not any(f"{warehouse.staging(name).path}]" in plan for name in ("green", "yellow") for plan in work.plans)
+
+
+def test_trips_staged_before_the_queue_come_in_with_its_first_whole_load(spark, warehouse, source, monkeypatch):
+    warehouse.staging("yellow").replace(staged(spark, [trip(), trip(), {}], YELLOW))
+    write_month(source, 1, [trip()])
+    monkeypatch.setattr(FactTable, "commit", failing([OSError()], then=FactTable.commit))
+    queue = queue_of(spark, "shuttle", "yellow", "green", "green")
+    report = run_requests(warehouse, source, zone_frame(spark), queue, Retry(retries=0))
+    outcomes = [("rejected", 0), ("no_files", 0), ("failed", 0), ("loaded", 4)]
+    assert report.select("status", "appended_rows").collect() == outcomes
+
+
+def test_staging_that_a_load_could_not_replace_is_offered_by_the_next(spark, warehouse, source, monkeypatch):
+    warehouse.staging("green").replace(staged(spark, [trip(1)]))
+    write_month(source, 1, [trip()])
+    write_month(source, 1, [], YELLOW)
+    monkeypatch.setattr(warehouse, "take_over", failing([OSError()], then=warehouse.take_over))
+    report = run_requests(warehouse, source, zone_frame(spark), queue_of(spark, "green", "yellow", "yellow"))
+    assert report.select("status", "appended_rows").collect() == [("loaded", 1), ("loaded", 1), ("loaded", 0)]
+
+
 def test_a_backfill_takes_each_trip_from_its_earliest_year_and_skips_bad_files(warehouse):
     raw = warehouse.raw_zone
     write_month(raw, 11, [trip(total_amount=1.0)], year=2021)
