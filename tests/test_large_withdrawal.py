@@ -21,13 +21,13 @@ def test_journalling_and_withdrawing_a_load_shuffle_only_keys(spark, warehouse,
     assert work.shuffled_bytes < 70_000 * 80
 
 
-def test_a_batch_that_skips_nothing_is_not_read_again_for_the_journal(spark, warehouse, tmp_path):
+def test_the_verdicts_on_a_batch_that_skips_nothing_are_read_once(spark, warehouse, tmp_path):
     loads, batch = ReversibleLoads(warehouse), materialize(many_facts(spark, 10, 30_000))
     loads.load(many_facts(spark, 0, 10))
     with recorded(spark, tmp_path) as work:
         loads.load(batch)
     assert values(warehouse.fact.read(), "vendor_id") == list(range(30_000))
-    assert work.read_rows < 30_000 * 7
+    assert work.read_rows < 30_000 * 6.5
 
 
 def test_folders_that_lose_every_row_are_not_split_by_key(spark, warehouse, tmp_path):
